@@ -1,0 +1,163 @@
+"""Linear SVM weights that are provably close to the best possible ones.
+
+``LinearSVC`` ranks sessions well, but its solver expects a smooth loss. On the hinge it needs over
+a hundred passes and can still stall far from the optimum. Weights that are published or stored are
+therefore fitted by Newton steps on a hinge whose corner is smoothed less and less. Each step is one
+aggregation over the examples, and the duality gap says when to stop, usually within ten steps.
+"""
+
+import logging
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cheatsift.functions import vectors
+from cheatsift.models.classifiers import SVM
+from cheatsift.models.training_data import Examples
+
+logger = logging.getLogger(__name__)
+
+# A Newton step sums a square matrix of this width per task. Wider vectors go to LinearSVC.
+MAX_NEWTON_WIDTH = 1024
+
+_MAX_STEPS = 100
+_STEP_LENGTHS = (1.0, 0.5, 0.2, 0.05)
+
+
+@dataclass(frozen=True)
+class SvmFit:
+    """Weights, and their mean hinge loss plus ``penalty / 2`` times their squared length."""
+
+    penalty: float
+    weights: np.ndarray
+    objective: float
+
+
+def margin(weights: Sequence[float]) -> Column:
+    """The weights times a row's ``features``."""
+    return vectors.dot(F.col("features"), vectors.array_literal(weights, "double"))
+
+
+def signed_margin(weights: Sequence[float]) -> Column:
+    """The margin, with the sign that makes it positive where it agrees with the ``label``."""
+    return (2 * F.col("label") - 1) * margin(weights)
+
+
+def fit_svms(train: Examples, penalties: Sequence[float], tolerance: float = 0.002) -> list[SvmFit]:
+    """One fit per penalty, within the share ``tolerance`` of its least objective.
+
+    All penalties share the same passes over the data.
+    """
+    if train.width > MAX_NEWTON_WIDTH:
+        return [_fit_wide(train, penalty) for penalty in penalties]
+
+    rows = train.packed().select("label", "features")
+    searches = [_Search(penalty, train.width, tolerance) for penalty in penalties]
+    for _ in range(_MAX_STEPS):
+        running = [search for search in searches if not search.converged]
+        if not running:
+            break
+        probes = iter(_probe(rows, [(w, s.smoothing) for s in running for w in s.candidates]))
+        for search in running:
+            search.advance([next(probes) for _ in search.candidates])
+    else:
+        logger.warning("The SVM fit stopped after %d steps without converging.", _MAX_STEPS)
+    return [search.best for search in searches]
+
+
+def _fit_wide(train: Examples, penalty: float) -> SvmFit:
+    weights = SVM.fit(train, regParam=penalty, maxIter=1000, tol=1e-6).coefficients.toArray()
+    hinge = train.rows.agg(F.avg(F.greatest(1 - signed_margin(weights), F.lit(0.0)))).first()[0]
+    return SvmFit(penalty, weights, hinge + penalty / 2 * weights @ weights)
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """Means over the examples at given weights.
+
+    An example's dual variable is the slope of the smoothed hinge, between 0 and 1. ``pull`` is the
+    mean of that times its signed features, which is minus the gradient of the smoothed loss.
+    """
+
+    weights: np.ndarray
+    hinge: float
+    smooth_hinge: float
+    dual: float
+    pull: np.ndarray
+    hessian: np.ndarray
+
+
+def _probe(rows: DataFrame, trials: list[tuple[np.ndarray, float]]) -> list[_Probe]:
+    """Measure several pairs of weights and smoothing in one pass."""
+    width = len(trials[0][0])
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(trials), 4 + width + width * width))
+        for batch in batches:
+            signs = 2 * batch["label"].to_numpy() - 1
+            signed = batch["features"].flatten().to_numpy().reshape(-1, width) * signs[:, None]
+            for total, (weights, smoothing) in zip(sums, trials, strict=True):
+                slack = 1 - signed @ weights
+                radius = np.hypot(slack, smoothing)
+                dual = (1 + slack / radius) / 2
+                losses = [np.maximum(slack, 0).sum(), (slack + radius).sum() / 2]
+                hessian = (signed.T * (smoothing**2 / (2 * radius**3))) @ signed
+                total += np.r_[len(slack), losses, dual.sum(), dual @ signed, hessian.ravel()]
+        yield pa.record_batch({"trial": np.arange(len(trials)), "sums": list(sums)})
+
+    totals = dict(
+        rows.mapInArrow(partial_sums, "trial bigint, sums array<double>")
+        .groupBy("trial")
+        .agg(Summarizer.sum(array_to_vector("sums")))
+        .collect()
+    )
+    probes = []
+    for trial, (weights, _) in enumerate(trials):
+        sums = totals[trial].toArray()
+        scalars, pull, hessian = np.split(sums[1:] / sums[0], [3, 3 + width])
+        probes.append(_Probe(weights, *scalars, pull, hessian.reshape(width, width)))
+    return probes
+
+
+class _Search:
+    """The state of the fit for one penalty."""
+
+    def __init__(self, penalty: float, width: int, tolerance: float) -> None:
+        self.penalty, self.tolerance = penalty, tolerance
+        self.candidates = [np.zeros(width)]
+        self.smoothing = 1.0
+        self.best = SvmFit(penalty, np.zeros(width), math.inf)
+        self.lower_bound = 0.0
+
+    @property
+    def converged(self) -> bool:
+        return self.best.objective <= (1 + self.tolerance) * self.lower_bound
+
+    def advance(self, probes: list[_Probe]) -> None:
+        """Take in the probes of the candidates, and choose the next ones."""
+        for probe in probes:
+            objective = probe.hinge + self._cost(probe.weights)
+            if objective < self.best.objective:
+                self.best = SvmFit(self.penalty, probe.weights, objective)
+            dual_objective = probe.dual - self._cost(probe.pull / self.penalty)
+            self.lower_bound = max(self.lower_bound, dual_objective)
+
+        here = min(probes, key=lambda probe: probe.smooth_hinge + self._cost(probe.weights))
+        gradient = self.penalty * here.weights - here.pull
+        step = np.linalg.solve(here.hessian + self.penalty * np.eye(len(gradient)), gradient)
+        self.candidates = [here.weights - length * step for length in _STEP_LENGTHS]
+
+        # Sharpen the corner once the smoothing accounts for a good part of the remaining gap.
+        gap_from_smoothing = here.hinge - (here.dual - here.pull @ here.weights)
+        if gap_from_smoothing > max(gradient @ step / 4, self.tolerance * self.best.objective / 2):
+            self.smoothing /= 3
+
+    def _cost(self, weights: np.ndarray) -> float:
+        return self.penalty / 2 * weights @ weights
