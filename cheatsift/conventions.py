@@ -1,5 +1,6 @@
 """Values that every part of the library agrees on."""
 
+import re
 from dataclasses import dataclass
 
 # Class labels. The ordinary player is the positive class, so a low score is suspicious.
@@ -22,5 +23,12 @@ class LogFormat:
     login_op: str = "5300030"
     logout_op: str = "5300035"
 
+    def __post_init__(self) -> None:
+        ops = {self.login_op, self.logout_op}
+        if len(ops) != 2 or not all(re.fullmatch("[0-9]{7}", op) for op in ops):
+            raise ValueError(f"Login and logout need two different seven-digit ops, not {ops}")
+        if self.year not in range(1000, 10_000):
+            raise ValueError(f"The year needs four digits, not {self.year!r}")
+
 
 DEFAULT_LOG_FORMAT = LogFormat()

@@ -1,82 +1,98 @@
 """The parts of a log line, such as ``2016-03-07 15:21:38 cell8 PLAYER|[5300040],m1,u102,28:32``.
 
-Each part is found on its own, and is null where the line lacks it.
+The expressions read the column ``line``. Each part is found on its own, and is null where the line
+lacks it. They are written in SQL because nearly every query builds them, and one parsed string
+spares Python hundreds of calls into the JVM.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cheatsift.functions.scalars import MS_PER_DAY, SECONDS_PER_HOUR, strip
+from cheatsift.functions.scalars import strip
 
 # The log format: the marker that names the op anywhere in a line, and the stamp after its year.
-MARKER = r"(?:PLAYER|LOGIN)\|\[([0-9]{7})"
+MARKER = r"(?:PLAYER|LOGIN)\|\[[0-9]{7}"
 STAMP_AFTER_YEAR = r"-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-# Testing the first letter spares the search from trying both keywords at every position.
-_FIND_MARKER = "(?=[PL])" + MARKER
+# Searching for the marker's bar is twice as fast as trying both keywords at every position.
+_CALL = r"\|(?<=PLAYER\||LOGIN\|)\[([0-9]{7}(?:\].*)?)"
 
+_FROM_CLOSED_MARKER = rf"regexp_extract(line, r'{MARKER}\].*', 0)"
+_ARGUMENTS = f"substring_index(trim(TRAILING ']' FROM {_FROM_CLOSED_MARKER}), ']', -1)"
+_ARGUMENT_FIELDS = f"split(nullif(trim(TRAILING ',' FROM {_ARGUMENTS}), ''), ',')"
 
-def op_code(line: Column) -> Column:
-    """The seven digits of the first marker, whatever follows them."""
-    return F.nullif(F.regexp_extract(line, _FIND_MARKER, 1), F.lit(""))
+_MONTH, _DAY, _HOUR, _MINUTE, _SECOND = (
+    f"cast(substr(line, {position}, 2) AS INT)" for position in (6, 9, 12, 15, 18)
+)
+_CLOCK_SECONDS = f"({_HOUR} * 3600L + {_MINUTE} * 60 + {_SECOND})"
 
 
-def has_stamp(line: Column, year: int) -> Column:
-    """Whether the line opens with a stamp of ``year``. Only the shape is checked, not the ranges."""
-    return line.startswith(f"{year}-") & line.rlike(f"^{year}{STAMP_AFTER_YEAR}")
+def first_call() -> Column:
+    """The first marker's digits and, if ``]`` closes them, the rest of the line. Else empty.
 
+    Kept as the column ``call``, this one search serves both :func:`op_code` and :func:`player`.
+    """
+    return F.regexp_extract("line", _CALL, 1)
 
-def stamp(line: Column, year: int) -> Column:
-    """The line's leading ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(has_stamp(line, year), F.substring(line, 1, 19))
+
+def op_code() -> Column:
+    """The seven digits of the first marker, whatever follows them."""
+    return F.expr("if(call = '', NULL, substr(call, 1, 7))")
 
 
-def has_arguments(line: Column) -> Column:
+def has_arguments() -> Column:
     """Whether some marker is closed by ``]``, which is where arguments begin."""
-    return line.rlike(_FIND_MARKER + r"\]")
+    return F.expr(rf"line RLIKE r'{MARKER}\]'")
 
 
-def argument_fields(line: Column) -> Column:
+def argument_fields() -> Column:
     """The comma-separated fields after the last ``]``, not yet stripped.
 
     Brackets and commas at the very end separate nothing, so they are dropped first.
     """
-    call = F.regexp_extract(line, _FIND_MARKER + r"\].*", 0)
-    arguments = F.substring_index(F.rtrim(call, F.lit("]")), "]", -1)
-    return F.split(F.nullif(F.rtrim(arguments, F.lit(",")), F.lit("")), ",")
+    return F.expr(_ARGUMENT_FIELDS)
+
+
+def player() -> Column:
+    """The argument at the 0-based column ``player_idx``. An empty field is a player too.
+
+    The field is cut straight out of ``call``. Only where that finds nothing can the rules for odd
+    lines matter, and only there are all of :func:`argument_fields` worked out.
+    """
+    arguments = "substring_index(substr(call, 8), ']', -1) || ','"
+    field = f"substring_index(substring_index({arguments}, ',', try_add(player_idx, 1)), ',', -1)"
+    return strip(F.expr(f"coalesce(nullif({field}, ''), get({_ARGUMENT_FIELDS}, player_idx))"))
+
+
+def has_stamp(year: int) -> Column:
+    """Whether the line opens with a stamp of ``year``. Only the shape is checked, not the ranges."""
+    return F.expr(f"startswith(line, '{year}-') AND line RLIKE r'^{year}{STAMP_AFTER_YEAR}'")
 
 
-def player(line: Column, player_idx: Column) -> Column:
-    """The argument at the 0-based ``player_idx``. An empty field is a player too."""
-    return strip(F.get(argument_fields(line), player_idx))
+def stamp(year: int) -> Column:
+    """The line's leading ``yyyy-MM-dd HH:mm:ss``."""
+    return F.when(has_stamp(year), F.expr("substr(line, 1, 19)"))
 
 
-def date_text(stamped: Column) -> Column:
-    """The date of a text that opens with a stamp, as written, even if no such date exists."""
-    return F.substring(stamped, 1, 10)
+def date_text() -> Column:
+    """The date of a stamped line as written, even if no such date exists."""
+    return F.expr("substr(line, 1, 10)")
 
 
 def is_date_text(text: Column, year: int) -> Column:
     """Whether ``text`` could be the date of a stamp. At most 10,000 texts can."""
-    return (F.length(text) == 10) & has_stamp(F.concat(text, F.lit(" 00:00:00")), year)
-
-
-def _number(stamped: Column, position: int, digits: int = 2) -> Column:
-    return F.substring(stamped, position, digits).try_cast("int")
+    return text.rlike(rf"\A{year}-[0-9]{{2}}-[0-9]{{2}}\z")
 
 
-def clock_seconds(stamped: Column) -> Column:
-    """The seconds from the midnight of the stamp's date to its time."""
-    hours, minutes, seconds = (_number(stamped, position) for position in (12, 15, 18))
-    return (hours * SECONDS_PER_HOUR + minutes * 60 + seconds).cast("bigint")
+def clock_seconds() -> Column:
+    """The seconds from the midnight of a stamped line's date to its time."""
+    return F.expr(_CLOCK_SECONDS)
 
 
-def epoch_millis(stamped: Column) -> Column:
-    """The stamp as UTC epoch milliseconds.
+def epoch_millis(year: int) -> Column:
+    """A stamped line's time as UTC epoch milliseconds.
 
     Fields out of range roll over: February 30 is in March, and hour 24 is the next day.
     """
-    january = F.make_date(_number(stamped, 1, digits=4), F.lit(1), F.lit(1))
-    month_start = F.unix_date(F.add_months(january, _number(stamped, 6) - 1))
-    day = (month_start + _number(stamped, 9) - 1).cast("bigint")
-    return day * MS_PER_DAY + clock_seconds(stamped) * 1000
+    month_start = f"unix_date(add_months(make_date({year}, 1, 1), {_MONTH} - 1))"
+    return F.expr(f"(({month_start} + {_DAY} - 1) * 86400L + {_CLOCK_SECONDS}) * 1000")

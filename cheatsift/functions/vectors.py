@@ -22,32 +22,22 @@ def dot(left: Column, right: Column) -> Column:
     return total(F.zip_with(left, right, lambda x, y: x * y))
 
 
-def length(vector: Column) -> Column:
-    """The Euclidean length. The slower ``hypot`` takes over where the squares leave the doubles."""
-    return F.aggregate(
-        vector.cast("array<double>"),
-        F.lit(0.0),
-        lambda squares, x: squares + x * x,
-        lambda squares: F.when(squares.between(1e-300, 1e300), F.sqrt(squares)).otherwise(
-            F.aggregate(vector, F.lit(0.0), F.hypot)
-        ),
-    )
-
-
 def distance(left: Column, right: Column) -> Column:
     """The Euclidean distance."""
-    return length(F.zip_with(left, right, lambda x, y: x - y))
-
+    return F.sqrt(total(F.zip_with(left, right, lambda x, y: (x - y) * (x - y))))
 
-def divide(vector: Column, divisor: Column) -> Column:
-    """Each entry over ``divisor``, which is computed once and not once per entry."""
-    return F.transform(F.array(divisor), lambda by: F.transform(vector, lambda x: x / by))[0]
 
+def unit_vector(column: str) -> Column:
+    """The vector scaled to length 1. A zero vector stays zero.
 
-def unit_vector(vector: Column) -> Column:
-    """The vector scaled to length 1. A zero vector stays zero."""
-    smallest_double = 5e-324
-    return divide(vector, F.greatest(length(vector), F.lit(smallest_double)))
+    The slower ``hypot`` takes over where the squares leave the range of doubles. Passing the length
+    through a one-element array has it computed once, and not once per entry.
+    """
+    length = f"""aggregate({column}, 0D, (squares, x) -> squares + double(x) * x, squares -> if(
+        squares BETWEEN 1e-300 AND 1e300, sqrt(squares),
+        aggregate({column}, 0D, (so_far, x) -> hypot(so_far, x))))"""
+    scaled = f"transform({column}, x -> if(length = 0, 0D, x / length))"
+    return F.expr(f"transform(array({length}), length -> {scaled})[0]")
 
 
 def resize(vector: Column, width: int) -> Column:

@@ -56,17 +56,16 @@ def _daily_models(examples: DataFrame, width: int) -> DataFrame:
     n_train = F.col("n_plugin") + F.col("n_ordinary")
 
     def parameters(name: str) -> Column:
-        masses = F.col(f"slots.mass_{name}")
-        smoothed = F.transform(masses, lambda mass: mass + 1)
-        shares = vectors.divide(smoothed, vectors.total(masses) + width)
+        whole = F.col(f"mass_{name}") + width
         return F.struct(
             F.ln((F.col(f"n_{name}") + 1) / (n_train + 2)).alias("log_prior"),
-            F.transform(shares, F.ln).alias("log_shares"),
+            F.transform(f"slots.mass_{name}", lambda x: F.ln((x + 1) / whole)).alias("log_shares"),
         ).alias(name)
 
-    slots = F.sort_array(F.collect_list(F.struct("slot", "mass_plugin", "mass_ordinary")))
+    masses = [f"mass_{name}" for name in _CLASSES]
+    slots = F.sort_array(F.collect_list(F.struct("slot", *masses)))
     return (
         history.groupBy("d", "n_plugin", "n_ordinary")
-        .agg(slots.alias("slots"))
+        .agg(slots.alias("slots"), *(F.sum(mass).alias(mass) for mass in masses))
         .select("d", n_train.alias("n_train"), *map(parameters, _CLASSES))
     )

@@ -65,13 +65,12 @@ def load_catalog(lookup: DataFrame, log_format: LogFormat = DEFAULT_LOG_FORMAT)
 
 def _settle(lookup: DataFrame) -> DataFrame:
     """Each op's last row wins. A row without an op or an index of 0 or more overrides nothing."""
-    valid = F.col("op").isNotNull() & (F.col("player_idx") >= 0)
-    index = F.when(valid, F.col("player_idx"))
+    index = "if(op IS NOT NULL AND player_idx >= 0, player_idx, NULL)"
     return lookup.groupBy("op").agg(
-        F.max_by(index, F.when(valid, F.col("line_no"))).alias("player_idx"),
-        F.count(index).alias("n_rows"),
-        F.count_if(index.isNull()).alias("n_ignored"),
-        (F.min(index) != F.max(index)).alias("conflicting"),
+        F.expr(f"max_by(player_idx, line_no) FILTER (WHERE {index} IS NOT NULL) AS player_idx"),
+        F.expr(f"count({index}) AS n_rows"),
+        F.expr(f"count_if({index} IS NULL) AS n_ignored"),
+        F.expr(f"min({index}) != max({index}) AS conflicting"),
     )
 
 
@@ -82,6 +81,6 @@ def _report_flaws(entries: list[Row], catalog: Catalog) -> None:
         logger.warning("Ops listed with conflicting indexes; the last row wins: %s", conflicting)
 
     needed = {catalog.log_format.login_op, catalog.log_format.logout_op}
-    present = catalog.table.where(F.col("op").isin(*needed)).collect()
-    if missing := sorted(needed - {row.op for row in present}):
+    missing = sorted(needed - {entry.op for entry in entries if entry.n_rows})
+    if missing := [op for op in missing if catalog.table.where(F.col("op") == op).isEmpty()]:
         logger.warning("No session is usable: the catalog lacks login or logout op %s", missing)

@@ -22,7 +22,7 @@ def labelled_sessions(events: DataFrame, catalog: Catalog, plugin_list: DataFram
 
 def rate_vector() -> Column:
     """A usable session's events per hour online, in slot order."""
-    return vectors.divide(F.col("counts"), F.col("duration_h"))
+    return F.expr("transform(counts, n -> n / duration_h)")
 
 
 def comparable_rate(count: Column) -> Column:
@@ -43,13 +43,12 @@ def unit_features(sessions: DataFrame) -> DataFrame:
 
     Scaling cancels the duration, so the vector is taken straight from the counts.
     """
-    features = vectors.unit_vector(F.col("counts"))
-    return sessions.select(*SESSION_KEY, "label", features.alias("features"))
+    return sessions.select(*SESSION_KEY, "label", vectors.unit_vector("counts").alias("features"))
 
 
 def normalize(examples: DataFrame) -> DataFrame:
     """Scale any ``features`` to length 1."""
-    return examples.withColumn("features", vectors.unit_vector(F.col("features")))
+    return examples.withColumn("features", vectors.unit_vector("features"))
 
 
 def action_rates(sessions: DataFrame) -> DataFrame:

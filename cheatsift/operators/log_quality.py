@@ -8,9 +8,9 @@ from cheatsift.functions import log_line
 from cheatsift.functions.scalars import percentile_position, strip
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.ordered import with_running_totals
-from cheatsift.operators.parsing import line_fields, parse_events, parse_events_of
-from cheatsift.operators.sessions import total_columns, validation_columns
-from cheatsift.runtime import fits_broadcast, materialize, with_column_once
+from cheatsift.operators.parsing import line_fields, parse_events, parse_events_of, with_op
+from cheatsift.operators.sessions import total_columns, validate
+from cheatsift.runtime import fits_broadcast, materialize
 
 LATE_AFTER_S = 7200
 
@@ -49,11 +49,10 @@ def discover_player_indexes(log: DataFrame, catalog: Catalog) -> DataFrame:
         .distinct()
     )
 
-    line = F.col("line")
     fields = (
-        with_column_once(log, "op", log_line.op_code(line))
+        with_op(log)
         .where(F.col("op").isNotNull())
-        .select("op", F.posexplode_outer(log_line.argument_fields(line)).alias("idx", "field"))
+        .select("op", F.posexplode_outer(log_line.argument_fields()).alias("idx", "field"))
         .select("op", F.zeroifnull("idx").alias("idx"), strip(F.col("field")).alias("field"))
     )
     if fits_broadcast(known):
@@ -79,23 +78,19 @@ def resend_impact(log: DataFrame, catalog: Catalog) -> DataFrame:
     """The sessions that hold copies of a server's line, with and without those copies."""
     events = parse_events(log.groupBy("server", "line").count(), catalog)
     sessions = events.groupBy(*SESSION_KEY).agg(
-        F.struct(*total_columns(catalog.log_format, F.col("count"))).alias("delivered"),
-        F.struct(*total_columns(catalog.log_format)).alias("clean"),
+        *total_columns(catalog.log_format),
+        F.struct(*total_columns(catalog.log_format, copies="count")).alias("delivered"),
     )
-
-    def describe(totals: Column, n_events: str, prefix: str) -> list[Column]:
-        verdict = validation_columns(totals)
-        return [
-            totals["n_events"].alias(n_events),
-            verdict["status"].alias(f"{prefix}status"),
-            verdict["duration_h"].alias(f"{prefix}duration_h"),
-        ]
-
-    return sessions.where(F.col("delivered.n_events") > F.col("clean.n_events")).select(
-        *SESSION_KEY,
-        *describe(F.col("delivered"), "n_events", ""),
-        *describe(F.col("clean"), "clean_events", "clean_"),
+    clean = validate(sessions.where(F.col("delivered.n_events") > F.col("n_events")))
+    clean_names = {
+        "n_events": "clean_events",
+        "status": "clean_status",
+        "duration_h": "clean_duration_h",
+    }
+    delivered = clean.withColumnsRenamed(clean_names).select(
+        *SESSION_KEY, *clean_names.values(), "delivered.*"
     )
+    return validate(delivered).select(*SESSION_KEY, *clean_names, *clean_names.values())
 
 
 def delivery_lag(events: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:

@@ -16,19 +16,21 @@ from cheatsift.runtime import with_column_once
 EVENT = "event"
 
 
+def with_op(log: DataFrame) -> DataFrame:
+    """Every line with its ``op``, tracked or not, and the ``call`` that it was cut from."""
+    return with_column_once(log, "call", log_line.first_call()).withColumn("op", log_line.op_code())
+
+
 def _with_op_and_player(log: DataFrame, catalog: Catalog, how: str) -> DataFrame:
-    line = F.col("line")
-    entries = catalog.hint(catalog.table.select("op", "player_idx", "slot"))
-    looked_up = with_column_once(log, "op", log_line.op_code(line)).join(entries, "op", how)
-    return with_column_once(looked_up, "player", log_line.player(line, F.col("player_idx")))
+    looked_up = with_op(log).join(catalog.hint(catalog.table), "op", how)
+    return with_column_once(looked_up, "player", log_line.player()).drop("call", "n_rows")
 
 
 def _time_columns(log_format: LogFormat) -> dict[str, Column]:
-    line, op = F.col("line"), F.col("op")
-    clock = log_line.clock_seconds(line)
+    op, clock = F.col("op"), log_line.clock_seconds()
     return {
-        "d": log_line.date_text(line),
-        "ms": log_line.epoch_millis(line),
+        "d": log_line.date_text(),
+        "ms": log_line.epoch_millis(log_format.year),
         "online_s": F.when(op == log_format.logout_op, clock)
         .when(op == log_format.login_op, -clock)
         .otherwise(0),
@@ -37,7 +39,7 @@ def _time_columns(log_format: LogFormat) -> dict[str, Column]:
 
 def line_fields(log: DataFrame, catalog: Catalog) -> DataFrame:
     """Every line with its ``stamp``, ``op``, ``player_idx``, ``slot`` and ``player``, or nulls."""
-    stamp = log_line.stamp(F.col("line"), catalog.log_format.year)
+    stamp = log_line.stamp(catalog.log_format.year)
     return _with_op_and_player(log, catalog, "left").withColumn("stamp", stamp)
 
 
@@ -49,12 +51,11 @@ def parse_events(log: DataFrame, catalog: Catalog) -> DataFrame:
     logout, minus that for a login, else 0. Unlike epoch times, these can be summed over billions
     of logins without overflow.
     """
-    stamped = log.where(log_line.has_stamp(F.col("line"), catalog.log_format.year))
+    stamped = log.where(log_line.has_stamp(catalog.log_format.year))
     return (
         _with_op_and_player(stamped, catalog, "inner")
-        .where(F.col("player").isNotNull())
+        .where("player IS NOT NULL")
         .withColumns(_time_columns(catalog.log_format))
-        .drop("player_idx")
     )
 
 

@@ -25,18 +25,13 @@ SESSION_COLUMNS = [*SESSION_KEY, "n_events", "n_login", "n_logout", "duration_h"
 MAX_COUNTER_COLUMNS = 90
 
 
-def total_columns(log_format: LogFormat, copies: Column | None = None) -> list[Column]:
-    """The aggregates named in ``TOTALS``. ``copies`` says how many events a row stands for."""
-    copies = F.lit(1) if copies is None else copies
-
-    def count_of(op: str) -> Column:
-        return F.sum(F.when(F.col("op") == op, copies).otherwise(0))
-
+def total_columns(log_format: LogFormat, copies: str = "1") -> list[Column]:
+    """The aggregates named in ``TOTALS``. The column ``copies`` lets a row count several times."""
     return [
-        F.sum(copies).alias("n_events"),
-        count_of(log_format.login_op).alias("n_login"),
-        count_of(log_format.logout_op).alias("n_logout"),
-        F.sum(F.col("online_s") * copies).alias("online_s"),
+        F.expr(f"sum({copies}) AS n_events"),
+        F.expr(f"sum(if(op = '{log_format.login_op}', {copies}, 0)) AS n_login"),
+        F.expr(f"sum(if(op = '{log_format.logout_op}', {copies}, 0)) AS n_logout"),
+        F.expr(f"sum(online_s * {copies}) AS online_s"),
     ]
 
 
@@ -45,24 +40,16 @@ def merged_total_columns() -> list[Column]:
     return [F.sum(name).alias(name) for name in TOTALS]
 
 
-def validation_columns(totals: Column) -> dict[str, Column]:
-    """``duration_h`` and ``status`` for a struct of ``TOTALS``.
+def validate(totals: DataFrame) -> DataFrame:
+    """Add ``duration_h`` and ``status`` to rows of ``TOTALS``.
 
     Only a session with as many logins as logouts has a duration. Nothing is paired, so that
     duration may be zero, negative or above 24 hours.
     """
-    balanced = totals["n_login"] == totals["n_logout"]
-    return {
-        "duration_h": F.when(balanced, totals["online_s"] / SECONDS_PER_HOUR),
-        "status": F.when(~balanced, UNBALANCED)
-        .when(totals["online_s"] > 0, USABLE)
-        .otherwise(NOT_POSITIVE),
-    }
-
-
-def validate(totals: DataFrame) -> DataFrame:
-    """Add ``duration_h`` and ``status`` to rows of ``TOTALS``."""
-    return totals.withColumns(validation_columns(F.struct(*TOTALS)))
+    duration = f"if(n_login = n_logout, online_s / {SECONDS_PER_HOUR}, NULL)"
+    status = f"""CASE WHEN n_login != n_logout THEN '{UNBALANCED}'
+                      WHEN online_s > 0 THEN '{USABLE}' ELSE '{NOT_POSITIVE}' END"""
+    return totals.withColumns({"duration_h": F.expr(duration), "status": F.expr(status)})
 
 
 def balanced(sessions: DataFrame) -> DataFrame:
@@ -94,8 +81,7 @@ def sessionize_with_seen_ops(events: DataFrame, catalog: Catalog) -> DataFrame:
     """Sessions with ``seen``, the ``slot`` and ``cnt`` of the ops that occur in them."""
     if catalog.width > MAX_COUNTER_COLUMNS:
         return _sessionize_sparse(events, catalog)
-    cells = F.transform("counts", lambda n, slot: F.struct(slot.alias("slot"), n.alias("cnt")))
-    seen = F.filter(cells, lambda cell: cell["cnt"] > 0)
+    seen = F.expr("filter(transform(counts, (cnt, slot) -> struct(slot, cnt)), op -> op.cnt > 0)")
     return sessionize_with_counts(events, catalog).withColumn("seen", seen).drop("counts")
 
 

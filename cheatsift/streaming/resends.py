@@ -28,10 +28,9 @@ class ResendFilter(MergeJob):
         self._year = log_format.year
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        line = F.col("line")
-        date = F.coalesce(log_line.date_text(log_line.stamp(line, self._year)), F.lit(_UNDATED))
+        date = F.when(log_line.has_stamp(self._year), log_line.date_text()).otherwise(_UNDATED)
         arrived = materialize(
-            batch.where(line.isNotNull())
+            batch.where(F.col("line").isNotNull())
             .groupBy("server", "line")
             .agg(F.min("line_id").alias("line_id"))
             .withColumn("d", date)
