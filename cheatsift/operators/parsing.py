@@ -74,7 +74,7 @@ def line_outcomes(log: DataFrame, catalog: Catalog) -> DataFrame:
         .when(F.col("op").isNull(), "no_op")
         .when(F.col("slot").isNull(), "untracked_op")
         .when(F.col("player").isNotNull(), EVENT)
-        .when(log_line.has_arguments(line), "too_few_fields")
+        .when(log_line.has_arguments(), "too_few_fields")
         .otherwise("no_arguments")
     )
     judged = with_column_once(line_fields(log, catalog), "outcome", outcome)
