@@ -12,10 +12,10 @@ from cheatsift.functions.scalars import strip
 
 # The log format: the marker that names the op anywhere in a line, and the stamp after its year.
 MARKER = r"(?:PLAYER|LOGIN)\|\[[0-9]{7}"
-STAMP_AFTER_YEAR = r"-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+STAMP_AFTER_YEAR = r"-\d\d-\d\d \d\d:\d\d:\d\d"
 
 # Searching for the marker's bar is twice as fast as trying both keywords at every position.
-_CALL = r"\|(?<=PLAYER\||LOGIN\|)\[([0-9]{7}(?:\].*)?)"
+_CALL = r"[^|]*+(?s:.*?)\|(?<=PLAYER\||LOGIN\|)\[(\d{7}(?:\].*+)?)"
 
 _FROM_CLOSED_MARKER = rf"regexp_extract(line, r'{MARKER}\].*', 0)"
 _ARGUMENTS = f"substring_index(trim(TRAILING ']' FROM {_FROM_CLOSED_MARKER}), ']', -1)"
@@ -27,12 +27,14 @@ _MONTH, _DAY, _HOUR, _MINUTE, _SECOND = (
 _CLOCK_SECONDS = f"({_HOUR} * 3600L + {_MINUTE} * 60 + {_SECOND})"
 
 
-def first_call() -> Column:
+def first_call(stamp_year: int | None = None) -> Column:
     """The first marker's digits and, if ``]`` closes them, the rest of the line. Else empty.
 
     Kept as the column ``call``, this one search serves both :func:`op_code` and :func:`player`.
+    With ``stamp_year`` it checks the stamp as well, and finds nothing in a line without one.
     """
-    return F.regexp_extract("line", _CALL, 1)
+    opening = f"{stamp_year}{STAMP_AFTER_YEAR}" if stamp_year else ""
+    return F.regexp_extract("line", rf"\A{opening}{_CALL}", 1)
 
 
 def op_code() -> Column:
@@ -66,7 +68,7 @@ def player() -> Column:
 
 def has_stamp(year: int) -> Column:
     """Whether the line opens with a stamp of ``year``. Only the shape is checked, not the ranges."""
-    return F.expr(f"startswith(line, '{year}-') AND line RLIKE r'^{year}{STAMP_AFTER_YEAR}'")
+    return F.expr(rf"line RLIKE r'\A{year}{STAMP_AFTER_YEAR}'")
 
 
 def stamp(year: int) -> Column:

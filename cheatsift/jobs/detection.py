@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cheatsift.conventions import DEFAULT_LOG_FORMAT, ORDINARY, PLUGIN, SESSION_KEY, LogFormat
 from cheatsift.jobs.exports import check_dates_listed, load_saved_features
-from cheatsift.models.classifiers import DEFAULT_CLASSIFIERS, Classifier
+from cheatsift.models.classifiers import DEFAULT_CLASSIFIERS, SCORE, Classifier
 from cheatsift.models.training_data import Split
 from cheatsift.operators.catalog import load_catalog
 from cheatsift.operators.features import labelled_sessions, normalize, rate_features, unit_features
@@ -62,7 +62,7 @@ class Run:
         named = answers.withColumns(
             {"run_stamp": F.lit(self.stamp), "model": F.lit(classifier.name)}
         )
-        if classifier.score_from:
+        if classifier.answer_column == SCORE:
             self.reports.write_scores(named)
         else:
             self.reports.write_predictions(named)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import SESSION_KEY
-from cheatsift.models.classifiers import SVM_PENALTY
-from cheatsift.models.converged_svm import fit_svms, margin
+from cheatsift.models.classifiers import SVM
+from cheatsift.models.svm import margin
 from cheatsift.models.training_data import Examples
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.features import labelled_sessions, unit_features
@@ -40,14 +40,15 @@ def train_model(
     """
     run_stamp = run_stamp_or_now(run_stamp)
     train = Examples.of(examples.where("date_listed"), catalog.width)
-    if not train.has_both_labels:
+    fit = SVM.fit(train)
+    if fit is None:
         logger.warning("No model is stored: the dates that the list covers lack a label.")
         return None
 
-    [fit] = fit_svms(train, [SVM_PENALTY])
     folder = Folder(examples.sparkSession, f"{out_dir}/models/{run_stamp}")
     pin_slots(folder, catalog)
     folder.create_json(_MODEL_FILE, {"weights": fit.weights.tolist(), "n_train": train.size})
+    logger.info("Stored model %s, fitted on %d sessions.", run_stamp, train.size)
     return run_stamp
 
 

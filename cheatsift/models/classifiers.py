@@ -1,5 +1,6 @@
 """The five classifiers and their parameters."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -7,7 +8,6 @@ from typing import Any
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LinearSVC,
     LogisticRegression,
     NaiveBayes,
     RandomForestClassifier,
@@ -17,64 +17,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import ORDINARY, SEED
+from cheatsift.models.svm import SVM_PENALTY, SvmFit, fit_svms, margin
 from cheatsift.models.training_data import Examples, with_vector
 
-SVM_PENALTY = 0.01
+# A classifier answers with one of these columns. A high score means an ordinary player.
+SCORE = "score"
+PREDICTION = "prediction"
 
 
 @dataclass(frozen=True)
-class Classifier:
-    """An estimator with its parameters.
-
-    With ``score_from`` it answers with a ``score``, that output's entry for the ordinary player.
-    Without, it answers with a hard ``prediction``.
-    """
+class Classifier(ABC):
+    """A way to learn from labelled ``features``, and the ``name`` its reports are filed under."""
 
     name: str
-    estimator: type[Estimator]
-    params: Mapping[str, Any]
-    score_from: str | None = None
-
-    @property
-    def answer_column(self) -> str:
-        """The name of the column that :meth:`answer` adds."""
-        return "score" if self.score_from else "prediction"
+    answer_column: str
 
-    def fit(self, train: Examples, **params: Any) -> Model | None:
+    def fit(self, train: Examples, **params: Any) -> Any | None:
         """The fitted model, or None if ``train`` lacks either label."""
-        if not train.has_both_labels:
-            return None
-        return train.fit(self.estimator(**{**self.params, **params}))
+        return self._fit(train, **params) if train.has_both_labels else None
 
-    def answer(self, model: Model | None, examples: DataFrame) -> DataFrame:
+    def answer(self, model: Any | None, examples: DataFrame) -> DataFrame:
         """``examples`` with the model's answer. Without a model there are no answers."""
         if model is None:
             return examples.limit(0).withColumn(self.answer_column, F.lit(None).cast("double"))
-        answer = F.col("prediction")
-        if self.score_from:
-            answer = vector_to_array(self.score_from)[int(ORDINARY)].alias("score")
-        return model.transform(with_vector(examples)).select(*examples.columns, answer)
+        return self._answer(model, examples)
 
+    @abstractmethod
+    def _fit(self, train: Examples, **params: Any) -> Any: ...
 
-_LINEAR = {"fitIntercept": False, "maxIter": 100, "tol": 1e-4}
-# The minimum gain keeps rounding errors from passing as a reason to split.
-_TREES = {"impurity": "gini", "maxDepth": 10, "maxBins": 32, "minInfoGain": 1e-12, "seed": SEED}
+    @abstractmethod
+    def _answer(self, model: Any, examples: DataFrame) -> DataFrame: ...
 
-SVM = Classifier(
-    "svm",
-    LinearSVC,
-    {**_LINEAR, "regParam": SVM_PENALTY, "standardization": False},
-    score_from="rawPrediction",
-)
-LOGISTIC = Classifier(
-    "logistic", LogisticRegression, {**_LINEAR, "regParam": 0.0}, score_from="probability"
-)
-TREE = Classifier("tree", DecisionTreeClassifier, _TREES)
-FOREST = Classifier(
-    "forest", RandomForestClassifier, {**_TREES, "numTrees": 13, "featureSubsetStrategy": "sqrt"}
-)
+
+@dataclass(frozen=True)
+class SvmClassifier(Classifier):
+    """A linear SVM without intercept. Its score is the raw margin."""
+
+    penalty: float = SVM_PENALTY
+
+    def _fit(self, train: Examples, **params: Any) -> SvmFit:
+        return fit_svms(train, [self.penalty], **params)[0]
+
+    def _answer(self, model: SvmFit, examples: DataFrame) -> DataFrame:
+        return examples.withColumn(SCORE, margin(model.weights))
+
+
+@dataclass(frozen=True)
+class MlClassifier(Classifier):
+    """A ``pyspark.ml`` estimator. Its score is the probability of an ordinary player."""
+
+    estimator: type[Estimator]
+    params: Mapping[str, Any]
+
+    def _fit(self, train: Examples, **params: Any) -> Model:
+        return train.fit(self.estimator(**{**self.params, **params}))
+
+    def _answer(self, model: Model, examples: DataFrame) -> DataFrame:
+        answered = model.transform(with_vector(examples))
+        scored = answered.withColumn(SCORE, vector_to_array("probability")[int(ORDINARY)])
+        return scored.select(*examples.columns, self.answer_column)
+
+
+_LOGISTIC = {"fitIntercept": False, "regParam": 0.0, "maxIter": 100, "tol": 1e-4}
+# The minimum gain keeps rounding errors from passing as a reason to split.
+_TREE = {"impurity": "gini", "maxDepth": 10, "maxBins": 32, "minInfoGain": 1e-12, "seed": SEED}
+_FOREST = {**_TREE, "numTrees": 13, "featureSubsetStrategy": "sqrt"}
 # The fit fails on a negative feature value.
-BAYES = Classifier("bayes", NaiveBayes, {"modelType": "multinomial", "smoothing": 1.0})
+_BAYES = {"modelType": "multinomial", "smoothing": 1.0}
+
+SVM = SvmClassifier("svm", SCORE)
+LOGISTIC = MlClassifier("logistic", SCORE, LogisticRegression, _LOGISTIC)
+TREE = MlClassifier("tree", PREDICTION, DecisionTreeClassifier, _TREE)
+FOREST = MlClassifier("forest", PREDICTION, RandomForestClassifier, _FOREST)
+BAYES = MlClassifier("bayes", PREDICTION, NaiveBayes, _BAYES)
 
 CLASSIFIERS = {classifier.name: classifier for classifier in (SVM, LOGISTIC, TREE, FOREST, BAYES)}
 DEFAULT_CLASSIFIERS = (SVM, LOGISTIC, TREE, BAYES)

@@ -1,6 +1,6 @@
 """Fitted models as tables over named ops, so that staff can see why a player is accused.
 
-Each table is as small as the model it describes, and is empty if ``train`` lacks either label.
+Every table is empty if ``train`` lacks either label.
 """
 
 from collections.abc import Iterator
@@ -8,9 +8,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cheatsift.conventions import LABELS, PLUGIN
-from cheatsift.models.classifiers import BAYES, FOREST, LOGISTIC, SVM_PENALTY, TREE
-from cheatsift.models.converged_svm import fit_svms, signed_margin
+from cheatsift.conventions import LABELS, PLUGIN, SESSION_KEY
+from cheatsift.functions.vectors import array_literal
+from cheatsift.models.classifiers import BAYES, FOREST, LOGISTIC, SVM, TREE
+from cheatsift.models.svm import signed_margin
 from cheatsift.models.training_data import Examples
 from cheatsift.operators.catalog import Catalog
 from cheatsift.runtime import local_frame, scratch_folder
@@ -19,8 +20,7 @@ from cheatsift.runtime import local_frame, scratch_folder
 def svm_weight_table(train: Examples, catalog: Catalog) -> DataFrame:
     """Each op's weight in the converged SVM. A negative weight points to plugin use."""
     rows = []
-    if train.has_both_labels:
-        [fit] = fit_svms(train, [SVM_PENALTY])
+    if fit := SVM.fit(train):
         rows = [
             (op, slot, fit.weights[slot], fit.objective, train.size)
             for slot, op in enumerate(catalog.ops)
@@ -29,6 +29,31 @@ def svm_weight_table(train: Examples, catalog: Catalog) -> DataFrame:
     return local_frame(train.rows.sparkSession, rows, schema)
 
 
+def evidence_table(
+    train: Examples, examples: DataFrame, catalog: Catalog, ops_per_suspect: int = 3
+) -> DataFrame:
+    """For each of ``examples`` that the SVM accuses, the ops that lower its score most.
+
+    An op's ``contribution`` is its weight times its entry. Over all ops, these sum to the score.
+    """
+    fit = SVM.fit(train)
+    weights = array_literal(fit.weights if fit else [], "double")
+    terms = F.transform(
+        "features", lambda x, slot: F.struct((x * weights[slot]).alias("term"), slot.alias("slot"))
+    )
+    lowest = F.slice(F.sort_array(terms), 1, ops_per_suspect)
+    reasons = (
+        SVM.answer(fit, examples)
+        .where(F.col("score") <= 0)
+        .select(*SESSION_KEY, "score", F.posexplode(lowest).alias("rank", "reason"))
+        .select(*SESSION_KEY, "score", (F.col("rank") + 1).alias("position"), "reason.*")
+        .where(F.col("term") < 0)
+    )
+    return catalog.name_slots(reasons).select(
+        *SESSION_KEY, "score", "position", "op", F.col("term").alias("contribution")
+    )
+
+
 def logistic_weight_table(train: Examples, catalog: Catalog) -> DataFrame:
     """Each op's weight in logistic regression run to convergence, with the mean loss."""
     rows = []

@@ -1,9 +1,9 @@
 """Linear SVM weights that are provably close to the best possible ones.
 
-``LinearSVC`` ranks sessions well, but its solver expects a smooth loss. On the hinge it needs over
-a hundred passes and can still stall far from the optimum. Weights that are published or stored are
-therefore fitted by Newton steps on a hinge whose corner is smoothed less and less. Each step is one
-aggregation over the examples, and the duality gap says when to stop, usually within ten steps.
+The solver of ``LinearSVC`` expects a smooth loss. On the hinge it needs hundreds of passes over the
+data and can still stall far from the optimum. The weights are therefore fitted by Newton steps on a
+hinge whose corner is smoothed less and less. Each step is one aggregation over the examples, and the
+duality gap says when to stop, usually within ten steps.
 """
 
 import logging
@@ -13,17 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.functions import vectors
-from cheatsift.models.classifiers import SVM
 from cheatsift.models.training_data import Examples
 
 logger = logging.getLogger(__name__)
 
+SVM_PENALTY = 0.01
+
 # A Newton step sums a square matrix of this width per task. Wider vectors go to LinearSVC.
 MAX_NEWTON_WIDTH = 1024
 
@@ -73,7 +75,8 @@ def fit_svms(train: Examples, penalties: Sequence[float], tolerance: float = 0.0
 
 
 def _fit_wide(train: Examples, penalty: float) -> SvmFit:
-    weights = SVM.fit(train, regParam=penalty, maxIter=1000, tol=1e-6).coefficients.toArray()
+    svc = LinearSVC(regParam=penalty, maxIter=_MAX_STEPS, fitIntercept=False, standardization=False)
+    weights = train.fit(svc).coefficients.toArray()
     hinge = train.rows.agg(F.avg(F.greatest(1 - signed_margin(weights), F.lit(0.0)))).first()[0]
     return SvmFit(penalty, weights, hinge + penalty / 2 * weights @ weights)
 

@@ -89,8 +89,9 @@ def sequence_patterns(
 ) -> DataFrame:
     """The runs of three actions found in at least ``min_percent`` percent of plugin sessions."""
     events = materialize(events.select(*SESSION_KEY, "ms", "line_id", "op", "online_s"))
-    sessions = with_label(usable(sessionize(events, log_format)), plugin_list)
-    labels = materialize(sessions.select(*SESSION_KEY, "label"))
+    sessions = with_label(sessionize(events, log_format), plugin_list)
+    sessions = materialize(sessions.select(*SESSION_KEY, "label", "status", "n_events"))
+    labels = usable(sessions).select(*SESSION_KEY, "label")
     sizes = label_counts(labels)
 
     def label_once_per_pattern(steps: DataFrame) -> DataFrame:
@@ -104,6 +105,7 @@ def sequence_patterns(
         order=["ms", "line_id"],
         neighbours={"second_op": ("first_op", 1), "third_op": ("first_op", 2)},
         then=label_once_per_pattern,
+        sizes=sessions.select(*SESSION_KEY, F.col("n_events").alias("count")),
     )
 
     n_plugin, n_ordinary = F.col("n_plugin"), F.col("n_ordinary")

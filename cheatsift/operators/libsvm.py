@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.functions import vectors
@@ -23,30 +23,42 @@ def parse_lines(lines: DataFrame, width: int = SAVED_WIDTH) -> DataFrame:
     Adds ``label``, the 1-based ``indexes``, their ``values``, and the ``reason`` why the line is
     malformed, which is null if it is not.
     """
-    text, numbers = F.col("_text"), F.col("_numbers")
-    indexes, values = F.col("indexes"), F.col("values")
+    text, indexes, values = F.col("_text"), F.col("indexes"), F.col("values")
+
+    def numbers(pattern: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern)).cast("array<double>")
+
+    fields = F.struct(
+        (F.substring_index(text, " ", 1).cast("double") + 0.0).alias("label"),
+        numbers(" ([0-9]++):").alias("indexes"),
+        numbers(":([^ ]++)").alias("values"),
+    )
     reason = (
-        F.when(numbers.isNull(), "bad_token")
+        F.when(F.col("label").isNull(), "bad_token")
         .when(~is_label("label"), "bad_label")
         .when((F.array_min(indexes) < 1) | (F.array_max(indexes) > width), "index_out_of_range")
-        .when(indexes != F.array_distinct(F.sort_array(indexes)), "index_out_of_order")
+        .when(~_names_every_slot() & ~_strictly_ascending(indexes), "index_out_of_order")
         .when((F.array_min(values) < 0) | (F.array_max(values) == math.inf), "bad_value")
     )
 
     stripped = with_column_once(lines, "_text", strip(F.col("line")))
-    tokens = F.split(F.replace(text, F.lit(":"), F.lit(" ")), " ")
-    parsed = with_column_once(
-        stripped.where((text != "") & ~text.startswith("#")),
-        "_numbers",
-        F.when(text.rlike(_LINE), F.array_remove(tokens, "").cast("array<double>")),
-    ).withColumns(
-        {
-            "label": numbers[0] + 0.0,
-            "indexes": F.filter(numbers, lambda _, i: i % 2 == 1),
-            "values": F.filter(numbers, lambda _, i: (i % 2 == 0) & (i > 0)),
-        }
+    parsed = stripped.where((text != "") & ~text.startswith("#")).select(
+        *lines.columns, F.inline_outer(F.when(text.rlike(_LINE), F.array(fields)))
     )
-    return with_column_once(parsed, "reason", reason).drop("_text", "_numbers")
+    return with_column_once(parsed, "reason", reason)
+
+
+def _names_every_slot() -> Column:
+    """Whether the indexes run 1, 2, 3 and so on. Most lines do, and need no further care."""
+    return F.expr("indexes = cast(sequence(1, size(indexes)) AS ARRAY<DOUBLE>)")
+
+
+def _strictly_ascending(numbers: Column) -> Column:
+    return numbers == F.array_distinct(F.sort_array(numbers))
+
+
+def _slots() -> Column:
+    return F.expr("transform(indexes, index -> int(index) - 1)")
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
@@ -56,13 +68,14 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 def sparse_examples(parsed: DataFrame) -> DataFrame:
     """The well-formed lines as ``example_id``, ``label``, 0-based ``slots`` and ``values``."""
-    slots = F.transform("indexes", lambda index: index.cast("int") - 1)
-    return parsed.where(F.col("reason").isNull()).select(
-        "example_id", "label", slots.alias("slots"), "values"
-    )
+    well_formed = parsed.where(F.col("reason").isNull())
+    return well_formed.select("example_id", "label", _slots().alias("slots"), "values")
 
 
 def dense_examples(parsed: DataFrame, width: int = SAVED_WIDTH) -> DataFrame:
     """The well-formed lines as ``example_id``, ``label`` and ``features`` of ``width`` entries."""
-    features = vectors.densify(F.col("slots"), F.col("values"), width)
-    return sparse_examples(parsed).select("example_id", "label", features.alias("features"))
+    values = F.col("values")
+    features = F.when(F.size(values) == F.array_max("indexes"), vectors.resize(values, width))
+    features = features.otherwise(vectors.densify(_slots(), values, width))
+    well_formed = parsed.where(F.col("reason").isNull())
+    return well_formed.select("example_id", "label", features.alias("features"))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cheatsift.runtime import materialize, shuffle_partitions
+from cheatsift.runtime import materialize, shuffle_partitions, union_all
 
 # No group below this size is worth splitting.
 MIN_HOT_ROWS = 10_000
@@ -31,7 +31,11 @@ def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``<amount>_running``, the group's sum up to and with the row, and ``<amount>_total``."""
+    """Add ``<amount>_running``, the group's sum up to and with the row, and ``<amount>_total``.
+
+    Each range is opened by an extra row that brings in the sum of the ranges before it. Joining
+    those sums instead would let Spark broadcast the rows on a bad estimate of their size.
+    """
     ranged = _cut_into_ranges(rows, keys, order)
     piece = [*keys, _RANGE]
 
@@ -39,21 +43,19 @@ def with_running_totals(
     by_range = Window.partitionBy(*keys).orderBy(_RANGE)
     earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = subtotals.select(
+    openings = subtotals.select(
         *piece,
-        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_carried") for name in amounts),
+        F.lit(True).alias("_opening"),
+        *(F.sum(name).over(earlier).alias(name) for name in amounts),
         *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
     )
 
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"{name}_running": F.col(f"{name}_carried") + F.sum(name).over(so_far) for name in amounts
-    }
-    return (
-        ranged.join(carried, piece)
-        .withColumns(running)
-        .drop(_RANGE, *(f"{name}_carried" for name in amounts))
-    )
+    in_order = Window.partitionBy(*piece).orderBy(F.desc("_opening"), *order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    sums = {f"{name}_running": F.sum(name).over(so_far) for name in amounts}
+    sums |= {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in amounts}
+    summed = union_all([ranged, openings]).withColumns(sums)
+    return summed.where(F.col("_opening").isNull()).drop(_RANGE, "_opening")
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
@@ -69,15 +71,17 @@ def with_neighbours(
     order: Order,
     neighbours: Neighbours,
     then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add values from nearby rows of the same group, as ``lag`` and ``lead`` do.
 
     ``rows`` is read several times and should be materialized. Only hot groups are cut into ranges;
     all others take a single shuffle. Further work per group can be passed as ``then``, which runs
-    before the two kinds are put together and so reuses that shuffle.
+    before the two kinds are put together and so reuses that shuffle. A caller that knows each
+    group's ``count`` already saves a pass by giving it as ``sizes``.
     """
     by_group = Window.partitionBy(*keys).orderBy(*order)
-    hot_keys = _hot_keys(rows, keys)
+    hot_keys = _hot_keys(materialize(rows.groupBy(*keys).count()) if sizes is None else sizes)
     if hot_keys.isEmpty():
         return then(rows.withColumns(_copied(neighbours, by_group)))
 
@@ -94,10 +98,11 @@ def _copied(neighbours: Neighbours, window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame) -> DataFrame:
     """The groups above half a task's fair share of rows: at most two per shuffle partition."""
-    limit = max(MIN_HOT_ROWS, rows.count() // (2 * shuffle_partitions(rows.sparkSession)))
-    return materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    n_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    limit = max(MIN_HOT_ROWS, n_rows // (2 * shuffle_partitions(sizes.sparkSession)))
+    return sizes.where(F.col("count") > limit).drop("count")
 
 
 def _neighbours_across_ranges(

@@ -16,13 +16,17 @@ from cheatsift.runtime import with_column_once
 EVENT = "event"
 
 
-def with_op(log: DataFrame) -> DataFrame:
-    """Every line with its ``op``, tracked or not, and the ``call`` that it was cut from."""
-    return with_column_once(log, "call", log_line.first_call()).withColumn("op", log_line.op_code())
+def with_op(log: DataFrame, stamp_year: int | None = None) -> DataFrame:
+    """Every line with its ``op``, tracked or not, and the ``call`` that it was cut from.
+
+    With ``stamp_year``, a line without a stamp of that year has no op.
+    """
+    called = with_column_once(log, "call", log_line.first_call(stamp_year))
+    return called.withColumn("op", log_line.op_code())
 
 
-def _with_op_and_player(log: DataFrame, catalog: Catalog, how: str) -> DataFrame:
-    looked_up = with_op(log).join(catalog.hint(catalog.table), "op", how)
+def _with_player(lines: DataFrame, catalog: Catalog, how: str) -> DataFrame:
+    looked_up = lines.join(catalog.hint(catalog.table), "op", how)
     return with_column_once(looked_up, "player", log_line.player()).drop("call", "n_rows")
 
 
@@ -40,7 +44,7 @@ def _time_columns(log_format: LogFormat) -> dict[str, Column]:
 def line_fields(log: DataFrame, catalog: Catalog) -> DataFrame:
     """Every line with its ``stamp``, ``op``, ``player_idx``, ``slot`` and ``player``, or nulls."""
     stamp = log_line.stamp(catalog.log_format.year)
-    return _with_op_and_player(log, catalog, "left").withColumn("stamp", stamp)
+    return _with_player(with_op(log), catalog, "left").withColumn("stamp", stamp)
 
 
 def parse_events(log: DataFrame, catalog: Catalog) -> DataFrame:
@@ -51,9 +55,11 @@ def parse_events(log: DataFrame, catalog: Catalog) -> DataFrame:
     logout, minus that for a login, else 0. Unlike epoch times, these can be summed over billions
     of logins without overflow.
     """
-    stamped = log.where(log_line.has_stamp(catalog.log_format.year))
+    year = catalog.log_format.year
+    # The prefix test reaches the scan, which then skips Parquet row groups of other years.
+    lines = with_op(log.where(f"startswith(line, '{year}-')"), year)
     return (
-        _with_op_and_player(stamped, catalog, "inner")
+        _with_player(lines, catalog, "inner")
         .where("player IS NOT NULL")
         .withColumns(_time_columns(catalog.log_format))
     )

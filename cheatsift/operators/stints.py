@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cheatsift.conventions import SESSION_KEY, LogFormat
 from cheatsift.functions.scalars import MS_PER_DAY, MS_PER_HOUR, floor_to, utc_date
 from cheatsift.operators.ordered import with_neighbours
+from cheatsift.operators.sessions import sessionize
 from cheatsift.runtime import materialize
 
 CLOSED = "closed"
@@ -42,8 +43,21 @@ def pair_logins(events: DataFrame, log_format: LogFormat) -> DataFrame:
     )
 
 
-def hours_per_day(stints: DataFrame) -> DataFrame:
-    """Closed stints cut at every UTC midnight: ``online_h``, and ``carried_h`` from earlier days."""
+def online_hours(events: DataFrame, log_format: LogFormat) -> DataFrame:
+    """Per player and calendar day, the hours in closed stints, and that date's ``session_status``.
+
+    ``carried_h`` is the part of ``online_h`` from stints that began on an earlier day.
+    """
+    # Other ops only tell that a session exists, so one row stands for them all. That leaves little
+    # enough to store, and the log is read once for both the stints and the sessions.
+    is_mark = F.col("op").isin(log_format.login_op, log_format.logout_op)
+    kept = (F.when(is_mark, F.col(name)).alias(name) for name in ("op", "ms", "line_id"))
+    marks = materialize(events.select(*SESSION_KEY, "online_s", *kept).distinct())
+    statuses = sessionize(marks, log_format).selectExpr(*SESSION_KEY, "status AS session_status")
+    return _cut_at_midnights(pair_logins(marks, log_format)).join(statuses, SESSION_KEY, "left")
+
+
+def _cut_at_midnights(stints: DataFrame) -> DataFrame:
     login, logout, midnight = F.col("login_ms"), F.col("logout_ms"), F.col("midnight")
     midnights = F.sequence(floor_to(login, MS_PER_DAY), logout - 1, F.lit(MS_PER_DAY))
     pieces = stints.where((F.col("kind") == CLOSED) & (logout > login)).withColumn(

@@ -1,9 +1,7 @@
 """Queries on sessions and time online."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cheatsift.conventions import SESSION_KEY
 from cheatsift.operators import stints
 from cheatsift.operators.cases import session_funnel
 from cheatsift.operators.sessions import SESSION_COLUMNS, rank_by_duration
@@ -28,16 +26,12 @@ def session_funnel_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_logout_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins paired with logouts across dates, and the unmatched ones that unbalance sessions."""
-    return _stints(GameData(spark, data_dir))
+    data = GameData(spark, data_dir)
+    events = data.events(data.log_format.login_op, data.log_format.logout_op)
+    return stints.pair_logins(events, data.log_format)
 
 
 def overnight_online_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours online per calendar day, including the play across midnight that validation drops."""
     data = GameData(spark, data_dir)
-    statuses = data.sessions().select(*SESSION_KEY, F.col("status").alias("session_status"))
-    return stints.hours_per_day(_stints(data)).join(statuses, SESSION_KEY, "left")
-
-
-def _stints(data: GameData) -> DataFrame:
-    log_format = data.log_format
-    return stints.pair_logins(data.events(log_format.login_op, log_format.logout_op), log_format)
+    return stints.online_hours(data.events(), data.log_format)

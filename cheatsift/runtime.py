@@ -27,8 +27,16 @@ def session_builder(app_name: str = "cheatsift") -> SparkSession.Builder:
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            # Spark may broadcast a side whose size it has measured, but none it has only estimated.
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # A megabyte of compressed log takes far longer to parse than a file takes to open.
+            "spark.sql.files.openCostInBytes": "512k",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Micro-batches and model fits repeat their plans, and should reuse the compiled code.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )

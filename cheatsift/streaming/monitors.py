@@ -1,8 +1,6 @@
 """Counts over windows of game time. Their tables are partitioned by the UTC day of the window."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cheatsift.functions.scalars import MS_PER_HOUR, MS_PER_MINUTE, floor_to, utc_date
@@ -68,7 +66,9 @@ class BurstAlerts(MergeJob):
         window_minutes: int = 5,
     ) -> None:
         super().__init__(out_dir)
-        self._catalog, self._min_events, self._window_minutes = catalog, min_events, window_minutes
+        self._catalog, self._min_events = catalog, min_events
+        # How far apart two minutes of one window can be.
+        self._reach = (window_minutes - 1) * MS_PER_MINUTE
         self._minutes = DatedTable(spark, f"{out_dir}/minutes", _MINUTES)
         self._alerts = DatedTable(spark, f"{out_dir}/alerts", _ALERTS)
 
@@ -81,12 +81,11 @@ class BurstAlerts(MergeJob):
         self._minutes.append(load, arrived.withColumn("d", utc_date(F.col("minute_ms"))))
 
         # Only the hours around a player's new events are counted again.
-        reach = self._window_minutes - 1
-        first, last = (F.col("minute_ms") + n * MS_PER_MINUTE for n in (-reach, reach))
+        first, last = F.col("minute_ms") - self._reach, F.col("minute_ms") + self._reach
         nearby = F.sequence(floor_to(first, MS_PER_HOUR), last, F.lit(MS_PER_HOUR))
         hours = arrived.select("player", F.explode(nearby).alias("hour_ms"))
         dates = distinct_dates(hours.withColumn("d", utc_date(F.col("hour_ms"))))
-        minutes = materialize(
+        minutes = (
             self._minutes.read(dates)
             .withColumn("hour_ms", floor_to(F.col("minute_ms"), MS_PER_HOUR))
             .join(hours.distinct(), ["player", "hour_ms"], "left_semi")
@@ -108,24 +107,18 @@ class BurstAlerts(MergeJob):
         return self._alerts.read().drop("d")
 
     def _bursts(self, minutes: DataFrame) -> DataFrame:
-        """The windows at the limit. Each has a minute with at least its even share of that limit."""
-
-        def each_minute(start: Column, direction: int) -> Column:
-            end = start + direction * (self._window_minutes - 1) * MS_PER_MINUTE
-            return F.explode(F.sequence(start, end, F.lit(direction * MS_PER_MINUTE)))
-
-        n_events = F.sum("n_events").alias("n_events")
-        candidates = (
-            minutes.groupBy("player", "minute_ms")
-            .agg(n_events)
-            .where(F.col("n_events") >= math.ceil(self._min_events / self._window_minutes))
-            .select("player", each_minute(F.col("minute_ms"), -1).alias("window_ms"))
-            .distinct()
-        )
+        """The windows at the limit. Only minutes with enough events around them can be in one.
+
+        A player has one row per minute and op in each load, so the clock bounds the window.
+        """
+        minute = F.col("minute_ms")
+        around = Window.partitionBy("player").orderBy(minute).rangeBetween(-self._reach, self._reach)
+        starts = F.sequence(minute - self._reach, minute, F.lit(MS_PER_MINUTE))
         return (
-            candidates.withColumn("minute_ms", each_minute(F.col("window_ms"), 1))
-            .join(minutes, ["player", "minute_ms"])
+            minutes.withColumn("n_around", F.sum("n_events").over(around))
+            .where(F.col("n_around") >= self._min_events)
+            .withColumn("window_ms", F.explode(starts))
             .groupBy("player", "window_ms")
-            .agg(n_events, F.count_distinct("op").alias("n_ops"))
+            .agg(F.sum("n_events").alias("n_events"), F.count_distinct("op").alias("n_ops"))
             .where(F.col("n_events") >= self._min_events)
         )

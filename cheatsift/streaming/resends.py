@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from cheatsift.conventions import DEFAULT_LOG_FORMAT, LogFormat
 from cheatsift.functions import log_line
-from cheatsift.runtime import materialize
+from cheatsift.runtime import fits_broadcast, materialize
 from cheatsift.sinks.dated_table import DatedTable, distinct_dates
 from cheatsift.streaming.base import MergeJob
 
 _SCHEMA = "server string, line string, line_id bigint, d string"
 _UNDATED = "undated"
+_FINGERPRINT_BYTES = 32
 
 
 class ResendFilter(MergeJob):
@@ -36,6 +37,11 @@ class ResendFilter(MergeJob):
             .withColumn("d", date)
         )
         passed = self._clean_log.read(distinct_dates(arrived))
+        if fits_broadcast(arrived, row_bytes=_FINGERPRINT_BYTES):
+            # The stored lines are then only scanned. Just the likely copies among them are shuffled.
+            fingerprint = F.xxhash64("server", "line")
+            wanted = F.broadcast(arrived.select(fingerprint.alias("fingerprint")))
+            passed = passed.join(wanted, fingerprint == F.col("fingerprint"), "left_semi")
         self._clean_log.append(load, arrived.join(passed, ["server", "line"], "left_anti"))
 
     def read(self) -> DataFrame:
