@@ -51,6 +51,11 @@ def floor_to(ms: Column, step_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(step_ms))
 
 
+def calendar_day(text: Column) -> Column:
+    """The days since 1970 of a real date written exactly as ``yyyy-MM-dd``, else null."""
+    return F.unix_date(F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text).try_cast("date"))
+
+
 def utc_date(ms: Column) -> Column:
     """The UTC calendar day of an epoch time as ``yyyy-MM-dd``, whatever the session's zone."""
     return F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int")).cast("string")

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import PLUGIN, SESSION_KEY, LogFormat
+from cheatsift.functions.scalars import MS_PER_DAY, calendar_day
 from cheatsift.operators.labels import list_entries, with_date_listed, with_label
+from cheatsift.operators.ordered import with_running_totals
 from cheatsift.operators.sessions import USABLE, sessionize, usable
 from cheatsift.runtime import broadcast_if_small, materialize
 
@@ -68,10 +70,9 @@ def offender_history(sessions: DataFrame, plugin_list: DataFrame) -> DataFrame:
 
     A player has at most one row per date on either side, so the calendar bounds every group.
     """
-    real_date = F.when(F.col("d").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("d"))
     offences = (
         list_entries(plugin_list)
-        .select(*SESSION_KEY, F.unix_date(real_date.try_cast("date")).alias("day"))
+        .select(*SESSION_KEY, calendar_day(F.col("d")).alias("day"))
         .where(F.col("day").isNotNull())
         .distinct()
     )
@@ -99,6 +100,22 @@ def offender_history(sessions: DataFrame, plugin_list: DataFrame) -> DataFrame:
     )
 
 
+def report_delays(plugin_list: DataFrame) -> DataFrame:
+    """Per number of days from a case to its first report, the cases and the share known by then."""
+    first_reports = list_entries(plugin_list).groupBy(*SESSION_KEY).agg(
+        F.floor(F.min(F.unix_millis("listed_at")) / MS_PER_DAY).alias("report_day")
+    )
+    delays = (
+        first_reports.groupBy((F.col("report_day") - calendar_day(F.col("d"))).alias("delay_days"))
+        .agg(F.count("*").alias("n_cases"))
+        .where(F.col("delay_days").isNotNull())
+    )
+    share = F.col("n_cases_running") / F.col("n_cases_total")
+    return with_running_totals(delays, [], ["delay_days"], ["n_cases"]).select(
+        "delay_days", "n_cases", share.alias("share_reported")
+    )
+
+
 def prevalence_rollup(
     events: DataFrame, plugin_list: DataFrame, log_format: LogFormat
 ) -> DataFrame:

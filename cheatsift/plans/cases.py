@@ -27,3 +27,8 @@ def plugin_prevalence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widespread plugin use is by server and date, with totals for each and overall."""
     data = GameData(spark, data_dir)
     return cases.prevalence_rollup(data.events(), data.plugin_list, data.log_format)
+
+
+def plugin_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days reports trail play, to decide when a date's labels are fit for training."""
+    return cases.report_delays(GameData(spark, data_dir).plugin_list)

@@ -49,3 +49,13 @@ SELECT ['server_date', 'server', 'date', 'total'][grouping(home, l.d) + 1] AS le
        sum(duration_h * (1 - label)) / sum(duration_h) AS plugin_hours_share
 FROM labelled l JOIN homes USING (player, d) GROUP BY CUBE (home, l.d) HAVING count(*) > 0
 """
+
+PLUGIN_REPORT_DELAY = r"""
+WITH delays AS (
+    SELECT min(listed_at)::DATE - try_cast(d AS DATE) AS delay_days FROM plugin_list
+    WHERE player IS NOT NULL AND regexp_full_match(d, '\d\d\d\d-\d\d-\d\d') GROUP BY player, d
+)
+SELECT delay_days, count(*) AS n_cases,
+       sum(n_cases) OVER (ORDER BY delay_days) / sum(n_cases) OVER () AS share_reported
+FROM delays WHERE delay_days IS NOT NULL GROUP BY delay_days
+"""

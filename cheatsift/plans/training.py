@@ -8,6 +8,7 @@ from cheatsift.jobs.detection import Run, retrain
 from cheatsift.models import experiments, explain
 from cheatsift.models.backtest import daily_backtest
 from cheatsift.models.classifiers import BAYES, FOREST, LOGISTIC, SVM, TREE, Classifier
+from cheatsift.models.training_data import Examples
 from cheatsift.models.unlisted import estimate_unlisted
 from cheatsift.plans.game_data import GameData
 from cheatsift.runtime import local_frame, scratch_folder
@@ -114,6 +115,14 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     return local_frame(spark, [], scoring.SCORE_SCHEMA)
 
 
+def suspect_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each suspect on a date that the list lacks, the three ops that weigh most against them."""
+    data = GameData(spark, data_dir)
+    examples = scoring.scoring_examples(data.events(), data.catalog, data.plugin_list)
+    train = Examples.of(examples.where("date_listed"), data.catalog.width)
+    return explain.evidence_table(train, examples.where("NOT date_listed"), data.catalog)
+
+
 def unlisted_plugin_user_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ordinary sessions are uncaught plugin use, and the metrics corrected for that."""
     data = GameData(spark, data_dir)
