@@ -43,8 +43,10 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and rows as DuckDB gives for ``sql``."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """The same columns and rows as DuckDB gives for ``sql``. Returns the number of rows."""
     expected = connect(data_dir).sql(sql)
     assert actual.columns == expected.columns
-    assert_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert_rows(actual, rows)
+    return len(rows)
