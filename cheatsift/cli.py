@@ -15,7 +15,6 @@ from cheatsift.operators.catalog import Catalog, load_catalog
 from cheatsift.operators.parsing import parse_events
 from cheatsift.plans.index import ready_made_queries
 from cheatsift.runtime import session_builder
-from cheatsift.sinks.text import DEFAULT_FILES
 from cheatsift.sources import raw
 from cheatsift.sources.tables import stream_table
 from cheatsift.streaming import sessions
@@ -110,7 +109,7 @@ def train_stream_model(spark: SparkSession, args: Args) -> None:
         raise SystemExit("No model is stored: the features lack a label.")
 
 
-def stream(spark: SparkSession, args: Args) -> None:
+def stream(spark: SparkSession, args: Args) -> DataFrame:
     """Keep a table current as Parquet files of log lines land. Resumes where it last stopped."""
     job_class = _STREAMING_JOBS[args.job]
     arriving = stream_table(spark, args.landing, "game_log", args.files_per_batch)
@@ -125,6 +124,7 @@ def stream(spark: SparkSession, args: Args) -> None:
     else:
         job = job_class(spark, args.out, _catalog(spark, args))
     job.run(arriving, args.every)
+    return job.read()
 
 
 def query(spark: SparkSession, args: Args) -> DataFrame | None:
@@ -184,7 +184,7 @@ _OPTIONS = {
         "default": [classifier.name for classifier in DEFAULT_CLASSIFIERS],
     },
     "--audits": {"nargs": "+", "choices": list(exports.AUDITS), "default": list(exports.AUDITS)},
-    "--files": {"type": int, "default": DEFAULT_FILES, "help": "text files per output; 0: any"},
+    "--files": {"type": int, "help": "text files per output; by default five, or more if large"},
     "--width": {"type": int, "default": libsvm.SAVED_WIDTH, "help": "slots per stored vector"},
     "--strict-dates": {"action": "store_true", "help": "fail on a date the plugin list lacks"},
     "--every": {"help": "keep running, with an interval such as '5 minutes'"},

@@ -14,15 +14,21 @@ from cheatsift.functions.scalars import strip
 MARKER = r"(?:PLAYER|LOGIN)\|\[[0-9]{7}"
 STAMP_AFTER_YEAR = r"-\d\d-\d\d \d\d:\d\d:\d\d"
 
-# Searching for the marker's bar is twice as fast as trying both keywords at every position.
-_CALL = r"[^|]*+(?s:.*?)\|(?<=PLAYER\||LOGIN\|)\[(\d{7}(?:\].*+)?)"
+# Skipping to the marker's bar is twice as fast as trying both keywords at every position.
+_CALL = r"(?>[^|]*)(?s:.*?)\|(?<=PLAYER\||LOGIN\|)\[(\d{7}(?:\].*)?)"
 
 _FROM_CLOSED_MARKER = rf"regexp_extract(line, r'{MARKER}\].*', 0)"
 _ARGUMENTS = f"substring_index(trim(TRAILING ']' FROM {_FROM_CLOSED_MARKER}), ']', -1)"
 _ARGUMENT_FIELDS = f"split(nullif(trim(TRAILING ',' FROM {_ARGUMENTS}), ''), ',')"
 
+
+def _ascii_part(column: str, position: int, length: int) -> str:
+    """A part of a text that is ASCII up to there, so that bytes can be counted for characters."""
+    return f"string(substr(binary({column}), {position}, {length}))"
+
+
 _MONTH, _DAY, _HOUR, _MINUTE, _SECOND = (
-    f"cast(substr(line, {position}, 2) AS INT)" for position in (6, 9, 12, 15, 18)
+    f"int({_ascii_part('line', position, 2)})" for position in (6, 9, 12, 15, 18)
 )
 _CLOCK_SECONDS = f"({_HOUR} * 3600L + {_MINUTE} * 60 + {_SECOND})"
 
@@ -30,7 +36,7 @@ _CLOCK_SECONDS = f"({_HOUR} * 3600L + {_MINUTE} * 60 + {_SECOND})"
 def first_call(stamp_year: int | None = None) -> Column:
     """The first marker's digits and, if ``]`` closes them, the rest of the line. Else empty.
 
-    Kept as the column ``call``, this one search serves both :func:`op_code` and :func:`player`.
+    Kept as the column ``call``, this one search serves :func:`op_code` and :func:`quick_field`.
     With ``stamp_year`` it checks the stamp as well, and finds nothing in a line without one.
     """
     opening = f"{stamp_year}{STAMP_AFTER_YEAR}" if stamp_year else ""
@@ -39,7 +45,7 @@ def first_call(stamp_year: int | None = None) -> Column:
 
 def op_code() -> Column:
     """The seven digits of the first marker, whatever follows them."""
-    return F.expr("if(call = '', NULL, substr(call, 1, 7))")
+    return F.expr(f"if(octet_length(call) = 0, NULL, {_ascii_part('call', 1, 7)})")
 
 
 def has_arguments() -> Column:
@@ -55,15 +61,22 @@ def argument_fields() -> Column:
     return F.expr(_ARGUMENT_FIELDS)
 
 
+def quick_field() -> Column:
+    """The argument at the 0-based column ``player_idx``, cut straight out of ``call``, or empty."""
+    arguments = "if(octet_length(call) > 7, substring_index(call, ']', -1) || ',', '')"
+    up_to_field = f"substring_index({arguments}, ',', try_add(player_idx, 1))"
+    return F.expr(f"substring_index({up_to_field}, ',', -1)")
+
+
 def player() -> Column:
-    """The argument at the 0-based column ``player_idx``. An empty field is a player too.
+    """The stripped argument at ``player_idx``. An empty field is a player too.
 
-    The field is cut straight out of ``call``. Only where that finds nothing can the rules for odd
-    lines matter, and only there are all of :func:`argument_fields` worked out.
+    Nearly always that is the column ``quick_field``. Only where it is empty or padded can the rules
+    for odd lines matter, and only there are all of :func:`argument_fields` worked out.
     """
-    arguments = "substring_index(substr(call, 8), ']', -1) || ','"
-    field = f"substring_index(substring_index({arguments}, ',', try_add(player_idx, 1)), ',', -1)"
-    return strip(F.expr(f"coalesce(nullif({field}, ''), get({_ARGUMENT_FIELDS}, player_idx))"))
+    is_bare = F.expr("quick_field >= '!' AND substr(binary(quick_field), -1) >= binary('!')")
+    by_the_rules = strip(F.expr(f"get({_ARGUMENT_FIELDS}, player_idx)"))
+    return F.when(is_bare, F.col("quick_field")).otherwise(by_the_rules)
 
 
 def has_stamp(year: int) -> Column:
@@ -73,12 +86,24 @@ def has_stamp(year: int) -> Column:
 
 def stamp(year: int) -> Column:
     """The line's leading ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(has_stamp(year), F.expr("substr(line, 1, 19)"))
+    return F.when(has_stamp(year), F.expr(_ascii_part("line", 1, 19)))
+
+
+def stamp_number() -> Column:
+    """A stamped line's ``MMddHHmmss`` as a number, which sorts as the stamp's text does."""
+    fields = (_SECOND, _MINUTE, _HOUR, _DAY, _MONTH)
+    return F.expr(" + ".join(f"{field} * {100**n}L" for n, field in enumerate(fields)))
+
+
+def stamp_from_number(number: Column, year: int) -> Column:
+    """The stamp whose :func:`stamp_number` is ``number``."""
+    digits = F.lpad(number.cast("string"), 10, "0")
+    return F.regexp_replace(digits, "(..)(..)(..)(..)(..)", f"{year}-$1-$2 $3:$4:$5")
 
 
 def date_text() -> Column:
     """The date of a stamped line as written, even if no such date exists."""
-    return F.expr("substr(line, 1, 10)")
+    return F.expr(_ascii_part("line", 1, 10))
 
 
 def is_date_text(text: Column, year: int) -> Column:

@@ -26,9 +26,11 @@ from cheatsift.operators.features import labelled_sessions, normalize, rate_feat
 from cheatsift.operators.libsvm import SAVED_WIDTH
 from cheatsift.operators.parsing import parse_events
 from cheatsift.runtime import concurrently, local_frame, union_all
+from cheatsift.sinks.ownership import replacing_writer
+from cheatsift.sinks.parquet import write_table
 from cheatsift.sinks.reports import Reports, run_stamp_or_now
 from cheatsift.sinks.slots import pin_slots
-from cheatsift.sinks.text import DEFAULT_FILES, write_libsvm
+from cheatsift.sinks.text import write_libsvm
 from cheatsift.sources import raw
 from cheatsift.sources.files import Folder
 
@@ -90,7 +92,7 @@ class Run:
             logger.info("%s: %d plugin users, %d ordinary", name, counts[PLUGIN], counts[ORDINARY])
         if path := self.unfinished("class_counts"):
             four_rows = local_frame(self.spark, split.class_counts, _CLASS_COUNTS)
-            four_rows.coalesce(1).write.mode("overwrite").csv(path, header=True)
+            replacing_writer(four_rows.coalesce(1), path).csv(path, header=True)
 
 
 def run_detection(
@@ -100,7 +102,7 @@ def run_detection(
     run_stamp: str | None = None,
     *,
     classifiers: Sequence[Classifier] = DEFAULT_CLASSIFIERS,
-    n_files: int | None = DEFAULT_FILES,
+    n_files: int | None = None,
     strict_dates: bool = False,
     log_format: LogFormat = DEFAULT_LOG_FORMAT,
 ) -> DataFrame:
@@ -116,12 +118,12 @@ def run_detection(
     if path := run.unfinished("sessions"):
         events = parse_events(raw.read_log_text(spark, inputs.logs), catalog)
         parsed = labelled_sessions(events, catalog, plugin_list)
-        parsed.select(*SESSION_KEY, "label", "duration_h", "counts").write.parquet(path, "overwrite")
+        write_table(parsed.select(*SESSION_KEY, "label", "duration_h", "counts"), path)
     sessions = spark.read.schema(_SESSIONS).parquet(f"{run.folder}/sessions")
 
     check_dates_listed(sessions, plugin_list, log_format, strict_dates)
     if path := run.unfinished("features"):
-        write_libsvm(rate_features(sessions), path, n_files)
+        write_libsvm(rate_features(sessions), catalog.width, path, n_files)
     return run.compare(classifiers, Split.of(unit_features(sessions), catalog.width))
 
 

@@ -47,7 +47,7 @@ def export_features(
     inputs: raw.RawInputs,
     out_dir: str,
     *,
-    n_files: int | None = text.DEFAULT_FILES,
+    n_files: int | None = None,
     strict_dates: bool = False,
     plugin_label: float = PLUGIN,
     log_format: LogFormat = DEFAULT_LOG_FORMAT,
@@ -63,7 +63,7 @@ def export_features(
 
     features = materialize(rate_features(with_label(sessions, plugin_list, plugin_label)))
     check_dates_listed(features, plugin_list, log_format, strict_dates)
-    text.write_libsvm(features, f"{out_dir}/features", n_files)
+    text.write_libsvm(features, catalog.width, f"{out_dir}/features", n_files)
     return features
 
 
@@ -85,7 +85,7 @@ def export_audits(
     out_dir: str,
     *,
     audits: Collection[str] = tuple(AUDITS),
-    n_files: int | None = text.DEFAULT_FILES,
+    n_files: int | None = None,
     log_format: LogFormat = DEFAULT_LOG_FORMAT,
 ) -> DataFrame:
     """Write the sessions that pass each chosen stage of validation to a folder of that name.

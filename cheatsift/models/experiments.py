@@ -11,7 +11,7 @@ from cheatsift.conventions import ORDINARY, PLUGIN, SEED, SESSION_KEY
 from cheatsift.functions.scalars import hash_bucket
 from cheatsift.models.classifiers import LOGISTIC
 from cheatsift.models.svm import fit_svms, margin
-from cheatsift.models.training_data import Examples, Split
+from cheatsift.models.training_data import Examples, Split, materialize_examples
 from cheatsift.operators.curves import curve_areas, curve_points
 from cheatsift.runtime import concurrently, local_frame, materialize, union_all
 
@@ -23,7 +23,8 @@ def cross_validate_by_player(examples: DataFrame, width: int, n_folds: int = 5)
 
     The score is null where the other folds lack either label. Each fold's areas are logged.
     """
-    folded = materialize(examples.withColumn("fold", hash_bucket(["player"], SEED, n_folds)))
+    fold_of_player = hash_bucket(["player"], SEED, n_folds)
+    folded = materialize_examples(examples.withColumn("fold", fold_of_player))
 
     def score_fold(fold: int) -> DataFrame:
         held_out = folded.where(F.col("fold") == fold)

@@ -21,15 +21,26 @@ _MIN_ENTRIES_PER_TASK = 500_000
 
 
 def with_vector(examples: DataFrame) -> DataFrame:
-    """Add ``features`` once more, as an ML vector."""
+    """Add ``features`` once more, as an ML vector, unless they are there in that form already."""
+    if VECTOR in examples.columns:
+        return examples
     return examples.withColumn(VECTOR, array_to_vector("features"))
 
 
+def materialize_examples(examples: DataFrame) -> DataFrame:
+    """Materialize ``features`` as ML vectors, so that no pass of a fit has to convert them.
+
+    The array remains as a view of the vector's values, which costs neither time nor storage.
+    """
+    stored = materialize(with_vector(examples).drop("features"))
+    return stored.withColumn("features", F.unwrap_udt(VECTOR)["values"])
+
+
 @dataclass(frozen=True)
 class Examples:
     """Rows with a ``label`` and ``features`` of ``width`` entries, and each label's count.
 
-    ``rows`` is read many times, so it should be a materialized table or a filter on one.
+    ``rows`` is read many times, so it should stem from :func:`materialize_examples`.
     """
 
     rows: DataFrame
@@ -83,7 +94,7 @@ class Split:
     @classmethod
     def of(cls, examples: DataFrame, width: int, keys: list[str] = SESSION_KEY) -> "Split":
         """Split ``examples`` by the hash of their ``keys``."""
-        rows = materialize(with_split(examples, keys))
+        rows = materialize_examples(with_split(examples, keys))
         cells = class_counts(rows).collect()
 
         def side(name: str) -> Examples:

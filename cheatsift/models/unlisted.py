@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cheatsift.conventions import ORDINARY, PLUGIN
 from cheatsift.models.classifiers import LOGISTIC
-from cheatsift.models.training_data import Examples
+from cheatsift.models.training_data import Examples, materialize_examples
 from cheatsift.operators.curves import curve_areas, curve_points, with_flag_counts
 from cheatsift.operators.features import TEST, TRAIN, label_counts, with_split
 from cheatsift.runtime import local_frame, materialize
@@ -65,7 +65,7 @@ def estimate_unlisted(examples: DataFrame, width: int) -> DataFrame:
     logistic model that flags a session once plugin use is more likely than not. One more row
     estimates the plugin sessions of all other dates. No rows if a side lacks either label.
     """
-    spark, rows = examples.sparkSession, materialize(with_split(examples))
+    spark, rows = examples.sparkSession, materialize_examples(with_split(examples))
     train, test = (
         Examples.of(rows.where(F.col("date_listed") & (F.col("split") == side)), width)
         for side in (TRAIN, TEST)

@@ -1,6 +1,6 @@
 """Signs of scripted play that lie in the order of things, which hourly rates cannot show."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import ORDINARY, PLUGIN, SESSION_KEY, LogFormat
@@ -8,7 +8,7 @@ from cheatsift.functions import vectors
 from cheatsift.operators.features import label_counts
 from cheatsift.operators.labels import with_label
 from cheatsift.operators.ordered import with_neighbours
-from cheatsift.operators.sessions import TOTALS, sessionize, total_columns, usable, validate
+from cheatsift.operators.sessions import sessionize, usable
 from cheatsift.runtime import materialize
 
 _PATTERN = ["first_op", "second_op", "third_op"]
@@ -32,26 +32,26 @@ def behaviour_shifts(examples: DataFrame) -> DataFrame:
 def _gap_histogram(events: DataFrame, log_format: LogFormat) -> DataFrame:
     """Per usable session, how often (``n``) each ``gap_s`` lies between two of its actions.
 
-    Events are counted per second first. The clock then bounds a session's rows, however many
-    events it has, and all later steps share one shuffle.
+    A session keeps only the distinct seconds in which it acted, so the clock bounds its size
+    however many events it has. Each further action in such a second is a gap of 0.
     """
-    session = Window.partitionBy(*SESSION_KEY)
-    seconds = (
-        events.groupBy(*SESSION_KEY, "ms")
-        .agg(*total_columns(log_format))
-        .withColumn("n_actions", F.col("n_events") - F.col("n_login") - F.col("n_logout"))
-        .withColumns({name: F.sum(name).over(session) for name in TOTALS})
-    )
-    pause_ms = F.col("ms") - F.lag("ms").over(session.orderBy("ms"))
-    return (
-        usable(validate(seconds))
-        .where(F.col("n_actions") > 0)
-        .withColumn("pause_s", F.floor(pause_ms / 1000))
-        .selectExpr(*SESSION_KEY, "stack(2, pause_s, 1L, 0L, n_actions - 1) AS (gap_s, n)")
-        .where(F.col("gap_s").isNotNull() & (F.col("n") > 0))
-        .groupBy(*SESSION_KEY, "gap_s")
-        .agg(F.sum("n").alias("n"))
+    second = F.when(_is_action(log_format), F.expr("ms DIV 1000"))
+    sessions = sessionize(events, log_format, F.sort_array(F.collect_set(second)).alias("seconds"))
+    n_actions = F.col("n_events") - F.col("n_login") - F.col("n_logout")
+    with_next = F.arrays_zip("seconds", F.slice("seconds", 2, F.size("seconds")))
+    pauses = (
+        usable(sessions)
+        .withColumn("n_further", n_actions - F.size("seconds"))
+        .select(*SESSION_KEY, "n_further", F.inline(with_next).alias("second", "next_second"))
     )
+    # The last second has no next one. Its row stands for the gaps of 0.
+    n = F.when(F.col("next_second").isNull(), F.col("n_further")).otherwise(1)
+    gap = F.zeroifnull(F.col("next_second") - F.col("second"))
+    return pauses.where(n > 0).groupBy(*SESSION_KEY, gap.alias("gap_s")).agg(F.sum(n).alias("n"))
+
+
+def _is_action(log_format: LogFormat) -> Column:
+    return ~F.col("op").isin(log_format.login_op, log_format.logout_op)
 
 
 def timing_regularity(
@@ -98,7 +98,7 @@ def sequence_patterns(
         held = steps.where(F.col("third_op").isNotNull()).select(*SESSION_KEY, *_PATTERN).distinct()
         return held.join(labels, SESSION_KEY)
 
-    actions = events.where(~F.col("op").isin(log_format.login_op, log_format.logout_op))
+    actions = events.where(_is_action(log_format))
     holders = with_neighbours(
         actions.select(*SESSION_KEY, "ms", "line_id", F.col("op").alias("first_op")),
         keys=SESSION_KEY,

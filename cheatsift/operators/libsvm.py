@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from cheatsift.functions import vectors
 from cheatsift.functions.scalars import is_label, strip
-from cheatsift.runtime import with_column_once
+from cheatsift.runtime import spread, with_column_once
 
 # The number of slots in stored feature vectors.
 SAVED_WIDTH = 200
 
-# Possessive quantifiers keep the match iterative, so no line is too long for the stack.
-_NUMBER = r"[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_LINE = rf"\A{_NUMBER}(?: ++[0-9]++:{_NUMBER})*+\z"
+_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# The possessive quantifier keeps the match iterative, so no line is too long for the stack.
+_LINE = rf"\A{_NUMBER}(?: +[0-9]+:{_NUMBER})*+\z"
 
 
 def parse_lines(lines: DataFrame, width: int = SAVED_WIDTH) -> DataFrame:
@@ -30,8 +30,8 @@ def parse_lines(lines: DataFrame, width: int = SAVED_WIDTH) -> DataFrame:
 
     fields = F.struct(
         (F.substring_index(text, " ", 1).cast("double") + 0.0).alias("label"),
-        numbers(" ([0-9]++):").alias("indexes"),
-        numbers(":([^ ]++)").alias("values"),
+        numbers(" ([0-9]+):").alias("indexes"),
+        numbers(":([^ ]+)").alias("values"),
     )
     reason = (
         F.when(F.col("label").isNull(), "bad_token")
@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame, width: int = SAVED_WIDTH) -> DataFrame:
         .when((F.array_min(values) < 0) | (F.array_max(values) == math.inf), "bad_value")
     )
 
-    stripped = with_column_once(lines, "_text", strip(F.col("line")))
+    stripped = with_column_once(spread(lines), "_text", strip(F.col("line")))
     parsed = stripped.where((text != "") & ~text.startswith("#")).select(
         *lines.columns, F.inline_outer(F.when(text.rlike(_LINE), F.array(fields)))
     )

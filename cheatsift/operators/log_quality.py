@@ -17,19 +17,25 @@ LATE_AFTER_S = 7200
 
 def op_coverage(log: DataFrame, catalog: Catalog) -> DataFrame:
     """Lines, events, players and the span of stamps of every op in the log or the catalog."""
-    event_player = F.when(F.col("stamp").isNotNull(), F.col("player"))
+    is_stamped = F.col("stamp").isNotNull()
+    # The least and greatest of numbers are found by hashing, but those of texts only by sorting.
+    lines = line_fields(log, catalog).select(
+        "op",
+        F.when(is_stamped, F.col("player")).alias("player"),
+        F.when(is_stamped, log_line.stamp_number()).alias("at"),
+    )
     per_player = (
-        line_fields(log, catalog)
-        .where(F.col("op").isNotNull())
-        .groupBy("op", event_player.alias("player"))
-        .agg(F.count("*").alias("n"), F.min("stamp").alias("first"), F.max("stamp").alias("last"))
+        lines.where(F.col("op").isNotNull())
+        .groupBy("op", "player")
+        .agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
     )
+    year = catalog.log_format.year
     per_op = per_player.groupBy("op").agg(
         F.sum("n").alias("n_lines"),
         F.sum(F.when(F.col("player").isNotNull(), F.col("n"))).alias("n_events"),
         F.count("player").alias("n_players"),
-        F.min("first").alias("first_stamp"),
-        F.max("last").alias("last_stamp"),
+        log_line.stamp_from_number(F.min("first"), year).alias("first_stamp"),
+        log_line.stamp_from_number(F.max("last"), year).alias("last_stamp"),
     )
     return per_op.join(catalog.table, "op", "full").select(
         "op",
@@ -55,7 +61,7 @@ def discover_player_indexes(log: DataFrame, catalog: Catalog) -> DataFrame:
         .select("op", F.posexplode_outer(log_line.argument_fields()).alias("idx", "field"))
         .select("op", F.zeroifnull("idx").alias("idx"), strip(F.col("field")).alias("field"))
     )
-    if fits_broadcast(known):
+    if fits_broadcast(known.count()):
         checked = fields.withColumn("count", F.lit(1)).join(F.broadcast(known), "field", "left")
     else:
         # Counting first leaves even the commonest text one row per op and position.

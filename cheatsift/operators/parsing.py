@@ -26,8 +26,14 @@ def with_op(log: DataFrame, stamp_year: int | None = None) -> DataFrame:
 
 
 def _with_player(lines: DataFrame, catalog: Catalog, how: str) -> DataFrame:
-    looked_up = lines.join(catalog.hint(catalog.table), "op", how)
-    return with_column_once(looked_up, "player", log_line.player()).drop("call", "n_rows")
+    """Look up each op as a number, which is quicker than as text. A line's op has seven digits."""
+    entries = catalog.table.where(r"op RLIKE r'\A[0-9]{7}\z'").selectExpr(
+        "int(op) AS op_number", "player_idx", "slot"
+    )
+    looked_up = lines.join(catalog.hint(entries), F.expr("int(op) = op_number"), how)
+    cut = looked_up.withColumn("quick_field", log_line.quick_field())
+    parsed = with_column_once(cut, "player", log_line.player())
+    return parsed.drop("call", "op_number", "quick_field")
 
 
 def _time_columns(log_format: LogFormat) -> dict[str, Column]:

@@ -12,6 +12,9 @@ RUN_KEY = ["run_stamp", "model"]
 # The score above which each scoring model clears a player.
 CLEARING_SCORES = {"svm": 0.0, "logistic": 0.5}
 
+# Up to this many models get an aggregate column each, which is far cheaper than gathering sets.
+MAX_MODEL_COLUMNS = 32
+
 
 def without_copies(answers: DataFrame) -> DataFrame:
     """Each answer once. A retried write repeats whole rows."""
@@ -47,12 +50,32 @@ def leaderboard(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def _marks_by_session(answers: DataFrame, mark: Column) -> DataFrame:
+    """Per run and session, ``marks``: each ``model`` that answered, in order, with its ``mark``.
+
+    Copies of an answer count once.
+    """
+    sessions = answers.groupBy("run_stamp", *SESSION_KEY)
+    models = [row.model for row in answers.select("model").distinct().take(MAX_MODEL_COLUMNS + 1)]
+    if not 0 < len(models) <= MAX_MODEL_COLUMNS:
+        marks = F.collect_set(F.struct("model", mark.alias("mark")))
+        return sessions.agg(F.sort_array(marks).alias("marks"))
+
+    def marks_of(model: str) -> Column:
+        given = F.max(F.when(F.col("model") == model, mark))
+        entry = F.struct(F.lit(model).alias("model"), given.alias("mark"))
+        return F.when(given.isNotNull(), F.array(entry)).otherwise(F.array())
+
+    return sessions.agg(F.concat(*map(marks_of, sorted(models))).alias("marks"))
+
+
 def majority_vote(verdicts: DataFrame) -> DataFrame:
     """One verdict per run and session. It takes more than half the models to accuse a player."""
-    accuser = F.when(F.col("prediction") == PLUGIN, F.col("model"))
-    votes = verdicts.groupBy("run_stamp", *SESSION_KEY).agg(
-        F.size(F.collect_set("model")).alias("n_votes"),
-        F.sort_array(F.collect_set(accuser)).alias("accusers"),
+    votes = _marks_by_session(verdicts, F.col("prediction") == PLUGIN).select(
+        "run_stamp",
+        *SESSION_KEY,
+        F.size("marks").alias("n_votes"),
+        F.filter("marks", lambda vote: vote["mark"])["model"].alias("accusers"),
     )
     accused = 2 * F.size("accusers") > F.col("n_votes")
     return votes.withColumn("verdict", F.when(accused, PLUGIN).otherwise(ORDINARY))
@@ -64,14 +87,9 @@ def disagreement(predictions: DataFrame) -> DataFrame:
     Sessions are first counted by which models got them right. Models are paired only on those few
     patterns, and not on every session.
     """
-    mark = F.struct("model", (F.col("prediction") == F.col("label")).alias("right"))
-    patterns = (
-        valid_predictions(predictions)
-        .groupBy("run_stamp", *SESSION_KEY)
-        .agg(F.sort_array(F.collect_set(mark)).alias("marks"))
-        .groupBy("run_stamp", "marks")
-        .count()
-    )
+    is_right = F.col("prediction") == F.col("label")
+    marked = _marks_by_session(valid_predictions(predictions), is_right)
+    patterns = marked.groupBy("run_stamp", "marks").count()
     pairs = (
         patterns.withColumn("a", F.explode("marks"))
         .withColumn("b", F.explode("marks"))
@@ -79,7 +97,7 @@ def disagreement(predictions: DataFrame) -> DataFrame:
     )
 
     def sessions(a_right: bool, b_right: bool) -> Column:
-        matches = (F.col("a.right") == a_right) & (F.col("b.right") == b_right)
+        matches = (F.col("a.mark") == a_right) & (F.col("b.mark") == b_right)
         return F.sum(F.when(matches, F.col("count")).otherwise(0))
 
     only_a, only_b = F.col("only_a"), F.col("only_b")

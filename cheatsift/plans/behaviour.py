@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cheatsift.models.clusters import play_styles
-from cheatsift.models.training_data import Examples
+from cheatsift.models.training_data import Examples, materialize_examples
 from cheatsift.operators import behaviour
 from cheatsift.operators.lookalikes import find_lookalikes
 from cheatsift.operators.rings import login_rings
 from cheatsift.plans.game_data import GameData
-from cheatsift.runtime import materialize
 
 
 def player_behaviour_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +42,4 @@ def lookalike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions in eight play styles, to reveal script families and where plugin users gather."""
     data = GameData(spark, data_dir)
-    return play_styles(Examples.of(materialize(data.examples()), data.catalog.width))
+    return play_styles(Examples.of(materialize_examples(data.examples()), data.catalog.width))

@@ -71,9 +71,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame, row_bytes: int = _NARROW_ROW_BYTES) -> bool:
-    """Whether a materialized table is small enough to send to every executor."""
-    return rows.count() * row_bytes <= MAX_BROADCAST_BYTES
+def spread(source: DataFrame) -> DataFrame:
+    """Deal out a source that has fewer splits than there are cores. A larger one is left as it is.
+
+    This pays only where a row takes far longer to parse than to shuffle.
+    """
+    n_cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(n_cores) if source.rdd.getNumPartitions() < n_cores else source
+
+
+def fits_broadcast(n_rows: int, row_bytes: int = _NARROW_ROW_BYTES) -> bool:
+    """Whether a table of counted size is small enough to send to every executor."""
+    return n_rows * row_bytes <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: int = _NARROW_ROW_BYTES) -> DataFrame:
@@ -83,7 +92,7 @@ def broadcast_if_small(rows: DataFrame, row_bytes: int = _NARROW_ROW_BYTES) -> D
     that lets adaptive execution split the hot keys of the other side.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.count(), row_bytes) else rows
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from cheatsift.sinks.ownership import replacing_writer
+
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` in place of an earlier run's, and return them as stored.
 
     Nothing is shuffled, so a partition that holds most rows is still written by all tasks.
     """
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

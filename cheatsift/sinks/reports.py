@@ -14,6 +14,7 @@ from cheatsift.operators.curves import curve_areas, curve_points, threshold_curv
 from cheatsift.operators.evaluation import prediction_metrics
 from cheatsift.operators.verdicts import RUN_KEY
 from cheatsift.runtime import materialize
+from cheatsift.sinks.ownership import replacing_writer
 from cheatsift.sources.files import Folder
 
 # The names that the metrics have in report files.
@@ -82,11 +83,9 @@ class Reports:
         self._writer(metrics, "metrics").csv(self._path, header=True)
         return table
 
-    @staticmethod
-    def _writer(rows: DataFrame, report: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, report: str) -> DataFrameWriter:
         return (
-            rows.withColumn("report", F.lit(report))
-            .write.partitionBy("model", "run_stamp", "report")
-            .mode("overwrite")
+            replacing_writer(rows.withColumn("report", F.lit(report)), self._path)
+            .partitionBy("model", "run_stamp", "report")
             .option("partitionOverwriteMode", "dynamic")
         )

@@ -1,49 +1,60 @@
 """Outputs kept as plain text: LibSVM features and session audits.
 
-They go to five files unless told otherwise. That also means five writing tasks, so large runs pass
-``n_files=None``, which leaves the number to Spark.
+Each goes to ``n_files`` files. Without that number it goes to five, or to as many more as keep each
+file, and so each writing task, to about half a gigabyte. The rows are counted for that, so they
+should come from storage.
 """
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import SESSION_KEY
+from cheatsift.sinks.ownership import replacing_writer
 
 DEFAULT_FILES = 5
+MAX_FILE_BYTES = 512 * 2**20
+
+_LIBSVM_ENTRY_BYTES = 12
+_AUDIT_LINE_BYTES = 48
 
 # Audit lines read "(player,date)" or "((player,date),hours)". No player holds a comma.
 _KEY_LINE = r"\A\(([^,]*),([^,]*)\)()\z"
 _DURATION_LINE = r"\A\(\(([^,]*),([^,]*)\),([^,]*)\)\z"
 
 
-def write_libsvm(features: DataFrame, path: str, n_files: int | None = DEFAULT_FILES) -> None:
-    """One line per session: its label, then ``index:value`` for every slot, zeros included."""
-    if n_files:
-        features = features.repartition(n_files, *SESSION_KEY)
-    labelled = features.select("label", array_to_vector("features").alias("features"))
-    labelled.write.mode("overwrite").format("libsvm").save(path)
+def _files_for(rows: DataFrame, line_bytes: int) -> int:
+    return max(DEFAULT_FILES, math.ceil(rows.count() * line_bytes / MAX_FILE_BYTES))
+
+
+def write_libsvm(features: DataFrame, width: int, path: str, n_files: int | None = None) -> None:
+    """One line per session: its label, then ``index:value`` for all ``width`` slots, zeros too."""
+    n_files = n_files or _files_for(features, width * _LIBSVM_ENTRY_BYTES)
+    labelled = features.repartition(n_files, *SESSION_KEY).select(
+        "label", array_to_vector("features").alias("features")
+    )
+    replacing_writer(labelled, path).format("libsvm").save(path)
 
 
-def write_session_keys(sessions: DataFrame, path: str, n_files: int | None = DEFAULT_FILES) -> None:
+def write_session_keys(sessions: DataFrame, path: str, n_files: int | None = None) -> None:
     """One line per session, in no order."""
+    n_files = n_files or _files_for(sessions, _AUDIT_LINE_BYTES)
     lines = sessions.select(F.format_string("(%s,%s)", *SESSION_KEY).alias("line"))
-    if n_files:
-        lines = lines.repartition(n_files, "line")
-    lines.write.mode("overwrite").text(path)
+    replacing_writer(lines.repartition(n_files, "line"), path).text(path)
 
 
-def write_session_durations(
-    sessions: DataFrame, path: str, n_files: int | None = DEFAULT_FILES
-) -> None:
+def write_session_durations(sessions: DataFrame, path: str, n_files: int | None = None) -> None:
     """One line per session. Read in the order of their names, the files run from long to short."""
+    n_files = n_files or _files_for(sessions, _AUDIT_LINE_BYTES)
     order = [F.desc("duration_h"), *SESSION_KEY]
-    if n_files:
-        ordered = sessions.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-    else:
-        ordered = sessions.orderBy(*order)
-    line = F.format_string("((%s,%s),%s)", *SESSION_KEY, "duration_h")
-    ordered.select(line.alias("line")).write.mode("overwrite").text(path)
+    lines = (
+        sessions.repartitionByRange(n_files, *order)
+        .sortWithinPartitions(*order)
+        .select(F.format_string("((%s,%s),%s)", *SESSION_KEY, "duration_h").alias("line"))
+    )
+    replacing_writer(lines, path).text(path)
 
 
 def read_session_lines(spark: SparkSession, path: str, with_duration: bool) -> DataFrame:

@@ -40,6 +40,10 @@ class Folder:
         paths = (status.getPath().toString() for status in self._matches(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
+    def create_folder(self, name: str) -> None:
+        """Make an empty subfolder, unless it exists."""
+        self._fs.mkdirs(self._child(name))
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._child(name))

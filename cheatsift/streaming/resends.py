@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cheatsift.conventions import DEFAULT_LOG_FORMAT, LogFormat
 from cheatsift.functions import log_line
-from cheatsift.runtime import fits_broadcast, materialize
-from cheatsift.sinks.dated_table import DatedTable, distinct_dates
+from cheatsift.runtime import fits_broadcast
+from cheatsift.sinks.dated_table import DatedTable
 from cheatsift.streaming.base import MergeJob
 
 _SCHEMA = "server string, line string, line_id bigint, d string"
@@ -30,19 +30,19 @@ class ResendFilter(MergeJob):
 
     def apply(self, batch: DataFrame, load: int) -> None:
         date = F.when(log_line.has_stamp(self._year), log_line.date_text()).otherwise(_UNDATED)
-        arrived = materialize(
-            batch.where(F.col("line").isNotNull())
-            .groupBy("server", "line")
-            .agg(F.min("line_id").alias("line_id"))
-            .withColumn("d", date)
-        )
-        passed = self._clean_log.read(distinct_dates(arrived))
-        if fits_broadcast(arrived, row_bytes=_FINGERPRINT_BYTES):
-            # The stored lines are then only scanned. Just the likely copies among them are shuffled.
+        lines = batch.where(F.col("line").isNotNull())
+        lines_by_date = dict(lines.groupBy(date).count().collect())
+
+        passed = self._clean_log.read(lines_by_date)
+        if fits_broadcast(sum(lines_by_date.values()), row_bytes=_FINGERPRINT_BYTES):
+            # The stored lines are then only scanned, and just the likely copies are shuffled.
             fingerprint = F.xxhash64("server", "line")
-            wanted = F.broadcast(arrived.select(fingerprint.alias("fingerprint")))
+            wanted = F.broadcast(lines.select(fingerprint.alias("fingerprint")).distinct())
             passed = passed.join(wanted, fingerprint == F.col("fingerprint"), "left_semi")
-        self._clean_log.append(load, arrived.join(passed, ["server", "line"], "left_anti"))
+
+        arrived = lines.groupBy("server", "line").agg(F.min("line_id").alias("line_id"))
+        new = arrived.join(passed, ["server", "line"], "left_anti")
+        self._clean_log.append(load, new.withColumn("d", date))
 
     def read(self) -> DataFrame:
         return self._clean_log.read().drop("d")

@@ -9,10 +9,9 @@ from cheatsift.conventions import PLUGIN
 from cheatsift.functions import vectors
 from cheatsift.jobs.session_table import SessionTable
 from cheatsift.models.classifiers import BAYES
-from cheatsift.models.training_data import Examples, with_vector
+from cheatsift.models.training_data import Examples, materialize_examples, with_vector
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.features import normalize, rate_features, unit_features
-from cheatsift.runtime import materialize
 from cheatsift.sinks.dated_table import DatedTable
 from cheatsift.streaming.base import MergeJob
 from cheatsift.streaming.ledger import SessionLedger
@@ -61,7 +60,7 @@ def store_bayes_model(examples: DataFrame, width: int, model_dir: str) -> bool:
 
     Returns False, and saves nothing, if the examples lack either label.
     """
-    model = BAYES.fit(Examples.of(materialize(normalize(examples)), width))
+    model = BAYES.fit(Examples.of(materialize_examples(normalize(examples)), width))
     if model:
         model.save(model_dir)
     return model is not None

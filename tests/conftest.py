@@ -10,6 +10,7 @@ from cheatsift.models.training_data import Split
 from cheatsift.operators.catalog import Catalog
 from cheatsift.plans.game_data import GameData
 from cheatsift.runtime import session_builder
+from cheatsift.sources.raw import RawInputs
 from tests import made_up
 
 
@@ -60,6 +61,11 @@ def world_dir(world: made_up.Tables, tmp_path_factory: pytest.TempPathFactory) -
     return made_up.write_tables(tmp_path_factory.mktemp("world"), world)
 
 
+@pytest.fixture(scope="session")
+def raw_inputs(world: made_up.Tables, tmp_path_factory: pytest.TempPathFactory) -> RawInputs:
+    return made_up.write_raw_files(tmp_path_factory.mktemp("raw"), world)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})

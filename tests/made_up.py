@@ -20,6 +20,7 @@ ACTIONS = ["0410007", "5300040", "5300041", "5300042", "5300043", "5300044"]
 PLAYER_INDEXES = {LOGIN: 1, LOGOUT: 1, **dict.fromkeys(ACTIONS, 2), "5399999": 1}
 OPS = sorted(PLAYER_INDEXES)
 SHARED_ACCOUNT = "shared"
+UNLISTED_DATE = "2016-03-03"
 
 _TEXT, _LONG, _DOUBLE, _TIME = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us")
 _LOOKUP = {"line_no": _LONG, "op": _TEXT, "player_idx": pa.int32()}
