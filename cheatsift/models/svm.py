@@ -113,17 +113,19 @@ def _probe(rows: DataFrame, trials: list[tuple[np.ndarray, float]]) -> list[_Pro
                 losses = [np.maximum(slack, 0).sum(), (slack + radius).sum() / 2]
                 hessian = (signed.T * (smoothing**2 / (2 * radius**3))) @ signed
                 total += np.r_[len(slack), losses, dual.sum(), dual @ signed, hessian.ravel()]
-        yield pa.record_batch({"trial": np.arange(len(trials)), "sums": list(sums)})
+        # Sent in pieces, the sums of thousands of tasks are added up by many reducers.
+        pieces = np.array_split(sums.ravel(), width)
+        yield pa.record_batch({"piece": np.arange(width), "sums": pieces})
 
-    totals = dict(
-        rows.mapInArrow(partial_sums, "trial bigint, sums array<double>")
-        .groupBy("trial")
+    pieces = dict(
+        rows.mapInArrow(partial_sums, "piece bigint, sums array<double>")
+        .groupBy("piece")
         .agg(Summarizer.sum(array_to_vector("sums")))
         .collect()
     )
+    totals = np.concatenate([pieces[piece].toArray() for piece in range(width)])
     probes = []
-    for trial, (weights, _) in enumerate(trials):
-        sums = totals[trial].toArray()
+    for (weights, _), sums in zip(trials, np.split(totals, len(trials)), strict=True):
         scalars, pull, hessian = np.split(sums[1:] / sums[0], [3, 3 + width])
         probes.append(_Probe(weights, *scalars, pull, hessian.reshape(width, width)))
     return probes

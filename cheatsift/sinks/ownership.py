@@ -12,11 +12,11 @@ class ForeignFolderError(FileExistsError):
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that puts ``rows`` in the place of whatever an earlier attempt left at ``path``.
 
-    The first write leaves a hidden mark beside the path. A path that exists without one is refused.
+    The first write leaves a hidden mark beside it. A path with content but no mark is refused.
     """
     parent, slash, name = path.rstrip("/").rpartition("/")
     folder, mark = Folder(rows.sparkSession, parent + slash or "."), f".{name}.cheatsift"
-    if folder.has(name) and not folder.has(mark):
+    if not (Folder(rows.sparkSession, path).is_empty() or folder.has(mark)):
         raise ForeignFolderError(f"{path} exists and was not written by this library")
     folder.create_folder(mark)
     return rows.write.mode("overwrite")

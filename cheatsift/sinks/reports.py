@@ -2,12 +2,15 @@
 
     model=svm/run_stamp=20160301120000/report=metrics/   one CSV file: metric, value
     model=svm/run_stamp=20160301120000/report=curves/    Parquet, one row per threshold
+
+A model or stamp that could not name a folder is filed under its MD5 digest.
 """
 
+import hashlib
 import re
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cheatsift.operators.curves import curve_areas, curve_points, threshold_curve
@@ -26,6 +29,7 @@ PREDICTION_METRICS = {
     "f1_measure": "f1Measure",
 }
 
+_PLAIN_NAME = "[0-9A-Za-z][0-9A-Za-z_-]{0,99}"
 _CURVE_SCHEMA = (
     "threshold double, tp bigint, fp bigint, precision double, recall double, f_measure double"
 )
@@ -35,11 +39,20 @@ def run_stamp_or_now(run_stamp: str | None) -> str:
     """The given stamp if it can name a folder; without one, the UTC time as yyyyMMddHHmmss."""
     if run_stamp is None:
         return datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
-    if not re.fullmatch(r"[0-9A-Za-z_-]+", run_stamp):
-        raise ValueError(f"A run stamp holds only letters, digits, '_' and '-': {run_stamp!r}")
+    if not re.fullmatch(_PLAIN_NAME, run_stamp):
+        raise ValueError(f"The run stamp {run_stamp!r} does not match {_PLAIN_NAME}")
     return run_stamp
 
 
+def _folder_name(name: str) -> str:
+    return name if re.fullmatch(_PLAIN_NAME, name) else hashlib.md5(name.encode()).hexdigest()
+
+
+def _folder_name_column(column: str) -> Column:
+    name = F.col(column)
+    return F.when(name.rlike(rf"\A{_PLAIN_NAME}\z"), name).otherwise(F.md5(name))
+
+
 class Reports:
     """A folder of reports. A write replaces those of its own models and runs, and no others."""
 
@@ -72,7 +85,8 @@ class Reports:
         return self._spark.read.schema(_CURVE_SCHEMA).parquet(folder)
 
     def _folder(self, model: str, run_stamp: str, report: str) -> str:
-        return f"{self._path}/model={model}/run_stamp={run_stamp}/report={report}"
+        run = f"model={_folder_name(model)}/run_stamp={_folder_name(run_stamp)}"
+        return f"{self._path}/{run}/report={report}"
 
     def _write_metrics(self, table: DataFrame, names: dict[str, str]) -> DataFrame:
         # A report is one row here, so its metrics stay in one task and end up in one file.
@@ -84,8 +98,9 @@ class Reports:
         return table
 
     def _writer(self, rows: DataFrame, report: str) -> DataFrameWriter:
+        folders = {key: _folder_name_column(key) for key in RUN_KEY} | {"report": F.lit(report)}
         return (
-            replacing_writer(rows.withColumn("report", F.lit(report)), self._path)
+            replacing_writer(rows.withColumns(folders), self._path)
             .partitionBy("model", "run_stamp", "report")
             .option("partitionOverwriteMode", "dynamic")
         )

@@ -25,6 +25,10 @@ class Folder:
         """Whether anything in the folder matches a glob pattern."""
         return len(self._matches(pattern)) > 0
 
+    def is_empty(self) -> bool:
+        """Whether the folder is missing or holds nothing. A file in its place counts as content."""
+        return not (self._fs.exists(self._root) and len(self._fs.listStatus(self._root)))
+
     def is_finished(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
         return self.has("_SUCCESS")

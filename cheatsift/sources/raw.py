@@ -29,9 +29,11 @@ def read_op_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     Further fields are ignored, and an index that is no number is null. Files count in the order of
     their names, and each is read in one piece.
     """
-    records = spark.read.csv(path, "op string, player_idx int", multiLine=True, **_CSV_OPTIONS)
+    schema = "op string, player_idx string"
+    records = spark.read.csv(path, schema, multiLine=True, lineSep="\n", **_CSV_OPTIONS)
     line_no = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("record"))
-    return records.select(line_no.alias("line_no"), "op", "player_idx")
+    # The cast also drops the carriage return of a Windows line end.
+    return records.select(line_no.alias("line_no"), "op", F.col("player_idx").try_cast("int"))
 
 
 def read_plugin_list_csv(spark: SparkSession, path: str) -> DataFrame:

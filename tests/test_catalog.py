@@ -48,7 +48,7 @@ def test_a_clean_lookup_gives_no_warning(spark, caplog):
 
 def test_csv_records_count_in_file_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text("0000001,1,spare,fields\n0000002,1\n0000002,2\n0000003,x\n")
-    (tmp_path / "b.csv").write_text("0000001,3\n0000004\n")
+    (tmp_path / "b.csv").write_bytes(b"0000001,3\r\n0000004\r\n")
     catalog = load_catalog(read_op_lookup_csv(spark, str(tmp_path)))
     assert_rows(catalog.table.select("op", "player_idx"), [("0000001", 3), ("0000002", 2)])
 

@@ -111,6 +111,18 @@ def test_rewriting_a_report_leaves_other_runs_alone(spark, tmp_path):
     assert reports.is_finished("tree", "1") and not reports.is_finished("tree", "2")
 
 
+def test_stored_answers_may_name_runs_that_no_folder_can(spark, tmp_path):
+    runs = ["", "__HIVE_DEFAULT_PARTITION__", "../up", "*", "玩", "r" * 300]
+    rows = [(run, "tree", float(n % 2), 1.0) for n, run in enumerate(runs)]
+    schema = "run_stamp string, model string, prediction double, label double"
+    reports = Reports(spark, str(tmp_path / "reports"))
+    metrics = reports.write_predictions(local_frame(spark, rows, schema))
+
+    assert_rows(metrics.select("run_stamp", "model", "accuracy"), [row[:3] for row in rows])
+    for run, model, accuracy, _ in rows:
+        assert (model, "accuracy", accuracy) in reports.read_metrics(model, run).collect()
+
+
 def test_a_run_stamp_cannot_leave_its_folder():
     assert len(run_stamp_or_now(None)) == 14
     with pytest.raises(ValueError):
