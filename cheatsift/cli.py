@@ -152,7 +152,8 @@ def _classifiers(args: Args) -> list[Classifier]:
 
 
 def _catalog(spark: SparkSession, args: Args) -> Catalog:
-    return load_catalog(raw.read_op_lookup_csv(spark, _needed(args, "op_lookup")), _log_format(args))
+    lookup = raw.read_op_lookup_csv(spark, _needed(args, "op_lookup"))
+    return load_catalog(lookup, _log_format(args))
 
 
 def _scoring_input(spark: SparkSession, args: Args) -> tuple[DataFrame, Catalog]:

@@ -14,6 +14,9 @@ SEED = 22
 # A session is everything one player did on one date.
 SESSION_KEY = ["player", "d"]
 
+# An event's direction: the sign with which its time counts towards the time online.
+LOGIN, ACTION, LOGOUT = -1, 0, 1
+
 
 @dataclass(frozen=True)
 class LogFormat:

@@ -80,7 +80,7 @@ def player() -> Column:
 
 
 def has_stamp(year: int) -> Column:
-    """Whether the line opens with a stamp of ``year``. Only the shape is checked, not the ranges."""
+    """Whether the line opens with a stamp of ``year``. Its shape is checked, not its ranges."""
     return F.expr(rf"line RLIKE r'\A{year}{STAMP_AFTER_YEAR}'")
 
 

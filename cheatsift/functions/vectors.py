@@ -27,17 +27,16 @@ def distance(left: Column, right: Column) -> Column:
     return F.sqrt(total(F.zip_with(left, right, lambda x, y: (x - y) * (x - y))))
 
 
-def unit_vector(column: str) -> Column:
-    """The vector scaled to length 1. A zero vector stays zero.
-
-    The slower ``hypot`` takes over where the squares leave the range of doubles. Passing the length
-    through a one-element array has it computed once, and not once per entry.
-    """
-    length = f"""aggregate({column}, 0D, (squares, x) -> squares + double(x) * x, squares -> if(
-        squares BETWEEN 1e-300 AND 1e300, sqrt(squares),
-        aggregate({column}, 0D, (so_far, x) -> hypot(so_far, x))))"""
-    scaled = f"transform({column}, x -> if(length = 0, 0D, x / length))"
-    return F.expr(f"transform(array({length}), length -> {scaled})[0]")
+def entries(dense_vector: str) -> Column:
+    """The array inside a dense ML vector. Unlike ``vector_to_array``, this converts nothing."""
+    return F.unwrap_udt(dense_vector)["values"]
+
+
+def squarable(vector: Column) -> Column:
+    """The vector, scaled by its largest entry if its squares would leave the range of doubles."""
+    peak = F.greatest(F.array_max(vector), -F.array_min(vector))
+    in_range = peak.between(1e-150, 1e150) | (peak == 0)
+    return F.when(in_range, vector).otherwise(F.transform(vector, lambda x: x / peak))
 
 
 def resize(vector: Column, width: int) -> Column:

@@ -12,7 +12,13 @@ from cheatsift.operators import libsvm
 from cheatsift.operators.catalog import Catalog, load_catalog
 from cheatsift.operators.features import rate_features
 from cheatsift.operators.labels import with_date_listed, with_label
-from cheatsift.operators.parsing import EVENT, line_outcomes, parse_events, rejected_lines
+from cheatsift.operators.parsing import (
+    EVENT,
+    EVENT_FIELDS,
+    line_outcomes,
+    parse_events,
+    rejected_lines,
+)
 from cheatsift.operators.sessions import balanced, sessionize, sessionize_with_counts, usable
 from cheatsift.runtime import concurrently, local_frame, materialize, union_all
 from cheatsift.sinks import text
@@ -21,8 +27,6 @@ from cheatsift.sources import raw
 
 logger = logging.getLogger(__name__)
 
-EVENT_COLUMNS = ["line_id", "server", "player", "d", "op", "ms"]
-
 
 class UnlistedDatesError(ValueError):
     """Some sessions fall on dates about which the plugin list says nothing."""
@@ -99,8 +103,7 @@ def export_audits(
 
     catalog = load_catalog(raw.read_op_lookup_csv(spark, op_lookup), log_format)
     events = parse_events(raw.read_log_text(spark, logs), catalog)
-    sessions = sessionize(events, log_format).select(*SESSION_KEY, "duration_h", "status")
-    sessions = materialize(sessions)
+    sessions = materialize(sessionize(events).select(*SESSION_KEY, "duration_h", "status"))
 
     def export(name: str) -> DataFrame:
         audit, path = AUDITS[name], f"{out_dir}/{name}"
@@ -114,7 +117,8 @@ def export_audits(
 
 def store_events(log: DataFrame, catalog: Catalog, out_dir: str) -> DataFrame:
     """Write the log's events to ``events``, partitioned by date, and return them as stored."""
-    return write_table(parse_events(log, catalog).select(*EVENT_COLUMNS), f"{out_dir}/events", "d")
+    events = parse_events(log, catalog).select("line_id", "server", *EVENT_FIELDS)
+    return write_table(events, f"{out_dir}/events", "d")
 
 
 def quarantine_rejects(log: DataFrame, catalog: Catalog, out_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """A stored table of features whose labels follow the plugin list, which trails play by days."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ class FeatureTable:
         )
         rows = _relabel(_with_reports(unreported, plugin_list))
         rows = rows.withColumn("first_label", F.col("label"))
-        self.table.replace(f"build-{uuid.uuid4()}", rows, self.table.dates())
+        self.table.replace(None, rows, self.table.dates())
 
     def merge_reports(self, plugin_list: DataFrame) -> list[str]:
         """Take in further list rows. Returns the dates that changed; no others are rewritten."""
@@ -44,7 +42,7 @@ class FeatureTable:
         dates = distinct_dates(_with_reports(self.table.read(), plugin_list).where(is_news))
         if dates:
             rows = _relabel(_with_reports(self.table.read(dates), plugin_list))
-            self.table.replace(f"reports-{uuid.uuid4()}", rows, dates)
+            self.table.replace(None, rows, dates)
         return dates
 
     def read(self) -> DataFrame:

@@ -22,7 +22,7 @@ class FeatureVersions:
         self._spark, self._out_dir = spark, out_dir
 
     def build(self, version: int, log: DataFrame, catalog: Catalog, plugin_list: DataFrame) -> None:
-        """Parse the log with ``catalog`` and store the result. A version keeps its slots for good."""
+        """Parse the log with ``catalog`` and store the result. A version's slots never change."""
         pin_slots(Folder(self._spark, self._path(version)), catalog)
         sessions = labelled_sessions(parse_events(log, catalog), catalog, plugin_list)
         rows = sessions.select(*SESSION_KEY, "label", "counts", rate_vector().alias("features"))

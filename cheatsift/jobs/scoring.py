@@ -1,4 +1,4 @@
-"""Train once on the dates that staff have checked, then name suspects on the dates they have not."""
+"""Train once on the dates that staff have checked, then name suspects on all other dates."""
 
 import logging
 

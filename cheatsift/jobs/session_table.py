@@ -32,7 +32,7 @@ class SessionTable:
         if self.table.has_load(load):
             return
         span = [F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms")]
-        arrived = sessionize(parse_events(log, self._catalog), self._catalog.log_format, *span)
+        arrived = sessionize(parse_events(log, self._catalog), *span)
         arrived = materialize(
             arrived.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
         )

@@ -2,7 +2,7 @@
 
 The solver of ``LinearSVC`` expects a smooth loss. On the hinge it needs hundreds of passes over the
 data and can still stall far from the optimum. The weights are therefore fitted by Newton steps on a
-hinge whose corner is smoothed less and less. Each step is one aggregation over the examples, and the
+hinge whose corner is smoothed less and less. Each step is one aggregation over the examples. The
 duality gap says when to stop, usually within ten steps.
 """
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import LABELS, SESSION_KEY
+from cheatsift.functions import vectors
 from cheatsift.operators.features import TEST, TRAIN, class_counts, label_counts, with_split
 from cheatsift.runtime import materialize
 
@@ -33,7 +34,7 @@ def materialize_examples(examples: DataFrame) -> DataFrame:
     The array remains as a view of the vector's values, which costs neither time nor storage.
     """
     stored = materialize(with_vector(examples).drop("features"))
-    return stored.withColumn("features", F.unwrap_udt(VECTOR)["values"])
+    return stored.withColumn("features", vectors.entries(VECTOR))
 
 
 @dataclass(frozen=True)

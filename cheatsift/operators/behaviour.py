@@ -1,17 +1,18 @@
 """Signs of scripted play that lie in the order of things, which hourly rates cannot show."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cheatsift.conventions import ORDINARY, PLUGIN, SESSION_KEY, LogFormat
+from cheatsift.conventions import ACTION, ORDINARY, PLUGIN, SESSION_KEY
 from cheatsift.functions import vectors
+from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.features import label_counts
 from cheatsift.operators.labels import with_label
 from cheatsift.operators.ordered import with_neighbours
 from cheatsift.operators.sessions import sessionize, usable
 from cheatsift.runtime import materialize
 
-_PATTERN = ["first_op", "second_op", "third_op"]
+_STEPS = ["first", "second", "third"]
 
 
 def behaviour_shifts(examples: DataFrame) -> DataFrame:
@@ -29,14 +30,14 @@ def behaviour_shifts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _gap_histogram(events: DataFrame, log_format: LogFormat) -> DataFrame:
+def _gap_histogram(events: DataFrame) -> DataFrame:
     """Per usable session, how often (``n``) each ``gap_s`` lies between two of its actions.
 
     A session keeps only the distinct seconds in which it acted, so the clock bounds its size
     however many events it has. Each further action in such a second is a gap of 0.
     """
-    second = F.when(_is_action(log_format), F.expr("ms DIV 1000"))
-    sessions = sessionize(events, log_format, F.sort_array(F.collect_set(second)).alias("seconds"))
+    second = F.when(F.col("direction") == ACTION, F.expr("ms DIV 1000"))
+    sessions = sessionize(events, F.sort_array(F.collect_set(second)).alias("seconds"))
     n_actions = F.col("n_events") - F.col("n_login") - F.col("n_logout")
     with_next = F.arrays_zip("seconds", F.slice("seconds", 2, F.size("seconds")))
     pauses = (
@@ -50,17 +51,11 @@ def _gap_histogram(events: DataFrame, log_format: LogFormat) -> DataFrame:
     return pauses.where(n > 0).groupBy(*SESSION_KEY, gap.alias("gap_s")).agg(F.sum(n).alias("n"))
 
 
-def _is_action(log_format: LogFormat) -> Column:
-    return ~F.col("op").isin(log_format.login_op, log_format.logout_op)
-
-
-def timing_regularity(
-    events: DataFrame, plugin_list: DataFrame, log_format: LogFormat
-) -> DataFrame:
+def timing_regularity(events: DataFrame, plugin_list: DataFrame) -> DataFrame:
     """How steady the beat of each usable session is. Logins and logouts are no actions."""
     gap, n = F.col("gap_s"), F.col("n")
     rhythms = (
-        _gap_histogram(events, log_format)
+        _gap_histogram(events)
         .groupBy(*SESSION_KEY)
         .agg(
             F.sum(n).alias("n_gaps"),
@@ -85,37 +80,41 @@ def timing_regularity(
 
 
 def sequence_patterns(
-    events: DataFrame, plugin_list: DataFrame, log_format: LogFormat, min_percent: int = 1
+    events: DataFrame, plugin_list: DataFrame, catalog: Catalog, min_percent: int = 1
 ) -> DataFrame:
     """The runs of three actions found in at least ``min_percent`` percent of plugin sessions."""
-    events = materialize(events.select(*SESSION_KEY, "ms", "line_id", "op", "online_s"))
-    sessions = with_label(sessionize(events, log_format), plugin_list)
+    needed = [*SESSION_KEY, "ms", "line_id", "slot", "direction", "online_s"]
+    events = materialize(events.select(needed))
+    sessions = with_label(sessionize(events), plugin_list)
     sessions = materialize(sessions.select(*SESSION_KEY, "label", "status", "n_events"))
     labels = usable(sessions).select(*SESSION_KEY, "label")
     sizes = label_counts(labels)
 
     def label_once_per_pattern(steps: DataFrame) -> DataFrame:
-        held = steps.where(F.col("third_op").isNotNull()).select(*SESSION_KEY, *_PATTERN).distinct()
+        held = steps.where(F.col("third").isNotNull()).select(*SESSION_KEY, *_STEPS).distinct()
         return held.join(labels, SESSION_KEY)
 
-    actions = events.where(_is_action(log_format))
+    actions = events.where(F.col("direction") == ACTION)
     holders = with_neighbours(
-        actions.select(*SESSION_KEY, "ms", "line_id", F.col("op").alias("first_op")),
+        actions.select(*SESSION_KEY, "ms", "line_id", F.col("slot").alias("first")),
         keys=SESSION_KEY,
         order=["ms", "line_id"],
-        neighbours={"second_op": ("first_op", 1), "third_op": ("first_op", 2)},
+        neighbours={"second": ("first", 1), "third": ("first", 2)},
         then=label_once_per_pattern,
         sizes=sessions.select(*SESSION_KEY, F.col("n_events").alias("count")),
     )
 
     n_plugin, n_ordinary = F.col("n_plugin"), F.col("n_ordinary")
-    base_rate = F.try_divide(F.lit(sizes[PLUGIN]), F.lit(sum(sizes.values())))
-    return (
-        holders.groupBy(*_PATTERN)
+    patterns = (
+        holders.groupBy(*_STEPS)
         .agg(
             F.count_if(F.col("label") == PLUGIN).alias("n_plugin"),
             F.count_if(F.col("label") == ORDINARY).alias("n_ordinary"),
         )
         .where((n_plugin >= 1) & (n_plugin * 100 >= sizes[PLUGIN] * min_percent))
-        .withColumn("lift", F.try_divide(n_plugin / (n_plugin + n_ordinary), base_rate))
     )
+    for step in _STEPS:
+        patterns = catalog.name_slots(patterns, step, f"{step}_op")
+    base_rate = F.try_divide(F.lit(sizes[PLUGIN]), F.lit(sum(sizes.values())))
+    lift = F.try_divide(n_plugin / (n_plugin + n_ordinary), base_rate).alias("lift")
+    return patterns.select(*(f"{step}_op" for step in _STEPS), n_plugin, n_ordinary, lift)

@@ -116,15 +116,13 @@ def report_delays(plugin_list: DataFrame) -> DataFrame:
     )
 
 
-def prevalence_rollup(
-    events: DataFrame, plugin_list: DataFrame, log_format: LogFormat
-) -> DataFrame:
+def prevalence_rollup(events: DataFrame, plugin_list: DataFrame) -> DataFrame:
     """Plugin sessions, players and hours by server and date, by either, and overall.
 
     A session belongs to the server of its earliest event.
     """
     first_server = F.min_by("server", F.struct("ms", "line_id")).alias("server")
-    sessions = with_label(usable(sessionize(events, log_format, first_server)), plugin_list)
+    sessions = with_label(usable(sessionize(events, first_server)), plugin_list)
 
     def group(level: str, *kept: str) -> Column:
         keys = ((F.col(key) if key in kept else F.lit("ALL")).alias(key) for key in ("server", "d"))

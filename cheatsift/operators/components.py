@@ -13,7 +13,7 @@ from cheatsift.runtime import broadcast_if_small, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For edges ``a``, ``b``: the least node, ``root``, connected to each ``node`` other than it."""
+    """For edges ``a``, ``b``: each ``node`` with its component's least, ``root``, if not itself."""
     graph = materialize(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))

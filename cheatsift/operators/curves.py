@@ -144,7 +144,7 @@ def short_roc_curves(points: DataFrame, keys: Sequence[str], n_steps: int = 500)
 
 
 def with_flag_counts(points: DataFrame) -> DataFrame:
-    """Add ``n_flagged``, the rows scoring at most the threshold, and the plugin users among them."""
+    """Count the rows that score at most the threshold, and the plugin users among them."""
     tp_before, fp_before = _counts_before_point()
     n_caught = F.col("n_negative") - fp_before
     return points.withColumns(

@@ -1,7 +1,10 @@
 """From usable sessions to what a classifier learns from: rates, unit vectors and the split."""
 
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from cheatsift.conventions import LABELS, SEED, SESSION_KEY
 from cheatsift.functions import vectors
@@ -43,18 +46,29 @@ def unit_features(sessions: DataFrame) -> DataFrame:
 
     Scaling cancels the duration, so the vector is taken straight from the counts.
     """
-    return sessions.select(*SESSION_KEY, "label", vectors.unit_vector("counts").alias("features"))
+    return _to_length_one(sessions.select(*SESSION_KEY, "label", F.col("counts").alias("features")))
 
 
 def normalize(examples: DataFrame) -> DataFrame:
-    """Scale any ``features`` to length 1."""
-    return examples.withColumn("features", vectors.unit_vector("features"))
+    """Scale any finite ``features`` to length 1. A zero vector stays zero."""
+    return _to_length_one(examples.withColumn("features", vectors.squarable(F.col("features"))))
+
+
+def _to_length_one(examples: DataFrame) -> DataFrame:
+    normalizer = Normalizer(inputCol="features", outputCol="_unit")
+    scaled = normalizer.transform(examples.withColumn("features", array_to_vector("features")))
+    return scaled.withColumn("features", vectors.entries("_unit")).drop("_unit")
 
 
 def action_rates(sessions: DataFrame) -> DataFrame:
-    """One row per usable session and op in its ``seen``, with ``slot``, ``cnt`` and ``rate``."""
-    cells = sessions.select("*", F.inline_outer("seen")).drop("seen")
-    return cells.withColumn("rate", F.col("cnt") / F.col("duration_h"))
+    """One row per usable session and op that occurs in it, with ``slot``, ``cnt`` and ``rate``.
+
+    The sessions' ``counts`` may be an array or a map.
+    """
+    is_map = isinstance(sessions.schema["counts"].dataType, MapType)
+    slots = F.explode_outer("counts") if is_map else F.posexplode_outer("counts")
+    cells = sessions.select("*", slots.alias("slot", "cnt")).drop("counts")
+    return cells.where(F.col("cnt") > 0).withColumn("rate", F.col("cnt") / F.col("duration_h"))
 
 
 def with_split(

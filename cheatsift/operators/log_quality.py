@@ -84,8 +84,7 @@ def resend_impact(log: DataFrame, catalog: Catalog) -> DataFrame:
     """The sessions that hold copies of a server's line, with and without those copies."""
     events = parse_events(log.groupBy("server", "line").count(), catalog)
     sessions = events.groupBy(*SESSION_KEY).agg(
-        *total_columns(catalog.log_format),
-        F.struct(*total_columns(catalog.log_format, copies="count")).alias("delivered"),
+        *total_columns(), F.struct(*total_columns(copies="count")).alias("delivered")
     )
     clean = validate(sessions.where(F.col("delivered.n_events") > F.col("n_events")))
     clean_names = {

@@ -150,7 +150,7 @@ def _search(
     cell = ["bucket", "tile", "shard"]
     columns = [*cell, *SESSION_KEY, "features"]
     # Both sides stem from one table, and a cogroup needs each to have columns of its own.
-    left, right = (side.select(columns).toDF(*columns).groupBy(cell) for side in (askers, witnesses))
+    left, right = (side[columns].toDF(*columns).groupBy(cell) for side in (askers, witnesses))
     return (
         left.cogroup(right)
         .applyInArrow(best_matches, _MATCH_SCHEMA)

@@ -4,16 +4,17 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cheatsift.conventions import LogFormat
+from cheatsift.conventions import ACTION, LOGIN, LOGOUT
 from cheatsift.functions import log_line
 from cheatsift.operators.catalog import Catalog
 from cheatsift.runtime import with_column_once
 
 # The outcome of a line that is not rejected.
 EVENT = "event"
+EVENT_FIELDS = ["player", "d", "op", "ms"]
 
 
 def with_op(log: DataFrame, stamp_year: int | None = None) -> DataFrame:
@@ -27,26 +28,20 @@ def with_op(log: DataFrame, stamp_year: int | None = None) -> DataFrame:
 
 def _with_player(lines: DataFrame, catalog: Catalog, how: str) -> DataFrame:
     """Look up each op as a number, which is quicker than as text. A line's op has seven digits."""
-    entries = catalog.table.where(r"op RLIKE r'\A[0-9]{7}\z'").selectExpr(
-        "int(op) AS op_number", "player_idx", "slot"
+    op, log_format = F.col("op"), catalog.log_format
+    direction = F.when(op == log_format.login_op, LOGIN).when(op == log_format.logout_op, LOGOUT)
+    entries = catalog.table.where(op.rlike(r"\A[0-9]{7}\z")).select(
+        op.cast("int").alias("op_number"),
+        "player_idx",
+        "slot",
+        direction.otherwise(ACTION).alias("direction"),
     )
-    looked_up = lines.join(catalog.hint(entries), F.expr("int(op) = op_number"), how)
+    looked_up = lines.join(catalog.hint(entries), op.cast("int") == F.col("op_number"), how)
     cut = looked_up.withColumn("quick_field", log_line.quick_field())
     parsed = with_column_once(cut, "player", log_line.player())
     return parsed.drop("call", "op_number", "quick_field")
 
 
-def _time_columns(log_format: LogFormat) -> dict[str, Column]:
-    op, clock = F.col("op"), log_line.clock_seconds()
-    return {
-        "d": log_line.date_text(),
-        "ms": log_line.epoch_millis(log_format.year),
-        "online_s": F.when(op == log_format.logout_op, clock)
-        .when(op == log_format.login_op, -clock)
-        .otherwise(0),
-    }
-
-
 def line_fields(log: DataFrame, catalog: Catalog) -> DataFrame:
     """Every line with its ``stamp``, ``op``, ``player_idx``, ``slot`` and ``player``, or nulls."""
     stamp = log_line.stamp(catalog.log_format.year)
@@ -56,18 +51,19 @@ def line_fields(log: DataFrame, catalog: Catalog) -> DataFrame:
 def parse_events(log: DataFrame, catalog: Catalog) -> DataFrame:
     """The lines that have a stamp, a tracked op and a player.
 
-    Adds ``player``, ``op``, ``slot``, the date text ``d``, the epoch time ``ms`` and ``online_s``.
-    The last is what the event adds to its session's time online: its clock time in seconds for a
-    logout, minus that for a login, else 0. Unlike epoch times, these can be summed over billions
-    of logins without overflow.
+    Adds ``player``, ``op``, ``slot``, ``direction``, the date text ``d``, the epoch time ``ms`` and
+    ``online_s``. The last is what the event adds to its session's time online: its clock time in
+    seconds for a logout, minus that for a login, else 0. Unlike epoch times, these can be summed
+    over billions of logins without overflow.
     """
     year = catalog.log_format.year
     # The prefix test reaches the scan, which then skips Parquet row groups of other years.
     lines = with_op(log.where(f"startswith(line, '{year}-')"), year)
-    return (
-        _with_player(lines, catalog, "inner")
-        .where("player IS NOT NULL")
-        .withColumns(_time_columns(catalog.log_format))
+    events = _with_player(lines, catalog, "inner").where("player IS NOT NULL")
+    direction = F.col("direction")
+    online_s = F.when(direction == ACTION, 0).otherwise(direction * log_line.clock_seconds())
+    return events.withColumns(
+        {"d": log_line.date_text(), "ms": log_line.epoch_millis(year), "online_s": online_s}
     )
 
 
@@ -78,7 +74,10 @@ def parse_events_of(log: DataFrame, catalog: Catalog, ops: Sequence[str]) -> Dat
 
 
 def line_outcomes(log: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every line with its ``outcome``: ``event``, or the first reason why it gives none."""
+    """Every line with its ``outcome``: ``event``, or the first reason why it gives none.
+
+    The ``EVENT_FIELDS`` are added too. They are null unless the line gives an event.
+    """
     line = F.col("line")
     outcome = (
         F.when(line.isNull() | (line == ""), "empty")
@@ -90,9 +89,18 @@ def line_outcomes(log: DataFrame, catalog: Catalog) -> DataFrame:
         .otherwise("no_arguments")
     )
     judged = with_column_once(line_fields(log, catalog), "outcome", outcome)
-    return judged.select(*log.columns, "outcome")
+    is_event = F.col("outcome") == EVENT
+    return judged.select(
+        *log.columns,
+        "outcome",
+        F.when(is_event, F.col("player")).alias("player"),
+        F.when(is_event, log_line.date_text()).alias("d"),
+        F.when(is_event, F.col("op")).alias("op"),
+        F.when(is_event, log_line.epoch_millis(catalog.log_format.year)).alias("ms"),
+    )
 
 
 def rejected_lines(outcomes: DataFrame) -> DataFrame:
     """The rows of :func:`line_outcomes` that give no event, with their ``reason``."""
-    return outcomes.where(F.col("outcome") != EVENT).withColumnRenamed("outcome", "reason")
+    rejects = outcomes.where(F.col("outcome") != EVENT).drop(*EVENT_FIELDS)
+    return rejects.withColumnRenamed("outcome", "reason")

@@ -1,7 +1,7 @@
 """Exact statistics of each op's hourly rate over all usable sessions.
 
 Most rates are 0. They count everywhere, but are never made into rows: their number follows from
-the number of sessions. Unless stated otherwise, ``sessions`` are usable and carry ``seen``.
+the number of sessions. ``sessions`` are usable, and carry ``counts`` as an array or a map.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +42,8 @@ def _distribution(cells: DataFrame, catalog: Catalog, sizes: dict[str, int]) ->
 
 def _cells_by_label(sessions: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """The non-zero rates of labelled sessions, and the number of sessions on each side."""
-    sessions = materialize(sessions.select(*SESSION_KEY, "label", "online_s", "duration_h", "seen"))
+    needed = [*SESSION_KEY, "label", "online_s", "duration_h", "counts"]
+    sessions = materialize(sessions.select(needed))
     counts = label_counts(sessions)
     cells = action_rates(sessions).withColumns(
         {
@@ -149,7 +150,7 @@ def drift(sessions: DataFrame, old_examples: DataFrame, catalog: Catalog) -> Dat
     Values are compared at six decimals, so that storing them as text does not count as drift.
     """
     old = materialize(old_examples.select(F.arrays_zip("slots", "values").alias("cells")))
-    new = materialize(sessions.select("duration_h", "seen"))
+    new = materialize(sessions.select("duration_h", "counts"))
     sizes = {"old": old.count(), "new": new.count()}
     cells = union_all(
         [
@@ -179,7 +180,7 @@ def drift(sessions: DataFrame, old_examples: DataFrame, catalog: Catalog) -> Dat
 
 
 def correlations(sessions: DataFrame, catalog: Catalog) -> DataFrame:
-    """The Pearson correlation between the rates of every two ops. ``sessions`` carry ``counts``."""
+    """The Pearson correlation between the rates of every two ops. Needs dense ``counts``."""
     rates = materialize(sessions.select(F.transform("counts", comparable_rate).alias("rates")))
     if first := rates.first():
         # Measured from one of the sessions, a rate that never changes has a spread of exactly 0.

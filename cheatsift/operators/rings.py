@@ -22,7 +22,8 @@ def login_rings(
 
     ``max_party`` decides how a moment is processed, and never changes the result.
     """
-    attendance = materialize(logins.where(F.col("player") != "").select("player", *_MOMENT).distinct())
+    named = logins.where(F.col("player") != "")
+    attendance = materialize(named.select("player", *_MOMENT).distinct())
     link_counts, edges = _links(attendance, min_dates, max_party)
 
     listed = plugin_list.select("player", F.lit(True).alias("listed")).distinct()
@@ -138,7 +139,7 @@ def _links_through_crowds(crowded: DataFrame, min_dates: int) -> tuple[DataFrame
         .join(rosters, "block")
         .select("contact", F.explode(partners["leader"]))
     )
-    edges = [players.select("player", "leader"), contacts.select("leader", "contact"), within_blocks]
+    edges = [players["player", "leader"], contacts["leader", "contact"], within_blocks]
     return players.select("player", "n_links"), union_all(part.toDF("a", "b") for part in edges)
 
 

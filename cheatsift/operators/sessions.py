@@ -7,7 +7,7 @@ writes a third of the log costs one row per input task, and totals of separate l
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cheatsift.conventions import SESSION_KEY, LogFormat
+from cheatsift.conventions import LOGIN, LOGOUT, SESSION_KEY
 from cheatsift.functions import vectors
 from cheatsift.functions.scalars import SECONDS_PER_HOUR
 from cheatsift.operators.catalog import Catalog
@@ -25,12 +25,12 @@ SESSION_COLUMNS = [*SESSION_KEY, "n_events", "n_login", "n_logout", "duration_h"
 MAX_COUNTER_COLUMNS = 90
 
 
-def total_columns(log_format: LogFormat, copies: str = "1") -> list[Column]:
+def total_columns(copies: str = "1") -> list[Column]:
     """The aggregates named in ``TOTALS``. The column ``copies`` lets a row count several times."""
     return [
         F.expr(f"sum({copies}) AS n_events"),
-        F.expr(f"sum(if(op = '{log_format.login_op}', {copies}, 0)) AS n_login"),
-        F.expr(f"sum(if(op = '{log_format.logout_op}', {copies}, 0)) AS n_logout"),
+        F.expr(f"sum(if(direction = {LOGIN}, {copies}, 0)) AS n_login"),
+        F.expr(f"sum(if(direction = {LOGOUT}, {copies}, 0)) AS n_logout"),
         F.expr(f"sum(online_s * {copies}) AS online_s"),
     ]
 
@@ -62,38 +62,34 @@ def usable(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("status") == USABLE)
 
 
-def sessionize(events: DataFrame, log_format: LogFormat, *extra: Column) -> DataFrame:
+def sessionize(events: DataFrame, *extra: Column) -> DataFrame:
     """One validated row per session, with its ``TOTALS`` and any ``extra`` aggregates."""
-    return validate(events.groupBy(*SESSION_KEY).agg(*total_columns(log_format), *extra))
+    return validate(events.groupBy(*SESSION_KEY).agg(*total_columns(), *extra))
 
 
-def sessionize_with_counts(events: DataFrame, catalog: Catalog) -> DataFrame:
-    """Sessions with ``counts``, their number of events in each slot."""
-    if catalog.width > MAX_COUNTER_COLUMNS:
-        counts = vectors.densify(F.col("seen.slot"), F.col("seen.cnt"), catalog.width)
-        return _sessionize_sparse(events, catalog).withColumn("counts", counts).drop("seen")
-    counters = ", ".join(f"count(if(slot = {slot}, 1, null))" for slot in range(catalog.width))
-    counts = F.expr(f"array({counters})").cast("array<bigint>")
-    return sessionize(events, catalog.log_format, counts.alias("counts"))
+def sessionize_with_counts(events: DataFrame, catalog: Catalog, dense: bool = True) -> DataFrame:
+    """Sessions with ``counts``, an array of their number of events in each slot.
 
-
-def sessionize_with_seen_ops(events: DataFrame, catalog: Catalog) -> DataFrame:
-    """Sessions with ``seen``, the ``slot`` and ``cnt`` of the ops that occur in them."""
-    if catalog.width > MAX_COUNTER_COLUMNS:
-        return _sessionize_sparse(events, catalog)
-    seen = F.expr("filter(transform(counts, (cnt, slot) -> struct(slot, cnt)), op -> op.cnt > 0)")
-    return sessionize_with_counts(events, catalog).withColumn("seen", seen).drop("counts")
-
-
-def _sessionize_sparse(events: DataFrame, catalog: Catalog) -> DataFrame:
-    """Count per op first, so that a session gathers at most one row per catalog entry."""
-    per_op = events.groupBy(*SESSION_KEY, "slot").agg(*total_columns(catalog.log_format))
-    seen = F.sort_array(F.collect_list(F.struct("slot", F.col("n_events").alias("cnt"))))
-    return validate(per_op.groupBy(*SESSION_KEY).agg(*merged_total_columns(), seen.alias("seen")))
+    Unless ``dense``, a large catalog gives a map instead, with only the slots that occur.
+    """
+    if catalog.width <= MAX_COUNTER_COLUMNS:
+        counters = (f"count(*) FILTER (WHERE slot = {slot})" for slot in range(catalog.width))
+        counts = F.expr(f"array({', '.join(counters)})").cast("array<bigint>")
+        return sessionize(events, counts.alias("counts"))
+
+    # Counting per op first leaves a session at most one row per catalog entry to gather.
+    per_op = events.groupBy(*SESSION_KEY, "slot").agg(*total_columns())
+    seen = F.sort_array(F.collect_list(F.struct("slot", "n_events")))
+    totals = per_op.groupBy(*SESSION_KEY).agg(*merged_total_columns(), seen.alias("seen"))
+    if dense:
+        counts = vectors.densify(F.col("seen.slot"), F.col("seen.n_events"), catalog.width)
+    else:
+        counts = F.map_from_entries("seen")
+    return validate(totals).withColumn("counts", counts).drop("seen")
 
 
 def rank_by_duration(sessions: DataFrame) -> DataFrame:
-    """Balanced sessions with their ``position``, longest first, and the share that lasted longer."""
+    """Balanced sessions with their ``position``, longest first, and the share of longer ones."""
     durations = balanced(sessions).select(*SESSION_KEY, "duration_h")
     ranked = materialize(with_position(durations, [F.desc("duration_h"), *SESSION_KEY]))
     shares = ranked.groupBy("duration_h").agg(

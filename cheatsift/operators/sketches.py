@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.operators.catalog import Catalog
-from cheatsift.operators.features import rate_vector
 
 # A theta sketch of 2^14 hashes is exact up to that many players. Above, it errs by about 0.8%.
 _THETA_LOG_SIZE = 14
@@ -52,11 +51,12 @@ def heavy_players(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 def rate_quantiles(sessions: DataFrame, catalog: Catalog, n_bins: int = 32) -> DataFrame:
     """The cuts that divide each op's rates over usable sessions into equally filled bins."""
     shares = [k / n_bins for k in range(1, n_bins)]
+    rate = F.col("cnt") / F.col("duration_h")
     per_slot = (
-        sessions.select(F.posexplode(rate_vector()).alias("slot", "rate"))
+        sessions.select("duration_h", F.posexplode_outer("counts").alias("slot", "cnt"))
         .groupBy("slot")
         .agg(
-            F.percentile_approx("rate", shares, _QUANTILE_ACCURACY).alias("cuts"),
+            F.percentile_approx(rate, shares, _QUANTILE_ACCURACY).alias("cuts"),
             F.count("*").alias("n_sessions"),
         )
     )

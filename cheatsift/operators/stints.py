@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cheatsift.conventions import SESSION_KEY, LogFormat
+from cheatsift.conventions import ACTION, LOGOUT, SESSION_KEY
 from cheatsift.functions.scalars import MS_PER_DAY, MS_PER_HOUR, floor_to, utc_date
 from cheatsift.operators.ordered import with_neighbours
 from cheatsift.operators.sessions import sessionize
@@ -12,10 +12,10 @@ from cheatsift.runtime import materialize
 CLOSED = "closed"
 
 
-def pair_logins(events: DataFrame, log_format: LogFormat) -> DataFrame:
+def pair_logins(events: DataFrame) -> DataFrame:
     """One stint per login directly followed by a logout, and one per login or logout left over."""
-    marks = events.where(F.col("op").isin(log_format.login_op, log_format.logout_op)).select(
-        "player", "ms", "line_id", (F.col("op") == log_format.logout_op).alias("is_logout")
+    marks = events.where(F.col("direction") != ACTION).select(
+        "player", "ms", "line_id", (F.col("direction") == LOGOUT).alias("is_logout")
     )
     placed = with_neighbours(
         materialize(marks),
@@ -43,18 +43,18 @@ def pair_logins(events: DataFrame, log_format: LogFormat) -> DataFrame:
     )
 
 
-def online_hours(events: DataFrame, log_format: LogFormat) -> DataFrame:
+def online_hours(events: DataFrame) -> DataFrame:
     """Per player and calendar day, the hours in closed stints, and that date's ``session_status``.
 
     ``carried_h`` is the part of ``online_h`` from stints that began on an earlier day.
     """
     # Other ops only tell that a session exists, so one row stands for them all. That leaves little
     # enough to store, and the log is read once for both the stints and the sessions.
-    is_mark = F.col("op").isin(log_format.login_op, log_format.logout_op)
-    kept = (F.when(is_mark, F.col(name)).alias(name) for name in ("op", "ms", "line_id"))
-    marks = materialize(events.select(*SESSION_KEY, "online_s", *kept).distinct())
-    statuses = sessionize(marks, log_format).selectExpr(*SESSION_KEY, "status AS session_status")
-    return _cut_at_midnights(pair_logins(marks, log_format)).join(statuses, SESSION_KEY, "left")
+    is_mark = F.col("direction") != ACTION
+    kept = (F.when(is_mark, F.col(name)).alias(name) for name in ("ms", "line_id"))
+    marks = materialize(events.select(*SESSION_KEY, "direction", "online_s", *kept).distinct())
+    statuses = sessionize(marks).selectExpr(*SESSION_KEY, "status AS session_status")
+    return _cut_at_midnights(pair_logins(marks)).join(statuses, SESSION_KEY, "left")
 
 
 def _cut_at_midnights(stints: DataFrame) -> DataFrame:

@@ -18,13 +18,13 @@ def player_behaviour_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_timing_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How machine-like the rhythm of each session is."""
     data = GameData(spark, data_dir)
-    return behaviour.timing_regularity(data.events(), data.plugin_list, data.log_format)
+    return behaviour.timing_regularity(data.events(), data.plugin_list)
 
 
 def action_sequence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-step sequences that plugin scripts repeat, and how rare they are elsewhere."""
     data = GameData(spark, data_dir)
-    return behaviour.sequence_patterns(data.events(), data.plugin_list, data.log_format)
+    return behaviour.sequence_patterns(data.events(), data.plugin_list, data.catalog)
 
 
 def synchronized_login_rings(spark: SparkSession, data_dir: str) -> DataFrame:

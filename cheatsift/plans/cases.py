@@ -26,7 +26,7 @@ def repeat_offender_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def plugin_prevalence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widespread plugin use is by server and date, with totals for each and overall."""
     data = GameData(spark, data_dir)
-    return cases.prevalence_rollup(data.events(), data.plugin_list, data.log_format)
+    return cases.prevalence_rollup(data.events(), data.plugin_list)
 
 
 def plugin_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:

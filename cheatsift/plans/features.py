@@ -22,7 +22,7 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_action_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero counts and rates in long form, for analysts and for large catalogs."""
     data = GameData(spark, data_dir)
-    rates = data.catalog.name_slots(features.action_rates(data.usable_with_seen_ops()))
+    rates = data.catalog.name_slots(features.action_rates(data.usable_with_counts(dense=False)))
     return rates.select(*SESSION_KEY, "op", "slot", "cnt", "rate")
 
 
@@ -42,7 +42,9 @@ def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_counts(train_test_split(spark, data_dir))
 
 
-def saved_features_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def saved_features_read(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stored LibSVM text as labelled vectors of width 200. Malformed lines are set aside."""
     lines = read_table(spark, data_dir, "saved_features")
     return load_saved_features(lines, out_dir or scratch_folder(spark, "saved-features"))

@@ -10,12 +10,7 @@ from cheatsift.operators.catalog import Catalog, load_catalog
 from cheatsift.operators.features import unit_features
 from cheatsift.operators.labels import with_date_listed, with_label
 from cheatsift.operators.parsing import parse_events, parse_events_of
-from cheatsift.operators.sessions import (
-    sessionize,
-    sessionize_with_counts,
-    sessionize_with_seen_ops,
-    usable,
-)
+from cheatsift.operators.sessions import sessionize, sessionize_with_counts, usable
 from cheatsift.sources.tables import read_table
 
 
@@ -55,15 +50,11 @@ class GameData:
 
     def sessions(self) -> DataFrame:
         """All sessions with their totals and status."""
-        return sessionize(self.events(), self.log_format)
+        return sessionize(self.events())
 
-    def usable_with_counts(self) -> DataFrame:
-        """The usable sessions with a count for every slot."""
-        return usable(sessionize_with_counts(self.events(), self.catalog))
-
-    def usable_with_seen_ops(self) -> DataFrame:
-        """The usable sessions with counts for the ops that occur in them."""
-        return usable(sessionize_with_seen_ops(self.events(), self.catalog))
+    def usable_with_counts(self, dense: bool = True) -> DataFrame:
+        """The usable sessions with their op counts. Unless ``dense``, these may omit zeros."""
+        return usable(sessionize_with_counts(self.events(), self.catalog, dense))
 
     def labelled(self, sessions: DataFrame) -> DataFrame:
         """``sessions`` with their label."""

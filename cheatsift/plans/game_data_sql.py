@@ -1,4 +1,4 @@
-"""The stages of :mod:`cheatsift.plans.game_data` as DuckDB ``WITH`` clauses for other SQL to extend."""
+"""The stages of :mod:`cheatsift.plans.game_data` as DuckDB ``WITH`` clauses to build on."""
 
 CATALOG = """
 WITH catalog AS (
@@ -70,7 +70,9 @@ labelled AS (
            if(bucket < 70, 'train', 'test') AS split
     FROM usable u
 ),
-labelled_rates AS (SELECT rates.*, label, split, date_listed FROM rates JOIN labelled USING (player, d))
+labelled_rates AS (
+    SELECT rates.*, label, split, date_listed FROM rates JOIN labelled USING (player, d)
+)
 """
 
 # Clauses without the leading WITH, since they need none of the above.

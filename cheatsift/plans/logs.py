@@ -29,7 +29,7 @@ def log_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def log_reject_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Every line that gives no event, stored whole under its reason so that losses can be traced."""
+    """Every line that gives no event, stored whole under its reason, to trace lost data."""
     data = GameData(spark, data_dir)
     log = data.log.select("line_id", "server", "line")
     rejects = quarantine_rejects(log, data.catalog, out_dir or scratch_folder(spark, "rejects"))
@@ -49,7 +49,7 @@ def player_index_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions distorted by lines delivered twice, and what they would be without the copies."""
+    """The sessions distorted by lines delivered twice, with and without those copies."""
     data = GameData(spark, data_dir)
     return log_quality.resend_impact(data.log, data.catalog)
 

@@ -65,7 +65,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two predicting models of a run on the same sessions, to tell if one is really better."""
+    """Every two predicting models of a run on the same sessions, to tell if one is better."""
     return verdicts.disagreement(_predictions(spark, data_dir))
 
 

@@ -3,7 +3,8 @@
 _POINTS = """
 WITH points AS (
     SELECT DISTINCT run_stamp, model, score + 0.0 AS threshold,
-           count(*) FILTER (label = 1) OVER above AS tp, count(*) FILTER (label = 0) OVER above AS fp,
+           count(*) FILTER (label = 1) OVER above AS tp,
+           count(*) FILTER (label = 0) OVER above AS fp,
            count(*) FILTER (label = 1) OVER whole AS p, count(*) FILTER (label = 0) OVER whole AS q
     FROM past_scores WHERE isfinite(score) AND label IN (0, 1)
     WINDOW whole AS (PARTITION BY run_stamp, model),

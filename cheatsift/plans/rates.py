@@ -9,13 +9,15 @@ from cheatsift.plans.game_data import GameData
 def op_rate_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often plugin users and ordinary players perform each tracked op."""
     data = GameData(spark, data_dir)
-    return rate_statistics.class_profile(data.labelled(data.usable_with_seen_ops()), data.catalog)
+    sessions = data.labelled(data.usable_with_counts(dense=False))
+    return rate_statistics.class_profile(sessions, data.catalog)
 
 
 def op_rate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each op's rate alone tells the two apart, to choose what to track."""
     data = GameData(spark, data_dir)
-    return rate_statistics.separation(data.labelled(data.usable_with_seen_ops()), data.catalog)
+    sessions = data.labelled(data.usable_with_counts(dense=False))
+    return rate_statistics.separation(sessions, data.catalog)
 
 
 def op_rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +30,13 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op, how far play has moved from the stored features that older models learned from."""
     data = GameData(spark, data_dir)
     old = libsvm.sparse_examples(libsvm.parse_lines(data.table("saved_features")))
-    return rate_statistics.drift(data.usable_with_seen_ops(), old, data.catalog)
+    return rate_statistics.drift(data.usable_with_counts(dense=False), old, data.catalog)
 
 
 def rate_outlier_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions faster than 99% of ordinary ones in three or more ops, with those as evidence."""
     data = GameData(spark, data_dir)
-    sessions = data.labelled(data.usable_with_seen_ops())
+    sessions = data.labelled(data.usable_with_counts(dense=False))
     return rate_statistics.outlier_sessions(sessions, data.catalog)
 
 

@@ -28,10 +28,10 @@ def login_logout_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins paired with logouts across dates, and the unmatched ones that unbalance sessions."""
     data = GameData(spark, data_dir)
     events = data.events(data.log_format.login_op, data.log_format.logout_op)
-    return stints.pair_logins(events, data.log_format)
+    return stints.pair_logins(events)
 
 
 def overnight_online_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours online per calendar day, including the play across midnight that validation drops."""
     data = GameData(spark, data_dir)
-    return stints.online_hours(data.events(), data.log_format)
+    return stints.online_hours(data.events())

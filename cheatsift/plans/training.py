@@ -27,7 +27,9 @@ def logistic_train_evaluate(
     return _train_evaluate(LOGISTIC, spark, data_dir, out_dir)
 
 
-def tree_train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tree_train_evaluate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The decision tree's verdict on each test session. Writes its four metrics."""
     return _train_evaluate(TREE, spark, data_dir, out_dir)
 
@@ -106,7 +108,9 @@ def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.class_weighted_answers(GameData(spark, data_dir).split())
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Scores for the dates the list lacks, from an SVM stored after training on all other dates."""
     data, out_dir = GameData(spark, data_dir), out_dir or scratch_folder(spark, "scoring")
     examples = scoring.scoring_examples(data.events(), data.catalog, data.plugin_list)
@@ -116,7 +120,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def suspect_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each suspect on a date that the list lacks, the three ops that weigh most against them."""
+    """For each suspect on a date the list lacks, the three ops that weigh most against them."""
     data = GameData(spark, data_dir)
     examples = scoring.scoring_examples(data.events(), data.catalog, data.plugin_list)
     train = Examples.of(examples.where("date_listed"), data.catalog.width)

@@ -7,6 +7,7 @@ readers, and files are never changed or removed. There must be one writer at a t
 
 import uuid
 from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,68 +16,95 @@ from pyspark.sql.types import StructType
 from cheatsift.runtime import local_frame
 from cheatsift.sources.files import Folder
 
-Load = int | str
-
 
 def distinct_dates(rows: DataFrame) -> list[str]:
     """The dates in ``d``. Log stamps can name about 10,000 at most, however large the log."""
     return sorted(row.d for row in rows.select("d").distinct().collect())
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """The table after ``version`` writes. ``loads`` are kept as spans from first to last."""
+
+    version: int = 0
+    schema: str | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    loads: list[list[int]] = field(default_factory=list)
+
+    @property
+    def next_name(self) -> str:
+        return f"{self.version + 1:010d}"
+
+    def loads_with(self, load: int) -> list[list[int]]:
+        if self.loads and self.loads[-1][1] == load - 1:
+            return [*self.loads[:-1], [self.loads[-1][0], load]]
+        return [*self.loads, [load, load]]
+
+
 class DatedTable:
-    """A table at ``path`` with the given columns. It is empty until the first load."""
+    """A table at ``path``, empty until the first load. Only a new table needs a ``schema``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark, self._schema = spark, schema
-        self._fields = StructType.fromDDL(schema).fields
-        self._data = f"{path}/data"
-        self._manifests = Folder(spark, f"{path}/manifests")
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+        self._spark, self._data = spark, f"{path}/data"
+        self._manifests, self._known = Folder(spark, f"{path}/manifests"), _Manifest()
+        self._schema = schema or self._latest().schema
+        if self._schema is None:
+            raise FileNotFoundError(f"There is no table at {path}")
 
-    def has_load(self, load: Load) -> bool:
+    def has_load(self, load: int) -> bool:
         """Whether ``load`` is in the table already."""
-        return load in self._manifest()["loads"]
+        return any(first <= load <= last for first, last in self._latest().loads)
 
     def dates(self) -> list[str]:
         """The dates that hold rows."""
-        return sorted(self._manifest()["dates"])
+        return sorted(self._latest().folders)
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all dates. Later loads do not change the result."""
-        stored = self._manifest()["dates"]
+        stored = self._latest().folders
         wanted = stored if dates is None else dates
         folders = [f"{self._data}/{folder}" for date in wanted for folder in stored.get(date, [])]
         if not folders:
             return local_frame(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._data)
-        return reader.parquet(*folders).select(*(field.name for field in self._fields))
+        return reader.parquet(*folders).select(StructType.fromDDL(self._schema).names)
 
-    def append(self, load: Load, rows: DataFrame) -> None:
+    def append(self, load: int, rows: DataFrame) -> None:
         """Add ``rows``, unless the load is in already."""
         self.replace(load, rows, dates=())
 
-    def replace(self, load: Load, rows: DataFrame, dates: Collection[str]) -> None:
-        """Put ``rows`` in the place of all rows of ``dates``, unless the load is in already."""
-        manifest = self._manifest()
-        if load in manifest["loads"]:
+    def replace(self, load: int | None, rows: DataFrame, dates: Collection[str]) -> None:
+        """Put ``rows`` in the place of all rows of ``dates``, unless the load is in already.
+
+        A write that does no harm when repeated needs no load number.
+        """
+        if load is not None and self.has_load(load):
             return
-        version = f"{len(manifest['loads']) + 1:010d}"
-        attempt = f"write={version}-{uuid.uuid4().hex[:12]}"
-        # Rebalancing merges the small dates into few files, and splits a large one over many tasks.
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        before = self._latest()
+        attempt = f"write={before.next_name}-{uuid.uuid4().hex[:12]}"
+        columns = StructType.fromDDL(self._schema)
+        typed = rows.select([F.col(column.name).cast(column.dataType) for column in columns])
+        # Rebalancing merges small dates into few files, and splits a large one over many tasks.
         typed.hint("rebalance", "d").write.partitionBy("d").parquet(f"{self._data}/{attempt}")
 
-        current = {date: kept for date, kept in manifest["dates"].items() if date not in dates}
+        folders = {date: kept for date, kept in before.folders.items() if date not in dates}
         for folder in Folder(self._spark, self._data).names(f"{attempt}/d=*"):
-            current.setdefault(folder.rpartition("=")[2], []).append(folder)
-        loads = [*manifest["loads"], load]
-        self._manifests.create_json(f"{version}.json", {"loads": loads, "dates": current})
+            date = folder.rpartition("=")[2]
+            folders[date] = [*folders.get(date, []), folder]
+        loads = before.loads if load is None else before.loads_with(load)
+        after = _Manifest(before.version + 1, self._schema, folders, loads)
+        self._manifests.create_json(f"{before.next_name}.json", asdict(after))
+        self._known = after
 
     def superseded_folders(self) -> list[str]:
         """The folders the table no longer uses, for removal while nothing reads or writes it."""
-        used = {folder for folders in self._manifest()["dates"].values() for folder in folders}
+        used = {folder for folders in self._latest().folders.values() for folder in folders}
         present = Folder(self._spark, self._data).names("write=*/d=*")
         return [f"{self._data}/{folder}" for folder in present if folder not in used]
 
-    def _manifest(self) -> dict:
-        latest = self._manifests.last_name("[0-9]*.json")
-        return self._manifests.read_json(latest) if latest else {"loads": [], "dates": {}}
+    def _latest(self) -> _Manifest:
+        """The manifests are listed only at first, and after someone else has written."""
+        if not self._known.version or self._manifests.has(f"{self._known.next_name}.json"):
+            if name := self._manifests.last_name("[0-9]*.json"):
+                self._known = _Manifest(**self._manifests.read_json(name))
+        return self._known

@@ -2,48 +2,47 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cheatsift.sources.files import Folder
+
+
+class MissingCheckpointError(RuntimeError):
+    """An output folder holds tables, but not the checkpoint of the job that is to continue them."""
+
 
 class StreamingJob(ABC):
-    """A job whose outputs and checkpoints all lie under ``out_dir``."""
+    """A job whose outputs and checkpoint all lie under ``out_dir``."""
 
-    def __init__(self, out_dir: str) -> None:
-        self.out_dir = out_dir
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
+        self.spark, self.out_dir = spark, out_dir
+        self.checkpoint = f"{out_dir}/checkpoints/{type(self).__name__}"
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's sinks, by the name of their checkpoint."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's sink."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume where the job last stopped.
 
         With an interval such as ``"5 minutes"`` it runs until stopped. Without, it takes in what
         has landed and ends.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.out_dir}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers(stream).items()
-        ]
+        return self.writer(stream).trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """Start the job and wait for it. If one of its queries fails, the others are stopped."""
-        queries = self.start(stream, every)
+        """Start the job and wait for it."""
+        query = self.start(stream, every)
         try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(5)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
 
 class MergeJob(StreamingJob):
@@ -53,5 +52,9 @@ class MergeJob(StreamingJob):
     def apply(self, batch: DataFrame, load: int) -> None:
         """Take in one micro-batch. A second call with the same ``load`` only finishes the first."""
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"merge": stream.writeStream.foreachBatch(self.apply)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # A new checkpoint numbers its batches from 0, so old tables would skip them as replays.
+        has_tables = Folder(self.spark, self.out_dir).has("*/manifests")
+        if has_tables and Folder(self.spark, self.checkpoint).is_empty():
+            raise MissingCheckpointError(f"{self.out_dir} is in use, but {self.checkpoint} is not")
+        return stream.writeStream.foreachBatch(self.apply)

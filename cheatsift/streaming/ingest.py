@@ -4,49 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cheatsift.jobs.exports import EVENT_COLUMNS
 from cheatsift.operators.catalog import Catalog
-from cheatsift.operators.parsing import EVENT, line_outcomes, parse_events, rejected_lines
-from cheatsift.runtime import union_all
+from cheatsift.operators.parsing import EVENT, EVENT_FIELDS, line_outcomes, rejected_lines
 from cheatsift.streaming.base import StreamingJob
 
-_EVENTS = "line_id bigint, server string, player string, op string, ms bigint, d string"
-_REJECTS = "line_id bigint, server string, line string, reason string"
+_SCHEMA = (
+    "line_id bigint, server string, player string, op string, ms bigint, line string, "
+    "outcome string, d string"
+)
 
 
 class LogIngest(StreamingJob):
-    """Appends each line to ``events``, by date, or to ``quarantine``, by reason.
+    """Appends each line to the events, by date, or to the quarantine, by reason.
 
-    There is no state and no shuffle. Spark's file sink makes each append happen exactly once.
+    Events go to ``lines/outcome=event/d=<date>``, rejects to ``lines/outcome=<reason>``. As both
+    are partitions of one file sink, a line is parsed once, and a batch appears in both or neither.
+    There is no state and no shuffle.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
-        super().__init__(out_dir)
-        self._spark, self._catalog = spark, catalog
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        log = stream.select("line_id", "server", "line")
-        outputs = {
-            "events": (parse_events(log, self._catalog).select(*EVENT_COLUMNS), "d"),
-            "quarantine": (rejected_lines(line_outcomes(log, self._catalog)), "reason"),
-        }
-        return {
-            name: rows.writeStream.format("parquet")
-            .partitionBy(column)
-            .option("path", f"{self.out_dir}/{name}")
-            for name, (rows, column) in outputs.items()
-        }
+        super().__init__(spark, out_dir)
+        self._catalog, self._path = catalog, f"{out_dir}/lines"
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        outcomes = line_outcomes(stream.select("line_id", "server", "line"), self._catalog)
+        rows = outcomes.withColumn("line", F.when(F.col("outcome") != EVENT, F.col("line")))
+        files = rows.writeStream.format("parquet").option("path", self._path)
+        return files.partitionBy("outcome", "d")
 
     def events(self) -> DataFrame:
         """The stored events."""
-        return self._spark.read.schema(_EVENTS).parquet(f"{self.out_dir}/events")
+        events = self._stored().where(F.col("outcome") == EVENT)
+        return events.select("line_id", "server", *EVENT_FIELDS)
 
-    def rejects(self) -> DataFrame:
-        """The stored lines that gave no event."""
-        return self._spark.read.schema(_REJECTS).parquet(f"{self.out_dir}/quarantine")
+    def quarantine(self) -> DataFrame:
+        """The stored lines that gave no event, with their ``reason``."""
+        return rejected_lines(self._stored())
 
     def read(self) -> DataFrame:
         """Every line's ``outcome``, with the fields of its event if it gave one."""
-        outcome = F.lit(EVENT).alias("outcome")
-        events = self.events().select("line_id", outcome, "player", "d", "op", "ms")
-        return union_all([events, self.rejects().selectExpr("line_id", "reason AS outcome")])
+        return self._stored().select("line_id", "outcome", *EVENT_FIELDS)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(self._path)

@@ -30,7 +30,8 @@ _SCHEMA = (
 
 def lines_and_reports(log: DataFrame, plugin_list: DataFrame) -> DataFrame:
     """Two streams as one, so that they share a checkpoint and the tables have a single writer."""
-    return union_all([log.select("line"), plugin_list.select(F.struct(*SESSION_KEY).alias("report"))])
+    reports = plugin_list.select(F.struct(*SESSION_KEY).alias("report"))
+    return union_all([log.select("line"), reports])
 
 
 class SessionLedger:
@@ -45,7 +46,7 @@ class SessionLedger:
         self._catalog = catalog
 
     def apply(self, batch: DataFrame, load: int) -> list[str]:
-        """Merge a batch of log lines or of :func:`lines_and_reports`. Returns the dates it names."""
+        """Merge a batch of log lines or of :func:`lines_and_reports`. Returns its dates."""
         arrived = materialize(self._summarise(batch))
         dates = distinct_dates(arrived)
         # A session has at most one stored and one new vector of counts.

@@ -20,7 +20,7 @@ class HourlyOpCounts(MergeJob):
     """Keeps each op's events and exact distinct players per hour in ``counts``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
-        super().__init__(out_dir)
+        super().__init__(spark, out_dir)
         self._catalog = catalog
         self._counts = DatedTable(spark, f"{out_dir}/counts", _HOURLY_COUNTS)
         self._counted = DatedTable(spark, f"{out_dir}/counted_players", _HOURLY_PLAYERS)
@@ -65,7 +65,7 @@ class BurstAlerts(MergeJob):
         min_events: int = 20,
         window_minutes: int = 5,
     ) -> None:
-        super().__init__(out_dir)
+        super().__init__(spark, out_dir)
         self._catalog, self._min_events = catalog, min_events
         # How far apart two minutes of one window can be.
         self._reach = (window_minutes - 1) * MS_PER_MINUTE
@@ -112,7 +112,8 @@ class BurstAlerts(MergeJob):
         A player has one row per minute and op in each load, so the clock bounds the window.
         """
         minute = F.col("minute_ms")
-        around = Window.partitionBy("player").orderBy(minute).rangeBetween(-self._reach, self._reach)
+        in_time = Window.partitionBy("player").orderBy(minute)
+        around = in_time.rangeBetween(-self._reach, self._reach)
         starts = F.sequence(minute - self._reach, minute, F.lit(MS_PER_MINUTE))
         return (
             minutes.withColumn("n_around", F.sum("n_events").over(around))

@@ -75,7 +75,7 @@ class OnlineModel(MergeJob):
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
-        super().__init__(out_dir)
+        super().__init__(spark, out_dir)
         self._width = catalog.width
         self._ledger = SessionLedger(spark, out_dir, catalog)
         self._scores = DatedTable(spark, f"{out_dir}/scores", _SCORES)

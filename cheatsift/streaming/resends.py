@@ -24,7 +24,7 @@ class ResendFilter(MergeJob):
     def __init__(
         self, spark: SparkSession, out_dir: str, log_format: LogFormat = DEFAULT_LOG_FORMAT
     ) -> None:
-        super().__init__(out_dir)
+        super().__init__(spark, out_dir)
         self._clean_log = DatedTable(spark, f"{out_dir}/clean_log", _SCHEMA)
         self._year = log_format.year
 

@@ -25,7 +25,7 @@ class SessionTotals(MergeJob):
     """Keeps every session's totals and status in ``sessions``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
-        super().__init__(out_dir)
+        super().__init__(spark, out_dir)
         self._sessions = SessionTable(spark, out_dir, catalog)
 
     def apply(self, batch: DataFrame, load: int) -> None:
@@ -43,7 +43,7 @@ class LabelledFeatures(MergeJob):
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
-        super().__init__(out_dir)
+        super().__init__(spark, out_dir)
         self._ledger = SessionLedger(spark, out_dir, catalog)
         self._features = DatedTable(spark, f"{out_dir}/features", _FEATURE_SCHEMA)
 
@@ -70,7 +70,7 @@ class SessionScoring(MergeJob):
     """Keeps a stored naive Bayes model's verdict on every usable session in ``verdicts``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog, model_dir: str) -> None:
-        super().__init__(out_dir)
+        super().__init__(spark, out_dir)
         self._ledger = SessionLedger(spark, out_dir, catalog)
         self._verdicts = DatedTable(spark, f"{out_dir}/verdicts", VERDICT_SCHEMA)
         self._model = NaiveBayesModel.load(model_dir)

@@ -23,7 +23,7 @@ class ActivitySpells(MergeJob):
     def __init__(
         self, spark: SparkSession, out_dir: str, catalog: Catalog, gap_minutes: int = 30
     ) -> None:
-        super().__init__(out_dir)
+        super().__init__(spark, out_dir)
         self._catalog, self._gap_ms = catalog, gap_minutes * MS_PER_MINUTE
         self._spells = DatedTable(spark, f"{out_dir}/spells", _SCHEMA)
 

@@ -104,7 +104,8 @@ def recalls(predictions: Sequence[float], labels: Sequence[float]) -> list[float
 
 
 def svm_objective(x: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float) -> float:
-    return np.maximum(1 - (2 * labels - 1) * (x @ weights), 0).mean() + penalty / 2 * weights @ weights
+    hinge = np.maximum(1 - (2 * labels - 1) * (x @ weights), 0)
+    return hinge.mean() + penalty / 2 * weights @ weights
 
 
 def best_svm(x: np.ndarray, labels: np.ndarray, penalty: float, n_passes: int = 200) -> np.ndarray:

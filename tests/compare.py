@@ -37,7 +37,8 @@ def _sort_key(row: Sequence) -> tuple:
 
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
-    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual.collect(), expected))
+    found = sorted(map(tuple, actual.collect()), key=_sort_key)
+    wanted = sorted(map(tuple, expected), key=_sort_key)
     for left, right in zip(found, wanted, strict=False):
         assert _close(left, right), f"found {left}, expected {right}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"

@@ -70,7 +70,8 @@ _ODD_LINES = [
     "2016-03-01 23:00:00 LOGIN|[5300030],backwards",
     "2016-03-01 12:00:00 PLAYER|[5300042],m1,ghost",
 ]
-_ODD_FEATURE_LINES = [None, "", "# note", "1", " 0  2:1e-3\t", "-1.0 1:1", "1 0:1", "1 2:1 1:1", "1 3:"]
+_ODD_FEATURE_LINES = [None, "", "# note", "1", " 0  2:1e-3\t"]
+_ODD_FEATURE_LINES += ["-1.0 1:1", "1 0:1", "1 2:1 1:1", "1 3:"]
 
 
 def line(time: datetime | str, op: str, player: str) -> str:
@@ -128,7 +129,8 @@ def _actions(rng: random.Random, cheats: bool) -> list[str]:
 
 def _deliveries(rng: random.Random, player: str, day: datetime) -> Iterator[tuple]:
     """The ``server``, ``landed_at`` and ``line`` of one visit. Some visits run past midnight."""
-    cheats, server = player in _CHEATERS, "realm1" if player in _FARM else f"realm{rng.randint(1, 3)}"
+    cheats = player in _CHEATERS
+    server = "realm1" if player in _FARM else f"realm{rng.randint(1, 3)}"
     latest_start = 80_000 if player == SHARED_ACCOUNT else 86_399
     time = day + timedelta(seconds=36_000 if player in _FARM else rng.randint(0, latest_start))
     for op in [LOGIN, *_actions(rng, cheats), LOGOUT]:

@@ -47,7 +47,7 @@ def test_from_exported_features_to_live_verdicts(run, raw_inputs, world, tmp_pat
     run("train-stream-model", features=tmp_path / "features", out=tmp_path)
     write_parquet(tmp_path / "landing" / "0.parquet", "game_log", world["game_log"])
     options = {"op_lookup": raw_inputs.op_lookup, "model": tmp_path / "bayes"}
-    shown = run("stream", "verdicts", landing=tmp_path / "landing", out=tmp_path / "live", **options)
+    shown = run("stream", "verdicts", landing=tmp_path / "landing", out=tmp_path / "out", **options)
     assert "p_plugin" in shown and "2016-" in shown
 
 

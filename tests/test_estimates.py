@@ -20,7 +20,7 @@ def test_active_players_of_small_groups_are_exact(spark, world, world_dir):
     for event in brute_force.events(world["game_log"]):
         for key in ((event.d, event.op), (event.d, "ALL"), ("ALL", event.op), ("ALL", "ALL")):
             groups[key].append(event.player)
-    found = {(d, op): (n, k) for d, op, n, k in logs.approx_active_players(spark, world_dir).collect()}
+    found = {row[:2]: row[2:] for row in logs.approx_active_players(spark, world_dir).collect()}
     assert found == {key: (len(players), len(set(players))) for key, players in groups.items()}
 
 

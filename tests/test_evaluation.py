@@ -55,7 +55,8 @@ def test_a_single_label_gives_areas_equal_to_that_label(spark, label):
 def test_areas_equal_those_of_the_spark_evaluator(spark):
     scores = local_frame(spark, noisy_scores(5000), "score double, label double")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    expected = [evaluator.setMetricName(m).evaluate(scores) for m in ("areaUnderROC", "areaUnderPR")]
+    metrics = ("areaUnderROC", "areaUnderPR")
+    expected = [evaluator.setMetricName(metric).evaluate(scores) for metric in metrics]
     areas = curves.curve_areas(curves.curve_points(scores, []), [])
     assert_rows(areas.select("auc", "aupr"), [expected])
 
@@ -88,7 +89,10 @@ def test_prediction_metrics_describe_ordinary_players(spark):
     mixed = [(1.0, 1.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0), (1.0, 1.0), (None, 1.0), (0.5, 1.0)]
     rows = [*(("mixed", *row) for row in mixed), ("accuses all", 0.0, 1.0)]
     predictions = local_frame(spark, rows, "model string, prediction double, label double")
-    expected = [("mixed", 5, 0.6, 2 / 3, 2 / 3, 2 / 3), ("accuses all", 1, 0.0, math.nan, 0.0, math.nan)]
+    expected = [
+        ("mixed", 5, 0.6, 2 / 3, 2 / 3, 2 / 3),
+        ("accuses all", 1, 0.0, math.nan, 0.0, math.nan),
+    ]
     assert_rows(prediction_metrics(predictions, ["model"]), expected)
 
 
@@ -98,7 +102,8 @@ def test_rewriting_a_report_leaves_other_runs_alone(spark, tmp_path):
         return local_frame(spark, [(run, model, *row) for row in rows], schema)
 
     reports = Reports(spark, str(tmp_path))
-    reports.write_scores(answers("score", "1", "svm", SCORES).union(answers("score", "2", "svm", SCORES)))
+    first, second = (answers("score", run, "svm", SCORES) for run in ("1", "2"))
+    reports.write_scores(first.union(second))
     reports.write_predictions(answers("prediction", "1", "tree", [(0.0, 1.0)]))
     reports.write_scores(answers("score", "2", "svm", [(7.0, 1.0)]))
 

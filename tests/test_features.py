@@ -40,7 +40,7 @@ def in_slots(values: dict[str, float]) -> list[float]:
     return [values.get(op, 0.0) for op in OPS]
 
 
-def test_sessions_end_at_midnight_and_pair_nothing(events, catalog):
+def test_sessions_end_at_midnight_and_pair_nothing(events):
     expected = [
         ("u1", DAY, 5, 1, 1, 2.5, "usable"),
         ("overnight", DAY, 1, 1, 0, None, "unbalanced"),
@@ -49,7 +49,7 @@ def test_sessions_end_at_midnight_and_pair_nothing(events, catalog):
         ("ghost", DAY, 1, 0, 0, 0.0, "not_positive"),
         ("shared", DAY, 4, 2, 2, 40.0, "usable"),
     ]
-    assert_rows(sessionize(events, catalog.log_format).select(SESSION_COLUMNS), expected)
+    assert_rows(sessionize(events).select(SESSION_COLUMNS), expected)
 
 
 def test_rates_unit_vectors_and_labels(spark, events, catalog):
@@ -74,7 +74,8 @@ def test_features_depend_on_neither_partitions_nor_catalog_size(
 ):
     monkeypatch.setattr(sessions_module, "MAX_COUNTER_COLUMNS", max_counter_columns)
     events = parse_events(data.log.repartition(n_partitions), data.catalog)
-    rates = features.rate_features(features.labelled_sessions(events, data.catalog, data.plugin_list))
+    sessions = features.labelled_sessions(events, data.catalog, data.plugin_list)
+    rates = features.rate_features(sessions)
     expected = []
     for player, d, label, vector in brute_force.labelled_rates(world):
         bucket = brute_force.bucket(f"{player}|{d}|22", 100)
@@ -83,9 +84,9 @@ def test_features_depend_on_neither_partitions_nor_catalog_size(
 
 
 def test_a_large_catalog_gives_the_same_long_form(data, monkeypatch):
-    expected = features.action_rates(data.usable_with_seen_ops())
+    expected = features.action_rates(data.usable_with_counts(dense=False))
     monkeypatch.setattr(sessions_module, "MAX_COUNTER_COLUMNS", 0)
-    found = features.action_rates(data.usable_with_seen_ops())
+    found = features.action_rates(data.usable_with_counts(dense=False))
     assert_rows(found.select(expected.columns), expected.collect())
 
 

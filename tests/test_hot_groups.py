@@ -39,7 +39,8 @@ def largest_task_share(result) -> float:
 
 
 def test_running_totals(spark, rows):
-    found = ordered.with_running_totals(local_frame(spark, rows, SCHEMA), ["key"], ["at"], ["amount"])
+    table = local_frame(spark, rows, SCHEMA)
+    found = ordered.with_running_totals(table, ["key"], ["at"], ["amount"])
     expected = []
     for _, group in groupby(rows, key=lambda row: row[0]):
         group = list(group)

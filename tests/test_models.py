@@ -262,6 +262,7 @@ def test_nothing_is_learned_from_a_single_label(split, catalog, table):
 
 def test_naive_bayes_refuses_negative_features(spark):
     rows = [(0.0, [1.0, -1.0]), (1.0, [1.0, 1.0])]
-    examples = materialize_examples(local_frame(spark, rows, "label double, features array<double>"))
+    schema = "label double, features array<double>"
+    examples = materialize_examples(local_frame(spark, rows, schema))
     with pytest.raises(Exception, match="(?i)negative"):
         BAYES.fit(Examples.of(examples, width=2))

@@ -50,13 +50,15 @@ def scrambled_lines(n: int) -> list[str]:
     markers = ["PLAYER|[5300040]", "LOGIN|[5300030]", "LOGIN|[5300030", "PLAYER|[7777777]", "|["]
     pieces = [*markers, *",,,,,,]] \t\n\r\x85 |[1", "u1", "u2", "玩"]
     return [
-        "".join([rng.choice(openings), *rng.choices(pieces, k=rng.randint(0, 12))]) for _ in range(n)
+        "".join([rng.choice(openings), *rng.choices(pieces, k=rng.randint(0, 12))])
+        for _ in range(n)
     ]
 
 
 def test_each_line_gets_its_fields_and_outcome(spark, catalog):
     log = log_frame(spark, [case[0] for case in CASES])
-    found = line_fields(log, catalog).join(line_outcomes(log, catalog), "line_id")
+    outcomes = line_outcomes(log, catalog).select("line_id", "outcome")
+    found = line_fields(log, catalog).join(outcomes, "line_id")
     expected = [(n, *case[1:]) for n, case in enumerate(CASES)]
     assert_rows(found.select("line_id", "op", "player", "outcome"), expected)
 
@@ -71,8 +73,8 @@ def test_scrambled_lines_parse_as_the_plain_rules_say(spark, catalog):
     assert len(events) > 500
     found = parse_events(log, catalog).select("line_id", "player", "d", "op", "ms")
     assert_rows(found, [(event.line_id, *event[2:]) for event in events])
-    kept = line_outcomes(log, catalog).where("outcome = 'event'").select("line_id")
-    assert_rows(kept, [(event.line_id,) for event in events])
+    kept = line_outcomes(log, catalog).where("outcome = 'event' OR ms IS NOT NULL")
+    assert_rows(kept.select(found.columns), found.collect())
     logins = parse_events_of(log, catalog, [LOGIN]).select("line_id")
     assert_rows(logins, [(event.line_id,) for event in events if event.op == LOGIN])
 
@@ -102,7 +104,7 @@ def test_another_year_and_other_login_ops(spark):
         f"{STAMP} LOGIN|[0000001],u1",
     ]
     events = parse_events(log_frame(spark, lines), load_catalog(lookup, log_format))
-    assert_rows(sessionize(events, log_format).select("d", "duration_h"), [("2024-02-29", 1.5)])
+    assert_rows(sessionize(events).select("d", "duration_h"), [("2024-02-29", 1.5)])
 
 
 @pytest.mark.parametrize("settings", [{"year": 16}, {"login_op": "1' OR"}, {"login_op": LOGOUT}])

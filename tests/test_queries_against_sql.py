@@ -4,6 +4,7 @@ import importlib
 
 import pytest
 
+from cheatsift.operators import verdicts
 from cheatsift.plans.index import ready_made_queries
 from tests.compare import assert_matches_sql
 
@@ -28,6 +29,12 @@ def test_on_the_sample_tables(spark, sample_root, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)
 
 
+@pytest.mark.parametrize("name", ["ensemble_vote_verdicts", "model_disagreement"])
+def test_with_too_many_models_for_a_column_each(spark, world_dir, monkeypatch, name):
+    monkeypatch.setattr(verdicts, "MAX_MODEL_COLUMNS", 2)
+    assert_matches_sql(QUERIES[name](spark, world_dir), sql_for(name), world_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

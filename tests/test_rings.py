@@ -43,11 +43,16 @@ def test_rings_are_exact_however_crowded_a_second_is(spark, max_party):
     logins = []
     for day in range(6):
         restart = [(player, "realm1", f"d{day}", 0) for player in rng.sample(players[:200], 70)]
-        farms = [(p, "realm2", f"d{day}", n // 5) for n, p in enumerate(players) if rng.random() < 0.4]
+        farms = [
+            (player, "realm2", f"d{day}", n // 5)
+            for n, player in enumerate(players)
+            if rng.random() < 0.4
+        ]
         strays = [(p, "realm3", f"d{day}", rng.randrange(60)) for p in rng.choices(players, k=200)]
         logins += restart + farms + strays + farms[:20]
     listed = set(players[::7])
-    plugin_list = local_frame(spark, [(player,) for player in [*listed, *listed, None]], "player string")
+    entries = [(player,) for player in [*listed, *listed, None]]
+    plugin_list = local_frame(spark, entries, "player string")
 
     expected = plain_rings(logins, listed)
     assert len({row[1] for row in expected}) > 3
@@ -58,7 +63,10 @@ def test_rings_are_exact_however_crowded_a_second_is(spark, max_party):
 def test_a_crowd_that_always_returns_is_counted_without_listing_its_pairs(spark):
     n_players = 30_000
     logins = spark.range(3 * n_players).selectExpr(
-        "format_string('u%05d', id DIV 3) AS player", "'realm1' AS server", "string(id % 3) AS d", "0L AS ms"
+        "format_string('u%05d', id DIV 3) AS player",
+        "'realm1' AS server",
+        "string(id % 3) AS d",
+        "0L AS ms",
     )
     rings = login_rings(logins, local_frame(spark, [("u00007",)], "player string"))
     summary = rings.groupBy("ring", "ring_size", "n_links", "n_listed").count()
@@ -73,5 +81,6 @@ def test_components_follow_long_chains(spark):
     star = [(nodes[300], leaf) for leaf in nodes[301:400]]
     scattered = [tuple(rng.sample(nodes[400:], 2)) for _ in range(90)]
     edges = [*chain, *star, *scattered, *chain[:5], ("loop", "loop")]
-    expected = [(node, min(group)) for node, group in components(edges).items() if node != min(group)]
+    roots = {node: min(group) for node, group in components(edges).items()}
+    expected = [(node, root) for node, root in roots.items() if node != root]
     assert_rows(component_roots(local_frame(spark, edges, "a string, b string")), expected)

@@ -33,6 +33,19 @@ def test_a_load_replaces_only_the_dates_it_names(spark, tmp_path):
     assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["d=02", "d=03"]
 
 
+def test_a_reader_needs_only_the_path_and_sees_later_loads(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        DatedTable(spark, str(tmp_path))
+    writer = DatedTable(spark, str(tmp_path), SCHEMA)
+    writer.append(3, local_frame(spark, [("01", 3)], SCHEMA))
+    reader = DatedTable(spark, str(tmp_path))
+    for load in (4, 1):
+        writer.append(load, local_frame(spark, [("01", load)], SCHEMA))
+
+    assert_rows(reader.read(), [("01", 1), ("01", 3), ("01", 4)])
+    assert [load for load in range(6) if reader.has_load(load)] == [1, 3, 4]
+
+
 def test_sessions_add_up_over_repeated_and_interrupted_loads(spark, data, world, tmp_path):
     def apply(load: int) -> None:
         table.apply(data.log.where(F.col("line_id") % 3 == load), load)

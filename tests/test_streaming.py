@@ -15,7 +15,7 @@ from cheatsift.plans import logs_sql
 from cheatsift.sinks.slots import SlotMismatchError
 from cheatsift.sources.tables import stream_table
 from cheatsift.streaming import sessions
-from cheatsift.streaming.base import StreamingJob
+from cheatsift.streaming.base import MissingCheckpointError, StreamingJob
 from cheatsift.streaming.ingest import LogIngest
 from cheatsift.streaming.ledger import lines_and_reports
 from cheatsift.streaming.monitors import BurstAlerts, HourlyOpCounts
@@ -93,7 +93,18 @@ def test_every_line_is_ingested_once(replay, catalog, events, world_dir):
     rejects = connect(world_dir).sql(logs_sql.LOG_REJECT_QUARANTINE).fetchall()
     expected = [(event.line_id, "event", *event[2:]) for event in events]
     expected += [(line_id, reason, None, None, None, None) for line_id, _, reason, _ in rejects]
-    assert_rows(replay(LogIngest, catalog).read(), expected)
+    job = replay(LogIngest, catalog)
+    assert_rows(job.read(), expected)
+    assert_rows(job.events(), events)
+    assert_rows(job.quarantine().select("line_id", "server", "reason", "line"), rejects)
+
+
+def test_tables_are_not_continued_without_their_checkpoint(spark, catalog, tmp_path):
+    stream = stream_table(spark, str(tmp_path), "game_log")
+    job = sessions.SessionTotals(spark, str(tmp_path / "out"), catalog)
+    feed(spark, job, [["2016-03-01 10:00:00"]])
+    with pytest.raises(MissingCheckpointError):
+        job.run(stream)
 
 
 def test_resent_lines_pass_once(replay, world):
