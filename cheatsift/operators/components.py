@@ -9,7 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cheatsift.runtime import broadcast_if_small, materialize
+from cheatsift.runtime import fits_broadcast, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,27 +19,25 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
+    # Edges only get fewer, so this one count bounds the table of least neighbours in every step.
+    for_join = F.broadcast if fits_broadcast(graph.count()) else materialize
     steps = cycle([_large_star, _small_star])
     while not _only_stars(graph):
-        graph = materialize(next(steps)(graph).distinct())
+        least = for_join(graph.groupBy("high").agg(F.min("low").alias("least")))
+        graph = materialize(next(steps)(graph, least).distinct())
     return graph.toDF("node", "root")
 
 
-def _least_neighbours(graph: DataFrame, node: str) -> DataFrame:
-    return broadcast_if_small(graph.groupBy("high").agg(F.min("low")).toDF(node, "least"))
-
-
-def _large_star(graph: DataFrame) -> DataFrame:
+def _large_star(graph: DataFrame, least: DataFrame) -> DataFrame:
     """Hang the greater neighbours of each node on the least node it knows."""
-    joined = graph.join(_least_neighbours(graph, "low"), "low", "left")
+    joined = graph.join(least.withColumnRenamed("high", "low"), "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(graph: DataFrame) -> DataFrame:
+def _small_star(graph: DataFrame, least: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = graph.join(_least_neighbours(graph, "high"), "high")
-    return joined.select(moved.alias("high"), F.col("least").alias("low"))
+    return graph.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
 
 
 def _only_stars(graph: DataFrame) -> bool:

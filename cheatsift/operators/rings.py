@@ -5,14 +5,12 @@ party, has its pairs listed. A crowd, as after a server restart, may hold a larg
 players, so its links are counted without being listed. Together the two are exact.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cheatsift.operators.components import component_roots
-from cheatsift.runtime import broadcast_if_small, materialize, shuffle_partitions, union_all
-
-_MOMENT = ["server", "d", "ms"]
-_SEATS = 64
+from cheatsift.operators.crowds import MOMENT, links_through_crowds
+from cheatsift.runtime import broadcast_if_small, materialize, union_all
 
 
 def login_rings(
@@ -23,7 +21,7 @@ def login_rings(
     ``max_party`` decides how a moment is processed, and never changes the result.
     """
     named = logins.where(F.col("player") != "")
-    attendance = materialize(named.select("player", *_MOMENT).distinct())
+    attendance = materialize(named.select("player", *MOMENT).distinct())
     link_counts, edges = _links(attendance, min_dates, max_party)
 
     listed = plugin_list.select("player", F.lit(True).alias("listed")).distinct()
@@ -53,9 +51,9 @@ def _links(attendance: DataFrame, min_dates: int, max_party: int) -> tuple[DataF
     )
     link_counts, edges = [], []
     if not crowds.isEmpty():
-        crowded = materialize(attendance.join(broadcast_if_small(crowds), _MOMENT, "left_semi"))
+        crowded = materialize(attendance.join(broadcast_if_small(crowds), MOMENT, "left_semi"))
         meetings = meetings.unionByName(_meetings_in_crowds(meetings, crowded))
-        crowd_counts, crowd_edges = _links_through_crowds(crowded, min_dates)
+        crowd_counts, crowd_edges = links_through_crowds(crowded, min_dates)
         link_counts.append(crowd_counts)
         edges.append(crowd_edges)
 
@@ -77,16 +75,16 @@ def _parties_and_crowds(attendance: DataFrame, max_party: int) -> tuple[DataFram
 
     One player too many proves a crowd, and Spark applies that limit before the shuffle.
     """
-    arrival = F.row_number().over(Window.partitionBy(*_MOMENT).orderBy("player"))
+    arrival = F.row_number().over(Window.partitionBy(*MOMENT).orderBy("player"))
     moments = materialize(
         attendance.withColumn("arrival", arrival)
         .where(F.col("arrival") <= max_party + 1)
-        .groupBy(*_MOMENT)
+        .groupBy(*MOMENT)
         .agg(F.collect_list("player").alias("players"))
         .where(F.size("players") > 1)
     )
     is_party = F.size("players") <= max_party
-    return moments.where(is_party), moments.where(~is_party).select(*_MOMENT)
+    return moments.where(is_party), moments.where(~is_party).select(*MOMENT)
 
 
 def _meetings_in_crowds(meetings: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -99,99 +97,6 @@ def _meetings_in_crowds(meetings: DataFrame, crowded: DataFrame) -> DataFrame:
         weighed.withColumn("player", F.when(a_is_lighter, a).otherwise(b))
         .join(crowded, "player")
         .withColumn("player", F.when(a_is_lighter, b).otherwise(a))
-        .join(crowded, ["player", *_MOMENT], "left_semi")
+        .join(crowded, ["player", *MOMENT], "left_semi")
         .select("a", "b", "d", F.lit(True).alias("in_crowd"))
     )
-
-
-def _links_through_crowds(crowded: DataFrame, min_dates: int) -> tuple[DataFrame, DataFrame]:
-    """Link counts and connecting edges for the players who share crowds on enough dates.
-
-    Players who are in exactly the same crowds form a cohort, for which its least player stands.
-    Cohorts sit in blocks of 64, so that one bit mask tells with whom of a block a cohort is linked.
-    """
-    members, cohorts = _cohorts(crowded, min_dates)
-    rosters = cohorts.groupBy("block").agg(
-        F.collect_list(F.struct("seat", "leader", "size")).alias("roster")
-    )
-    rosters = broadcast_if_small(rosters, row_bytes=_SEATS * 64)
-    partners = F.filter("roster", lambda cohort: F.getbit("linked", cohort["seat"]) == 1)
-    contacts = materialize(
-        _linked_seats(crowded, cohorts, min_dates)
-        .join(rosters, "block")
-        .withColumn("partners", partners)
-        .select(
-            "leader",
-            "block",
-            "linked",
-            F.array_min("partners.leader").alias("contact"),
-            F.aggregate("partners.size", F.lit(0).cast("bigint"), lambda n, k: n + k).alias("n"),
-        )
-    )
-
-    # Every cohort is linked with itself, but no player is.
-    totals = contacts.groupBy("leader").agg((F.sum("n") - 1).alias("n_links"))
-    per_cohort = cohorts.join(totals, "leader").select("cohort", "leader", "n_links")
-    players = members.join(broadcast_if_small(per_cohort), "cohort")
-    within_blocks = (
-        contacts.groupBy("block", "contact")
-        .agg(F.bit_or("linked").alias("linked"))
-        .join(rosters, "block")
-        .select("contact", F.explode(partners["leader"]))
-    )
-    edges = [players["player", "leader"], contacts["leader", "contact"], within_blocks]
-    return players.select("player", "n_links"), union_all(part.toDF("a", "b") for part in edges)
-
-
-def _cohorts(crowded: DataFrame, min_dates: int) -> tuple[DataFrame, DataFrame]:
-    """The players with crowds on enough dates, and their cohorts with ``block`` and ``seat``.
-
-    A cohort is named by a 128-bit hash of its crowds. Seating cohorts by their least crowd hash
-    puts those with similar crowds into the same blocks.
-    """
-    hashes = [F.xxhash64(F.lit(salt), *_MOMENT) for salt in (1, 2)]
-    members = materialize(
-        crowded.groupBy("player")
-        .agg(
-            F.array(*map(F.bit_xor, hashes)).alias("cohort"),
-            F.min(hashes[0]).alias("min_hash"),
-            F.count_distinct("d").alias("n_dates"),
-        )
-        .where(F.col("n_dates") >= min_dates)
-    )
-    number = F.col("number")
-    cohorts = materialize(
-        members.groupBy("cohort", "min_hash")
-        .agg(F.min("player").alias("leader"), F.count("*").alias("size"))
-        .orderBy("min_hash", "leader")
-        .withColumn("number", F.monotonically_increasing_id())
-        .withColumns({"block": number - number % _SEATS, "seat": (number % _SEATS).cast("int")})
-    )
-    return members, cohorts
-
-
-def _linked_seats(crowded: DataFrame, cohorts: DataFrame, min_dates: int) -> DataFrame:
-    """Per cohort ``leader`` and ``block``, the mask of the seats ``linked`` with that cohort."""
-    seated = crowded.withColumnRenamed("player", "leader").join(cohorts, "leader")
-    present = seated.groupBy("block", *_MOMENT).agg(F.expr("bit_or(shiftleft(1L, seat)) AS mask"))
-    # The join multiplies rows, so its input is spread out even if it is small.
-    visits = seated.select("leader", *_MOMENT)
-    return (
-        visits.repartition(shuffle_partitions(crowded.sparkSession), "leader")
-        .join(broadcast_if_small(present), _MOMENT)
-        .groupBy("leader", "block", "d")
-        .agg(F.bit_or("mask").alias("mask"))
-        .groupBy("leader", "block")
-        .agg(_bits_set_in_at_least(F.collect_list("mask"), min_dates).alias("linked"))
-        .where(F.col("linked") != 0)
-    )
-
-
-def _bits_set_in_at_least(masks: Column, n: int) -> Column:
-    """The bits set in ``n`` or more masks. Entry k of the fold holds those seen over k times."""
-
-    def count_in(seen: Column, mask: Column) -> Column:
-        once_less = F.slice(F.array_prepend(seen, mask), 1, n)
-        return F.zip_with(seen, once_less, lambda k, less: k.bitwiseOR(less.bitwiseAND(mask)))
-
-    return F.aggregate(masks, F.array_repeat(F.lit(0).cast("bigint"), n), count_in)[n - 1]

@@ -6,6 +6,8 @@ from itertools import combinations
 
 import pytest
 
+from cheatsift import runtime
+from cheatsift.operators import crowds
 from cheatsift.operators.components import component_roots
 from cheatsift.operators.rings import login_rings
 from cheatsift.runtime import local_frame
@@ -36,8 +38,11 @@ def plain_rings(logins, listed):
     ]
 
 
-@pytest.mark.parametrize("max_party", [1, 8, 1000])
-def test_rings_are_exact_however_crowded_a_second_is(spark, max_party):
+@pytest.mark.parametrize("max_party, broadcast", [(1, True), (8, True), (8, False), (1000, True)])
+def test_rings_are_exact_however_crowded_a_second_is(spark, monkeypatch, max_party, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(crowds, "SHARD_COHORTS", 4)
     rng = random.Random(11)
     players = ["", *(f"u{n}" for n in range(260))]
     logins = []
