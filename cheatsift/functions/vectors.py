@@ -32,11 +32,22 @@ def entries(dense_vector: str) -> Column:
     return F.unwrap_udt(dense_vector)["values"]
 
 
+def _divided(vector: Column, divisor: Column) -> Column:
+    """Repeating the divisor has it computed once, and not once per entry."""
+    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda x, y: x / y)
+
+
+def proportions(counts: Column) -> Column:
+    """The counts over the least that is not 0. Proportional counts give the very same doubles."""
+    least = F.array_min(F.array_remove(counts, 0))
+    return F.when(F.array_contains(counts, 1), counts).otherwise(_divided(counts, least))
+
+
 def squarable(vector: Column) -> Column:
     """The vector, scaled by its largest entry if its squares would leave the range of doubles."""
     peak = F.greatest(F.array_max(vector), -F.array_min(vector))
     in_range = peak.between(1e-150, 1e150) | (peak == 0)
-    return F.when(in_range, vector).otherwise(F.transform(vector, lambda x: x / peak))
+    return F.when(in_range, vector).otherwise(_divided(vector, peak))
 
 
 def resize(vector: Column, width: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cheatsift.conventions import SESSION_KEY
 from cheatsift.models.classifiers import SVM
-from cheatsift.models.svm import margin
+from cheatsift.models.linear import margin
 from cheatsift.models.training_data import Examples
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.features import labelled_sessions, unit_features

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import ORDINARY, SEED
-from cheatsift.models.svm import SVM_PENALTY, SvmFit, fit_svms, margin
+from cheatsift.models.linear import margin
+from cheatsift.models.svm import SVM_PENALTY, SvmFit, fit_svms
 from cheatsift.models.training_data import Examples, with_vector
 
 # A classifier answers with one of these columns. A high score means an ordinary player.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cheatsift.conventions import ORDINARY, PLUGIN, SEED, SESSION_KEY
 from cheatsift.functions.scalars import hash_bucket
 from cheatsift.models.classifiers import LOGISTIC
-from cheatsift.models.svm import fit_svms, margin
+from cheatsift.models.linear import margin
+from cheatsift.models.svm import fit_svms
 from cheatsift.models.training_data import Examples, Split, materialize_examples
 from cheatsift.operators.curves import curve_areas, curve_points
 from cheatsift.runtime import concurrently, local_frame, materialize, union_all

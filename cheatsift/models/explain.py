@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cheatsift.conventions import LABELS, PLUGIN, SESSION_KEY
 from cheatsift.functions.vectors import array_literal
-from cheatsift.models.classifiers import BAYES, FOREST, LOGISTIC, SVM, TREE
-from cheatsift.models.svm import signed_margin
+from cheatsift.models.classifiers import BAYES, FOREST, SVM, TREE
+from cheatsift.models.logistic import fit_logistic
 from cheatsift.models.training_data import Examples
 from cheatsift.operators.catalog import Catalog
 from cheatsift.runtime import local_frame, scratch_folder
@@ -57,13 +57,11 @@ def evidence_table(
 def logistic_weight_table(train: Examples, catalog: Catalog) -> DataFrame:
     """Each op's weight in logistic regression run to convergence, with the mean loss."""
     rows = []
-    if model := LOGISTIC.fit(train, maxIter=1000, tol=1e-8):
-        weights = model.coefficients.toArray()
-        agreement = signed_margin(weights)
-        loss = F.greatest(-agreement, F.lit(0.0)) + F.log1p(F.exp(-F.abs(agreement)))
-        log_loss = train.rows.agg(F.avg(loss)).first()[0]
+    if train.has_both_labels:
+        fit = fit_logistic(train)
         rows = [
-            (op, slot, weights[slot], log_loss, train.size) for slot, op in enumerate(catalog.ops)
+            (op, slot, fit.weights[slot], fit.log_loss, train.size)
+            for slot, op in enumerate(catalog.ops)
         ]
     schema = "op string, slot int, weight double, log_loss double, n_train bigint"
     return local_frame(train.rows.sparkSession, rows, schema)

@@ -8,28 +8,20 @@ duality gap says when to stop, usually within ten steps.
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cheatsift.functions import vectors
+from cheatsift.models.linear import MAX_NEWTON_WIDTH, MAX_STEPS, Loss, Probe, measure, signed_margin
 from cheatsift.models.training_data import Examples
 
 logger = logging.getLogger(__name__)
 
 SVM_PENALTY = 0.01
 
-# A Newton step sums a square matrix of this width per task. Wider vectors go to LinearSVC.
-MAX_NEWTON_WIDTH = 1024
-
-_MAX_STEPS = 100
 _STEP_LENGTHS = (1.0, 0.5, 0.2, 0.05)
 
 
@@ -42,16 +34,6 @@ class SvmFit:
     objective: float
 
 
-def margin(weights: Sequence[float]) -> Column:
-    """The weights times a row's ``features``."""
-    return vectors.dot(F.col("features"), vectors.array_literal(weights, "double"))
-
-
-def signed_margin(weights: Sequence[float]) -> Column:
-    """The margin, with the sign that makes it positive where it agrees with the ``label``."""
-    return (2 * F.col("label") - 1) * margin(weights)
-
-
 def fit_svms(train: Examples, penalties: Sequence[float], tolerance: float = 0.002) -> list[SvmFit]:
     """One fit per penalty, within the share ``tolerance`` of its least objective.
 
@@ -60,75 +42,36 @@ def fit_svms(train: Examples, penalties: Sequence[float], tolerance: float = 0.0
     if train.width > MAX_NEWTON_WIDTH:
         return [_fit_wide(train, penalty) for penalty in penalties]
 
-    rows = train.packed().select("label", "features")
     searches = [_Search(penalty, train.width, tolerance) for penalty in penalties]
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         running = [search for search in searches if not search.converged]
         if not running:
             break
-        probes = iter(_probe(rows, [(w, s.smoothing) for s in running for w in s.candidates]))
+        probes = iter(measure(train, [trial for search in running for trial in search.trials()]))
         for search in running:
             search.advance([next(probes) for _ in search.candidates])
     else:
-        logger.warning("The SVM fit stopped after %d steps without converging.", _MAX_STEPS)
+        logger.warning("The SVM fit stopped after %d steps without converging.", MAX_STEPS)
     return [search.best for search in searches]
 
 
 def _fit_wide(train: Examples, penalty: float) -> SvmFit:
-    svc = LinearSVC(regParam=penalty, maxIter=_MAX_STEPS, fitIntercept=False, standardization=False)
+    svc = LinearSVC(regParam=penalty, maxIter=MAX_STEPS, fitIntercept=False, standardization=False)
     weights = train.fit(svc).coefficients.toArray()
     hinge = train.rows.agg(F.avg(F.greatest(1 - signed_margin(weights), F.lit(0.0)))).first()[0]
     return SvmFit(penalty, weights, hinge + penalty / 2 * weights @ weights)
 
 
-@dataclass(frozen=True)
-class _Probe:
-    """Means over the examples at given weights.
+def _smoothed_hinge(smoothing: float) -> Loss:
+    """The hinge with a blunted corner. Its slope, from 0 to 1, is an example's dual variable."""
 
-    An example's dual variable is the slope of the smoothed hinge, between 0 and 1. ``pull`` is the
-    mean of that times its signed features, which is minus the gradient of the smoothed loss.
-    """
+    def hinge(margins: np.ndarray) -> tuple[np.ndarray, ...]:
+        slack = 1 - margins
+        radius = np.hypot(slack, smoothing)
+        slope, curvature = (1 + slack / radius) / 2, smoothing**2 / (2 * radius**3)
+        return np.maximum(slack, 0), (slack + radius) / 2, slope, curvature
 
-    weights: np.ndarray
-    hinge: float
-    smooth_hinge: float
-    dual: float
-    pull: np.ndarray
-    hessian: np.ndarray
-
-
-def _probe(rows: DataFrame, trials: list[tuple[np.ndarray, float]]) -> list[_Probe]:
-    """Measure several pairs of weights and smoothing in one pass."""
-    width = len(trials[0][0])
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(trials), 4 + width + width * width))
-        for batch in batches:
-            signs = 2 * batch["label"].to_numpy() - 1
-            signed = batch["features"].flatten().to_numpy().reshape(-1, width) * signs[:, None]
-            for total, (weights, smoothing) in zip(sums, trials, strict=True):
-                slack = 1 - signed @ weights
-                radius = np.hypot(slack, smoothing)
-                dual = (1 + slack / radius) / 2
-                losses = [np.maximum(slack, 0).sum(), (slack + radius).sum() / 2]
-                hessian = (signed.T * (smoothing**2 / (2 * radius**3))) @ signed
-                total += np.r_[len(slack), losses, dual.sum(), dual @ signed, hessian.ravel()]
-        # Sent in pieces, the sums of thousands of tasks are added up by many reducers.
-        pieces = np.array_split(sums.ravel(), width)
-        yield pa.record_batch({"piece": np.arange(width), "sums": pieces})
-
-    pieces = dict(
-        rows.mapInArrow(partial_sums, "piece bigint, sums array<double>")
-        .groupBy("piece")
-        .agg(Summarizer.sum(array_to_vector("sums")))
-        .collect()
-    )
-    totals = np.concatenate([pieces[piece].toArray() for piece in range(width)])
-    probes = []
-    for (weights, _), sums in zip(trials, np.split(totals, len(trials)), strict=True):
-        scalars, pull, hessian = np.split(sums[1:] / sums[0], [3, 3 + width])
-        probes.append(_Probe(weights, *scalars, pull, hessian.reshape(width, width)))
-    return probes
+    return hinge
 
 
 class _Search:
@@ -145,22 +88,26 @@ class _Search:
     def converged(self) -> bool:
         return self.best.objective <= (1 + self.tolerance) * self.lower_bound
 
-    def advance(self, probes: list[_Probe]) -> None:
+    def trials(self) -> list[tuple[np.ndarray, Loss]]:
+        """What the next pass has to measure."""
+        return [(weights, _smoothed_hinge(self.smoothing)) for weights in self.candidates]
+
+    def advance(self, probes: list[Probe]) -> None:
         """Take in the probes of the candidates, and choose the next ones."""
         for probe in probes:
-            objective = probe.hinge + self._cost(probe.weights)
+            objective = probe.loss + self._cost(probe.weights)
             if objective < self.best.objective:
                 self.best = SvmFit(self.penalty, probe.weights, objective)
-            dual_objective = probe.dual - self._cost(probe.pull / self.penalty)
+            dual_objective = probe.slope - self._cost(probe.pull / self.penalty)
             self.lower_bound = max(self.lower_bound, dual_objective)
 
-        here = min(probes, key=lambda probe: probe.smooth_hinge + self._cost(probe.weights))
+        here = min(probes, key=lambda probe: probe.smooth_loss + self._cost(probe.weights))
         gradient = self.penalty * here.weights - here.pull
         step = np.linalg.solve(here.hessian + self.penalty * np.eye(len(gradient)), gradient)
         self.candidates = [here.weights - length * step for length in _STEP_LENGTHS]
 
         # Sharpen the corner once the smoothing accounts for a good part of the remaining gap.
-        gap_from_smoothing = here.hinge - (here.dual - here.pull @ here.weights)
+        gap_from_smoothing = here.loss - (here.slope - here.pull @ here.weights)
         if gap_from_smoothing > max(gradient @ step / 4, self.tolerance * self.best.objective / 2):
             self.smoothing /= 3
 

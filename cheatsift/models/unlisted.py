@@ -6,6 +6,7 @@ listed estimates the list's coverage (Garg et al., NeurIPS 2021). Honest players
 the coverage look lower, so the number of missed sessions leans high.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from cheatsift.operators.curves import curve_areas, curve_points, with_flag_coun
 from cheatsift.operators.features import TEST, TRAIN, label_counts, with_split
 from cheatsift.runtime import local_frame, materialize
 
+logger = logging.getLogger(__name__)
+
 # Standard errors in a one-sided 99% bound.
 _Z = 2.326
 _SCHEMA = "metric string, as_listed double, corrected double"
@@ -63,7 +66,8 @@ def estimate_unlisted(examples: DataFrame, width: int) -> DataFrame:
 
     ``examples`` carry ``date_listed``. The metrics describe the dates the list covers, and a
     logistic model that flags a session once plugin use is more likely than not. One more row
-    estimates the plugin sessions of all other dates. No rows if a side lacks either label.
+    estimates the plugin sessions of all other dates. No rows if a side lacks either label, or if
+    the model finds no sessions that are listed more often than the rest.
     """
     spark, rows = examples.sparkSession, materialize_examples(with_split(examples))
     train, test = (
@@ -76,7 +80,10 @@ def estimate_unlisted(examples: DataFrame, width: int) -> DataFrame:
     model = LOGISTIC.fit(train, fitIntercept=True, regParam=1 / train.size)
     scores = LOGISTIC.answer(model, test.rows)
     points = materialize(curve_points(scores, []))
-    coverage = _list_coverage(points)
+    coverage = _list_coverage(points, base_rate=test.counts[PLUGIN] / test.size)
+    if coverage is None:
+        logger.warning("The list's coverage cannot be estimated: no sessions stand out as listed.")
+        return local_frame(spark, [], _SCHEMA)
 
     p_plugin = (1 - F.col("score")) / coverage
     findings = _Findings(
@@ -94,9 +101,10 @@ def estimate_unlisted(examples: DataFrame, width: int) -> DataFrame:
     return local_frame(spark, report, _SCHEMA)
 
 
-def _list_coverage(points: DataFrame) -> float:
+def _list_coverage(points: DataFrame, base_rate: float) -> float | None:
     """The listed share below the score cut at which its Wilson lower bound is highest."""
     n, listed = F.col("n_flagged"), F.col("n_caught")
     share = listed / n
     lower_bound = (listed + _Z**2 / 2 - _Z * F.sqrt(listed * (1 - share) + _Z**2 / 4)) / (n + _Z**2)
-    return with_flag_counts(points).where(listed > 0).agg(F.max_by(share, lower_bound)).first()[0]
+    telling_cuts = with_flag_counts(points).where(lower_bound > base_rate)
+    return telling_cuts.agg(F.max_by(share, lower_bound)).first()[0]

@@ -44,9 +44,11 @@ def rate_features(sessions: DataFrame) -> DataFrame:
 def unit_features(sessions: DataFrame) -> DataFrame:
     """Labelled sessions with their rates scaled to length 1 as ``features``.
 
-    Scaling cancels the duration, so the vector is taken straight from the counts.
+    Scaling cancels the duration, so the vector is taken straight from the counts. Sessions with
+    proportional counts agree to the last bit, so that no tree can split between them.
     """
-    return _to_length_one(sessions.select(*SESSION_KEY, "label", F.col("counts").alias("features")))
+    proportions = vectors.proportions(F.col("counts")).alias("features")
+    return _to_length_one(sessions.select(*SESSION_KEY, "label", proportions))
 
 
 def normalize(examples: DataFrame) -> DataFrame:

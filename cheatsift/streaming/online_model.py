@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import LABELS, ORDINARY, PLUGIN, SESSION_KEY
-from cheatsift.models.svm import margin
+from cheatsift.models.linear import margin
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.features import normalize
 from cheatsift.operators.moments import MOMENT_SCHEMA, pair_moments

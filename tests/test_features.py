@@ -90,6 +90,13 @@ def test_a_large_catalog_gives_the_same_long_form(data, monkeypatch):
     assert_rows(found.select(expected.columns), expected.collect())
 
 
+def test_proportional_counts_give_the_very_same_unit_vector(spark):
+    rows = [("u1", DAY, 1.0, [2 * k, 0, 2 * k, 7 * k]) for k in range(1, 50)]
+    rows += [("u2", DAY, 1.0, [k, 0, k, 0]) for k in range(1, 50)]
+    schema = "player string, d string, label double, counts array<bigint>"
+    assert features.unit_features(local_frame(spark, rows, schema)).distinct().count() == 2
+
+
 def test_scaling_survives_zero_huge_and_tiny_vectors(spark):
     rows = [(0, [0.0, 0.0]), (1, [3e300, 4e300]), (2, [3e-300, 4e-300]), (3, [3.0, 4.0])]
     scaled = features.normalize(local_frame(spark, rows, "id int, features array<double>"))

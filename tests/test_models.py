@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cheatsift.models import experiments, explain, svm
+from cheatsift.models import experiments, explain, logistic, svm
 from cheatsift.models.classifiers import BAYES, CLASSIFIERS, SCORE, SVM, TREE
 from cheatsift.models.clusters import play_styles
 from cheatsift.models.training_data import Examples, Split, materialize_examples
@@ -107,7 +107,11 @@ def test_vectors_too_wide_for_newton_steps_still_get_an_svm(split, train, monkey
     assert fit.objective == pytest.approx(reached) and reached <= 1.02 * least
 
 
-def test_logistic_weights_reach_the_least_loss(split, catalog, train):
+@pytest.mark.parametrize("max_newton_width", [1024, 0])
+def test_logistic_weights_reach_the_least_loss(
+    split, catalog, train, monkeypatch, max_newton_width
+):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", max_newton_width)
     rows = in_slot_order(explain.logistic_weight_table(split.train, catalog))
     weights = np.array([row.weight for row in rows])
     best = brute_force.best_logistic(train.x, train.labels)
@@ -116,6 +120,19 @@ def test_logistic_weights_reach_the_least_loss(split, catalog, train):
     assert weights[OPS.index(UNUSED_OP)] == 0
 
 
+@pytest.mark.parametrize(
+    "plugin_vector, least_loss",
+    [([0.6, 0.8, 0.0], -0.25 * np.log(0.25) - 0.75 * np.log(0.75)), ([0.8, 0.6, 0.0], 0.0)],
+    ids=["all alike", "separable"],
+)
+def test_logistic_weights_on_degenerate_sessions(spark, plugin_vector, least_loss):
+    rows = [(0.0, plugin_vector), *[(1.0, [0.6, 0.8, 0.0])] * 3]
+    examples = local_frame(spark, rows, "label double, features array<double>")
+    fit = logistic.fit_logistic(Examples.of(materialize_examples(examples), width=3))
+    assert fit.log_loss == pytest.approx(least_loss, abs=1e-5)
+    assert np.isfinite(fit.weights).all() and fit.weights[2] == 0
+
+
 @pytest.mark.parametrize(
     "query, to_margin",
     [
@@ -245,6 +262,18 @@ def test_the_share_of_cheaters_that_the_list_misses_is_recovered(spark):
     assert report["plugin_precision"].as_listed < 0.8 < 0.9 < report["plugin_precision"].corrected
 
 
+def test_no_coverage_is_estimated_from_sessions_that_all_look_alike(spark, caplog):
+    examples = spark.range(400).selectExpr(
+        "string(id) AS player",
+        "'day' AS d",
+        "double(id % 5 > 0) AS label",
+        "array(0.6D, 0.8D) AS features",
+        "true AS date_listed",
+    )
+    assert estimate_unlisted(examples, width=2).isEmpty()
+    assert "cannot be estimated" in caplog.text
+
+
 @pytest.mark.parametrize(
     "table",
     [
