@@ -15,6 +15,7 @@ from cheatsift.operators.catalog import Catalog, load_catalog
 from cheatsift.operators.parsing import parse_events
 from cheatsift.plans.index import ready_made_queries
 from cheatsift.runtime import session_builder
+from cheatsift.sinks.parquet import write_table
 from cheatsift.sources import raw
 from cheatsift.sources.tables import stream_table
 from cheatsift.streaming import sessions
@@ -133,7 +134,7 @@ def query(spark: SparkSession, args: Args) -> DataFrame | None:
     if args.out is None:
         return function(spark, args.data)
     stores = {"out_dir": args.out} if "out_dir" in inspect.signature(function).parameters else {}
-    function(spark, args.data, **stores).write.parquet(f"{args.out}/{args.name}")
+    write_table(function(spark, args.data, **stores), f"{args.out}/{args.name}")
     return None
 
 

@@ -45,19 +45,23 @@ class Probe:
 
 def measure(train: Examples, trials: Sequence[tuple[np.ndarray, Loss]]) -> list[Probe]:
     """Probe several pairs of weights and loss in one pass."""
-    width = train.width
+    width, n_trials = train.width, len(trials)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(trials), 3 + width + width * width))
+        scalars, pulls = np.zeros((n_trials, 3)), np.zeros((n_trials, width))
+        hessians = np.zeros((n_trials, width, width))
         for batch in batches:
-            signs = 2 * batch["label"].to_numpy() - 1
-            signed = batch["features"].flatten().to_numpy().reshape(-1, width) * signs[:, None]
-            for total, (weights, loss_of) in zip(sums, trials, strict=True):
-                loss, smooth_loss, slope, curvature = loss_of(signed @ weights)
-                scalars = [loss.sum(), smooth_loss.sum(), slope.sum()]
-                hessian = (signed.T * curvature) @ signed
-                total += np.concatenate([scalars, slope @ signed, hessian.ravel()])
+            features = batch["features"].flatten().to_numpy().reshape(-1, width)
+            # Stored vectors are mostly padding, and the work grows with the square of the width.
+            used = np.flatnonzero(features.any(axis=0))
+            signed = features[:, used] * (2 * batch["label"].to_numpy() - 1)[:, None]
+            for trial, (weights, loss_of) in enumerate(trials):
+                loss, smooth_loss, slope, curvature = loss_of(signed @ weights[used])
+                scalars[trial] += loss.sum(), smooth_loss.sum(), slope.sum()
+                pulls[trial, used] += slope @ signed
+                hessians[trial][np.ix_(used, used)] += (signed.T * curvature) @ signed
         # Sent in pieces, the sums of thousands of tasks are added up by many reducers.
+        sums = np.hstack([scalars, pulls, hessians.reshape(n_trials, -1)])
         pieces = np.array_split(sums.ravel(), width)
         yield pa.record_batch({"piece": np.arange(width), "sums": pieces})
 

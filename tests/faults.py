@@ -1,15 +1,17 @@
-"""A storage failure at a chosen moment, made up for the tests."""
+"""Failures at chosen moments, made up for the tests."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from cheatsift.sources.files import Folder
 
 
 class Outage(OSError):
-    """The failure."""
+    """A storage failure."""
 
 
 @contextmanager
@@ -24,3 +26,11 @@ def failing_commit(after: int = 0) -> Iterator[None]:
 
     with patch.object(Folder, "create_json", create_or_fail):
         yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does when executors die."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(rdd_id)
