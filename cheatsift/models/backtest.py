@@ -18,7 +18,7 @@ _CLASSES = {"plugin": PLUGIN, "ordinary": ORDINARY}
 def daily_backtest(examples: DataFrame, width: int) -> DataFrame:
     """Judge each date's unit vectors with naive Bayes fitted on all earlier dates."""
     examples = materialize(examples.select("d", "label", "features"))
-    models = broadcast_if_small(_daily_models(examples, width), row_bytes=16 * width)
+    models = broadcast_if_small(_daily_models(examples, width))
 
     def evidence(name: str) -> Column:
         model = F.col(name)

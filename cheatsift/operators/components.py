@@ -4,13 +4,16 @@ The number of steps grows with the logarithm of a component's size, not with its
 no step adds edges. A node's neighbours are never gathered: only their minimum is joined back.
 """
 
-from itertools import cycle
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cheatsift.operators.skew import salted_join
 from cheatsift.runtime import fits_broadcast, materialize
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For edges ``a``, ``b``: each ``node`` with its component's least, ``root``, if not itself."""
@@ -19,25 +22,38 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
-    # Edges only get fewer, so this one count bounds the table of least neighbours in every step.
-    for_join = F.broadcast if fits_broadcast(graph.count()) else materialize
-    steps = cycle([_large_star, _small_star])
+    n_cores = edges.sparkSession.sparkContext.defaultParallelism
     while not _only_stars(graph):
-        least = for_join(graph.groupBy("high").agg(F.min("low").alias("least")))
-        graph = materialize(next(steps)(graph, least).distinct())
+        # The graph's size bounds the table of least neighbours in both steps.
+        if fits_broadcast(graph):
+            halfway = _small_star(graph, _broadcast_join)
+            graph = materialize(_large_star(halfway, _broadcast_join).distinct().coalesce(n_cores))
+        else:
+            halfway = materialize(_small_star(graph, salted_join))
+            graph = materialize(_large_star(halfway, salted_join).distinct())
     return graph.toDF("node", "root")
 
 
-def _large_star(graph: DataFrame, least: DataFrame) -> DataFrame:
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(lookup), list(keys), how)
+
+
+def _least_neighbours(graph: DataFrame) -> DataFrame:
+    return graph.groupBy("high").agg(F.min("low").alias("least"))
+
+
+def _large_star(graph: DataFrame, join: Join) -> DataFrame:
     """Hang the greater neighbours of each node on the least node it knows."""
-    joined = graph.join(least.withColumnRenamed("high", "low"), "low", "left")
+    least = _least_neighbours(graph).withColumnRenamed("high", "low")
+    joined = join(graph, least, ["low"], "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(graph: DataFrame, least: DataFrame) -> DataFrame:
+def _small_star(graph: DataFrame, join: Join) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return graph.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
+    joined = join(graph, _least_neighbours(graph), ["high"], "inner")
+    return joined.select(moved.alias("high"), F.col("least").alias("low"))
 
 
 def _only_stars(graph: DataFrame) -> bool:

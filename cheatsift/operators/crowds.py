@@ -9,6 +9,7 @@ tells which cohorts of a block are in a crowd, or are linked with another cohort
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cheatsift.operators.skew import join_lookup
 from cheatsift.runtime import (
     broadcast_if_small,
     fits_broadcast,
@@ -33,7 +34,7 @@ def links_through_crowds(crowded: DataFrame, min_dates: int) -> tuple[DataFrame,
     ``crowded`` has one row per ``player`` and crowd.
     """
     members, cohorts = _cohorts(crowded, min_dates)
-    rosters = broadcast_if_small(_rosters(cohorts), row_bytes=_SEATS * 64)
+    rosters = broadcast_if_small(_rosters(cohorts))
     n_players = "aggregate(sizes, 0L, (n, each) -> n + each.size * bit_count(each.mask & linked))"
     first_seat = f"coalesce(bit_count(~linked & try_subtract(linked, 1)), {_SEATS - 1})"
     contacts = materialize(
@@ -47,7 +48,7 @@ def links_through_crowds(crowded: DataFrame, min_dates: int) -> tuple[DataFrame,
     # Every cohort is linked with itself, but no player is.
     totals = contacts.groupBy("leader").agg((F.sum("n") - 1).alias("n_links"))
     per_cohort = cohorts.join(totals, "leader").select("cohort", "leader", "n_links")
-    players = members.join(broadcast_if_small(per_cohort), "cohort")
+    players = join_lookup(members, per_cohort, ["cohort"])
 
     # A cohort gets an edge to one contact per block, and that contact to the other linked seats.
     partners = F.expr("filter(leaders, (partner, seat) -> getbit(linked, seat) = 1)")
@@ -126,7 +127,7 @@ def _masks_met(seated: DataFrame) -> DataFrame:
     n_tasks = shuffle_partitions(seated.sparkSession)
     visits = seated.select("leader", *MOMENT)
     masks = materialize(seated.groupBy("block", *MOMENT).agg(_seat_mask()))
-    if fits_broadcast(masks.count()):
+    if fits_broadcast(masks):
         return visits.repartition(n_tasks, "leader").join(F.broadcast(masks), MOMENT)
 
     shards = materialize(

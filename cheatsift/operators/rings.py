@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cheatsift.operators.components import component_roots
 from cheatsift.operators.crowds import MOMENT, links_through_crowds
-from cheatsift.runtime import broadcast_if_small, materialize, union_all
+from cheatsift.operators.skew import join_lookup
+from cheatsift.runtime import materialize, union_all
 
 
 def login_rings(
@@ -36,7 +37,7 @@ def login_rings(
     rings = members.groupBy("ring").agg(
         F.count("*").alias("ring_size"), F.count("listed").alias("n_listed")
     )
-    return members.join(broadcast_if_small(rings), "ring").select(
+    return join_lookup(members, rings, ["ring"]).select(
         "player", "ring", "ring_size", "n_links", "n_listed"
     )
 
@@ -51,7 +52,7 @@ def _links(attendance: DataFrame, min_dates: int, max_party: int) -> tuple[DataF
     )
     link_counts, edges = [], []
     if not crowds.isEmpty():
-        crowded = materialize(attendance.join(broadcast_if_small(crowds), MOMENT, "left_semi"))
+        crowded = materialize(join_lookup(attendance, crowds, MOMENT, "left_semi"))
         meetings = meetings.unionByName(_meetings_in_crowds(meetings, crowded))
         crowd_counts, crowd_edges = links_through_crowds(crowded, min_dates)
         link_counts.append(crowd_counts)
@@ -89,9 +90,10 @@ def _parties_and_crowds(attendance: DataFrame, max_party: int) -> tuple[DataFram
 
 def _meetings_in_crowds(meetings: DataFrame, crowded: DataFrame) -> DataFrame:
     """The crowds shared by pairs that met in a party, looked up from the one who is in fewer."""
-    loads = broadcast_if_small(crowded.groupBy("player").count())
-    pairs = meetings.select("a", "b").distinct()
-    weighed = pairs.join(loads.toDF("a", "n_a"), "a").join(loads.toDF("b", "n_b"), "b")
+    loads = crowded.groupBy("player").count()
+    weighed = meetings.select("a", "b").distinct()
+    for end in ("a", "b"):
+        weighed = join_lookup(weighed, loads.toDF(end, f"n_{end}"), [end])
     a, b, a_is_lighter = F.col("a"), F.col("b"), F.col("n_a") <= F.col("n_b")
     return (
         weighed.withColumn("player", F.when(a_is_lighter, a).otherwise(b))

@@ -12,10 +12,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-_NARROW_ROW_BYTES = 64
+_SLOT_BYTES = 8
+_HASH_ENTRY_BYTES = 32
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -80,19 +81,36 @@ def spread(source: DataFrame) -> DataFrame:
     return source.repartition(n_cores) if source.rdd.getNumPartitions() < n_cores else source
 
 
-def fits_broadcast(n_rows: int, row_bytes: int = _NARROW_ROW_BYTES) -> bool:
-    """Whether a table of counted size is small enough to send to every executor."""
-    return n_rows * row_bytes <= MAX_BROADCAST_BYTES
+def _stored_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes in a row: a slot of eight bytes, and any content of variable length."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_stored_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        zero, item_kind = F.lit(0).cast("bigint"), kind.elementType
+        content = F.aggregate(value, zero, lambda n, item: n + _stored_bytes(item, item_kind))
+    elif isinstance(kind, MapType):
+        content = _stored_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content += _stored_bytes(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)).cast("bigint") + _SLOT_BYTES
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: int = _NARROW_ROW_BYTES) -> DataFrame:
-    """Materialize one side of a join, and broadcast it if its row count allows.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a stored table is small enough to send to every executor, by its measured bytes."""
+    row_bytes = _stored_bytes(F.struct("*"), rows.schema) + _HASH_ENTRY_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
-    A larger side is shuffled. It then enters the join straight from storage, which is the shape
-    that lets adaptive execution split the hot keys of the other side.
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join, and broadcast it if its measured size allows.
+
+    A larger side is shuffled. Where the other side has hot keys, use ``skew.join_lookup``.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows.count(), row_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from cheatsift.conventions import DEFAULT_LOG_FORMAT, LogFormat
 from cheatsift.functions import log_line
-from cheatsift.runtime import fits_broadcast
+from cheatsift.runtime import broadcast_if_small
 from cheatsift.sinks.dated_table import DatedTable
 from cheatsift.streaming.base import MergeJob
 
 _SCHEMA = "server string, line string, line_id bigint, d string"
 _UNDATED = "undated"
-_FINGERPRINT_BYTES = 32
 
 
 class ResendFilter(MergeJob):
@@ -33,12 +32,10 @@ class ResendFilter(MergeJob):
         lines = batch.where(F.col("line").isNotNull())
         lines_by_date = dict(lines.groupBy(date).count().collect())
 
+        fingerprint = F.xxhash64("server", "line")
+        wanted = broadcast_if_small(lines.select(fingerprint.alias("fingerprint")).distinct())
         passed = self._clean_log.read(lines_by_date)
-        if fits_broadcast(sum(lines_by_date.values()), row_bytes=_FINGERPRINT_BYTES):
-            # The stored lines are then only scanned, and just the likely copies are shuffled.
-            fingerprint = F.xxhash64("server", "line")
-            wanted = F.broadcast(lines.select(fingerprint.alias("fingerprint")).distinct())
-            passed = passed.join(wanted, fingerprint == F.col("fingerprint"), "left_semi")
+        passed = passed.join(wanted, fingerprint == F.col("fingerprint"), "left_semi")
 
         arrived = lines.groupBy("server", "line").agg(F.min("line_id").alias("line_id"))
         new = arrived.join(passed, ["server", "line"], "left_anti")
