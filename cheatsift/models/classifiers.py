@@ -6,20 +6,16 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LogisticRegression,
-    NaiveBayes,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import ORDINARY, SEED
 from cheatsift.models.linear import margin
+from cheatsift.models.logistic import LogisticFit, fit_logistic
 from cheatsift.models.svm import SVM_PENALTY, SvmFit, fit_svms
-from cheatsift.models.training_data import Examples, with_vector
+from cheatsift.models.training_data import Examples, Split, with_vector
 
 # A classifier answers with one of these columns. A high score means an ordinary player.
 SCORE = "score"
@@ -43,6 +39,10 @@ class Classifier(ABC):
             return examples.limit(0).withColumn(self.answer_column, F.lit(None).cast("double"))
         return self._answer(model, examples)
 
+    def test(self, split: Split) -> DataFrame:
+        """The test side with the answers of a model that was fitted on the train side."""
+        return self.answer(self.fit(split.train), split.test.rows)
+
     @abstractmethod
     def _fit(self, train: Examples, **params: Any) -> Any: ...
 
@@ -63,6 +63,17 @@ class SvmClassifier(Classifier):
         return examples.withColumn(SCORE, margin(model.weights))
 
 
+@dataclass(frozen=True)
+class LogisticClassifier(Classifier):
+    """Logistic regression without intercept. Its score is the probability of an ordinary player."""
+
+    def _fit(self, train: Examples, tolerance: float = 1e-4) -> LogisticFit:
+        return fit_logistic(train, tolerance)
+
+    def _answer(self, model: LogisticFit, examples: DataFrame) -> DataFrame:
+        return examples.withColumn(SCORE, 1 / (1 + F.exp(-margin(model.weights))))
+
+
 @dataclass(frozen=True)
 class MlClassifier(Classifier):
     """A ``pyspark.ml`` estimator. Its score is the probability of an ordinary player."""
@@ -79,7 +90,6 @@ class MlClassifier(Classifier):
         return scored.select(*examples.columns, self.answer_column)
 
 
-_LOGISTIC = {"fitIntercept": False, "regParam": 0.0, "maxIter": 100, "tol": 1e-4}
 # The minimum gain keeps rounding errors from passing as a reason to split.
 _TREE = {"impurity": "gini", "maxDepth": 10, "maxBins": 32, "minInfoGain": 1e-12, "seed": SEED}
 _FOREST = {**_TREE, "numTrees": 13, "featureSubsetStrategy": "sqrt"}
@@ -87,7 +97,7 @@ _FOREST = {**_TREE, "numTrees": 13, "featureSubsetStrategy": "sqrt"}
 _BAYES = {"modelType": "multinomial", "smoothing": 1.0}
 
 SVM = SvmClassifier("svm", SCORE)
-LOGISTIC = MlClassifier("logistic", SCORE, LogisticRegression, _LOGISTIC)
+LOGISTIC = LogisticClassifier("logistic", SCORE)
 TREE = MlClassifier("tree", PREDICTION, DecisionTreeClassifier, _TREE)
 FOREST = MlClassifier("forest", PREDICTION, RandomForestClassifier, _FOREST)
 BAYES = MlClassifier("bayes", PREDICTION, NaiveBayes, _BAYES)

@@ -1,6 +1,5 @@
 """Ways to fit and test a model other than one plain fit on the train side."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,17 +11,16 @@ from cheatsift.functions.scalars import hash_bucket
 from cheatsift.models.classifiers import LOGISTIC
 from cheatsift.models.linear import margin
 from cheatsift.models.svm import fit_svms
-from cheatsift.models.training_data import Examples, Split, materialize_examples
+from cheatsift.models.training_data import WEIGHT, Examples, Split, materialize_examples
 from cheatsift.operators.curves import curve_areas, curve_points
 from cheatsift.runtime import concurrently, local_frame, materialize, union_all
-
-logger = logging.getLogger(__name__)
+from cheatsift.sinks.reports import Reports
 
 
 def cross_validate_by_player(examples: DataFrame, width: int, n_folds: int = 5) -> DataFrame:
     """Score every session with a logistic model that saw no session of the same player.
 
-    The score is null where the other folds lack either label. Each fold's areas are logged.
+    The score is null where the other folds lack either label.
     """
     fold_of_player = hash_bucket(["player"], SEED, n_folds)
     folded = materialize_examples(examples.withColumn("fold", fold_of_player))
@@ -34,10 +32,13 @@ def cross_validate_by_player(examples: DataFrame, width: int, n_folds: int = 5)
         return held_out.withColumn("score", F.lit(None).cast("double"))
 
     folds = concurrently(examples.sparkSession, score_fold, range(n_folds))
-    scores = materialize(union_all(folds).select(*SESSION_KEY, "fold", "label", "score"))
-    for row in sorted(curve_areas(curve_points(scores, ["fold"]), ["fold"]).collect()):
-        logger.info("Fold %d, %d sessions: AUC %.4f, AUPR %.4f", row.fold, row.n, row.auc, row.aupr)
-    return scores
+    return materialize(union_all(folds).select(*SESSION_KEY, "fold", "label", "score"))
+
+
+def report_folds(scores: DataFrame, reports: Reports, run_stamp: str) -> None:
+    """Write each fold's areas and curves, as those of the model ``logistic_fold<number>``."""
+    model = F.format_string(f"{LOGISTIC.name}_fold%d", "fold")
+    reports.write_scores(scores.withColumns({"run_stamp": F.lit(run_stamp), "model": model}))
 
 
 def search_svm_penalty(
@@ -76,7 +77,7 @@ def class_weighted_answers(split: Split) -> DataFrame:
     n_alike = F.when(F.col("label") == PLUGIN, train.counts[PLUGIN]).otherwise(
         train.counts[ORDINARY]
     )
-    weighted = replace(train, rows=train.rows.withColumn("weight", train.size / 2 / n_alike))
-    scores = LOGISTIC.answer(LOGISTIC.fit(weighted, weightCol="weight"), split.test.rows)
+    weighted = replace(train, rows=train.rows.withColumn(WEIGHT, train.size / 2 / n_alike))
+    scores = LOGISTIC.answer(LOGISTIC.fit(weighted), split.test.rows)
     prediction = F.when(F.col("score") > 0.5, ORDINARY).otherwise(PLUGIN)
     return scores.select(*SESSION_KEY, "label", "score", prediction.alias("prediction"))

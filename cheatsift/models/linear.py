@@ -1,7 +1,15 @@
-"""What the linear models share: their margins, and the pass over the data behind a Newton step."""
+"""What the linear models share: their margins, and the one solver step behind all their fits.
+
+A pass over the data never builds the Hessian. It measures the gradient, the Hessian's diagonal and
+its products with a fixed number of directions, so its size is linear in the width. The step is
+Newton's within those directions and follows the diagonal outside them, as in the block BFGS update
+of Gower, Goldfarb and Richtárik (ICML 2016). From pass to pass the directions turn to where the
+diagonal is the worst guide.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +18,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cheatsift.conventions import SEED
 from cheatsift.functions import vectors
-from cheatsift.models.training_data import Examples
+from cheatsift.models.training_data import WEIGHT, Examples
 
-# A Newton step sums a square matrix of this width per task. Wider vectors go to Spark's solvers.
-MAX_NEWTON_WIDTH = 1024
 MAX_STEPS = 100
+N_DIRECTIONS = 64
+
+# Logins equal logouts, so the Hessian is singular without this share of its diagonal added.
+_DAMPING = 1e-9
 
 # From signed margins to each example's loss, smoothed loss, downward slope and curvature.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -26,56 +37,105 @@ def margin(weights: Sequence[float]) -> Column:
     return vectors.dot(F.col("features"), vectors.array_literal(weights, "double"))
 
 
-def signed_margin(weights: Sequence[float]) -> Column:
-    """The margin, with the sign that makes it positive where it agrees with the ``label``."""
-    return (2 * F.col("label") - 1) * margin(weights)
+def first_directions(width: int) -> np.ndarray:
+    """Random directions, for want of any knowledge about the Hessian."""
+    return np.random.default_rng(SEED).standard_normal((width, min(width, N_DIRECTIONS)))
+
+
+class Trial(NamedTuple):
+    """What to measure in a pass. ``directions`` has one column per direction."""
+
+    weights: np.ndarray
+    loss: Loss
+    directions: np.ndarray
 
 
 @dataclass(frozen=True)
 class Probe:
-    """Means over the examples at given weights. ``pull`` is minus the smoothed loss's gradient."""
+    """Means over the examples for one trial.
+
+    ``pull`` is minus the smoothed loss's gradient, ``diagonal`` that of its Hessian, and
+    ``products`` the Hessian times the ``directions``.
+    """
 
     weights: np.ndarray
+    directions: np.ndarray
     loss: float
     smooth_loss: float
     slope: float
     pull: np.ndarray
-    hessian: np.ndarray
-
-
-def measure(train: Examples, trials: Sequence[tuple[np.ndarray, Loss]]) -> list[Probe]:
-    """Probe several pairs of weights and loss in one pass."""
-    width, n_trials = train.width, len(trials)
+    diagonal: np.ndarray
+    products: np.ndarray
+
+    def step(self, penalty: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """What to add to the weights under an L2 ``penalty``, and the directions to measure next.
+
+        A slot that no example uses is left at 0. All others are scaled to a diagonal of 1.
+        """
+        step, next_directions = np.zeros_like(self.weights), np.zeros_like(self.directions)
+        used = self.diagonal > np.finfo(float).eps ** 2
+        scale = np.sqrt(self.diagonal[used] + penalty)[:, None]
+        downhill = (self.pull - penalty * self.weights)[used, None] / scale
+
+        basis, lengths, turn = np.linalg.svd(self.directions[used] * scale, full_matrices=False)
+        spans = lengths > 1e-6 * lengths.max(initial=0)
+        products = (self.products + penalty * self.directions)[used] / scale
+        basis, products = basis[:, spans], products @ turn[spans].T / lengths[spans]
+        products += _DAMPING * basis
+
+        hessian = basis.T @ products
+        within = np.linalg.solve(hessian, basis.T @ downhill)
+        rest = downhill - products @ within
+        scaled_step = rest + basis @ (within - np.linalg.solve(hessian, products.T @ rest))
+
+        leading = np.hstack([scaled_step, products, self.directions[used] * scale])
+        turned = np.linalg.qr(leading[:, : self.directions.shape[1]])[0]
+        step[used] = (scaled_step / scale)[:, 0]
+        next_directions[used, : turned.shape[1]] = turned / scale
+        return step, next_directions
+
+
+def measure(train: Examples, trials: Sequence[Trial]) -> list[Probe]:
+    """Probe several trials in one pass. Rows count by their ``weight``, if they have one."""
+    width, n_columns = train.width, 2 + trials[0].directions.shape[1]
+    plain_trials = [tuple(trial) for trial in trials]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scalars, pulls = np.zeros((n_trials, 3)), np.zeros((n_trials, width))
-        hessians = np.zeros((n_trials, width, width))
+        scalars = np.zeros((len(plain_trials), 3))
+        by_slot = np.zeros((len(plain_trials), width, n_columns))
         for batch in batches:
+            labels, counts_as = (column.to_numpy() for column in batch.columns[:2])
             features = batch["features"].flatten().to_numpy().reshape(-1, width)
-            # Stored vectors are mostly padding, and the work grows with the square of the width.
+            # Stored vectors are mostly padding.
             used = np.flatnonzero(features.any(axis=0))
-            signed = features[:, used] * (2 * batch["label"].to_numpy() - 1)[:, None]
-            for trial, (weights, loss_of) in enumerate(trials):
-                loss, smooth_loss, slope, curvature = loss_of(signed @ weights[used])
-                scalars[trial] += loss.sum(), smooth_loss.sum(), slope.sum()
-                pulls[trial, used] += slope @ signed
-                hessians[trial][np.ix_(used, used)] += (signed.T * curvature) @ signed
+            signed = features[:, used] * (2 * labels - 1)[:, None]
+            squares = signed * signed
+            for trial, (weights, loss_of, directions) in enumerate(plain_trials):
+                terms = np.stack(loss_of(signed @ weights[used])) * counts_as
+                slope, curvature = terms[2:]
+                scalars[trial] += terms[:3].sum(axis=1)
+                by_slot[trial, used, 0] += slope @ signed
+                by_slot[trial, used, 1] += curvature @ squares
+                factors = [signed.T * curvature, signed, directions[used]]
+                by_slot[trial, used, 2:] += np.linalg.multi_dot(factors)
         # Sent in pieces, the sums of thousands of tasks are added up by many reducers.
-        sums = np.hstack([scalars, pulls, hessians.reshape(n_trials, -1)])
-        pieces = np.array_split(sums.ravel(), width)
-        yield pa.record_batch({"piece": np.arange(width), "sums": pieces})
+        sums = np.concatenate([scalars.ravel(), by_slot.ravel()])
+        pieces = np.array_split(sums, n_columns)
+        yield pa.record_batch({"piece": np.arange(n_columns), "sums": pieces})
 
+    weight = F.col(WEIGHT) if WEIGHT in train.rows.columns else F.lit(1.0)
     totals = dict(
         train.packed()
-        .select("label", "features")
+        .select("label", weight.alias(WEIGHT), "features")
         .mapInArrow(partial_sums, "piece bigint, sums array<double>")
         .groupBy("piece")
         .agg(Summarizer.sum(array_to_vector("sums")))
         .collect()
     )
-    all_means = np.concatenate([totals[piece].toArray() for piece in range(width)]) / train.size
-    probes = []
-    for (weights, _), means in zip(trials, np.split(all_means, len(trials)), strict=True):
-        scalars, pull, hessian = np.split(means, [3, 3 + width])
-        probes.append(Probe(weights, *scalars, pull, hessian.reshape(width, width)))
-    return probes
+    means = np.concatenate([totals[piece].toArray() for piece in range(n_columns)]) / train.size
+    scalars, by_slot = np.split(means, [3 * len(trials)])
+    measured = zip(trials, scalars.reshape(-1, 3), by_slot.reshape(-1, width, n_columns))
+    return [
+        Probe(trial.weights, trial.directions, *own, columns[:, 0], columns[:, 1], columns[:, 2:])
+        for trial, own, columns in measured
+    ]

@@ -1,17 +1,15 @@
-"""Logistic regression run to convergence, for weights that are published.
+"""Logistic regression without intercept or penalty, run to convergence.
 
 ``LogisticRegression`` gives a feature without spread the weight 0, which is far from the optimum if
-there is no intercept to stand in for it. Newton steps have no such gap, and need fewer passes.
+there is no intercept to stand in for it. These steps have no such gap, and need fewer passes.
 """
 
 import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import functions as F
 
-from cheatsift.models.linear import MAX_NEWTON_WIDTH, MAX_STEPS, measure, signed_margin
+from cheatsift.models.linear import MAX_STEPS, Trial, first_directions, measure
 from cheatsift.models.training_data import Examples
 
 logger = logging.getLogger(__name__)
@@ -29,32 +27,26 @@ class LogisticFit:
 
 
 def fit_logistic(train: Examples, tolerance: float = 1e-6) -> LogisticFit:
-    """Take steps until one lowers the mean loss by less than ``tolerance``."""
-    if train.width > MAX_NEWTON_WIDTH:
-        return _fit_wide(train)
+    """Take steps until the next one promises to lower the mean loss by less than ``tolerance``."""
 
     def log_loss(margins: np.ndarray) -> tuple[np.ndarray, ...]:
         loss = np.logaddexp(0, -margins)
         slope = -np.expm1(-loss)
         return loss, loss, slope, slope * (1 - slope)
 
-    [best] = measure(train, [(np.zeros(train.width), log_loss)])
-    for _ in range(MAX_STEPS):
-        # Logins equal logouts and some ops never occur, so the plain Hessian is singular.
-        damping = np.diag(1e-10 * np.diag(best.hessian) + 1e-20)
-        step = np.linalg.solve(best.hessian + damping, best.pull)
-        trials = [(best.weights + length * step, log_loss) for length in _STEP_LENGTHS]
-        before, best = best, min(best, *measure(train, trials), key=lambda probe: probe.loss)
-        if before.loss - best.loss < tolerance:
-            break
-    else:
-        logger.warning("The logistic fit stopped after %d steps without converging.", MAX_STEPS)
+    with train.cached() as train:
+        start = Trial(np.zeros(train.width), log_loss, first_directions(train.width))
+        [best] = measure(train, [start])
+        step, directions = best.step()
+        for _ in range(MAX_STEPS - 1):
+            if best.pull @ step / 2 < tolerance:
+                break
+            trials = [Trial(best.weights + n * step, log_loss, directions) for n in _STEP_LENGTHS]
+            reached = min(measure(train, trials), key=lambda probe: probe.loss)
+            if reached.loss < best.loss:
+                best, (step, directions) = reached, reached.step()
+            else:
+                step = step * min(_STEP_LENGTHS) / max(_STEP_LENGTHS) / 2
+        else:
+            logger.warning("The logistic fit stopped after %d steps without converging.", MAX_STEPS)
     return LogisticFit(best.weights, best.loss)
-
-
-def _fit_wide(train: Examples) -> LogisticFit:
-    estimator = LogisticRegression(fitIntercept=False, maxIter=1000, tol=1e-8)
-    weights = train.fit(estimator).coefficients.toArray()
-    agreement = signed_margin(weights)
-    loss = F.greatest(-agreement, F.lit(0.0)) + F.log1p(F.exp(-F.abs(agreement)))
-    return LogisticFit(weights, train.rows.agg(F.avg(loss)).first()[0])

@@ -12,10 +12,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
-from pyspark.sql import functions as F
 
-from cheatsift.models.linear import MAX_NEWTON_WIDTH, MAX_STEPS, Loss, Probe, measure, signed_margin
+from cheatsift.models.linear import MAX_STEPS, Loss, Probe, Trial, first_directions, measure
 from cheatsift.models.training_data import Examples
 
 logger = logging.getLogger(__name__)
@@ -39,29 +37,21 @@ def fit_svms(train: Examples, penalties: Sequence[float], tolerance: float = 0.0
 
     All penalties share the same passes over the data.
     """
-    if train.width > MAX_NEWTON_WIDTH:
-        return [_fit_wide(train, penalty) for penalty in penalties]
-
     searches = [_Search(penalty, train.width, tolerance) for penalty in penalties]
-    for _ in range(MAX_STEPS):
-        running = [search for search in searches if not search.converged]
-        if not running:
-            break
-        probes = iter(measure(train, [trial for search in running for trial in search.trials()]))
-        for search in running:
-            search.advance([next(probes) for _ in search.candidates])
-    else:
-        logger.warning("The SVM fit stopped after %d steps without converging.", MAX_STEPS)
+    with train.cached() as train:
+        for _ in range(MAX_STEPS):
+            running = [search for search in searches if not search.converged]
+            if not running:
+                break
+            trials = [trial for search in running for trial in search.trials()]
+            probes = iter(measure(train, trials))
+            for search in running:
+                search.advance([next(probes) for _ in search.candidates])
+        else:
+            logger.warning("The SVM fit stopped after %d steps without converging.", MAX_STEPS)
     return [search.best for search in searches]
 
 
-def _fit_wide(train: Examples, penalty: float) -> SvmFit:
-    svc = LinearSVC(regParam=penalty, maxIter=MAX_STEPS, fitIntercept=False, standardization=False)
-    weights = train.fit(svc).coefficients.toArray()
-    hinge = train.rows.agg(F.avg(F.greatest(1 - signed_margin(weights), F.lit(0.0)))).first()[0]
-    return SvmFit(penalty, weights, hinge + penalty / 2 * weights @ weights)
-
-
 def _smoothed_hinge(smoothing: float) -> Loss:
     """The hinge with a blunted corner. Its slope, from 0 to 1, is an example's dual variable."""
 
@@ -79,7 +69,7 @@ class _Search:
 
     def __init__(self, penalty: float, width: int, tolerance: float) -> None:
         self.penalty, self.tolerance = penalty, tolerance
-        self.candidates = [np.zeros(width)]
+        self.candidates, self.directions = [np.zeros(width)], first_directions(width)
         self.smoothing = 1.0
         self.best = SvmFit(penalty, np.zeros(width), math.inf)
         self.lower_bound = 0.0
@@ -88,9 +78,10 @@ class _Search:
     def converged(self) -> bool:
         return self.best.objective <= (1 + self.tolerance) * self.lower_bound
 
-    def trials(self) -> list[tuple[np.ndarray, Loss]]:
+    def trials(self) -> list[Trial]:
         """What the next pass has to measure."""
-        return [(weights, _smoothed_hinge(self.smoothing)) for weights in self.candidates]
+        loss = _smoothed_hinge(self.smoothing)
+        return [Trial(weights, loss, self.directions) for weights in self.candidates]
 
     def advance(self, probes: list[Probe]) -> None:
         """Take in the probes of the candidates, and choose the next ones."""
@@ -102,13 +93,13 @@ class _Search:
             self.lower_bound = max(self.lower_bound, dual_objective)
 
         here = min(probes, key=lambda probe: probe.smooth_loss + self._cost(probe.weights))
-        gradient = self.penalty * here.weights - here.pull
-        step = np.linalg.solve(here.hessian + self.penalty * np.eye(len(gradient)), gradient)
-        self.candidates = [here.weights - length * step for length in _STEP_LENGTHS]
+        step, self.directions = here.step(self.penalty)
+        promised_gain = (here.pull - self.penalty * here.weights) @ step / 2
+        self.candidates = [here.weights + length * step for length in _STEP_LENGTHS]
 
         # Sharpen the corner once the smoothing accounts for a good part of the remaining gap.
         gap_from_smoothing = here.loss - (here.slope - here.pull @ here.weights)
-        if gap_from_smoothing > max(gradient @ step / 4, self.tolerance * self.best.objective / 2):
+        if gap_from_smoothing > max(promised_gain / 2, self.tolerance * self.best.objective / 2):
             self.smoothing /= 3
 
     def _cost(self, weights: np.ndarray) -> float:

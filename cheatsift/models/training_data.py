@@ -1,7 +1,9 @@
 """Labelled examples in the form that ``pyspark.ml`` learns from."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +18,8 @@ from cheatsift.runtime import materialize
 
 # The column that holds ``features`` as an ML vector.
 VECTOR = "vector"
+# An optional column: how many examples a row counts as in a linear fit.
+WEIGHT = "weight"
 
 # A fit makes many quick passes, so tasks with fewer vector entries cost more than they compute.
 _MIN_ENTRIES_PER_TASK = 500_000
@@ -68,6 +72,19 @@ class Examples:
         n_tasks = math.ceil(self.size * self.width / _MIN_ENTRIES_PER_TASK)
         return self.rows.coalesce(max(n_tasks, 1))
 
+    @contextmanager
+    def cached(self) -> Iterator["Examples"]:
+        """Just what a fit reads, held by the executors for as long as the context lasts."""
+        if self.rows.is_cached:
+            yield self
+            return
+        needed = {"label", "features", VECTOR, WEIGHT}.intersection(self.rows.columns)
+        rows = self.packed().select(sorted(needed)).persist()
+        try:
+            yield replace(self, rows=rows)
+        finally:
+            rows.unpersist()
+
     def fit(self, estimator: Estimator) -> Model:
         """Fit an ML estimator. The model takes rows that went through :func:`with_vector`."""
         # Stating the width and the classes saves the estimator two scans.

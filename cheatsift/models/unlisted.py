@@ -9,11 +9,12 @@ the coverage look lower, so the number of missed sessions leans high.
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import ORDINARY, PLUGIN
-from cheatsift.models.classifiers import LOGISTIC
+from cheatsift.models.classifiers import SCORE, MlClassifier
 from cheatsift.models.training_data import Examples, materialize_examples
 from cheatsift.operators.curves import curve_areas, curve_points, with_flag_counts
 from cheatsift.operators.features import TEST, TRAIN, label_counts, with_split
@@ -24,6 +25,8 @@ logger = logging.getLogger(__name__)
 # Standard errors in a one-sided 99% bound.
 _Z = 2.326
 _SCHEMA = "metric string, as_listed double, corrected double"
+# Its probabilities are added up, so this model has an intercept that makes their mean right.
+_CALIBRATED = MlClassifier("calibrated", SCORE, LogisticRegression, {"maxIter": 100, "tol": 1e-4})
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,8 @@ def estimate_unlisted(examples: DataFrame, width: int) -> DataFrame:
     if not (train.has_both_labels and test.has_both_labels):
         return local_frame(spark, [], _SCHEMA)
 
-    model = LOGISTIC.fit(train, fitIntercept=True, regParam=1 / train.size)
-    scores = LOGISTIC.answer(model, test.rows)
+    model = _CALIBRATED.fit(train, regParam=1 / train.size)
+    scores = _CALIBRATED.answer(model, test.rows)
     points = materialize(curve_points(scores, []))
     coverage = _list_coverage(points, base_rate=test.counts[PLUGIN] / test.size)
     if coverage is None:
@@ -92,7 +95,7 @@ def estimate_unlisted(examples: DataFrame, width: int) -> DataFrame:
         flagged=label_counts(scores.where(p_plugin > 0.5)),
         auc=curve_areas(points, []).first().auc,
     )
-    unchecked = LOGISTIC.answer(model, rows.where(~F.col("date_listed")))
+    unchecked = _CALIBRATED.answer(model, rows.where(~F.col("date_listed")))
     n_unchecked = unchecked.agg(F.sum(F.least(p_plugin, F.lit(1.0)))).first()[0] or 0.0
 
     as_listed, corrected = findings.metrics(1.0), findings.metrics(coverage)
