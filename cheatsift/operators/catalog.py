@@ -1,8 +1,10 @@
 """The catalog of tracked operations: where each op keeps its player, and its feature slot."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ logger = logging.getLogger(__name__)
 
 MAX_BROADCAST_OPS = 100_000
 
+_OPS_PER_MESSAGE = 1000
 _SCHEMA = "op string, player_idx int, slot int, n_rows bigint"
 
 
@@ -56,10 +59,12 @@ def load_catalog(lookup: DataFrame, log_format: LogFormat = DEFAULT_LOG_FORMAT)
         rows = [(e.op, e.player_idx, slot, e.n_rows) for slot, e in enumerate(tracked)]
         catalog = Catalog(local_frame(lookup.sparkSession, rows, _SCHEMA), len(rows), log_format)
     else:
-        logger.warning("The op lookup is very large; flaws are listed for %d ops.", len(entries))
         table = materialize(catalog_table(lookup))
         catalog = Catalog(table, table.count(), log_format)
-    _report_flaws(entries, catalog)
+        needed = F.col("op").isin(log_format.login_op, log_format.logout_op)
+        notable = _settle(lookup).where(needed | (F.col("n_ignored") > 0) | F.col("conflicting"))
+        entries = notable.toLocalIterator()
+    _report_flaws(iter(entries), log_format)
     return catalog
 
 
@@ -74,13 +79,15 @@ def _settle(lookup: DataFrame) -> DataFrame:
     )
 
 
-def _report_flaws(entries: list[Row], catalog: Catalog) -> None:
-    if ignored := {entry.op: entry.n_ignored for entry in entries if entry.n_ignored}:
-        logger.warning("Ignored lookup rows without an op or a usable index: %s", ignored)
-    if conflicting := sorted(entry.op for entry in entries if entry.conflicting):
-        logger.warning("Ops listed with conflicting indexes; the last row wins: %s", conflicting)
-
-    needed = {catalog.log_format.login_op, catalog.log_format.logout_op}
-    missing = sorted(needed - {entry.op for entry in entries if entry.n_rows})
-    if missing := [op for op in missing if catalog.table.where(F.col("op") == op).isEmpty()]:
-        logger.warning("No session is usable: the catalog lacks login or logout op %s", missing)
+def _report_flaws(entries: Iterator[Row], log_format: LogFormat) -> None:
+    """Log every flaw, in as many messages as that takes."""
+    missing = {log_format.login_op, log_format.logout_op}
+    while some := list(islice(entries, _OPS_PER_MESSAGE)):
+        if ignored := {entry.op: entry.n_ignored for entry in some if entry.n_ignored}:
+            logger.warning("Ignored lookup rows without an op or a usable index: %s", ignored)
+        if clashing := sorted(entry.op for entry in some if entry.conflicting):
+            logger.warning("Ops listed with conflicting indexes; the last row wins: %s", clashing)
+        missing -= {entry.op for entry in some if entry.n_rows}
+    if missing:
+        message = "No session is usable: the catalog lacks login or logout op %s"
+        logger.warning(message, sorted(missing))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # With a null marker that never occurs, a missing field is null while "" stays the empty text.
-_CSV_OPTIONS = {"header": False, "mode": "PERMISSIVE", "escape": '"', "nullValue": "\x00"}
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "nullValue": "\x00"}
 
 
 @dataclass(frozen=True)
@@ -26,14 +26,15 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
 def read_op_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """Header-less ``op,player_idx`` records, with a ``line_no`` that sorts them in file order.
 
-    Further fields are ignored, and an index that is no number is null. Files count in the order of
-    their names, and each is read in one piece.
+    Every line is one record, whatever quotes it leaves open. Further fields are ignored, and an
+    index that is no number is null. Files count in the order of their names.
     """
-    schema = "op string, player_idx string"
-    records = spark.read.csv(path, schema, multiLine=True, lineSep="\n", **_CSV_OPTIONS)
-    line_no = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("record"))
-    # The cast also drops the carriage return of a Windows line end.
-    return records.select(line_no.alias("line_no"), "op", F.col("player_idx").try_cast("int"))
+    split = ["_metadata.file_path", "_metadata.file_block_start"]
+    line_no = F.struct(*split, F.monotonically_increasing_id().alias("record"))
+    fields = F.from_csv("value", "op string, player_idx string", _CSV_OPTIONS)
+    records = spark.read.text(path).select(line_no.alias("line_no"), fields.alias("fields"))
+    index = F.col("fields.player_idx").try_cast("int").alias("player_idx")
+    return records.select("line_no", "fields.op", index)
 
 
 def read_plugin_list_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Failures at chosen moments, made up for the tests."""
+"""Failures at chosen moments and other hardships, made up for the tests."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -34,3 +34,13 @@ def lose_executor_data(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for rdd_id in spark._jsc.getPersistentRDDs():
         environment.blockManager().removeRdd(rdd_id)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have several tasks read each file, as they would a large one."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -7,6 +7,7 @@ from cheatsift.operators.catalog import load_catalog
 from cheatsift.runtime import local_frame
 from cheatsift.sources.raw import read_op_lookup_csv, read_plugin_list_csv
 from tests.compare import assert_rows
+from tests.faults import small_splits
 from tests.made_up import LOGIN, LOGOUT
 
 SCHEMA = "line_no bigint, op string, player_idx int"
@@ -33,7 +34,9 @@ def test_the_last_usable_row_wins_and_slots_ascend(spark, monkeypatch, max_broad
     assert catalog.width == 4
 
 
-def test_flaws_are_reported(spark, caplog):
+@pytest.mark.parametrize("max_broadcast_ops", [100, 2])
+def test_every_flaw_is_reported(spark, caplog, monkeypatch, max_broadcast_ops):
+    monkeypatch.setattr(catalog_module, "MAX_BROADCAST_OPS", max_broadcast_ops)
     load_catalog(local_frame(spark, [row for row in LOOKUP if row[1] != LOGOUT], SCHEMA))
     ignored, conflicting, missing = caplog.messages
     assert f"'{LOGIN}': 2" in ignored and "None: 1" in ignored and "'5300041': 1" in ignored
@@ -53,6 +56,20 @@ def test_csv_records_count_in_file_order(spark, tmp_path):
     assert_rows(catalog.table.select("op", "player_idx"), [("0000001", 3), ("0000002", 2)])
 
 
+def test_no_remark_can_swallow_a_row(spark, tmp_path):
+    remarks = ['"new skill', 'a, "b", c', '"""', "", 'closed at last"']
+    records = [f"000000{n},{n},{remark}" for n, remark in enumerate(remarks)]
+    (tmp_path / "ops.csv").write_text("\r\n".join(records[:3]) + "\r" + "\n".join(records[3:]))
+    lookup = read_op_lookup_csv(spark, str(tmp_path))
+    assert_rows(lookup.drop("line_no"), [(f"000000{n}", n) for n in range(5)])
+
+
+def test_the_last_row_wins_in_a_file_that_is_read_in_pieces(spark, tmp_path):
+    (tmp_path / "ops.csv").write_text("".join(f"{LOGIN},{n}\n" for n in range(300)))
+    with small_splits(spark):
+        assert load_catalog(read_op_lookup_csv(spark, str(tmp_path))).table.first()[1] == 299
+
+
 def test_plugin_list_fields_are_read_as_written(spark, tmp_path):
     (tmp_path / "list.csv").write_text('2016-03-01, u1 ,spare\n2016-03-01,""\n2016-03-02\n')
     expected = [("2016-03-01", " u1 "), ("2016-03-01", ""), ("2016-03-02", None)]
