@@ -1,3 +1,10 @@
 """Find the players who cheat with a plugin, from the text logs of an online game."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code is sent along with each job, so executors need the third-party packages only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,7 @@ no step adds edges. A node's neighbours are never gathered: only their minimum i
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,19 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return graph.toDF("node", "root")
 
 
+def least_connected(linked: np.ndarray) -> np.ndarray:
+    """Within one task: for a symmetric matrix of links, the least index of each one's component."""
+    least = np.arange(len(linked))
+    unseen = linked.any(axis=0)
+    while unseen.any():
+        root = np.argmax(unseen)
+        reached = [root]
+        while len(reached):
+            least[reached], unseen[reached] = root, False
+            reached = np.flatnonzero(linked[reached].any(axis=0) & unseen)
+    return least
+
+
 def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return rows.join(F.broadcast(lookup), list(keys), how)
 

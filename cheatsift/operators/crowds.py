@@ -2,30 +2,23 @@
 
 A crowd is a second in which many players log in on one server. Two reductions keep its pairs from
 ever becoming rows. Players who are in exactly the same crowds form a *cohort*, for which its least
-player, the *leader*, stands. Each cohort has a *seat* in a *block* of 64, so that one bit mask
-tells which cohorts of a block are in a crowd, or are linked with another cohort.
+player, the *leader*, stands. Cohorts are divided into *blocks*, and two blocks that meet in a crowd
+form a *tile*. A task reduces a tile to one count and one edge per cohort.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cheatsift.operators.components import least_connected
 from cheatsift.operators.skew import join_lookup
-from cheatsift.runtime import (
-    broadcast_if_small,
-    fits_broadcast,
-    materialize,
-    shuffle_partitions,
-    union_all,
-    with_column_once,
-)
+from cheatsift.runtime import materialize, union_all
 
 # Logins that agree in these columns happen together.
 MOMENT = ["server", "d", "ms"]
 
-# How many cohorts of one crowd may meet its blocks in the same task.
-SHARD_COHORTS = 1024
-
-_SEATS = 64
+BLOCK_COHORTS = 2048
 
 
 def links_through_crowds(crowded: DataFrame, min_dates: int) -> tuple[DataFrame, DataFrame]:
@@ -34,14 +27,16 @@ def links_through_crowds(crowded: DataFrame, min_dates: int) -> tuple[DataFrame,
     ``crowded`` has one row per ``player`` and crowd.
     """
     members, cohorts = _cohorts(crowded, min_dates)
-    rosters = broadcast_if_small(_rosters(cohorts))
-    n_players = "aggregate(sizes, 0L, (n, each) -> n + each.size * bit_count(each.mask & linked))"
-    first_seat = f"coalesce(bit_count(~linked & try_subtract(linked, 1)), {_SEATS - 1})"
+    seats = cohorts.select("leader", "size", "block")
+    visits = materialize(crowded.withColumnRenamed("player", "leader").join(seats, "leader"))
+    present = visits.select(*MOMENT, F.col("block").alias("other")).distinct()
+    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     contacts = materialize(
-        _linked_seats(crowded, cohorts, min_dates)
-        .join(rosters, "block")
-        .selectExpr(
-            "leader", "block", "linked", f"leaders[{first_seat}] AS contact", f"{n_players} AS n"
+        join_lookup(visits, present, MOMENT)
+        .withColumns(tile)
+        .groupBy(*tile)
+        .applyInPandas(
+            lambda rows: _reduce_tile(rows, min_dates), "leader string, n bigint, contact string"
         )
     )
 
@@ -49,38 +44,14 @@ def links_through_crowds(crowded: DataFrame, min_dates: int) -> tuple[DataFrame,
     totals = contacts.groupBy("leader").agg((F.sum("n") - 1).alias("n_links"))
     per_cohort = cohorts.join(totals, "leader").select("cohort", "leader", "n_links")
     players = join_lookup(members, per_cohort, ["cohort"])
-
-    # A cohort gets an edge to one contact per block, and that contact to the other linked seats.
-    partners = F.expr("filter(leaders, (partner, seat) -> getbit(linked, seat) = 1)")
-    within_blocks = (
-        contacts.groupBy("block", "contact")
-        .agg(F.bit_or("linked").alias("linked"))
-        .join(rosters, "block")
-        .select("contact", F.explode(partners))
-    )
-    edges = [players["player", "leader"], contacts["leader", "contact"], within_blocks]
+    edges = [players["player", "leader"], contacts["leader", "contact"]]
     return players.select("player", "n_links"), union_all(part.toDF("a", "b") for part in edges)
 
 
-def _seat_mask() -> Column:
-    return F.expr("bit_or(shiftleft(1L, seat)) AS mask")
-
-
-def _rosters(cohorts: DataFrame) -> DataFrame:
-    """Per block, its ``leaders`` by seat, and in ``sizes`` the seats of each size of cohort."""
-    by_size = cohorts.groupBy("block", "size").agg(
-        _seat_mask(), F.collect_list(F.struct("seat", "leader")).alias("seats")
-    )
-    return by_size.groupBy("block").agg(
-        F.sort_array(F.flatten(F.collect_list("seats")))["leader"].alias("leaders"),
-        F.collect_list(F.struct("size", "mask")).alias("sizes"),
-    )
-
-
 def _cohorts(crowded: DataFrame, min_dates: int) -> tuple[DataFrame, DataFrame]:
-    """The players with crowds on enough dates, and their cohorts with ``block`` and ``seat``.
+    """The players with crowds on enough dates, and their cohorts with ``size`` and ``block``.
 
-    A cohort is named by a 128-bit hash of its crowds. Seating cohorts by their least crowd hash
+    A cohort is named by a 128-bit hash of its crowds. Ordering cohorts by their least crowd hash
     puts those with similar crowds into the same blocks.
     """
     hashes = [F.xxhash64(F.lit(salt), *MOMENT) for salt in (1, 2)]
@@ -93,61 +64,28 @@ def _cohorts(crowded: DataFrame, min_dates: int) -> tuple[DataFrame, DataFrame]:
         )
         .where(F.col("n_dates") >= min_dates)
     )
-    number = F.col("number")
     cohorts = materialize(
         members.groupBy("cohort", "min_hash")
         .agg(F.min("player").alias("leader"), F.count("*").alias("size"))
         .orderBy("min_hash", "leader")
-        .withColumn("number", F.monotonically_increasing_id())
-        .withColumns({"block": number - number % _SEATS, "seat": (number % _SEATS).cast("int")})
+        .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {BLOCK_COHORTS}"))
     )
     return members, cohorts
 
 
-def _linked_seats(crowded: DataFrame, cohorts: DataFrame, min_dates: int) -> DataFrame:
-    """Per cohort ``leader`` and ``block``, the mask of the seats ``linked`` with that cohort."""
-    seated = crowded.withColumnRenamed("player", "leader").join(cohorts, "leader")
-    daily_masks = (
-        _masks_met(materialize(seated.select("leader", "block", "seat", *MOMENT)))
-        .groupBy("leader", "block", "d")
-        .agg(F.bit_or("mask").alias("mask"))
-        .groupBy("leader", "block")
-        .agg(F.collect_list("mask").alias("masks"))
-        .where(F.size("masks") >= min_dates)
-    )
-    linked = _bits_set_in_at_least(F.col("masks"), min_dates)
-    return with_column_once(daily_masks, "linked", linked).where(F.col("linked") != 0)
-
-
-def _masks_met(seated: DataFrame) -> DataFrame:
-    """For each cohort in a crowd, the ``mask`` of every ``block`` with seats in that crowd.
-
-    The join multiplies rows, so a crowd is dealt out to many tasks even if its input is small.
-    """
-    n_tasks = shuffle_partitions(seated.sparkSession)
-    visits = seated.select("leader", *MOMENT)
-    masks = materialize(seated.groupBy("block", *MOMENT).agg(_seat_mask()))
-    if fits_broadcast(masks):
-        return visits.repartition(n_tasks, "leader").join(F.broadcast(masks), MOMENT)
-
-    shards = materialize(
-        visits.groupBy(*MOMENT).agg(F.ceil(F.count("*") / SHARD_COHORTS).alias("n_shards"))
-    )
-    own_shard = F.pmod(F.xxhash64("leader"), "n_shards")
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    cell = [*MOMENT, "shard"]
-    dealt, copied = (
-        side.join(shards, MOMENT).withColumn("shard", shard).repartition(n_tasks, *cell)
-        for side, shard in ((visits, own_shard), (masks, every_shard))
-    )
-    return dealt.join(copied, cell)
-
-
-def _bits_set_in_at_least(masks: Column, n: int) -> Column:
-    """The bits set in ``n`` or more masks. Entry k of the fold holds those seen over k times."""
-
-    def count_in(seen: Column, mask: Column) -> Column:
-        once_less = F.slice(F.array_prepend(seen, mask), 1, n)
-        return F.zip_with(seen, once_less, lambda k, less: k.bitwiseOR(less.bitwiseAND(mask)))
-
-    return F.aggregate(masks, F.array_repeat(F.lit(0).cast("bigint"), n), count_in)[n - 1]
+def _reduce_tile(visits: pd.DataFrame, min_dates: int) -> pd.DataFrame:
+    """Per linked ``leader``: the ``n`` players it is linked with, and its component's least."""
+    visits = visits.assign(seat=pd.factorize(visits["leader"], sort=True)[0])
+    cohorts = visits.drop_duplicates("seat").sort_values("seat")
+    n_dates = np.zeros((len(cohorts), len(cohorts)), np.uint16)
+    for _, of_date in visits.groupby("d"):
+        met = np.zeros(n_dates.shape, bool)
+        for _, seats in of_date.groupby(["server", "ms"])["seat"]:
+            met[np.ix_(seats, seats)] = True
+        n_dates += met
+
+    in_tile = cohorts["other"].to_numpy()[:, None] == cohorts["block"].to_numpy()
+    linked = in_tile & (n_dates >= min_dates)
+    leaders, n = cohorts["leader"].to_numpy(), np.einsum("ij,j", linked, cohorts["size"])
+    found = pd.DataFrame({"leader": leaders, "n": n, "contact": leaders[least_connected(linked)]})
+    return found[n > 0]

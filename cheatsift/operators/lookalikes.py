@@ -1,10 +1,14 @@
 """Ordinary sessions that behave almost exactly like another player's plugin session.
 
-Sessions meet only in the buckets of random-hyperplane hashes (Charikar, STOC 2002), whose length
-grows with the data. A full bucket is cut into tiles of bounded size. Sessions try one tile of each
-of their buckets first, and only those still without a witness go on to the remaining tiles.
+Sessions meet only in the buckets of random-hyperplane hashes (Charikar, STOC 2002). Longer hashes
+leave fewer pairs to compare, but need more tables for the same recall. Their length is chosen to
+make the sum of both least, by the angles that a sample of the sessions really has between them.
+
+A full bucket is cut into tiles of bounded size. Sessions try one tile of each of their buckets
+first, and only those still without a witness go on to the remaining tiles.
 """
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -15,11 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import ORDINARY, PLUGIN, SEED, SESSION_KEY
-from cheatsift.operators.features import label_counts
 from cheatsift.runtime import broadcast_if_small, materialize, union_all
 
-_MIN_BITS = 6
-_WITNESSES_PER_BUCKET = 64
+logger = logging.getLogger(__name__)
+
+_SAMPLE_SESSIONS = 1000
+# What it costs to send a session to one more table, in comparisons.
+_COST_OF_A_COPY = 32
+_MAX_BITS = 48
+# Small buckets are handed to Python together, about this many rows at a time.
+_ROWS_PER_CALL = 8192
 _MATCH_SCHEMA = "player string, d string, match_player string, match_d string, similarity double"
 
 
@@ -35,19 +44,20 @@ def find_lookalikes(
     Every match is verified. A session is missed with a probability of at most ``miss_rate``.
     """
     examples = materialize(examples)
-    buckets_of = _hasher(label_counts(examples)[PLUGIN], width, min_similarity, miss_rate)
-    is_ordinary = F.col("label") == ORDINARY
-    hashed = materialize(
-        examples.where(is_ordinary)
-        .unionByName(_witnesses(examples))
-        .withColumn("buckets", buckets_of("features"))
-    )
-    full_buckets = broadcast_if_small(_full_buckets(hashed, tile_rows))
-    n_tiles = full_buckets.agg(F.max("n_tiles")).first()[0] or 1
+    sessions = examples.where(F.col("label") == ORDINARY).unionByName(_witnesses(examples))
+    buckets_of = _hasher(sessions, width, min_similarity, miss_rate)
+    hashed = materialize(sessions.withColumn("buckets", buckets_of("features")))
+
+    sizes = materialize(_bucket_sizes(hashed, tile_rows))
+    totals = sizes.agg(F.sum("n_rows"), F.sum("n_pairs"), F.max("n_tiles")).first()
+    n_rows, n_pairs, n_tiles = (total or 0 for total in totals)
+    logger.info("Comparing at most %d pairs of sessions.", n_pairs)
+    full = sizes.where(F.greatest("n_tiles", "n_shards") > 1).drop("n_rows", "n_pairs")
+    full, n_calls = broadcast_if_small(full), n_rows // _ROWS_PER_CALL + 1
 
     found, searching, tiles = [], hashed, range(1)
     while tiles:
-        found.append(materialize(_search(searching, full_buckets, tiles, min_similarity)))
+        found.append(materialize(_search(searching, full, tiles, n_calls, min_similarity)))
         searching = hashed.join(union_all(found), SESSION_KEY, "left_anti")
         tiles = range(tiles.stop, min(8 * tiles.stop, n_tiles))
     return union_all(found)
@@ -59,7 +69,7 @@ def _witnesses(examples: DataFrame) -> DataFrame:
     If any of them belongs to another player than the one asking, one of these two does.
     """
     session = F.struct(*SESSION_KEY)
-    return (
+    return materialize(
         examples.where(F.col("label") == PLUGIN)
         .groupBy("label", "features")
         .agg(F.array_distinct(F.array(F.min(session), F.max(session))).alias("ends"))
@@ -67,13 +77,39 @@ def _witnesses(examples: DataFrame) -> DataFrame:
     )
 
 
+def _matrix(rows: pa.Table) -> np.ndarray:
+    entries = rows["features"].combine_chunks().flatten().to_numpy()
+    return entries.reshape(rows.num_rows, len(entries) // max(rows.num_rows, 1))
+
+
+def _same_side(similarity: np.ndarray | float) -> np.ndarray:
+    """The chance that a random hyperplane does not separate two unit vectors."""
+    return 1 - np.arccos(np.clip(similarity, -1, 1)) / np.pi
+
+
 def _hasher(
-    n_witnesses: int, width: int, min_similarity: float, miss_rate: float
+    sessions: DataFrame, width: int, min_similarity: float, miss_rate: float
 ) -> Callable[[str], Column]:
     """A function that gives a vector its bucket in each of enough hash tables."""
-    n_bits = max(_MIN_BITS, (n_witnesses // _WITNESSES_PER_BUCKET).bit_length())
-    same_bucket = (1 - math.acos(min_similarity) / math.pi) ** n_bits
-    n_tables = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
+    askers, witnesses = (sessions.where(F.col("label") == label) for label in (ORDINARY, PLUGIN))
+    left, right = (
+        _matrix(side.orderBy(F.xxhash64(*SESSION_KEY)).limit(_SAMPLE_SESSIONS).toArrow())
+        for side in (askers, witnesses)
+    )
+    sampled = left @ right.T if left.size and right.size else np.zeros(1)
+    # Per session, the witnesses at each similarity that is too low to end its search.
+    counts, edges = np.histogram(sampled, 200, (-1, min_similarity))
+    in_vain = counts / sampled.size * witnesses.count()
+
+    def tables_for(n_bits: int) -> int:
+        missed = 1 - _same_side(min_similarity) ** n_bits
+        return math.ceil(math.log(miss_rate, min(missed, 1 - 1e-9))) if missed else 1
+
+    def cost(n_bits: int) -> float:
+        return tables_for(n_bits) * (_COST_OF_A_COPY + in_vain @ _same_side(edges[1:]) ** n_bits)
+
+    n_bits = min(range(1, _MAX_BITS + 1), key=cost)
+    n_tables = tables_for(n_bits)
     planes = np.random.default_rng(SEED).standard_normal((width, n_tables * n_bits))
 
     @F.pandas_udf("array<bigint>")
@@ -84,49 +120,25 @@ def _hasher(
     return buckets_of
 
 
-def _full_buckets(hashed: DataFrame, tile_rows: int) -> DataFrame:
-    """The buckets whose witnesses need several tiles, or whose other sessions several shards."""
-
-    def n_parts(label: float) -> Column:
-        return F.greatest(F.ceil(F.count_if(F.col("label") == label) / tile_rows), F.lit(1))
-
+def _bucket_sizes(hashed: DataFrame, tile_rows: int) -> DataFrame:
+    """Each bucket's rows and pairs, the tiles for its witnesses and the shards for the others."""
+    n_witnesses, n_askers = (F.count_if(F.col("label") == label) for label in (PLUGIN, ORDINARY))
     return (
         hashed.select("label", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
-        .agg(n_parts(PLUGIN).alias("n_tiles"), n_parts(ORDINARY).alias("n_shards"))
-        .where(F.greatest("n_tiles", "n_shards") > 1)
+        .agg(
+            F.count("*").alias("n_rows"),
+            (n_witnesses.cast("double") * n_askers).alias("n_pairs"),
+            F.greatest(F.ceil(n_witnesses / tile_rows), F.lit(1)).alias("n_tiles"),
+            F.greatest(F.ceil(n_askers / tile_rows), F.lit(1)).alias("n_shards"),
+        )
     )
 
 
 def _search(
-    hashed: DataFrame, full_buckets: DataFrame, tiles: range, min_similarity: float
+    hashed: DataFrame, full_buckets: DataFrame, tiles: range, n_calls: int, min_similarity: float
 ) -> DataFrame:
     """The best witness of each ordinary session within the given tiles of its buckets."""
-
-    def best_matches(askers: pa.Table, witnesses: pa.Table) -> pa.Table:
-        rows, best, similarity = np.empty(0, int), np.empty(0, int), np.empty(0)
-        if askers.num_rows and witnesses.num_rows:
-            left, right = (
-                side["features"].combine_chunks().flatten().to_numpy().reshape(side.num_rows, -1)
-                for side in (askers, witnesses)
-            )
-            names = pa.concat_arrays([*askers["player"].chunks, *witnesses["player"].chunks])
-            players = names.dictionary_encode().indices.to_numpy()
-            products = left @ right.T
-            products[players[: len(left), None] == players[len(left) :]] = -np.inf
-            rows = np.flatnonzero(products.max(axis=1) >= min_similarity)
-            best = products[rows].argmax(axis=1)
-            similarity = products[rows, best]
-        return pa.table(
-            {
-                "player": askers["player"].take(rows),
-                "d": askers["d"].take(rows),
-                "match_player": witnesses["player"].take(best),
-                "match_d": witnesses["d"].take(best),
-                "similarity": similarity,
-            }
-        )
-
     placed = (
         hashed.select(*SESSION_KEY, "label", "features", F.explode("buckets").alias("bucket"))
         .join(full_buckets, "bucket", "left")
@@ -147,14 +159,41 @@ def _search(
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
     )
 
-    cell = ["bucket", "tile", "shard"]
-    columns = [*cell, *SESSION_KEY, "features"]
+    cell = F.xxhash64("bucket", "tile", "shard")
+    names = [*SESSION_KEY, "features"]
+    call = F.pmod(cell, F.lit(n_calls * len(tiles)))
     # Both sides stem from one table, and a cogroup needs each to have columns of its own.
-    left, right = (side[columns].toDF(*columns).groupBy(cell) for side in (askers, witnesses))
+    left, right = (
+        side.select(*names, cell, call).toDF(*names, "cell", "call").groupBy("call")
+        for side in (askers, witnesses)
+    )
     return (
         left.cogroup(right)
-        .applyInArrow(best_matches, _MATCH_SCHEMA)
+        .applyInArrow(lambda ask, known: _best_matches(ask, known, min_similarity), _MATCH_SCHEMA)
         .groupBy(*SESSION_KEY)
         .agg(F.max(F.struct("similarity", "match_player", "match_d")).alias("best"))
         .select(*SESSION_KEY, "best.match_player", "best.match_d", "best.similarity")
     )
+
+
+def _best_matches(askers: pa.Table, witnesses: pa.Table, min_similarity: float) -> pa.Table:
+    """Each asker's most similar witness of another player in its ``cell``, if similar enough."""
+    left, right = _matrix(askers), _matrix(witnesses)
+    names = pa.concat_tables([askers, witnesses], promote_options="default")["player"]
+    players = names.combine_chunks().dictionary_encode().indices.to_numpy()
+    asking, known = (
+        side.select(["cell"]).to_pandas().groupby("cell").indices for side in (askers, witnesses)
+    )
+
+    best, similarity = np.zeros(len(left), int), np.full(len(left), -np.inf)
+    for cell in asking.keys() & known.keys():
+        rows, columns = asking[cell], known[cell]
+        products = left[rows] @ right[columns].T
+        products[players[rows, None] == players[len(left) + columns]] = -np.inf
+        best[rows], similarity[rows] = columns[products.argmax(axis=1)], products.max(axis=1)
+
+    matched = np.flatnonzero(similarity >= min_similarity)
+    found = askers.select(SESSION_KEY).take(matched)
+    for name in SESSION_KEY:
+        found = found.append_column(f"match_{name}", witnesses[name].take(best[matched]))
+    return found.append_column("similarity", pa.array(similarity[matched]))

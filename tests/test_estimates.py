@@ -1,5 +1,6 @@
 """Approximate results, against exact ones worked out in Python."""
 
+import logging
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -98,3 +99,22 @@ def test_lookalikes_in_buckets_that_need_many_tiles(spark):
     examples += [(f"twin{n}", "d", 1.0, vector) for n, vector in enumerate(vectors[:80:2])]
     found = find_lookalikes(local_frame(spark, examples, EXAMPLES), width=14, tile_rows=16)
     assert_lookalikes(found, examples)
+
+
+def test_comparisons_grow_far_more_slowly_than_pairs(spark, caplog):
+    """Sessions of about twenty events, among sixty ops of very unequal popularity."""
+    rng, n_compared = np.random.default_rng(5), []
+    for n in (3000, 30_000):
+        tastes = rng.gamma(0.15, 1, (n, 60)) / np.arange(1, 61) ** 0.5
+        counts = rng.poisson(20 * tastes / tastes.sum(axis=1, keepdims=True))
+        vectors = brute_force.unit_vectors(np.column_stack([counts, np.ones((n, 2))]))
+        ordinary = np.arange(n) % 7 > 0
+        rows = zip(map(str, range(n)), ["d"] * n, ordinary.astype(float), vectors.tolist())
+        with caplog.at_level(logging.INFO, "cheatsift.operators.lookalikes"):
+            n_found = find_lookalikes(local_frame(spark, rows, EXAMPLES), width=62).count()
+        n_compared.append(caplog.records[-1].args[0])
+
+        blocks = np.array_split(vectors[ordinary], 20)
+        nearest = np.concatenate([(block @ vectors[~ordinary].T).max(axis=1) for block in blocks])
+        assert 0 < 0.9 * (nearest >= 0.95).sum() <= n_found <= (nearest >= 0.95 - 1e-9).sum()
+    assert n_compared[1] < 25 * n_compared[0]

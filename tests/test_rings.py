@@ -42,7 +42,7 @@ def plain_rings(logins, listed):
 def test_rings_are_exact_however_crowded_a_second_is(spark, monkeypatch, max_party, broadcast):
     if not broadcast:
         monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
-        monkeypatch.setattr(crowds, "SHARD_COHORTS", 4)
+        monkeypatch.setattr(crowds, "BLOCK_COHORTS", 16)
     rng = random.Random(11)
     players = ["", *(f"u{n}" for n in range(260))]
     logins = []
