@@ -10,7 +10,7 @@ from cheatsift.operators.features import label_counts
 from cheatsift.operators.labels import with_label
 from cheatsift.operators.ordered import with_neighbours
 from cheatsift.operators.sessions import sessionize, usable
-from cheatsift.runtime import materialize
+from cheatsift.runtime import materialize, stage
 
 _STEPS = ["first", "second", "third"]
 
@@ -84,15 +84,14 @@ def sequence_patterns(
 ) -> DataFrame:
     """The runs of three actions found in at least ``min_percent`` percent of plugin sessions."""
     needed = [*SESSION_KEY, "ms", "line_id", "slot", "direction", "online_s"]
-    events = materialize(events.select(needed))
+    events = stage(events.select(needed), "events")
     sessions = with_label(sessionize(events), plugin_list)
     sessions = materialize(sessions.select(*SESSION_KEY, "label", "status", "n_events"))
     labels = usable(sessions).select(*SESSION_KEY, "label")
     sizes = label_counts(labels)
 
-    def label_once_per_pattern(steps: DataFrame) -> DataFrame:
-        held = steps.where(F.col("third").isNotNull()).select(*SESSION_KEY, *_STEPS).distinct()
-        return held.join(labels, SESSION_KEY)
+    def once_per_session(steps: DataFrame) -> DataFrame:
+        return steps.dropna(subset="third").select(*SESSION_KEY, "label", *_STEPS).distinct()
 
     actions = events.where(F.col("direction") == ACTION)
     holders = with_neighbours(
@@ -100,7 +99,8 @@ def sequence_patterns(
         keys=SESSION_KEY,
         order=["ms", "line_id"],
         neighbours={"second": ("first", 1), "third": ("first", 2)},
-        then=label_once_per_pattern,
+        then=once_per_session,
+        only=labels,
         sizes=sessions.select(*SESSION_KEY, F.col("n_events").alias("count")),
     )
 

@@ -72,21 +72,27 @@ def with_neighbours(
     neighbours: Neighbours,
     then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     sizes: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Add values from nearby rows of the same group, as ``lag`` and ``lead`` do.
 
     ``rows`` is read several times and should be materialized. Only hot groups are cut into ranges;
     all others take a single shuffle. Further work per group can be passed as ``then``, which runs
     before the two kinds are put together and so reuses that shuffle. A caller that knows each
-    group's ``count`` already saves a pass by giving it as ``sizes``.
+    group's ``count`` already saves a pass by giving it as ``sizes``. With ``only``, a table with
+    one row per wanted group, the rows are joined with it before they are sorted.
     """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if only is None else rows.join(only.hint("shuffle_hash"), keys)
+
     by_group = Window.partitionBy(*keys).orderBy(*order)
     hot_keys = _hot_keys(materialize(rows.groupBy(*keys).count()) if sizes is None else sizes)
     if hot_keys.isEmpty():
-        return then(rows.withColumns(_copied(neighbours, by_group)))
+        return then(wanted(rows).withColumns(_copied(neighbours, by_group)))
 
-    regular = rows.join(F.broadcast(hot_keys), keys, "left_anti")
-    hot = rows.join(F.broadcast(hot_keys), keys, "left_semi")
+    regular = wanted(rows.join(F.broadcast(hot_keys), keys, "left_anti"))
+    hot = rows.join(F.broadcast(wanted(hot_keys)), keys)
     return then(regular.withColumns(_copied(neighbours, by_group))).unionByName(
         then(_neighbours_across_ranges(hot, keys, order, neighbours))
     )

@@ -1,5 +1,6 @@
 """Helpers around the Spark session: shared scratch space, checkpoints and checked broadcasts."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+logger = logging.getLogger(__name__)
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 _SLOT_BYTES = 8
 _HASH_ENTRY_BYTES = 32
@@ -57,8 +60,10 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It is logged, so it can be found."""
+    folder = f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    logger.info("Writing %s to %s", name, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,6 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """As :func:`materialize`, but as Parquet: far smaller, and read by column and by filter."""
+    folder = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cheatsift import runtime
 from cheatsift.operators import ordered
+from cheatsift.operators.skew import join_lookup, salted_join
 from cheatsift.plans import (
     behaviour,
     behaviour_sql,
@@ -57,6 +58,24 @@ def test_positions(spark, rows):
     assert_rows(found.select("key", "at", "amount", "position", "n_positions"), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_the_hot_key(spark, rows, how):
+    table = local_frame(spark, [*rows, (None, 0, 0)], SCHEMA)
+    entries = [("hot", 1), ("hot", 2), ("a", 3), ("unused", 4), (None, 5)]
+    lookup = local_frame(spark, entries, "key string, value int").hint("merge")
+    found = salted_join(table, lookup, ["key"], how)
+    assert_rows(found, table.join(lookup, "key", how).collect())
+    assert how == "left_anti" or largest_task_share(found) < 0.5
+
+
+@pytest.mark.parametrize("player_bytes, broadcast", [(10, True), (60_000, False)])
+def test_a_few_very_long_players_are_not_broadcast(spark, capsys, player_bytes, broadcast):
+    lookup = spark.range(1200).selectExpr(f"rpad(id, {player_bytes}, 'x') AS player")
+    assert runtime.fits_broadcast(lookup.selectExpr("array(struct(map(1, player)))")) == broadcast
+    join_lookup(spark.range(3).selectExpr("string(id) AS player"), lookup, ["player"]).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
 @pytest.mark.parametrize("n_rows", [3433, 9])
 def test_neighbours_are_found_across_ranges(spark, rows, monkeypatch, n_rows):
     """With only nine rows, ranges are shorter than the distance to a neighbour."""
