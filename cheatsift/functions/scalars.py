@@ -1,6 +1,7 @@
 """Small expressions over text, numbers and epoch times."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def is_label(column: str) -> Column:
     return F.col(column).isin(*LABELS)
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """As ``isin``, but the list reaches the JVM in one call, however long it is."""
+    return F.expr(f"{column} IN ({', '.join(f'{number:d}L' for number in numbers) or 'NULL'})")
+
+
 def ratio(numerator: Column, denominator: Column, undefined: float) -> Column:
     """The quotient, or ``undefined`` where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(undefined))
@@ -59,3 +65,10 @@ def calendar_day(text: Column) -> Column:
 def utc_date(ms: Column) -> Column:
     """The UTC calendar day of an epoch time as ``yyyy-MM-dd``, whatever the session's zone."""
     return F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int")).cast("string")
+
+
+def utc_stamp(instant: Column) -> Column:
+    """An instant in UTC as ``yyyyMMddHHmmss``, the form of a run stamp, whatever the zone."""
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(instant))
+    written = (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).cast("string")
+    return F.translate(written, "- :", "")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cheatsift.conventions import ORDINARY, PLUGIN, SESSION_KEY
 from cheatsift.operators.features import rate_vector
 from cheatsift.operators.labels import list_entries
+from cheatsift.runtime import materialize
 from cheatsift.sinks.dated_table import DatedTable, distinct_dates
 
 _SCHEMA = (
@@ -22,7 +23,7 @@ class FeatureTable:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self.table = DatedTable(spark, f"{out_dir}/feature_table", _SCHEMA)
+        self.table = DatedTable(spark, f"{out_dir}/feature_table", _SCHEMA, key=["player"])
 
     def build(self, sessions: DataFrame, plugin_list: DataFrame) -> None:
         """Make usable sessions with ``counts`` the table's content, labelled by the list."""
@@ -36,13 +37,16 @@ class FeatureTable:
         self.table.replace(None, rows, self.table.dates())
 
     def merge_reports(self, plugin_list: DataFrame) -> list[str]:
-        """Take in further list rows. Returns the dates that changed; no others are rewritten."""
-        reported, listed = F.col("reported_ms"), F.col("listed_ms")
-        is_news = reported.isNotNull() & (listed.isNull() | (reported < listed))
-        dates = distinct_dates(_with_reports(self.table.read(), plugin_list).where(is_news))
-        if dates:
-            rows = _relabel(_with_reports(self.table.read(dates), plugin_list))
-            self.table.replace(None, rows, dates)
+        """Take in further list rows. Returns the dates on which they change a session.
+
+        Only the dates that they name are read, and only the changed sessions are written.
+        """
+        reports = materialize(list_entries(plugin_list).where(F.col("d").isin(self.table.dates())))
+        named = self.table.lookup(reports.select(SESSION_KEY), distinct_dates(reports))
+        is_news = F.col("listed_ms").isNull() | (F.col("reported_ms") < F.col("listed_ms"))
+        changed = materialize(_relabel(_with_reports(named, reports).where(is_news)))
+        if dates := distinct_dates(changed):
+            self.table.upsert(None, changed)
         return dates
 
     def read(self) -> DataFrame:

@@ -21,13 +21,13 @@ class SessionTable:
     """The sessions of all loads applied so far, kept in ``<out_dir>/sessions``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
-        self.table = DatedTable(spark, f"{out_dir}/sessions", _SCHEMA)
+        self.table = DatedTable(spark, f"{out_dir}/sessions", _SCHEMA, key=["player"])
         self._catalog = catalog
 
     def apply(self, log: DataFrame, load: int) -> None:
         """Add the lines of load number ``load``, unless that load is in already.
 
-        Earlier lines are not read again: their totals are. Only the load's dates are rewritten.
+        Earlier lines are not read again: their totals are. Only its own sessions are written.
         """
         if self.table.has_load(load):
             return
@@ -36,9 +36,8 @@ class SessionTable:
         arrived = materialize(
             arrived.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
         )
-        dates = distinct_dates(arrived)
         merged = (
-            self.table.read(dates)
+            self.table.lookup(arrived.select(SESSION_KEY), distinct_dates(arrived))
             .unionByName(arrived)
             .groupBy(*SESSION_KEY)
             .agg(
@@ -47,7 +46,7 @@ class SessionTable:
                 *(F.max(name).alias(name) for name in ("last_ms", "last_load")),
             )
         )
-        self.table.replace(load, validate(merged), dates)
+        self.table.upsert(load, validate(merged))
 
     def read(self) -> DataFrame:
         """One row per session, with its totals, its status and the span of its times and loads."""

@@ -1,21 +1,31 @@
 """A Parquet table, partitioned by the date column ``d``, that takes each load exactly once.
 
-A load writes its dates to a folder of its own, and then publishes a small manifest that says which
+A load writes its rows to a folder of its own, and then publishes a small manifest that says which
 folders hold each date and which loads are in. A load that stops before that leaves no trace for
 readers, and files are never changed or removed. There must be one writer at a time.
+
+In a table with a key, a load writes only the rows that it changes, and readers take each key's
+latest row. Once a date has many folders, the small recent ones are merged.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cheatsift.runtime import local_frame
+from cheatsift.runtime import fits_broadcast, local_frame, union_all
 from cheatsift.sources.files import Folder
 
+MAX_FOLDERS_PER_DATE = 8
+
+# A row's folder, whose name sorts by age, and the mark of a row that only says its key is gone.
+_WRITE, _REMOVED = "write", "_removed"
+
+Folders = dict[str, list[str]]
+
 
 def distinct_dates(rows: DataFrame) -> list[str]:
     """The dates in ``d``. Log stamps can name about 10,000 at most, however large the log."""
@@ -28,80 +38,164 @@ class _Manifest:
 
     version: int = 0
     schema: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     loads: list[list[int]] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
 
     @property
     def next_name(self) -> str:
         return f"{self.version + 1:010d}"
 
-    def loads_with(self, load: int) -> list[list[int]]:
+    def loads_with(self, load: int | None) -> list[list[int]]:
+        if load is None:
+            return self.loads
         if self.loads and self.loads[-1][1] == load - 1:
             return [*self.loads[:-1], [self.loads[-1][0], load]]
         return [*self.loads, [load, load]]
 
 
 class DatedTable:
-    """A table at ``path``, empty until the first load. Only a new table needs a ``schema``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
-        self._spark, self._data = spark, f"{path}/data"
+    """A table at ``path``, empty until the first load. Only a new table needs a ``schema``.
+
+    ``key`` identifies a row within its date. Files are sorted by ``order``, so that a filter on
+    those columns skips most of a date. A write does nothing if its ``load`` is in already, and one
+    that does no harm when repeated needs no load number.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+    ) -> None:
+        self._spark, self._data, self._order = spark, f"{path}/data", order
         self._manifests, self._known = Folder(spark, f"{path}/manifests"), _Manifest()
         self._schema = schema or self._latest().schema
         if self._schema is None:
             raise FileNotFoundError(f"There is no table at {path}")
+        self._columns = StructType.fromDDL(self._schema)
+        self._key = list(key) if schema else self._latest().key
 
-    def has_load(self, load: int) -> bool:
+    def has_load(self, load: int | None) -> bool:
         """Whether ``load`` is in the table already."""
-        return any(first <= load <= last for first, last in self._latest().loads)
+        spans = [] if load is None else self._latest().loads
+        return any(first <= load <= last for first, last in spans)
 
     def dates(self) -> list[str]:
-        """The dates that hold rows."""
+        """The dates that have been written to."""
         return sorted(self._latest().folders)
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The current rows of some or all dates. Later loads do not change the result."""
-        stored = self._latest().folders
-        wanted = stored if dates is None else dates
-        folders = [f"{self._data}/{folder}" for date in wanted for folder in stored.get(date, [])]
-        if not folders:
-            return local_frame(self._spark, [], self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._data)
-        return reader.parquet(*folders).select(StructType.fromDDL(self._schema).names)
+    def read(self, dates: Collection[str] | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows of some or all dates. Later loads do not change the result.
 
-    def append(self, load: int, rows: DataFrame) -> None:
-        """Add ``rows``, unless the load is in already."""
-        self.replace(load, rows, dates=())
+        ``where`` is applied in the scan. In a table with a key, it may only test the key.
+        """
+        folders = self._folders_of(dates)
+        stored = self._scan(folders)
+        return self._current(stored if where is None else stored.where(where), folders)
 
-    def replace(self, load: int | None, rows: DataFrame, dates: Collection[str]) -> None:
-        """Put ``rows`` in the place of all rows of ``dates``, unless the load is in already.
+    def lookup(self, wanted: DataFrame, dates: Collection[str]) -> DataFrame:
+        """The current rows of ``dates`` that match ``wanted``, a stored table of key columns.
 
-        A write that does no harm when repeated needs no load number.
+        Unless ``wanted`` is large, the other rows are only scanned, and never shuffled.
         """
-        if load is not None and self.has_load(load):
-            return
-        before = self._latest()
-        attempt = f"write={before.next_name}-{uuid.uuid4().hex[:12]}"
-        columns = StructType.fromDDL(self._schema)
-        typed = rows.select([F.col(column.name).cast(column.dataType) for column in columns])
-        # Rebalancing merges small dates into few files, and splits a large one over many tasks.
-        typed.hint("rebalance", "d").write.partitionBy("d").parquet(f"{self._data}/{attempt}")
-
-        folders = {date: kept for date, kept in before.folders.items() if date not in dates}
-        for folder in Folder(self._spark, self._data).names(f"{attempt}/d=*"):
-            date = folder.rpartition("=")[2]
-            folders[date] = [*folders.get(date, []), folder]
-        loads = before.loads if load is None else before.loads_with(load)
-        after = _Manifest(before.version + 1, self._schema, folders, loads)
-        self._manifests.create_json(f"{before.next_name}.json", asdict(after))
-        self._known = after
+        folders = self._folders_of(dates)
+        if folders and fits_broadcast(wanted):
+            wanted = F.broadcast(wanted)
+        return self._current(self._scan(folders).join(wanted, wanted.columns, "left_semi"), folders)
+
+    def append(self, load: int | None, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        if not self.has_load(load):
+            self._write(load, rows, in_place_of={})
+        self._merge_crowded_dates()
+
+    def upsert(self, load: int | None, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Add ``rows`` in the place of any with their keys, and drop the other keys ``removed``."""
+        if removed is not None:
+            gone = removed.select("d", *self._key, F.lit(True).alias(_REMOVED))
+            rows = union_all([rows.select(self._columns.names), gone])
+        self.append(load, rows)
+
+    def replace(self, load: int | None, rows: DataFrame, dates: Collection[str]) -> None:
+        """Put ``rows`` in the place of all rows of ``dates``."""
+        if not self.has_load(load):
+            self._write(load, rows, in_place_of=self._folders_of(dates))
 
     def superseded_folders(self) -> list[str]:
         """The folders the table no longer uses, for removal while nothing reads or writes it."""
         used = {folder for folders in self._latest().folders.values() for folder in folders}
-        present = Folder(self._spark, self._data).names("write=*/d=*")
+        present = Folder(self._spark, self._data).names(f"{_WRITE}=*/d=*")
         return [f"{self._data}/{folder}" for folder in present if folder not in used]
 
+    def _folders_of(self, dates: Collection[str] | None) -> Folders:
+        stored = self._latest().folders
+        return stored if dates is None else {date: stored[date] for date in dates if date in stored}
+
+    def _scan(self, folders: Folders) -> DataFrame:
+        schema = f"{self._schema}, {_REMOVED} boolean, {_WRITE} string"
+        if not folders:
+            return local_frame(self._spark, [], schema)
+        paths = [f"{self._data}/{folder}" for of_date in folders.values() for folder in of_date]
+        return self._spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
+
+    def _latest_per_key(self, stored: DataFrame) -> DataFrame:
+        if not self._key:
+            return stored
+        age = F.row_number().over(Window.partitionBy(*self._key, "d").orderBy(F.desc(_WRITE)))
+        return stored.withColumn("_age", age).where(F.col("_age") == 1)
+
+    def _current(self, stored: DataFrame, folders: Folders) -> DataFrame:
+        if any(len(of_date) > 1 for of_date in folders.values()):
+            stored = self._latest_per_key(stored)
+        return stored.where(F.col(_REMOVED).isNull()).select(self._columns.names)
+
+    def _write(self, load: int | None, rows: DataFrame, in_place_of: Folders) -> None:
+        before = self._latest()
+        attempt = f"{_WRITE}={before.next_name}-{uuid.uuid4().hex[:12]}"
+        columns = [F.col(column.name).cast(column.dataType) for column in self._columns]
+        typed = rows.select(*columns, *{_REMOVED}.intersection(rows.columns))
+        # Rebalancing merges small dates into few files, and splits a large one over many tasks.
+        ordered = typed.hint("rebalance", "d").sortWithinPartitions("d", *self._order)
+        ordered.write.partitionBy("d").parquet(f"{self._data}/{attempt}")
+
+        kept = (
+            folder
+            for date, of_date in before.folders.items()
+            for folder in of_date
+            if folder not in in_place_of.get(date, ())
+        )
+        folders: Folders = {}
+        for folder in [*kept, *Folder(self._spark, self._data).names(f"{attempt}/d=*")]:
+            folders.setdefault(folder.rpartition("=")[2], []).append(folder)
+        loads = before.loads_with(load)
+        after = _Manifest(before.version + 1, self._schema, folders, loads, self._key)
+        self._manifests.create_json(f"{before.next_name}.json", asdict(after))
+        self._known = after
+
+    def _merge_crowded_dates(self) -> None:
+        """Merge a date's newest folders, back to one that is larger than all later ones together.
+
+        A few late lines thus never cause a large date to be written again.
+        """
+        folders = self._latest().folders
+        crowded = {date: own for date, own in folders.items() if len(own) > MAX_FOLDERS_PER_DATE}
+        if not crowded:
+            return
+        name = F.concat_ws("", F.lit(f"{_WRITE}="), _WRITE, F.lit("/d="), "d")
+        n_rows = dict(self._scan(crowded).groupBy(name).count().collect())
+        recent = {}
+        for date, own in crowded.items():
+            while len(own) > 2 and n_rows[own[0]] > sum(n_rows[folder] for folder in own[1:]):
+                own = own[1:]
+            recent[date] = own
+        # A removal has to stay on record for as long as an older folder may hold its key.
+        partly_merged = [date for date in crowded if recent[date] != crowded[date]]
+        needed = F.col(_REMOVED).isNull() | F.col("d").isin(partly_merged)
+        self._write(None, self._latest_per_key(self._scan(recent)).where(needed), recent)
+
     def _latest(self) -> _Manifest:
         """The manifests are listed only at first, and after someone else has written."""
         if not self._known.version or self._manifests.has(f"{self._known.next_name}.json"):

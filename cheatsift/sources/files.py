@@ -58,11 +58,16 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Write a new JSON file, which appears whole or not at all."""
-        target, draft = self._child(name), self._child(f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        target = self._child(name)
+        if self._fs.exists(target) or not self._fs.rename(self._child(draft), target):
             raise FileExistsError(target.toString())

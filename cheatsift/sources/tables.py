@@ -1,12 +1,17 @@
 """The Parquet tables of a data folder."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from cheatsift.conventions import DEFAULT_LOG_FORMAT, LogFormat
 
 # Stored timestamps mean UTC. Read as instants, they do not depend on the session's time zone.
 SCHEMAS = {
     "game_log": "line_id bigint, server string, landed_at timestamp_ltz, line string",
-    "op_lookup": "line_no bigint, op string, player_idx int",
-    "op_lookup_next": "line_no bigint, op string, player_idx int",
+    "op_lookup": "line_no bigint, op string, player_idx int, remark string",
+    "op_lookup_next": "line_no bigint, op string, player_idx int, remark string",
     "plugin_list": "d string, player string, listed_at timestamp_ltz",
     "saved_features": "example_id bigint, line string",
     "past_scores": (
@@ -18,16 +23,39 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class DataFolder:
+    """A folder of tables whose log need not have the default format."""
+
+    path: str
+    log_format: LogFormat = DEFAULT_LOG_FORMAT
+
+    @classmethod
+    def of(cls, data_dir: "DataDir") -> "DataFolder":
+        """A plain path stands for a folder with the default format."""
+        return data_dir if isinstance(data_dir, cls) else cls(data_dir)
+
+
+DataDir = str | DataFolder
+
+
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """The table stored as the file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{DataFolder.of(data_dir).path}/{name}.parquet"
+    columns = [column.split()[0] for column in SCHEMAS[name].split(",")]
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(columns)
 
 
 def stream_table(
     spark: SparkSession, landing_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the columns of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return file_stream(spark, max_files_per_batch).schema(SCHEMAS[name]).parquet(landing_dir)
+
+
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes a file however old it is. Spark's default passes over a week-old one."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(landing_dir)
+    return reader

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as log files land.
 
 A line counts however late it comes, so no watermark could ever evict state. The jobs therefore keep
-their state in date-partitioned tables and not in executor state stores: a micro-batch reads and
-rewrites only the dates it touches, and old dates cost nothing. Each table records the batches it
-has taken, so a batch that is replayed after a failure changes nothing.
+their state in date-partitioned tables and not in executor state stores. A micro-batch reads only
+the dates or hours that it touches and writes only the rows that it changes. Each table records the
+batches it has taken, so a batch that is replayed after a failure changes nothing.
 """

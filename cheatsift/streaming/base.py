@@ -5,13 +5,21 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cheatsift.sources.delivered import number_records
 from cheatsift.sources.files import Folder
 
+_IDS_PER_BATCH = 2**40
+
 
 class MissingCheckpointError(RuntimeError):
     """An output folder holds tables, but not the checkpoint of the job that is to continue them."""
 
 
+def with_line_ids(batch: DataFrame, load: int) -> DataFrame:
+    """A batch with the columns of the log table. Plain text gets the same ids in every replay."""
+    return batch if "line_id" in batch.columns else number_records(batch, load * _IDS_PER_BATCH)
+
+
 class StreamingJob(ABC):
     """A job whose outputs and checkpoint all lie under ``out_dir``."""
 

@@ -1,6 +1,6 @@
 """The state behind every job that needs a session's op counts or label."""
 
-from collections.abc import Collection
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from cheatsift.operators.labels import list_entries
 from cheatsift.operators.parsing import parse_events
 from cheatsift.operators.sessions import (
     TOTALS,
+    USABLE,
     merged_total_columns,
     sessionize_with_counts,
     usable,
@@ -21,6 +22,7 @@ from cheatsift.runtime import materialize, union_all
 from cheatsift.sinks.dated_table import DatedTable, distinct_dates
 from cheatsift.sinks.slots import pin_slots
 from cheatsift.sources.files import Folder
+from cheatsift.streaming.base import MergeJob
 
 _SCHEMA = (
     "player string, d string, n_events bigint, n_login bigint, n_logout bigint, online_s bigint, "
@@ -34,41 +36,61 @@ def lines_and_reports(log: DataFrame, plugin_list: DataFrame) -> DataFrame:
     return union_all([log.select("line"), reports])
 
 
-class SessionLedger:
-    """Every session seen or reported so far, usable or not, in ``<out_dir>/ledger``.
+def usable_with_label(entries: DataFrame) -> DataFrame:
+    """The usable sessions among rows of the ledger, with their ``label``."""
+    label = F.when(F.col("listed"), PLUGIN).otherwise(ORDINARY)
+    return usable(validate(entries)).withColumn("label", label)
 
-    A report that comes before its session's lines waits in a row without totals.
+
+def no_longer_usable(changes: DataFrame) -> DataFrame:
+    """The keys of the changed sessions that were usable before, but are not now."""
+    unusable = validate(changes).where(F.col("status") != USABLE)
+    return usable_with_label(unusable.select("before.*")).select(SESSION_KEY)
+
+
+class LedgerJob(MergeJob):
+    """A job that keeps every session seen or reported so far, usable or not, in ``ledger``.
+
+    It takes log lines or :func:`lines_and_reports`. A report that comes before its session's lines
+    waits in a row without totals.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
+        super().__init__(spark, out_dir)
         pin_slots(Folder(spark, out_dir), catalog)
-        self.table = DatedTable(spark, f"{out_dir}/ledger", _SCHEMA)
+        self._ledger = DatedTable(spark, f"{out_dir}/ledger", _SCHEMA, key=["player"])
         self._catalog = catalog
 
-    def apply(self, batch: DataFrame, load: int) -> list[str]:
-        """Merge a batch of log lines or of :func:`lines_and_reports`. Returns its dates."""
+    @abstractmethod
+    def follow(self, changes: DataFrame, load: int) -> None:
+        """Take in a batch's new rows of the ledger. Each has the row it replaces as ``before``."""
+
+    def apply(self, batch: DataFrame, load: int) -> None:
+        # The ledger is written last, so that a replay after a failure finds the same changes.
+        if not self._ledger.has_load(load):
+            changes = materialize(self._changes(batch))
+            self.follow(changes, load)
+            self._ledger.upsert(load, changes)
+
+    def _changes(self, batch: DataFrame) -> DataFrame:
         arrived = materialize(self._summarise(batch))
-        dates = distinct_dates(arrived)
+        stored = self._ledger.lookup(arrived.select(SESSION_KEY), distinct_dates(arrived))
         # A session has at most one stored and one new vector of counts.
         counts = F.aggregate(
             F.collect_list("counts"),
             F.array_repeat(F.lit(0).cast("bigint"), self._catalog.width),
             lambda left, right: F.zip_with(left, right, lambda m, n: m + n),
         )
-        merged = (
-            union_all([self.table.read(dates), arrived])
+        return (
+            union_all([stored.withColumn("before", F.struct("*")), arrived])
             .groupBy(*SESSION_KEY)
             .agg(
-                *merged_total_columns(), counts.alias("counts"), F.bool_or("listed").alias("listed")
+                *merged_total_columns(),
+                counts.alias("counts"),
+                F.bool_or("listed").alias("listed"),
+                F.first("before", ignorenulls=True).alias("before"),
             )
         )
-        self.table.replace(load, merged, dates)
-        return dates
-
-    def labelled_sessions(self, dates: Collection[str]) -> DataFrame:
-        """The sessions of these dates that are usable now, with ``counts`` and ``label``."""
-        label = F.when(F.col("listed"), PLUGIN).otherwise(ORDINARY)
-        return usable(validate(self.table.read(dates))).withColumn("label", label)
 
     def _summarise(self, batch: DataFrame) -> DataFrame:
         events = parse_events(batch.select("line"), self._catalog)

@@ -1,29 +1,36 @@
 """Counts over windows of game time. Their tables are partitioned by the UTC day of the window."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cheatsift.functions.scalars import MS_PER_HOUR, MS_PER_MINUTE, floor_to, utc_date
+from cheatsift.functions.scalars import MS_PER_HOUR, MS_PER_MINUTE, floor_to, is_among, utc_date
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.parsing import parse_events
-from cheatsift.runtime import materialize
-from cheatsift.sinks.dated_table import DatedTable, distinct_dates
+from cheatsift.runtime import materialize, union_all
+from cheatsift.sinks.dated_table import DatedTable
 from cheatsift.streaming.base import MergeJob
 
 _HOURLY_COUNTS = "hour_ms bigint, op string, n_events bigint, n_players bigint, d string"
-_HOURLY_PLAYERS = "hour_ms bigint, op string, player string, d string"
-_MINUTES = "player string, minute_ms bigint, op string, n_events bigint, d string"
+_PLAYERS = "hour_ms bigint, op string, player string, d string"
+_MINUTES = "player string, minute_ms bigint, op string, n_events bigint, hour_ms bigint, d string"
 _ALERTS = "player string, window_ms bigint, n_events bigint, n_ops bigint, d string"
 
 
+def _dates_and_filter(rows: DataFrame) -> tuple[set[str], Column]:
+    """What to read of a table in order to get just the hours that occur in ``rows``."""
+    hours = dict(rows.select("hour_ms", utc_date(F.col("hour_ms"))).distinct().collect())
+    return set(hours.values()), is_among("hour_ms", hours)
+
+
 class HourlyOpCounts(MergeJob):
     """Keeps each op's events and exact distinct players per hour in ``counts``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
         super().__init__(spark, out_dir)
         self._catalog = catalog
-        self._counts = DatedTable(spark, f"{out_dir}/counts", _HOURLY_COUNTS)
-        self._counted = DatedTable(spark, f"{out_dir}/counted_players", _HOURLY_PLAYERS)
+        key, order = ["hour_ms", "op"], ["hour_ms"]
+        self._counts = DatedTable(spark, f"{out_dir}/counts", _HOURLY_COUNTS, key, order)
+        self._counted = DatedTable(spark, f"{out_dir}/counted_players", _PLAYERS, order=order)
 
     def apply(self, batch: DataFrame, load: int) -> None:
         arrived = materialize(
@@ -32,19 +39,21 @@ class HourlyOpCounts(MergeJob):
             .agg(F.count("*").alias("n_events"))
             .withColumn("d", utc_date(F.col("hour_ms")))
         )
-        dates = distinct_dates(arrived)
-        counted = self._counted.read(dates).drop("d").withColumn("n_players", F.lit(0))
+        touched = _dates_and_filter(arrived)
+        counted = self._counted.read(*touched).drop("d").withColumn("n_players", F.lit(0))
         changes = materialize(
             arrived.join(counted, ["hour_ms", "op", "player"], "left").fillna(1, ["n_players"])
         )
         counts = (
-            self._counts.read(dates)
-            .unionByName(changes.drop("player"))
+            union_all([self._counts.read(*touched), changes])
             .groupBy("hour_ms", "op", "d")
-            .agg(*(F.sum(name).alias(name) for name in ("n_events", "n_players")))
+            .agg(
+                *(F.sum(name).alias(name) for name in ("n_events", "n_players")),
+                F.count("player").alias("n_changes"),
+            )
         )
         # In the other order, a replay after a failure in between would find no player to be new.
-        self._counts.replace(load, counts, dates)
+        self._counts.upsert(load, counts.where(F.col("n_changes") > 0))
         self._counted.append(load, changes.where(F.col("n_players") == 1))
 
     def read(self) -> DataFrame:
@@ -69,39 +78,28 @@ class BurstAlerts(MergeJob):
         self._catalog, self._min_events = catalog, min_events
         # How far apart two minutes of one window can be.
         self._reach = (window_minutes - 1) * MS_PER_MINUTE
-        self._minutes = DatedTable(spark, f"{out_dir}/minutes", _MINUTES)
-        self._alerts = DatedTable(spark, f"{out_dir}/alerts", _ALERTS)
+        self._minutes = DatedTable(spark, f"{out_dir}/minutes", _MINUTES, order=["hour_ms"])
+        self._alerts = DatedTable(spark, f"{out_dir}/alerts", _ALERTS, ["player", "window_ms"])
 
     def apply(self, batch: DataFrame, load: int) -> None:
+        minute = F.col("minute_ms")
         arrived = materialize(
             parse_events(batch, self._catalog)
             .groupBy("player", floor_to(F.col("ms"), MS_PER_MINUTE).alias("minute_ms"), "op")
             .agg(F.count("*").alias("n_events"))
+            .withColumns({"hour_ms": floor_to(minute, MS_PER_HOUR), "d": utc_date(minute)})
         )
-        self._minutes.append(load, arrived.withColumn("d", utc_date(F.col("minute_ms"))))
-
-        # Only the hours around a player's new events are counted again.
-        first, last = F.col("minute_ms") - self._reach, F.col("minute_ms") + self._reach
-        nearby = F.sequence(floor_to(first, MS_PER_HOUR), last, F.lit(MS_PER_HOUR))
+        # Every window with a new event lies within these hours of its player.
+        first_hour = floor_to(minute - self._reach, MS_PER_HOUR)
+        nearby = F.sequence(first_hour, minute + self._reach, F.lit(MS_PER_HOUR))
         hours = arrived.select("player", F.explode(nearby).alias("hour_ms"))
-        dates = distinct_dates(hours.withColumn("d", utc_date(F.col("hour_ms"))))
-        minutes = (
-            self._minutes.read(dates)
-            .withColumn("hour_ms", floor_to(F.col("minute_ms"), MS_PER_HOUR))
-            .join(hours.distinct(), ["player", "hour_ms"], "left_semi")
-            .drop("hour_ms", "d")
-        )
+        stored = self._minutes.read(*_dates_and_filter(hours))
+        stored = stored.join(hours.distinct(), ["player", "hour_ms"], "left_semi")
 
-        # A window that reaches beyond those hours is undercounted, but it has not changed either.
-        # Counts only grow, so the greater of the stored and the new count is right in both cases.
-        found = self._bursts(minutes).withColumn("d", utc_date(F.col("window_ms")))
-        alerts = (
-            self._alerts.read(dates)
-            .unionByName(found.where(F.col("d").isin(dates)))
-            .groupBy("player", "window_ms", "d")
-            .agg(*(F.max(name).alias(name) for name in ("n_events", "n_ops")))
-        )
-        self._alerts.replace(load, alerts, dates)
+        alerts = self._bursts(union_all([stored, arrived.withColumn("new", F.lit(True))]))
+        # In the other order, a replay after a failure in between would count the batch twice.
+        self._alerts.upsert(load, alerts.where("new").withColumn("d", utc_date(F.col("window_ms"))))
+        self._minutes.append(load, arrived)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("d")
@@ -120,6 +118,10 @@ class BurstAlerts(MergeJob):
             .where(F.col("n_around") >= self._min_events)
             .withColumn("window_ms", F.explode(starts))
             .groupBy("player", "window_ms")
-            .agg(F.sum("n_events").alias("n_events"), F.count_distinct("op").alias("n_ops"))
+            .agg(
+                F.sum("n_events").alias("n_events"),
+                F.count_distinct("op").alias("n_ops"),
+                F.bool_or("new").alias("new"),
+            )
             .where(F.col("n_events") >= self._min_events)
         )

@@ -2,8 +2,8 @@
 
 Late lines change a session and late reports change its label, so the model has to unlearn what it
 was told before. Gradient steps cannot be taken back. A linear discriminant, however, depends only
-on sums per label. Those are kept per date and replaced with the date, so the model always equals a
-fresh fit on everything known at that moment.
+on sums per label. A changed session is subtracted from those and added again, so the model always
+equals a fresh fit on everything known at that moment.
 """
 
 from collections.abc import Collection
@@ -17,15 +17,20 @@ from cheatsift.conventions import LABELS, ORDINARY, PLUGIN, SESSION_KEY
 from cheatsift.models.linear import margin
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.features import normalize
-from cheatsift.operators.moments import MOMENT_SCHEMA, pair_moments
+from cheatsift.operators.moments import pair_moments
+from cheatsift.runtime import local_frame, union_all
 from cheatsift.sinks.dated_table import DatedTable, distinct_dates
-from cheatsift.streaming.base import MergeJob
-from cheatsift.streaming.ledger import SessionLedger
+from cheatsift.streaming.ledger import LedgerJob, no_longer_usable, usable_with_label
+
+# A fit solves one square matrix of the catalog's width.
+MAX_WIDTH = 2048
 
 _SCORES = (
     "player string, d string, label double, score double, prediction double, batch bigint, "
-    "n_learned bigint, n_events bigint"
+    "n_learned bigint, seen_before boolean"
 )
+_SUMS = ("n", "sum_a", "sum_ab")
+_MOMENTS = "d string, label double, slot_a int, slot_b int, n double, sum_a double, sum_ab double"
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ def fit_discriminant(moments: DataFrame, width: int, ridge: float = 1e-3) -> Dis
     """Fisher's discriminant from :func:`pair_moments` by label, or None if a label is missing."""
     totals = (
         moments.groupBy("label", "slot_a", "slot_b")
-        .agg(*(F.sum(name).alias(name) for name in ("n", "sum_a", "sum_ab")))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .toArrow()
         .to_pandas()
     )
@@ -65,64 +70,76 @@ def fit_discriminant(moments: DataFrame, width: int, ridge: float = 1e-3) -> Dis
     return Discriminant(weights, bias, n_learned)
 
 
-class OnlineModel(MergeJob):
-    """Keeps a score for every usable session in ``scores``, once both labels have been seen.
+class OnlineModel(LedgerJob):
+    """Keeps a row for every usable session in ``scores``.
 
     Takes the stream of :func:`cheatsift.streaming.ledger.lines_and_reports`. A session is scored
-    in the ``batch`` that brought its latest line, before the model learns from that batch. Only
-    the first model scores sessions it has learned from, as there was none before it. A later
-    report changes the label and leaves the score.
+    in the ``batch`` that brought its latest line, before the model learns from that batch. Its
+    score is null if there was no model yet, and ``seen_before`` if the model had learned an earlier
+    state of it. A later report changes the label and leaves the score.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
-        super().__init__(spark, out_dir)
-        self._width = catalog.width
-        self._ledger = SessionLedger(spark, out_dir, catalog)
-        self._scores = DatedTable(spark, f"{out_dir}/scores", _SCORES)
-        self._moments = DatedTable(
-            spark, f"{out_dir}/moments", f"d string, label double, {MOMENT_SCHEMA}"
-        )
-
-    def apply(self, batch: DataFrame, load: int) -> None:
-        dates = self._ledger.apply(batch, load)
-        model = self.model()
-        if model is None:
-            self._learn(load, dates)
-            model = self.model()
-        if model is not None:
-            self._score(load, dates if self._scores.dates() else self._ledger.table.dates(), model)
-        self._learn(load, dates)
+        if catalog.width > MAX_WIDTH:
+            raise ValueError(f"The online model takes {MAX_WIDTH} ops at most, not {catalog.width}")
+        super().__init__(spark, out_dir, catalog)
+        self._scores = DatedTable(spark, f"{out_dir}/scores", _SCORES, key=["player"])
+        self._moments = DatedTable(spark, f"{out_dir}/moments", _MOMENTS)
+        self._checked = DatedTable(spark, f"{out_dir}/checked_dates", "d string, batch bigint")
+
+    def follow(self, changes: DataFrame, load: int) -> None:
+        dates = distinct_dates(changes)
+        self._score(changes, load, dates)
+        self._learn(changes, load, dates)
+        if checked := set(distinct_dates(changes.where("listed"))) - set(self._checked.dates()):
+            rows = [(date, load) for date in checked]
+            self._checked.append(None, local_frame(self.spark, rows, "d string, batch bigint"))
 
     def model(self) -> Discriminant | None:
-        """The model of this moment."""
-        return fit_discriminant(self._moments.read(), self._width)
+        """The model of this moment. A date counts once a report shows that it is being checked."""
+        return fit_discriminant(self._moments.read(self._checked.dates()), self._catalog.width)
 
     def read(self) -> DataFrame:
-        return self._scores.read().drop("n_events")
-
-    def _examples(self, dates: Collection[str]) -> DataFrame:
-        sessions = self._ledger.labelled_sessions(dates)
-        return normalize(sessions.withColumnRenamed("counts", "features"))
-
-    def _learn(self, load: int, dates: Collection[str]) -> None:
-        """A date teaches nothing until its first report shows that it is being checked."""
-        if not self._moments.has_load(load):
-            checked = distinct_dates(self._ledger.table.read(dates).where("listed"))
-            examples = self._examples(checked)
-            moments = pair_moments(examples, F.col("features"), self._width, ["d", "label"])
-            self._moments.replace(load, moments, checked)
-
-    def _score(self, load: int, dates: Collection[str], model: Discriminant) -> None:
-        fresh = {
-            "score": margin(model.weights) + model.bias,
-            "batch": F.lit(load),
-            "n_learned": F.lit(model.n_learned),
-        }
-        version = [*SESSION_KEY, "n_events"]
-        scores = (
-            self._examples(dates)
-            .join(self._scores.read(dates).select(*version, *fresh), version, "left")
-            .withColumns({name: F.coalesce(name, value) for name, value in fresh.items()})
-            .withColumn("prediction", F.when(F.col("score") > 0, ORDINARY).otherwise(PLUGIN))
+        return self._scores.read()
+
+    def _learn(self, changes: DataFrame, load: int, dates: Collection[str]) -> None:
+        """Take the sessions' earlier states out of their dates' sums, and put the new ones in."""
+        states = union_all(
+            _examples(entries).select("d", "label", "features", F.lit(sign).alias("sign"))
+            for entries, sign in ((changes, 1), (changes.select("before.*"), -1))
+        )
+        keys = ["d", "label", "sign"]
+        moments = pair_moments(states, F.col("features"), self._catalog.width, keys)
+        totals = (
+            union_all([self._moments.read(dates).withColumn("sign", F.lit(1)), moments])
+            .groupBy("d", "label", "slot_a", "slot_b")
+            .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in _SUMS))
         )
-        self._scores.replace(load, scores, dates)
+        self._moments.replace(load, totals.where(F.col("n") > 0), dates)
+
+    def _score(self, changes: DataFrame, load: int, dates: Collection[str]) -> None:
+        model = self.model()
+        score = margin(model.weights) + model.bias if model else F.lit(None).cast("double")
+        was_usable = F.expr("before.n_login = before.n_logout AND before.online_s > 0")
+        was_learned = was_usable & F.col("d").isin(self._checked.dates() if model else [])
+        only_reported = F.col("n_events").eqNullSafe(F.col("before.n_events"))
+        scored = (
+            _examples(changes.where(~only_reported))
+            .withColumn("score", score)
+            .select(
+                *SESSION_KEY,
+                "label",
+                "score",
+                (F.col("score") > 0).cast("double").alias("prediction"),
+                F.lit(load).alias("batch"),
+                F.lit(model.n_learned if model else 0).alias("n_learned"),
+                F.coalesce(was_learned, F.lit(False)).alias("seen_before"),
+            )
+        )
+        reported = self._scores.lookup(changes.where(only_reported).select(SESSION_KEY), dates)
+        rows = scored.unionByName(reported.withColumn("label", F.lit(PLUGIN)))
+        self._scores.upsert(load, rows, removed=no_longer_usable(changes))
+
+
+def _examples(entries: DataFrame) -> DataFrame:
+    return normalize(usable_with_label(entries).withColumnRenamed("counts", "features"))

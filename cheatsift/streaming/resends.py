@@ -1,45 +1,54 @@
 """The log without the lines that servers deliver again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import DEFAULT_LOG_FORMAT, LogFormat
 from cheatsift.functions import log_line
-from cheatsift.runtime import broadcast_if_small
+from cheatsift.functions.scalars import is_among
 from cheatsift.sinks.dated_table import DatedTable
-from cheatsift.streaming.base import MergeJob
+from cheatsift.streaming.base import MergeJob, with_line_ids
 
-_SCHEMA = "server string, line string, line_id bigint, d string"
-_UNDATED = "undated"
+_SCHEMA = "server string, line string, line_id bigint, shelf bigint, digest binary, d string"
+_UNDATED_SHELVES, _UNDATED_PARTITIONS = 4096, 8
 
 
 class ResendFilter(MergeJob):
     """Appends each distinct line of each server to ``clean_log`` once.
 
-    The clean log is its own memory. Copies carry the same stamp, so a batch is compared only with
-    the dates that it names itself, however long ago the first copy came.
+    The clean log is its own memory. Copies lie on the same shelf, which is the hour of their stamp,
+    or a hash bucket if they have none. A batch reads only the shelves that it names itself, however
+    long ago the first copy came, and of those only a 128-bit digest per line.
     """
 
     def __init__(
         self, spark: SparkSession, out_dir: str, log_format: LogFormat = DEFAULT_LOG_FORMAT
     ) -> None:
         super().__init__(spark, out_dir)
-        self._clean_log = DatedTable(spark, f"{out_dir}/clean_log", _SCHEMA)
+        self._clean_log = DatedTable(spark, f"{out_dir}/clean_log", _SCHEMA, order=["shelf"])
         self._year = log_format.year
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        date = F.when(log_line.has_stamp(self._year), log_line.date_text()).otherwise(_UNDATED)
-        lines = batch.where(F.col("line").isNotNull())
-        lines_by_date = dict(lines.groupBy(date).count().collect())
-
-        fingerprint = F.xxhash64("server", "line")
-        wanted = broadcast_if_small(lines.select(fingerprint.alias("fingerprint")).distinct())
-        passed = self._clean_log.read(lines_by_date)
-        passed = passed.join(wanted, fingerprint == F.col("fingerprint"), "left_semi")
+        lines = with_line_ids(batch, load).where(F.col("line").isNotNull())
+        places = lines.withColumns(self._place()).select("d", "shelf").distinct().collect()
+        on_these_shelves = is_among("shelf", (place.shelf for place in places))
+        passed = self._clean_log.read({place.d for place in places}, on_these_shelves)
 
+        spelled = F.concat_ws(":", F.length("server").cast("string"), "server", "line")
         arrived = lines.groupBy("server", "line").agg(F.min("line_id").alias("line_id"))
-        new = arrived.join(passed, ["server", "line"], "left_anti")
-        self._clean_log.append(load, new.withColumn("d", date))
+        arrived = arrived.withColumn("digest", F.unhex(F.substring(F.sha2(spelled, 256), 1, 32)))
+        new = arrived.join(passed.select("digest"), "digest", "left_anti")
+        self._clean_log.append(load, new.withColumns(self._place()))
 
     def read(self) -> DataFrame:
-        return self._clean_log.read().drop("d")
+        return self._clean_log.read().select("server", "line", "line_id")
+
+    def _place(self) -> dict[str, Column]:
+        stamped = log_line.has_stamp(self._year)
+        bucket = F.pmod(F.xxhash64("server", "line"), F.lit(_UNDATED_SHELVES))
+        undated = F.format_string("undated-%d", bucket % _UNDATED_PARTITIONS)
+        hour = F.floor(log_line.stamp_number() / 10_000)
+        return {
+            "d": F.when(stamped, log_line.date_text()).otherwise(undated),
+            "shelf": F.when(stamped, hour).otherwise(-1 - bucket),
+        }

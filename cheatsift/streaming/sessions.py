@@ -14,7 +14,7 @@ from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.features import normalize, rate_features, unit_features
 from cheatsift.sinks.dated_table import DatedTable
 from cheatsift.streaming.base import MergeJob
-from cheatsift.streaming.ledger import SessionLedger
+from cheatsift.streaming.ledger import LedgerJob, no_longer_usable, usable_with_label
 
 VERDICT_SCHEMA = "player string, d string, p_plugin double, prediction double"
 
@@ -35,7 +35,7 @@ class SessionTotals(MergeJob):
         return self._sessions.read().drop("online_s", "first_load", "last_load")
 
 
-class LabelledFeatures(MergeJob):
+class LabelledFeatures(LedgerJob):
     """Keeps every usable session's label and rates in ``features``.
 
     Takes the stream of :func:`cheatsift.streaming.ledger.lines_and_reports`. A session that a late
@@ -43,13 +43,12 @@ class LabelledFeatures(MergeJob):
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog) -> None:
-        super().__init__(spark, out_dir)
-        self._ledger = SessionLedger(spark, out_dir, catalog)
-        self._features = DatedTable(spark, f"{out_dir}/features", _FEATURE_SCHEMA)
+        super().__init__(spark, out_dir, catalog)
+        self._features = DatedTable(spark, f"{out_dir}/features", _FEATURE_SCHEMA, key=["player"])
 
-    def apply(self, batch: DataFrame, load: int) -> None:
-        dates = self._ledger.apply(batch, load)
-        self._features.replace(load, rate_features(self._ledger.labelled_sessions(dates)), dates)
+    def follow(self, changes: DataFrame, load: int) -> None:
+        features = rate_features(usable_with_label(changes))
+        self._features.upsert(load, features, removed=no_longer_usable(changes))
 
     def read(self) -> DataFrame:
         return self._features.read()
@@ -66,24 +65,22 @@ def store_bayes_model(examples: DataFrame, width: int, model_dir: str) -> bool:
     return model is not None
 
 
-class SessionScoring(MergeJob):
+class SessionScoring(LedgerJob):
     """Keeps a stored naive Bayes model's verdict on every usable session in ``verdicts``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: Catalog, model_dir: str) -> None:
-        super().__init__(spark, out_dir)
-        self._ledger = SessionLedger(spark, out_dir, catalog)
-        self._verdicts = DatedTable(spark, f"{out_dir}/verdicts", VERDICT_SCHEMA)
+        super().__init__(spark, out_dir, catalog)
+        self._verdicts = DatedTable(spark, f"{out_dir}/verdicts", VERDICT_SCHEMA, key=["player"])
         self._model = NaiveBayesModel.load(model_dir)
 
-    def apply(self, batch: DataFrame, load: int) -> None:
-        dates = self._ledger.apply(batch, load)
-        examples = unit_features(self._ledger.labelled_sessions(dates)).withColumn(
+    def follow(self, changes: DataFrame, load: int) -> None:
+        examples = unit_features(usable_with_label(changes)).withColumn(
             "features", vectors.resize(F.col("features"), self._model.numFeatures)
         )
         verdicts = self._model.transform(with_vector(examples)).withColumn(
             "p_plugin", vector_to_array("probability")[int(PLUGIN)]
         )
-        self._verdicts.replace(load, verdicts, dates)
+        self._verdicts.upsert(load, verdicts, removed=no_longer_usable(changes))
 
     def read(self) -> DataFrame:
         return self._verdicts.read()

@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cheatsift.functions.scalars import MS_PER_DAY, MS_PER_MINUTE, floor_to, utc_date
-from cheatsift.functions.vectors import array_literal
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.parsing import parse_events
-from cheatsift.runtime import materialize
+from cheatsift.runtime import materialize, union_all
 from cheatsift.sinks.dated_table import DatedTable, distinct_dates
 from cheatsift.streaming.base import MergeJob
 
 _SCHEMA = "player string, start_ms bigint, end_ms bigint, n_events bigint, d string"
+_OVER_A_DAY = "over-a-day"
 
 
 class ActivitySpells(MergeJob):
-    """Keeps each player's spells in ``spells``, under the UTC day on which they end.
+    """Keeps each player's spells in ``spells``, under the UTC day on which they start.
 
-    A pause of more than ``gap_minutes`` ends a spell. A late line may extend one or join two.
+    A pause of more than ``gap_minutes`` ends a spell. A late line may extend one or join two. The
+    few spells that last over a day have a partition of their own, so a line can only belong to one
+    of those or to one of the days around it.
     """
 
     def __init__(
@@ -25,7 +27,7 @@ class ActivitySpells(MergeJob):
     ) -> None:
         super().__init__(spark, out_dir)
         self._catalog, self._gap_ms = catalog, gap_minutes * MS_PER_MINUTE
-        self._spells = DatedTable(spark, f"{out_dir}/spells", _SCHEMA)
+        self._spells = DatedTable(spark, f"{out_dir}/spells", _SCHEMA, ["player", "start_ms"])
 
     def apply(self, batch: DataFrame, load: int) -> None:
         # No pause within a period as long as the gap can end a spell. One row per period is
@@ -40,40 +42,39 @@ class ActivitySpells(MergeJob):
             )
             .drop("period")
         )
-        dates = self._dates_within_reach(pieces)
-        spells = self._join_up(self._spells.read(dates).drop("d").unionByName(pieces))
-        self._spells.replace(load, spells.withColumn("d", utc_date(F.col("end_ms"))), dates)
+        stored = self._spells.lookup(pieces.select("player"), self._dates_within_reach(pieces))
+        changed = materialize(self._changed_spells(union_all([stored, pieces])))
+        own_key = F.struct("start_ms", "d")
+        replaced = F.inline(F.filter("stored_as", lambda key: key != own_key))
+        self._spells.upsert(load, changed, removed=changed.select("player", replaced))
 
     def read(self) -> DataFrame:
         return self._spells.read().drop("d")
 
-    def _dates_within_reach(self, pieces: DataFrame) -> set[str]:
-        """The days within a gap of new events, and those on which spells through them end."""
-        first, last = F.col("start_ms") - self._gap_ms, F.col("end_ms") + self._gap_ms
-        midnights = F.sequence(floor_to(first, MS_PER_DAY), last, F.lit(MS_PER_DAY))
+    def _dates_within_reach(self, pieces: DataFrame) -> list[str]:
+        """The partitions in which a spell can lie that comes within a gap of the new events."""
+        first = floor_to(F.col("start_ms") - self._gap_ms - MS_PER_DAY, MS_PER_DAY)
+        midnights = F.sequence(first, F.col("end_ms") + self._gap_ms, F.lit(MS_PER_DAY))
         days = pieces.select(F.explode(midnights).alias("midnight"))
-        near = distinct_dates(days.withColumn("d", utc_date(F.col("midnight"))))
+        return [*distinct_dates(days.withColumn("d", utc_date(F.col("midnight")))), _OVER_A_DAY]
 
-        later = [date for date in self._spells.dates() if near and near[0] < date not in near]
-        if not later:
-            return set(near)
-        first_day = utc_date(F.col("start_ms"))
-        passes_near = F.exists(
-            array_literal(near, "string"), lambda date: date.between(first_day, F.col("d"))
-        )
-        return {*near, *distinct_dates(self._spells.read(later).where(passes_near))}
-
-    def _join_up(self, pieces: DataFrame) -> DataFrame:
-        """Merge each player's pieces that overlap or lie at most a gap apart."""
-        in_time = Window.partitionBy("player").orderBy("start_ms", "end_ms")
-        active_until = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    def _changed_spells(self, pieces: DataFrame) -> DataFrame:
+        """Merge stored spells and new pieces, which have no ``d``, that lie at most a gap apart."""
+        start, end, is_stored = F.col("start_ms"), F.col("end_ms"), F.col("d").isNotNull()
+        in_time = Window.partitionBy("player").orderBy(start, end, "d")
+        active_until = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        date = F.when(end - start > MS_PER_DAY, _OVER_A_DAY).otherwise(utc_date(start))
         return (
-            pieces.withColumn("after_pause", F.col("start_ms") > active_until + self._gap_ms)
+            pieces.withColumn("after_pause", start > active_until + self._gap_ms)
             .withColumn("spell", F.count_if("after_pause").over(in_time))
             .groupBy("player", "spell")
             .agg(
-                F.min("start_ms").alias("start_ms"),
-                F.max("end_ms").alias("end_ms"),
+                F.min(start).alias("start_ms"),
+                F.max(end).alias("end_ms"),
                 F.sum("n_events").alias("n_events"),
+                F.collect_list(F.when(is_stored, F.struct(start, "d"))).alias("stored_as"),
+                F.bool_or(~is_stored).alias("changed"),
             )
+            .where("changed")
+            .withColumn("d", date)
         )

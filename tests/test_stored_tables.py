@@ -1,6 +1,7 @@
 """Tables that take in load after load, also when a load is repeated or stops halfway."""
 
 from datetime import timezone
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from cheatsift.jobs.feature_table import FeatureTable
 from cheatsift.jobs.session_table import SessionTable
 from cheatsift.operators.sessions import SESSION_COLUMNS
 from cheatsift.runtime import local_frame
+from cheatsift.sinks import dated_table
 from cheatsift.sinks.dated_table import DatedTable
 from tests import brute_force
 from tests.compare import assert_rows
@@ -46,6 +48,26 @@ def test_a_reader_needs_only_the_path_and_sees_later_loads(spark, tmp_path):
     assert [load for load in range(6) if reader.has_load(load)] == [1, 3, 4]
 
 
+def test_changes_and_removals_outlive_the_merging_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dated_table, "MAX_FOLDERS_PER_DATE", 2)
+    schema = f"{SCHEMA}, load int"
+    table = DatedTable(spark, str(tmp_path), schema, key=["n"])
+    state = {("large", n): 0 for n in range(100)} | {("small", n): 0 for n in range(2)}
+    table.upsert(0, local_frame(spark, [(*key, 0) for key in state], schema))
+    [large_file] = table.read(["large"]).inputFiles()
+
+    for load, (changed, removed) in enumerate([(0, 1), (5, 0), (1, 7), (5, 2)], start=1):
+        rows = [(date, changed, load) for date in table.dates()]
+        gone = [(date, removed) for date in table.dates()]
+        table.upsert(load, local_frame(spark, rows, schema), local_frame(spark, gone, SCHEMA))
+        state = {key: state[key] for key in state.keys() - gone} | {row[:2]: load for row in rows}
+        assert_rows(DatedTable(spark, str(tmp_path)).read(), [(*k, v) for k, v in state.items()])
+
+    assert large_file in table.read().inputFiles() and len(table.read().inputFiles()) <= 4
+    wanted = local_frame(spark, [(0,), (5,), (5,)], "n int")
+    assert_rows(table.lookup(wanted, ["large", "unknown"]), [("large", 5, 4)])
+
+
 def test_sessions_add_up_over_repeated_and_interrupted_loads(spark, data, world, tmp_path):
     def apply(load: int) -> None:
         table.apply(data.log.where(F.col("line_id") % 3 == load), load)
@@ -86,6 +108,9 @@ def test_late_reports_relabel_stored_features_once(spark, data, world, tmp_path)
     table.build(data.usable_with_counts(), data.plugin_list.where(is_early))
     assert table.merge_reports(data.plugin_list.where(~is_early))
     assert table.merge_reports(data.plugin_list) == []
+    with patch.object(table.table, "lookup", wraps=table.table.lookup) as lookup:
+        table.merge_reports(data.plugin_list.where("d = '2016-02-27'"))
+    assert lookup.call_args.args[1] == ["2016-02-27"]
 
     expected = []
     for player, d, label, rates in brute_force.labelled_rates(world):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from cheatsift.operators import libsvm
 from cheatsift.operators.catalog import load_catalog
 from cheatsift.plans import logs_sql
+from cheatsift.runtime import local_frame
 from cheatsift.sinks.slots import SlotMismatchError
 from cheatsift.sources.tables import stream_table
 from cheatsift.streaming import sessions
@@ -25,9 +26,10 @@ from cheatsift.streaming.spells import ActivitySpells
 from tests import brute_force
 from tests.compare import assert_rows, connect
 from tests.faults import failing_commit
-from tests.made_up import ACTIONS, OPS, UNLISTED_DATE, line, log_frame, write_parquet
+from tests.made_up import ACTIONS, LOGIN, LOGOUT, OPS, UNLISTED_DATE, line, log_frame, write_parquet
 
 MINUTE = 60_000
+LINES_AND_REPORTS = "line string, report struct<player: string, d: string>"
 
 
 @pytest.fixture
@@ -213,5 +215,32 @@ def test_the_online_model_ends_as_a_fresh_fit_would(replay, catalog, world):
     assert model.weights == pytest.approx(np.linalg.solve(covariance, means[1] - means[0]))
 
     assert_rows(job.read().select("player", "d", "label"), [row[:3] for row in usable])
-    scores, labels, n_learned = np.array(job.read()["score", "label", "n_learned"].collect()).T
+    scored = job.read().dropna(subset="score")
+    scores, labels, n_learned = np.array(scored["score", "label", "n_learned"].collect()).T
     assert brute_force.auc(scores, labels) > 0.8 and n_learned.max() < model.n_learned
+
+
+def test_no_unmarked_score_comes_from_a_model_that_knew_the_session(spark, catalog, tmp_path):
+    def visit(player: str, action: str = ACTIONS[4]) -> list[tuple]:
+        steps = enumerate([LOGIN, action, LOGOUT], start=10)
+        return [(line(f"2016-03-01 {hour}:00:00", op, player), None) for hour, op in steps]
+
+    def report(player: str) -> tuple:
+        return None, {"player": player, "d": "2016-03-01"}
+
+    batches = [
+        [*visit("bot", ACTIONS[0]), *visit("a"), *visit("b"), report("bot")],
+        [*visit("new", ACTIONS[0]), *visit("a"), report("b")],
+    ]
+    job = OnlineModel(spark, str(tmp_path), catalog)
+    for load, rows in enumerate(batches):
+        job.apply(local_frame(spark, rows, LINES_AND_REPORTS), load)
+    assert_rows(
+        job.read().select("player", "label", "prediction", "batch", "n_learned", "seen_before"),
+        [
+            ("bot", 0.0, None, 0, 0, False),
+            ("b", 0.0, None, 0, 0, False),
+            ("a", 1.0, 1.0, 1, 3, True),
+            ("new", 1.0, 0.0, 1, 3, False),
+        ],
+    )
