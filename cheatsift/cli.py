@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cheatsift.conventions import DEFAULT_LOG_FORMAT, LogFormat
-from cheatsift.jobs import detection, exports, scoring
+from cheatsift.jobs import detection, exports, importing, scoring
 from cheatsift.models.classifiers import CLASSIFIERS, DEFAULT_CLASSIFIERS, Classifier
 from cheatsift.operators import libsvm
 from cheatsift.operators.catalog import Catalog, load_catalog
@@ -16,8 +16,10 @@ from cheatsift.operators.parsing import parse_events
 from cheatsift.plans.index import ready_made_queries
 from cheatsift.runtime import session_builder
 from cheatsift.sinks.parquet import write_table
+from cheatsift.sinks.text import DEFAULT_FILES
 from cheatsift.sources import raw
-from cheatsift.sources.tables import stream_table
+from cheatsift.sources.delivered import stream_delivered
+from cheatsift.sources.tables import DataFolder, stream_table
 from cheatsift.streaming import sessions
 from cheatsift.streaming.ingest import LogIngest
 from cheatsift.streaming.ledger import lines_and_reports
@@ -25,11 +27,13 @@ from cheatsift.streaming.monitors import BurstAlerts, HourlyOpCounts
 from cheatsift.streaming.online_model import OnlineModel
 from cheatsift.streaming.resends import ResendFilter
 from cheatsift.streaming.spells import ActivitySpells
+from cheatsift.streaming.text_intake import TextIntake
 
 Args = argparse.Namespace
 Command = Callable[[SparkSession, Args], DataFrame | None]
 
 _STREAMING_JOBS = {
+    "intake": TextIntake,
     "ingest": LogIngest,
     "resends": ResendFilter,
     "sessions": sessions.SessionTotals,
@@ -57,6 +61,12 @@ def detect(spark: SparkSession, args: Args) -> DataFrame:
     )
 
 
+def import_inputs(spark: SparkSession, args: Args) -> DataFrame:
+    """Add what is new in the log text and the two lookups to the tables that queries read."""
+    inputs = raw.RawInputs(args.logs, args.op_lookup, args.plugin_list)
+    return importing.import_raw_inputs(spark, inputs, args.out)
+
+
 def export_features(spark: SparkSession, args: Args) -> None:
     """Write each usable session's label and hourly op rates as LibSVM text."""
     exports.export_features(
@@ -111,9 +121,12 @@ def train_stream_model(spark: SparkSession, args: Args) -> None:
 
 
 def stream(spark: SparkSession, args: Args) -> DataFrame:
-    """Keep a table current as Parquet files of log lines land. Resumes where it last stopped."""
+    """Keep a table current as files of log lines land. Resumes where it last stopped."""
     job_class = _STREAMING_JOBS[args.job]
-    arriving = stream_table(spark, args.landing, "game_log", args.files_per_batch)
+    if job_class is LogIngest or (args.landing and job_class is not TextIntake):
+        arriving = stream_table(spark, _needed(args, "landing"), "game_log", args.files_per_batch)
+    else:
+        arriving = stream_delivered(spark, _needed(args, "logs"), args.files_per_batch)
     if job_class in _NEED_REPORTS:
         reports = stream_table(spark, _needed(args, "reports"), "plugin_list")
         arriving = lines_and_reports(arriving, reports)
@@ -130,11 +143,11 @@ def stream(spark: SparkSession, args: Args) -> DataFrame:
 
 def query(spark: SparkSession, args: Args) -> DataFrame | None:
     """Run a ready-made query over a folder of Parquet tables."""
-    function = ready_made_queries()[args.name]
+    function, data = ready_made_queries()[args.name], DataFolder(args.data, _log_format(args))
     if args.out is None:
-        return function(spark, args.data)
+        return function(spark, data)
     stores = {"out_dir": args.out} if "out_dir" in inspect.signature(function).parameters else {}
-    write_table(function(spark, args.data, **stores), f"{args.out}/{args.name}")
+    write_table(function(spark, data, **stores), f"{args.out}/{args.name}")
     return None
 
 
@@ -186,7 +199,11 @@ _OPTIONS = {
         "default": [classifier.name for classifier in DEFAULT_CLASSIFIERS],
     },
     "--audits": {"nargs": "+", "choices": list(exports.AUDITS), "default": list(exports.AUDITS)},
-    "--files": {"type": int, "help": "text files per output; by default five, or more if large"},
+    "--files": {
+        "type": lambda text: text if text == "auto" else int(text),
+        "default": DEFAULT_FILES,
+        "help": "text files per output, or auto for about 512 MB each; five by default",
+    },
     "--width": {"type": int, "default": libsvm.SAVED_WIDTH, "help": "slots per stored vector"},
     "--strict-dates": {"action": "store_true", "help": "fail on a date the plugin list lacks"},
     "--every": {"help": "keep running, with an interval such as '5 minutes'"},
@@ -228,9 +245,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(train_model, inputs, f"--run-stamp {log_format}")
     add(score, f"{inputs} --run-stamp", log_format)
     add(train_stream_model, "--features --out", "--width")
-    stream_options = f"--op-lookup --reports --model --every --files-per-batch {log_format}"
-    add_choice(add(stream, "--landing --out", stream_options), "job", _STREAMING_JOBS)
-    add_choice(add(query, "--data", "--out"), "name", ready_made_queries())
+    stream_options = "--logs --landing --op-lookup --reports --model --every --files-per-batch"
+    add_choice(add(stream, "--out", f"{stream_options} {log_format}"), "job", _STREAMING_JOBS)
+    add_choice(add(query, "--data", f"--out {log_format}"), "name", ready_made_queries())
     return parser
 
 

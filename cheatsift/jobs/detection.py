@@ -7,18 +7,22 @@ The output folder is shared by all runs::
     runs/<stamp>/features/       their hourly rates (LibSVM text)
     runs/<stamp>/class_counts/   each label's count on each side of the split (CSV)
     reports/model=<name>/run_stamp=<stamp>/
+    past_scores.parquet/, past_predictions.parquet/   the test answers, by run and model
 
 Started again under the same stamp, a run keeps the outputs it finished and writes the others anew.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import DEFAULT_LOG_FORMAT, ORDINARY, PLUGIN, SESSION_KEY, LogFormat
 from cheatsift.jobs.exports import check_dates_listed, load_saved_features
+from cheatsift.jobs.history import History
 from cheatsift.models.classifiers import DEFAULT_CLASSIFIERS, SCORE, Classifier
 from cheatsift.models.training_data import Split
 from cheatsift.operators.catalog import load_catalog
@@ -30,7 +34,7 @@ from cheatsift.sinks.ownership import replacing_writer
 from cheatsift.sinks.parquet import write_table
 from cheatsift.sinks.reports import Reports, run_stamp_or_now
 from cheatsift.sinks.slots import pin_slots
-from cheatsift.sinks.text import write_libsvm
+from cheatsift.sinks.text import DEFAULT_FILES, FileCount, write_libsvm
 from cheatsift.sources import raw
 from cheatsift.sources.files import Folder
 
@@ -58,9 +62,8 @@ class Run:
             return None
         return path
 
-    def train_and_report(self, classifier: Classifier, split: Split) -> DataFrame:
-        """Fit on the train side, write the report on the test side, and return its answers."""
-        answers = classifier.answer(classifier.fit(split.train), split.test.rows)
+    def report(self, classifier: Classifier, answers: DataFrame) -> None:
+        """Write the metrics of a classifier's answers on the test side."""
         named = answers.withColumns(
             {"run_stamp": F.lit(self.stamp), "model": F.lit(classifier.name)}
         )
@@ -68,12 +71,14 @@ class Run:
             self.reports.write_scores(named)
         else:
             self.reports.write_predictions(named)
-        return answers
 
-    def compare(self, classifiers: Sequence[Classifier], split: Split) -> DataFrame:
+    def compare(
+        self, classifiers: Sequence[Classifier], split: Split, history: History | None = None
+    ) -> DataFrame:
         """Report the split and every classifier that has no report yet. Returns all their metrics.
 
-        The fits run side by side, since each leaves the cluster idle between its passes.
+        The fits run side by side, since each leaves the cluster idle between its passes. With a
+        ``history``, the answers are stored there first, and reported as stored.
         """
         self._report_class_counts(split)
         if not (split.train.has_both_labels and split.test.size):
@@ -81,7 +86,10 @@ class Run:
             return local_frame(self.spark, [], _SUMMARY)
 
         missing = [c for c in classifiers if not self.reports.is_finished(c.name, self.stamp)]
-        concurrently(self.spark, lambda c: self.train_and_report(c, split), missing)
+        answers_of = partial(history.answers, self.stamp) if history else Classifier.test
+        with split.train.cached() as train:
+            cached = replace(split, train=train)
+            concurrently(self.spark, lambda c: self.report(c, answers_of(c, cached)), missing)
         metrics = union_all(self.reports.read_metrics(c.name, self.stamp) for c in classifiers)
         sizes = {"n_train": split.train.size, "n_test": split.test.size}
         return metrics.withColumns({name: F.lit(n).cast("bigint") for name, n in sizes.items()})
@@ -102,7 +110,7 @@ def run_detection(
     run_stamp: str | None = None,
     *,
     classifiers: Sequence[Classifier] = DEFAULT_CLASSIFIERS,
-    n_files: int | None = None,
+    n_files: FileCount = DEFAULT_FILES,
     strict_dates: bool = False,
     log_format: LogFormat = DEFAULT_LOG_FORMAT,
 ) -> DataFrame:
@@ -124,7 +132,8 @@ def run_detection(
     check_dates_listed(sessions, plugin_list, log_format, strict_dates)
     if path := run.unfinished("features"):
         write_libsvm(rate_features(sessions), catalog.width, path, n_files)
-    return run.compare(classifiers, Split.of(unit_features(sessions), catalog.width))
+    split = Split.of(unit_features(sessions), catalog.width)
+    return run.compare(classifiers, split, History(spark, out_dir))
 
 
 def retrain(

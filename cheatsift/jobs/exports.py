@@ -51,7 +51,7 @@ def export_features(
     inputs: raw.RawInputs,
     out_dir: str,
     *,
-    n_files: int | None = None,
+    n_files: text.FileCount = text.DEFAULT_FILES,
     strict_dates: bool = False,
     plugin_label: float = PLUGIN,
     log_format: LogFormat = DEFAULT_LOG_FORMAT,
@@ -89,7 +89,7 @@ def export_audits(
     out_dir: str,
     *,
     audits: Collection[str] = tuple(AUDITS),
-    n_files: int | None = None,
+    n_files: text.FileCount = text.DEFAULT_FILES,
     log_format: LogFormat = DEFAULT_LOG_FORMAT,
 ) -> DataFrame:
     """Write the sessions that pass each chosen stage of validation to a folder of that name.

@@ -11,14 +11,19 @@ from cheatsift.operators.sessions import USABLE, sessionize, usable
 from cheatsift.runtime import broadcast_if_small, materialize
 
 
+def distinct_cases(plugin_list: DataFrame) -> DataFrame:
+    """Each listed player and date once, with its number of entries."""
+    return list_entries(plugin_list).groupBy(*SESSION_KEY).agg(F.count("*").alias("n_entries"))
+
+
 def players_by_date(plugin_list: DataFrame) -> DataFrame:
     """Each date's distinct listed players as one sorted list, for people to read.
 
     A row grows with its date's players. Labelling joins the flat list and never builds this.
     """
-    cases = list_entries(plugin_list).groupBy(*SESSION_KEY).count()
+    cases = distinct_cases(plugin_list)
     return cases.groupBy("d").agg(
-        F.sum("count").alias("n_entries"),
+        F.sum("n_entries").alias("n_entries"),
         F.count("*").alias("n_players"),
         F.sort_array(F.collect_list("player")).alias("players"),
     )
@@ -46,7 +51,7 @@ def session_funnel(sessions: DataFrame, plugin_list: DataFrame, log_format: LogF
 def case_outcomes(sessions: DataFrame, plugin_list: DataFrame) -> DataFrame:
     """Every listed player and date with the status of that session, or why there is none."""
     sessions = materialize(sessions.select(*SESSION_KEY, "status", "n_events"))
-    cases = list_entries(plugin_list).groupBy(*SESSION_KEY).agg(F.count("*").alias("n_entries"))
+    cases = distinct_cases(plugin_list)
     in_log = (
         cases.select("player")
         .distinct()

@@ -1,17 +1,18 @@
 """Exact threshold curves and their areas, for any number of groups and distinct scores.
 
-Label 1.0, the ordinary player, is the positive class. Tied scores move together and nothing is
-binned. A group's curve is spread over many tasks, and is never gathered in one.
+Label 1.0, the ordinary player, is the positive class. Tied scores move together. A group's full
+curve is spread over many tasks, and is never gathered in one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import ORDINARY, PLUGIN
 from cheatsift.functions.scalars import is_finite, is_label, ratio
 from cheatsift.operators.ordered import with_running_totals
+from cheatsift.operators.skew import join_lookup
 
 
 def valid_scores(scores: DataFrame) -> DataFrame:
@@ -29,10 +30,7 @@ def curve_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_score = (
         valid_scores(scores)
         .groupBy(*keys, (F.col("score") + 0.0).alias("threshold"))
-        .agg(
-            F.count_if(F.col("label") == ORDINARY).alias("positives"),
-            F.count_if(F.col("label") == PLUGIN).alias("negatives"),
-        )
+        .agg(*_label_counts())
     )
     points = with_running_totals(per_score, keys, [F.desc("threshold")], ["positives", "negatives"])
     return points.withColumnsRenamed(
@@ -45,6 +43,49 @@ def curve_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def coarse_curve_points(scores: DataFrame, keys: Sequence[str], n_cuts: int = 1000) -> DataFrame:
+    """Some of the exact :func:`curve_points`, found without sorting or storing the scores.
+
+    One pass sketches ``n_cuts`` quantiles of each group and label, so a rare label gets as many as
+    a common one. A second pass counts the rows at each cut and between every two. A large tie is a
+    cut, so no move but a tie's takes much over 1/``n_cuts`` of either label. Keys must not be null.
+    """
+    group, label, score = [*keys, "_all"], F.col("label"), F.col("score")
+    scores = valid_scores(scores).select(*keys, label, (score + 0.0).alias("score"))
+    scores = scores.withColumn("_all", F.lit(True))
+    shares = F.expr(f"array({', '.join(f'{n / n_cuts}D' for n in range(n_cuts + 1))})")
+    # The precision curve starts at the highest score, whatever the sketch makes of it.
+    quantiles = F.array_append(F.percentile_approx(score, shares, 10 * n_cuts), F.max(score))
+    by_label = scores.groupBy(*group, label).agg(quantiles.alias("cuts"))
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("cuts"))))
+    with_cuts = join_lookup(scores, by_label.groupBy(*group).agg(merged.alias("cuts")), group)
+
+    def bisect(n_below: Column, step: Column) -> Column:
+        return F.when(F.get("cuts", n_below + step - 1) < score, n_below + step).otherwise(n_below)
+
+    def to_bin(n_below: Column) -> Column:
+        return 2 * n_below + F.get("cuts", n_below).eqNullSafe(score).cast("int")
+
+    steps = F.lit([2**power for power in reversed(range((2 * n_cuts + 4).bit_length()))])
+    bins = with_cuts.withColumn("bin", F.aggregate(steps, F.lit(0), bisect, to_bin))
+    whole = Window.partitionBy(*keys)
+    from_the_top = whole.orderBy(F.desc("bin"))
+    sums = {
+        "tp": F.sum("positives").over(from_the_top),
+        "fp": F.sum("negatives").over(from_the_top),
+        "n_positive": F.sum("positives").over(whole),
+        "n_negative": F.sum("negatives").over(whole),
+    }
+    return bins.groupBy(*keys, "bin").agg(*_label_counts()).withColumns(sums)
+
+
+def _label_counts() -> list[Column]:
+    return [
+        F.count_if(F.col("label") == ORDINARY).alias("positives"),
+        F.count_if(F.col("label") == PLUGIN).alias("negatives"),
+    ]
+
+
 def _counts_at_point() -> tuple[Column, Column]:
     return F.col("tp"), F.col("fp")
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cheatsift.conventions import ORDINARY, PLUGIN, SESSION_KEY
-from cheatsift.functions.scalars import is_finite, is_label
+from cheatsift.functions.scalars import is_finite, is_label, utc_stamp
 from cheatsift.operators.evaluation import accuracy, confusion_counts, n_judged, valid_predictions
 
 RUN_KEY = ["run_stamp", "model"]
@@ -50,6 +50,36 @@ def leaderboard(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def follow_up(verdicts: DataFrame, plugin_list: DataFrame) -> DataFrame:
+    """Per run and model, how many of the players it accused and cleared have been listed since.
+
+    A player who was already known, by a label or by a report up to the run's stamp, is left out.
+    ``lift`` is the listed share of the accused over that of all.
+    """
+    first_reports = plugin_list.groupBy("player").agg(
+        F.min(utc_stamp(F.col("listed_at"))).alias("first_report")
+    )
+    players = verdicts.groupBy(*RUN_KEY, "player").agg(
+        F.bool_or(F.col("prediction") == PLUGIN).alias("accused"),
+        F.bool_or(F.col("label").eqNullSafe(PLUGIN)).alias("labelled"),
+    )
+    accused, listed = F.col("accused"), F.col("first_report").isNotNull()
+    known = F.col("labelled") | (listed & (F.col("first_report") <= F.col("run_stamp")))
+    listed_among_accused = F.try_divide(F.count_if(accused & listed), F.count_if(accused))
+    return (
+        players.join(first_reports, "player", "left")
+        .where(~known)
+        .groupBy(*RUN_KEY)
+        .agg(
+            F.count_if(accused).alias("n_accused"),
+            F.count_if(accused & listed).alias("n_accused_listed"),
+            F.count_if(~accused).alias("n_cleared"),
+            F.count_if(~accused & listed).alias("n_cleared_listed"),
+            F.try_divide(listed_among_accused, F.count_if(listed) / F.count("*")).alias("lift"),
+        )
+    )
+
+
 def _marks_by_session(answers: DataFrame, mark: Column) -> DataFrame:
     """Per run and session, ``marks``: each ``model`` that answered, in order, with its ``mark``.
 

@@ -1,5 +1,6 @@
 """Ready-made queries over a folder of Parquet tables. Each takes ``(spark, data_dir)``.
 
+``data_dir`` is a path, or a ``DataFolder`` if the log has another year, login op or logout op.
 A query that also stores something takes an ``out_dir``, by default a new folder under
 ``spark.checkpoint.dir``. Beside each module, a ``_sql`` module states the same results in plain
 DuckDB SQL, with no thought for scale. The tests compare the two.

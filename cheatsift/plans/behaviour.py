@@ -5,41 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from cheatsift.models.clusters import play_styles
 from cheatsift.models.training_data import Examples, materialize_examples
 from cheatsift.operators import behaviour
+from cheatsift.operators.contacts import contact_risks
 from cheatsift.operators.lookalikes import find_lookalikes
 from cheatsift.operators.rings import login_rings
 from cheatsift.plans.game_data import GameData
+from cheatsift.sources.tables import DataDir
 
 
-def player_behaviour_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_behaviour_shift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each session against the player's previous one, to see when plugin use starts or stops."""
     return behaviour.behaviour_shifts(GameData(spark, data_dir).examples())
 
 
-def action_timing_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_timing_regularity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How machine-like the rhythm of each session is."""
     data = GameData(spark, data_dir)
     return behaviour.timing_regularity(data.events(), data.plugin_list)
 
 
-def action_sequence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_sequence_patterns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The three-step sequences that plugin scripts repeat, and how rare they are elsewhere."""
     data = GameData(spark, data_dir)
     return behaviour.sequence_patterns(data.events(), data.plugin_list, data.catalog)
 
 
-def synchronized_login_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def synchronized_login_rings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Farms of accounts that keep logging in at the same second, and how many of them are known."""
     data = GameData(spark, data_dir)
     return login_rings(data.events(data.log_format.login_op), data.plugin_list)
 
 
-def lookalike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_risk_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Suspicion spread from known plugin users along their dealings, to find who receives."""
+    data = GameData(spark, data_dir)
+    return contact_risks(data.log, data.catalog, data.plugin_list)
+
+
+def lookalike_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sessions labelled ordinary with a similarity of 0.95 to another player's plugin session."""
     data = GameData(spark, data_dir)
     return find_lookalikes(data.examples(), data.catalog.width)
 
 
-def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sessions in eight play styles, to reveal script families and where plugin users gather."""
     data = GameData(spark, data_dir)
     return play_styles(Examples.of(materialize_examples(data.examples()), data.catalog.width))

@@ -4,31 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cheatsift.operators import cases
 from cheatsift.plans.game_data import GameData
+from cheatsift.sources.tables import DataDir
 
 
-def plugin_users_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def plugin_users_by_date(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The list of known plugin users, grouped by date."""
     return cases.players_by_date(GameData(spark, data_dir).plugin_list)
 
 
-def plugin_list_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def plugin_cases(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The same list with one row per date and player, which suits a game of any size."""
+    return cases.distinct_cases(GameData(spark, data_dir).plugin_list)
+
+
+def plugin_list_outcomes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every known case, traced to the stage where it enters the labelled features or is lost."""
     data = GameData(spark, data_dir)
     return cases.case_outcomes(data.sessions(), data.plugin_list)
 
 
-def repeat_offender_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_offender_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each known plugin user's record, and whether the account played on after its last offence."""
     data = GameData(spark, data_dir)
     return cases.offender_history(data.sessions(), data.plugin_list)
 
 
-def plugin_prevalence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def plugin_prevalence_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How widespread plugin use is by server and date, with totals for each and overall."""
     data = GameData(spark, data_dir)
     return cases.prevalence_rollup(data.events(), data.plugin_list)
 
 
-def plugin_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def plugin_report_delay(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many days reports trail play, to decide when a date's labels are fit for training."""
     return cases.report_delays(GameData(spark, data_dir).plugin_list)

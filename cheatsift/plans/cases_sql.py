@@ -8,11 +8,13 @@ SELECT d, count(*) AS n_entries, count(DISTINCT player) AS n_players,
 FROM plugin_list WHERE d IS NOT NULL AND player IS NOT NULL GROUP BY d
 """
 
+PLUGIN_CASES = """
+SELECT player, d, count(*) AS n_entries
+FROM plugin_list WHERE d IS NOT NULL AND player IS NOT NULL GROUP BY player, d
+"""
+
 PLUGIN_LIST_OUTCOMES = f"""{SESSIONS},
-listed AS (
-    SELECT player, d, count(*) AS n_entries
-    FROM plugin_list WHERE d IS NOT NULL AND player IS NOT NULL GROUP BY player, d
-)
+listed AS ({PLUGIN_CASES})
 SELECT player, d, n_entries,
        coalesce(status, if(player IN (SELECT player FROM sessions),
                            'other_dates_only', 'unknown_player')) AS outcome,

@@ -10,40 +10,40 @@ from cheatsift.operators.catalog import load_catalog
 from cheatsift.operators.sessions import usable
 from cheatsift.plans.game_data import GameData
 from cheatsift.runtime import scratch_folder
-from cheatsift.sources.tables import read_table
+from cheatsift.sources.tables import DataDir, read_table
 
 
-def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each usable session's label and its hourly rate of every tracked op."""
     data = GameData(spark, data_dir)
     return features.rate_features(data.labelled(data.usable_with_counts()))
 
 
-def session_action_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_action_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The non-zero counts and rates in long form, for analysts and for large catalogs."""
     data = GameData(spark, data_dir)
     rates = data.catalog.name_slots(features.action_rates(data.usable_with_counts(dense=False)))
     return rates.select(*SESSION_KEY, "op", "slot", "cnt", "rate")
 
 
-def normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each session's rates scaled to length 1, as every classifier receives them."""
     return GameData(spark, data_dir).examples()
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each labelled session's bucket and side in the 70/30 split, the same on any cluster."""
     data = GameData(spark, data_dir)
     return features.with_split(data.labelled(usable(data.sessions()).select(*SESSION_KEY)))
 
 
-def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_class_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The plugin users and ordinary players on each side of the split."""
     return features.class_counts(train_test_split(spark, data_dir))
 
 
 def saved_features_read(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Stored LibSVM text as labelled vectors of width 200. Malformed lines are set aside."""
     lines = read_table(spark, data_dir, "saved_features")
@@ -51,11 +51,12 @@ def saved_features_read(
 
 
 def catalog_change_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Features stored under the current and the revised lookup, and how each session changes."""
     data = GameData(spark, data_dir)
     versions = FeatureVersions(spark, out_dir or scratch_folder(spark, "feature-versions"))
     for version, lookup in enumerate(("op_lookup", "op_lookup_next"), start=1):
-        versions.build(version, data.log, load_catalog(data.table(lookup)), data.plugin_list)
+        catalog = load_catalog(data.table(lookup), data.log_format)
+        versions.build(version, data.log, catalog, data.plugin_list)
     return versions.changes(old=1, new=2)

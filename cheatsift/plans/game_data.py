@@ -4,24 +4,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cheatsift.conventions import DEFAULT_LOG_FORMAT, LogFormat
 from cheatsift.models.training_data import Split
 from cheatsift.operators.catalog import Catalog, load_catalog
 from cheatsift.operators.features import unit_features
 from cheatsift.operators.labels import with_date_listed, with_label
 from cheatsift.operators.parsing import parse_events, parse_events_of
 from cheatsift.operators.sessions import sessionize, sessionize_with_counts, usable
-from cheatsift.sources.tables import read_table
+from cheatsift.sources.tables import DataDir, DataFolder, read_table
 
 
 class GameData:
     """Lazy views of one data folder. Only the catalog and the split compute anything."""
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, log_format: LogFormat = DEFAULT_LOG_FORMAT
-    ) -> None:
+    def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
         self._spark, self._data_dir = spark, data_dir
-        self.log_format = log_format
+        self.log_format = DataFolder.of(data_dir).log_format
 
     def table(self, name: str) -> DataFrame:
         """One of the folder's tables."""

@@ -7,27 +7,28 @@ from cheatsift.operators import log_quality, sketches
 from cheatsift.operators.parsing import line_fields
 from cheatsift.plans.game_data import GameData
 from cheatsift.runtime import scratch_folder
+from cheatsift.sources.tables import DataDir
 
 
-def op_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def op_catalog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each tracked op with its player field and feature slot. Flaws of the lookup are logged."""
     return GameData(spark, data_dir).catalog.table
 
 
-def log_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_line_fields(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The op, stamp and player of every line, each null where it cannot be found."""
     data = GameData(spark, data_dir)
     return line_fields(data.log, data.catalog).select("line_id", "op", "stamp", "player")
 
 
-def log_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def log_events(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """The lines with a stamp, a tracked op and a player, stored as a table partitioned by date."""
     data = GameData(spark, data_dir)
     return store_events(data.log, data.catalog, out_dir or scratch_folder(spark, "events"))
 
 
 def log_reject_quarantine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Every line that gives no event, stored whole under its reason, to trace lost data."""
     data = GameData(spark, data_dir)
@@ -36,34 +37,34 @@ def log_reject_quarantine(
     return rejects.select("line_id", "server", "reason", "line")
 
 
-def op_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def op_coverage_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The log's ops against the catalog, to find busy untracked ops and dead tracked ones."""
     data = GameData(spark, data_dir)
     return log_quality.op_coverage(data.log, data.catalog)
 
 
-def player_index_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_index_discovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The player field that the log suggests for each op, to extend and correct the lookup."""
     data = GameData(spark, data_dir)
     return log_quality.discover_player_indexes(data.log, data.catalog)
 
 
-def resent_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_line_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sessions distorted by lines delivered twice, with and without those copies."""
     data = GameData(spark, data_dir)
     return log_quality.resend_impact(data.log, data.catalog)
 
 
-def log_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_delivery_lag(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How late each server's events land, to decide when a date is complete enough to process."""
     return log_quality.delivery_lag(GameData(spark, data_dir).events())
 
 
-def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_players(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated distinct players per date and op, with totals over either and both."""
     return sketches.active_players(GameData(spark, data_dir).events())
 
 
-def approx_heavy_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_players(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The accounts that write about one percent of a date's events, or more."""
     return sketches.heavy_players(GameData(spark, data_dir).events())

@@ -10,79 +10,86 @@ from cheatsift.operators import curves, evaluation, verdicts
 from cheatsift.operators.verdicts import RUN_KEY, without_copies
 from cheatsift.runtime import scratch_folder
 from cheatsift.sinks.reports import Reports
-from cheatsift.sources.tables import read_table
+from cheatsift.sources.tables import DataDir, read_table
 
 
 def score_metrics_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """The areas under the ROC and precision-recall curves, written with those per model and run."""
     return _reports(spark, out_dir).write_scores(_scores(spark, data_dir))
 
 
 def prediction_metrics_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Accuracy, precision, recall and F1, written per model and run."""
     return _reports(spark, out_dir).write_predictions(_predictions(spark, data_dir))
 
 
-def threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_curves(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Precision, recall and F-measure at every distinct score of each model and run."""
     return curves.threshold_curve(curves.curve_points(_scores(spark, data_dir), RUN_KEY), RUN_KEY)
 
 
-def approx_score_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_areas(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A ROC curve of at most 1,002 points per model and run, small enough for a dashboard."""
-    return curves.short_roc_curves(curves.curve_points(_scores(spark, data_dir), RUN_KEY), RUN_KEY)
+    points = curves.coarse_curve_points(_scores(spark, data_dir), RUN_KEY)
+    return curves.short_roc_curves(points, RUN_KEY)
 
 
-def ban_threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+def ban_threshold_choice(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The score cuts that catch most plugin users while 80, 90 or 99% of accusations are right."""
     points = curves.curve_points(without_copies(_scores(spark, data_dir)), RUN_KEY)
     return curves.ban_thresholds(points, RUN_KEY)
 
 
-def plugin_class_metrics_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def plugin_class_metrics_by_date(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Catches, misses and wrong accusations per date, which the standard metrics do not show."""
     return evaluation.plugin_metrics(without_copies(_predictions(spark, data_dir)), [*RUN_KEY, "d"])
 
 
-def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_calibration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether the logistic model's probabilities match the observed share of ordinary players."""
     probabilities = _scores(spark, data_dir).where(F.col("model") == "logistic")
     return evaluation.calibration(without_copies(probabilities), ["run_stamp"])
 
 
-def daily_top_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_suspects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each model's twenty most suspicious players per date who are not yet known plugin users."""
     return verdicts.top_suspects(_scores(spark, data_dir))
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Scoring and predicting models on one scale, within each run and from run to run."""
     return verdicts.leaderboard(_verdicts(spark, data_dir))
 
 
-def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_disagreement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every two predicting models of a run on the same sessions, to tell if one is better."""
     return verdicts.disagreement(_predictions(spark, data_dir))
 
 
-def ensemble_vote_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_vote_verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The majority verdict of a run's models on each session, with those that accuse."""
     return verdicts.majority_vote(_verdicts(spark, data_dir))
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def accusation_follow_up(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Whether players accused before any report were listed later more often than those cleared."""
+    plugin_list = read_table(spark, data_dir, "plugin_list")
+    return verdicts.follow_up(_verdicts(spark, data_dir), plugin_list)
+
+
+def _scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "past_scores")
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _predictions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "past_predictions")
 
 
-def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return verdicts.hard_verdicts(_scores(spark, data_dir), _predictions(spark, data_dir))
 
 

@@ -136,3 +136,23 @@ SELECT run_stamp, a.model AS model_a, b.model AS model_b, count(*) AS n_shared,
 FROM marks a JOIN marks b USING (run_stamp, player, d) WHERE a.model < b.model
 GROUP BY run_stamp, a.model, b.model
 """
+
+ACCUSATION_FOLLOW_UP = f"""{_VERDICTS},
+followed AS (
+    SELECT run_stamp, model, player, bool_or(verdict = 0) AS accused,
+           EXISTS (FROM plugin_list p WHERE p.player = v.player) AS listed
+    FROM verdicts v
+    WHERE NOT EXISTS (
+        FROM plugin_list p
+        WHERE p.player = v.player AND strftime(listed_at, '%Y%m%d%H%M%S') <= run_stamp
+    )
+    GROUP BY run_stamp, model, player HAVING count(*) FILTER (label = 0) = 0
+)
+SELECT run_stamp, model,
+       count(*) FILTER (accused) AS n_accused,
+       count(*) FILTER (accused AND listed) AS n_accused_listed,
+       count(*) FILTER (NOT accused) AS n_cleared,
+       count(*) FILTER (listed AND NOT accused) AS n_cleared_listed,
+       n_accused_listed / nullif(n_accused, 0) / nullif(avg(listed::INT), 0) AS lift
+FROM followed GROUP BY run_stamp, model
+"""

@@ -4,43 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cheatsift.operators import libsvm, rate_statistics, sketches
 from cheatsift.plans.game_data import GameData
+from cheatsift.sources.tables import DataDir
 
 
-def op_rate_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def op_rate_class_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often plugin users and ordinary players perform each tracked op."""
     data = GameData(spark, data_dir)
     sessions = data.labelled(data.usable_with_counts(dense=False))
     return rate_statistics.class_profile(sessions, data.catalog)
 
 
-def op_rate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+def op_rate_separation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How well each op's rate alone tells the two apart, to choose what to track."""
     data = GameData(spark, data_dir)
     sessions = data.labelled(data.usable_with_counts(dense=False))
     return rate_statistics.separation(sessions, data.catalog)
 
 
-def op_rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def op_rate_correlation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The correlation between the rates of every two ops, to find redundant features."""
     data = GameData(spark, data_dir)
     return rate_statistics.correlations(data.usable_with_counts(), data.catalog)
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per op, how far play has moved from the stored features that older models learned from."""
     data = GameData(spark, data_dir)
     old = libsvm.sparse_examples(libsvm.parse_lines(data.table("saved_features")))
     return rate_statistics.drift(data.usable_with_counts(dense=False), old, data.catalog)
 
 
-def rate_outlier_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_outlier_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sessions faster than 99% of ordinary ones in three or more ops, with those as evidence."""
     data = GameData(spark, data_dir)
     sessions = data.labelled(data.usable_with_counts(dense=False))
     return rate_statistics.outlier_sessions(sessions, data.catalog)
 
 
-def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rate_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated cuts that divide each op's rate into 32 equally filled bins."""
     data = GameData(spark, data_dir)
     return sketches.rate_quantiles(data.usable_with_counts(), data.catalog)

@@ -6,32 +6,33 @@ from cheatsift.operators import stints
 from cheatsift.operators.cases import session_funnel
 from cheatsift.operators.sessions import SESSION_COLUMNS, rank_by_duration
 from cheatsift.plans.game_data import GameData
+from cheatsift.sources.tables import DataDir
 
 
-def player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One session per player and date, with its logins, logouts, hours online and status."""
     return GameData(spark, data_dir).sessions().select(*SESSION_COLUMNS)
 
 
-def session_duration_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_duration_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All balanced sessions ranked by hours online, to expose absurdly long and negative ones."""
     return rank_by_duration(GameData(spark, data_dir).sessions())
 
 
-def session_funnel_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_funnel_by_date(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per date, how many sessions survive each validation stage, and whether the list covers it."""
     data = GameData(spark, data_dir)
     return session_funnel(data.sessions(), data.plugin_list, data.log_format)
 
 
-def login_logout_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_logout_stints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Logins paired with logouts across dates, and the unmatched ones that unbalance sessions."""
     data = GameData(spark, data_dir)
     events = data.events(data.log_format.login_op, data.log_format.logout_op)
     return stints.pair_logins(events)
 
 
-def overnight_online_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def overnight_online_hours(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Hours online per calendar day, including the play across midnight that validation drops."""
     data = GameData(spark, data_dir)
     return stints.online_hours(data.events())

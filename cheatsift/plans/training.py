@@ -12,104 +12,110 @@ from cheatsift.models.training_data import Examples
 from cheatsift.models.unlisted import estimate_unlisted
 from cheatsift.plans.game_data import GameData
 from cheatsift.runtime import local_frame, scratch_folder
-from cheatsift.sources.tables import read_table
+from cheatsift.sources.tables import DataDir, read_table
 
 
-def svm_train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def svm_train_evaluate(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+) -> DataFrame:
     """The linear SVM's margin for each test session. Writes its areas and curves."""
     return _train_evaluate(SVM, spark, data_dir, out_dir)
 
 
 def logistic_train_evaluate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """The probability that each test session is ordinary. Writes the model's areas and curves."""
     return _train_evaluate(LOGISTIC, spark, data_dir, out_dir)
 
 
 def tree_train_evaluate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """The decision tree's verdict on each test session. Writes its four metrics."""
     return _train_evaluate(TREE, spark, data_dir, out_dir)
 
 
 def forest_train_evaluate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """The random forest's verdict on each test session. Writes its four metrics."""
     return _train_evaluate(FOREST, spark, data_dir, out_dir)
 
 
 def bayes_train_evaluate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """The verdict of naive Bayes on each test session. Writes its four metrics."""
     return _train_evaluate(BAYES, spark, data_dir, out_dir)
 
 
 def retrain_from_saved_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """The metrics of the four standard classifiers, trained on stored features without the logs."""
     lines = read_table(spark, data_dir, "saved_features")
     return retrain(lines, out_dir or scratch_folder(spark, "retrain"))
 
 
-def svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def svm_weights(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each op's weight in the SVM fitted to convergence. Negative weights point to plugin use."""
     data = GameData(spark, data_dir)
     return explain.svm_weight_table(data.split().train, data.catalog)
 
 
-def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_weights(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each op's weight in logistic regression fitted to convergence."""
     data = GameData(spark, data_dir)
     return explain.logistic_weight_table(data.split().train, data.catalog)
 
 
-def bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def bayes_parameters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The naive Bayes model: each label's prior and each op's smoothed share."""
     data = GameData(spark, data_dir)
     return explain.bayes_parameter_table(data.split().train, data.catalog)
 
 
-def forest_op_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_op_importance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The tracked ops, ranked by how much the random forest relies on them."""
     data = GameData(spark, data_dir)
     return explain.forest_importance_table(data.split().train, data.catalog)
 
 
-def tree_rules_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_rules_export(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The decision tree as rules over named ops, so that staff can explain an accusation."""
     data = GameData(spark, data_dir)
     return explain.tree_rule_table(data.split().train, data.catalog)
 
 
-def bayes_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bayes_daily_backtest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How daily retraining would have done: each listed date judged by the dates before it."""
     data = GameData(spark, data_dir)
     return daily_backtest(data.examples_with_date_listed().where("date_listed"), data.catalog.width)
 
 
-def player_fold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session scored by a model that never saw its player, as a new account would be."""
-    data = GameData(spark, data_dir)
-    return experiments.cross_validate_by_player(data.examples(), data.catalog.width)
+def player_fold_cross_validation(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
+) -> DataFrame:
+    """Every session scored by a model that never saw its player. Writes each fold's areas."""
+    data, run = GameData(spark, data_dir), Run(spark, out_dir or scratch_folder(spark, "folds"))
+    scores = experiments.cross_validate_by_player(data.examples(), data.catalog.width)
+    experiments.report_folds(scores, run.reports, run.stamp)
+    return scores
 
 
-def svm_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def svm_penalty_search(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The SVM's penalty, chosen within the train side so that the test side stays untouched."""
     return experiments.search_svm_penalty(GameData(spark, data_dir).split().train)
 
 
-def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weighted_logistic(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Test verdicts of a logistic model that does not overlook the rare plugin users."""
     return experiments.class_weighted_answers(GameData(spark, data_dir).split())
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Scores for the dates the list lacks, from an SVM stored after training on all other dates."""
     data, out_dir = GameData(spark, data_dir), out_dir or scratch_folder(spark, "scoring")
@@ -119,7 +125,7 @@ def saved_model_scoring(
     return local_frame(spark, [], scoring.SCORE_SCHEMA)
 
 
-def suspect_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_evidence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each suspect on a date the list lacks, the three ops that weigh most against them."""
     data = GameData(spark, data_dir)
     examples = scoring.scoring_examples(data.events(), data.catalog, data.plugin_list)
@@ -127,15 +133,16 @@ def suspect_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.evidence_table(train, examples.where("NOT date_listed"), data.catalog)
 
 
-def unlisted_plugin_user_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_plugin_user_estimate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many ordinary sessions are uncaught plugin use, and the metrics corrected for that."""
     data = GameData(spark, data_dir)
     return estimate_unlisted(data.examples_with_date_listed(), data.catalog.width)
 
 
 def _train_evaluate(
-    classifier: Classifier, spark: SparkSession, data_dir: str, out_dir: str | None
+    classifier: Classifier, spark: SparkSession, data_dir: DataDir, out_dir: str | None
 ) -> DataFrame:
     run = Run(spark, out_dir or scratch_folder(spark, classifier.name))
-    answers = run.train_and_report(classifier, GameData(spark, data_dir).split())
+    answers = classifier.test(GameData(spark, data_dir).split())
+    run.report(classifier, answers)
     return answers.select(*SESSION_KEY, "label", classifier.answer_column)

@@ -1,11 +1,12 @@
 """Outputs kept as plain text: LibSVM features and session audits.
 
-Each goes to ``n_files`` files. Without that number it goes to five, or to as many more as keep each
-file, and so each writing task, to about half a gigabyte. The rows are counted for that, so they
-should come from storage.
+Each goes to ``n_files`` files, five by default. ``"auto"`` takes as many as keep each file, and so
+each writing task, to about half a gigabyte. The rows are counted for that, so they should come from
+storage.
 """
 
 import math
+from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from cheatsift.conventions import SESSION_KEY
 from cheatsift.sinks.ownership import replacing_writer
 
+FileCount = int | Literal["auto"]
+
 DEFAULT_FILES = 5
 MAX_FILE_BYTES = 512 * 2**20
 
@@ -25,29 +28,35 @@ _KEY_LINE = r"\A\(([^,]*),([^,]*)\)()\z"
 _DURATION_LINE = r"\A\(\(([^,]*),([^,]*)\),([^,]*)\)\z"
 
 
-def _files_for(rows: DataFrame, line_bytes: int) -> int:
-    return max(DEFAULT_FILES, math.ceil(rows.count() * line_bytes / MAX_FILE_BYTES))
+def _files_for(n_files: FileCount, rows: DataFrame, line_bytes: int) -> int:
+    if n_files != "auto":
+        return n_files
+    return max(1, math.ceil(rows.count() * line_bytes / MAX_FILE_BYTES))
 
 
-def write_libsvm(features: DataFrame, width: int, path: str, n_files: int | None = None) -> None:
+def write_libsvm(
+    features: DataFrame, width: int, path: str, n_files: FileCount = DEFAULT_FILES
+) -> None:
     """One line per session: its label, then ``index:value`` for all ``width`` slots, zeros too."""
-    n_files = n_files or _files_for(features, width * _LIBSVM_ENTRY_BYTES)
+    n_files = _files_for(n_files, features, width * _LIBSVM_ENTRY_BYTES)
     labelled = features.repartition(n_files, *SESSION_KEY).select(
         "label", array_to_vector("features").alias("features")
     )
     replacing_writer(labelled, path).format("libsvm").save(path)
 
 
-def write_session_keys(sessions: DataFrame, path: str, n_files: int | None = None) -> None:
+def write_session_keys(sessions: DataFrame, path: str, n_files: FileCount = DEFAULT_FILES) -> None:
     """One line per session, in no order."""
-    n_files = n_files or _files_for(sessions, _AUDIT_LINE_BYTES)
+    n_files = _files_for(n_files, sessions, _AUDIT_LINE_BYTES)
     lines = sessions.select(F.format_string("(%s,%s)", *SESSION_KEY).alias("line"))
     replacing_writer(lines.repartition(n_files, "line"), path).text(path)
 
 
-def write_session_durations(sessions: DataFrame, path: str, n_files: int | None = None) -> None:
+def write_session_durations(
+    sessions: DataFrame, path: str, n_files: FileCount = DEFAULT_FILES
+) -> None:
     """One line per session. Read in the order of their names, the files run from long to short."""
-    n_files = n_files or _files_for(sessions, _AUDIT_LINE_BYTES)
+    n_files = _files_for(n_files, sessions, _AUDIT_LINE_BYTES)
     order = [F.desc("duration_h"), *SESSION_KEY]
     lines = (
         sessions.repartitionByRange(n_files, *order)

@@ -3,6 +3,7 @@
 import pytest
 
 from cheatsift.cli import main
+from cheatsift.sinks.reports import Reports
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.made_up import UNLISTED_DATE, write_parquet
@@ -67,3 +68,32 @@ def test_help_describes_every_query(run, capsys):
     with pytest.raises(SystemExit):
         run("query", "--help")
     assert "ban_threshold_choice: The score cuts" in capsys.readouterr().out
+
+
+def test_the_queries_on_past_runs_judge_the_runs_of_detect(run, spark, raw_inputs, tmp_path):
+    for stamp in ("monday", "tuesday", "tuesday"):
+        run("detect", "--models", "svm", "bayes", **vars(raw_inputs), out=tmp_path, run_stamp=stamp)
+    run("query", "model_leaderboard", data=tmp_path, out=tmp_path)
+
+    board = spark.read.parquet(f"{tmp_path}/model_leaderboard").collect()
+    assert len(board) == 4 and len({row.n for row in board}) == 1
+    [bayes] = [row for row in board if (row.run_stamp, row.model) == ("tuesday", "bayes")]
+    written = Reports(spark, f"{tmp_path}/reports").read_metrics("bayes", "tuesday").collect()
+    assert ("bayes", "accuracy", bayes.accuracy) in written
+    assert bayes.prev_accuracy == bayes.accuracy
+
+
+def test_a_log_of_another_format_is_imported_queried_and_streamed(run, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    visit = ["2020-05-01 10:00:00 LOGIN|[1000001],u1", "2020-05-01 12:30:00 LOGIN|[1000002],u1"]
+    (logs / "day.log").write_text("\n".join(visit))
+    (tmp_path / "ops.csv").write_text("1000001,1\n1000002,1\n")
+    (tmp_path / "list.csv").write_text("")
+    inputs = {"logs": logs, "op_lookup": tmp_path / "ops.csv"}
+    log_format = {"year": 2020, "login_op": "1000001", "logout_op": "1000002"}
+
+    run("import-inputs", **inputs, plugin_list=tmp_path / "list.csv", out=tmp_path / "tables")
+    assert "2.5|usable" in run("query", "player_sessions", data=tmp_path / "tables", **log_format)
+    assert "[0.4, 0.4]" in run("query", "labelled_features", data=tmp_path / "tables", **log_format)
+    assert "2.5|usable" in run("stream", "sessions", **inputs, out=tmp_path / "live", **log_format)

@@ -12,7 +12,6 @@ from cheatsift.operators import curves
 from cheatsift.operators.evaluation import prediction_metrics
 from cheatsift.runtime import local_frame
 from cheatsift.sinks.reports import Reports, run_stamp_or_now
-from tests import brute_force
 from tests.compare import assert_rows
 
 SCORES = [(0.9, 1.0), (0.8, 0.0), (0.8, 1.0), (0.3, 0.0)]
@@ -24,10 +23,15 @@ def points_of(spark, scores):
     return curves.curve_points(local_frame(spark, scores, "score double, label double"), [])
 
 
-def noisy_scores(n: int) -> list[tuple[float, float]]:
+def short_curve_of(spark, scores):
+    rows = local_frame(spark, scores, "score double, label double")
+    return curves.short_roc_curves(curves.coarse_curve_points(rows, []), [])
+
+
+def noisy_scores(n: int, ordinary_share: float = 0.8) -> list[tuple[float, float]]:
     """A third of the rows tie on one score."""
     rng = random.Random(5)
-    labels = [float(rng.random() < 0.8) for _ in range(n)]
+    labels = [float(rng.random() < ordinary_share) for _ in range(n)]
     return [(0.25 if rng.random() < 1 / 3 else rng.gauss(label, 1), label) for label in labels]
 
 
@@ -45,9 +49,10 @@ def test_the_precision_curve_can_start_at_one(spark):
 
 @pytest.mark.parametrize("label", [0.0, 1.0])
 def test_a_single_label_gives_areas_equal_to_that_label(spark, label):
-    points = points_of(spark, [(0.1, label), (0.2, label)])
+    scores = [(0.1, label), (0.2, label)]
+    points = points_of(spark, scores)
     assert_rows(curves.curve_areas(points, []).select("auc", "aupr"), [(label, label)])
-    short = curves.short_roc_curves(points, []).select("approx_auc", "approx_aupr")
+    short = short_curve_of(spark, scores).select("approx_auc", "approx_aupr")
     assert_rows(short, [(label, label)])
 
 
@@ -62,21 +67,30 @@ def test_areas_equal_those_of_the_spark_evaluator(spark):
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_a_short_curve_has_few_exact_points_and_nearly_the_same_area(spark):
-    scores = noisy_scores(6000)
-    short = curves.short_roc_curves(points_of(spark, scores + INVALID), []).first()
+@pytest.mark.parametrize(
+    "ordinary_share, digits",
+    [(0.8, 9), (0.8, 1), (0.002, 9), (0.998, 9)],
+    ids=["one large tie", "only ties", "rare ordinary players", "rare plugin users"],
+)
+def test_a_short_curve_has_few_exact_points_and_nearly_the_same_areas(
+    spark, ordinary_share, digits
+):
+    scores = [(round(x, digits), label) for x, label in noisy_scores(40_000, ordinary_share)]
+    short = short_curve_of(spark, scores + INVALID).first()
 
     values, labels = np.array(scores).T
-    exact = {
-        tuple(round(float((values[labels == label] >= cut).mean()), 9) for label in (0, 1))
-        for cut in [*values, math.inf]
-    }
-    path = [(round(x, 9), round(y, 9)) for x, y in zip(short.fpr, short.recall, strict=True)]
-    assert short.n == len(scores) and 100 < len(path) <= 1002
+    cuts = [*values, math.inf]
+    by_label = (np.sort(values[labels == label]) for label in (0, 1))
+    exact = set(zip(*((len(own) - np.searchsorted(own, cuts)) / len(own) for own in by_label)))
+    path = list(zip(short.fpr, short.recall, strict=True))
+    assert short.n == len(scores) and 30 < len(path) <= 1002
     assert set(path) <= exact and (path[0], path[-1]) == ((0, 0), (1, 1))
     assert short.fpr == sorted(short.fpr) and short.recall == sorted(short.recall)
     assert short.approx_auc == pytest.approx(np.trapezoid(short.recall, short.fpr))
-    assert short.approx_auc == pytest.approx(brute_force.auc(values, labels), abs=0.002)
+
+    areas = curves.curve_areas(points_of(spark, scores), []).first()
+    assert short.approx_auc == pytest.approx(areas.auc, abs=0.002)
+    assert short.approx_aupr == pytest.approx(areas.aupr, abs=0.002)
 
 
 def test_a_higher_cut_may_qualify_where_a_lower_one_fails(spark):

@@ -61,10 +61,12 @@ def test_exported_features_read_back_the_same_after_a_rerun(
     assert f"The plugin list lacks ['{UNLISTED_DATE}']" in caplog.text
 
 
-def test_large_outputs_get_more_files_unless_a_number_is_given(data, tmp_path, monkeypatch):
+def test_the_number_of_files_follows_the_size_only_on_request(data, tmp_path, monkeypatch):
     monkeypatch.setattr(text, "MAX_FILE_BYTES", 4000)
-    text.write_session_keys(data.sessions(), str(tmp_path / "sized"))
+    text.write_session_keys(data.sessions(), str(tmp_path / "default"))
+    text.write_session_keys(data.sessions(), str(tmp_path / "sized"), n_files="auto")
     text.write_session_keys(data.sessions(), str(tmp_path / "given"), n_files=2)
+    assert len(parts(tmp_path / "default")) == 5
     assert len(parts(tmp_path / "sized")) > 5 and len(parts(tmp_path / "given")) == 2
     assert sorted(lines_in(tmp_path / "sized")) == sorted(lines_in(tmp_path / "given"))
 

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cheatsift.models import experiments, explain, logistic, svm
-from cheatsift.models.classifiers import BAYES, CLASSIFIERS, SCORE, SVM, TREE
+from cheatsift.models import experiments, explain, logistic
+from cheatsift.models.classifiers import BAYES, CLASSIFIERS, LOGISTIC, SCORE, SVM, TREE
 from cheatsift.models.clusters import play_styles
 from cheatsift.models.training_data import Examples, Split, materialize_examples
 from cheatsift.models.unlisted import estimate_unlisted
 from cheatsift.plans import training
 from cheatsift.plans.game_data import GameData
 from cheatsift.runtime import local_frame
+from cheatsift.sinks.reports import Reports
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.made_up import ACTIONS, OPS
@@ -88,6 +89,35 @@ def test_class_weights_lift_the_recall_of_plugin_users(sample_split):
     assert min(brute_force.recalls(predictions, labels)) >= 0.82
 
 
+def test_clusters_of_the_sample_tables_are_tight(sample_split):
+    distances = np.array(play_styles(sample_split.train)["cluster", "distance"].collect())
+    x = Arrays.of(sample_split.train.rows).x
+    assert set(distances[:, 0]) == set(range(8))
+    assert (distances[:, 1] ** 2).sum() <= 0.87 * ((x - x.mean(axis=0)) ** 2).sum()
+
+
+def test_forest_importances_follow_the_best_single_cuts(spark, sample_root, sample_split):
+    sample, gains = Arrays.of(sample_split.train.rows), []
+    n, n_plugin = len(sample.labels), (sample.labels == 0).sum()
+    for values in sample.x.T:
+        order = np.argsort(values)
+        n_left = np.flatnonzero(np.diff(values[order])) + 1
+        plugin_left = np.cumsum(sample.labels[order] == 0)[n_left - 1]
+        remaining = gini(n_left, plugin_left) + gini(n - n_left, n_plugin - plugin_left)
+        gains.append((gini(n, n_plugin) - remaining).max(initial=0))
+    catalog = GameData(spark, f"{sample_root}/sf0.1").catalog
+    table = explain.forest_importance_table(sample_split.train, catalog).orderBy("slot")
+    assert np.corrcoef(gains, [row.importance for row in table.collect()])[0, 1] >= 0.6
+
+
+def test_models_retrained_on_the_sample_features_are_good(spark, sample_root, tmp_path):
+    summary = training.retrain_from_saved_features(spark, f"{sample_root}/sf0.1", str(tmp_path))
+    values = {(row.model, row.metric): row.value for row in summary.collect()}
+    counts = spark.read.csv(f"{tmp_path}/runs/*/class_counts", header=True).where("split = 'test'")
+    assert min(values["svm", "AUC"], values["logistic", "AUC"]) >= 0.9
+    assert values["tree", "accuracy"] > max(float(row.share) for row in counts.collect())
+
+
 def test_svm_weights_reach_the_least_objective(split, catalog, train):
     rows = in_slot_order(explain.svm_weight_table(split.train, catalog))
     weights = np.array([row.weight for row in rows])
@@ -99,19 +129,7 @@ def test_svm_weights_reach_the_least_objective(split, catalog, train):
     assert weights[OPS.index(UNUSED_OP)] == 0 and rows[0].n_train == len(train.keys)
 
 
-def test_vectors_too_wide_for_newton_steps_still_get_an_svm(split, train, monkeypatch):
-    least = SVM.fit(split.train).objective
-    monkeypatch.setattr(svm, "MAX_NEWTON_WIDTH", 0)
-    fit = SVM.fit(split.train)
-    reached = brute_force.svm_objective(train.x, train.labels, fit.weights, 0.01)
-    assert fit.objective == pytest.approx(reached) and reached <= 1.02 * least
-
-
-@pytest.mark.parametrize("max_newton_width", [1024, 0])
-def test_logistic_weights_reach_the_least_loss(
-    split, catalog, train, monkeypatch, max_newton_width
-):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", max_newton_width)
+def test_logistic_weights_reach_the_least_loss(split, catalog, train):
     rows = in_slot_order(explain.logistic_weight_table(split.train, catalog))
     weights = np.array([row.weight for row in rows])
     best = brute_force.best_logistic(train.x, train.labels)
@@ -133,6 +151,42 @@ def test_logistic_weights_on_degenerate_sessions(spark, plugin_vector, least_los
     assert np.isfinite(fit.weights).all() and fit.weights[2] == 0
 
 
+def examples_of(spark, x: np.ndarray, labels: np.ndarray) -> Examples:
+    rows = local_frame(spark, zip(labels, x.tolist()), "label double, features array<double>")
+    return Examples.of(materialize_examples(rows), x.shape[1])
+
+
+@pytest.mark.parametrize("width", [2, 1024, 1025])
+def test_constant_features_are_fitted_at_every_width(spark, width):
+    """Sessions of one login and one logout, a tenth of them listed, among unused ops."""
+    x = np.zeros((200, width))
+    x[:, [0, -1]] = 0.5**0.5
+    examples = examples_of(spark, x, (np.arange(200) % 10 > 0).astype(float))
+
+    fit = SVM.fit(examples)
+    assert fit.objective == pytest.approx(0.1 * 2 + 0.005, rel=0.002)
+    assert not fit.weights[1:-1].any()
+    least_loss = -0.1 * np.log(0.1) - 0.9 * np.log(0.9)
+    assert logistic.fit_logistic(examples).log_loss == pytest.approx(least_loss, abs=1e-5)
+    answer = LOGISTIC.answer(LOGISTIC.fit(examples), examples.rows).first()
+    assert answer.score == pytest.approx(0.9, abs=0.005)
+
+
+def test_far_more_ops_in_use_than_directions_per_pass(spark, caplog):
+    rng = np.random.default_rng(1)
+    styles = rng.gamma(0.3, 1, (12, 300)) / np.arange(1, 301) ** 0.3
+    style = rng.integers(12, size=3000)
+    x = brute_force.unit_vectors(np.column_stack([rng.poisson(styles[style]), np.ones((3000, 2))]))
+    labels = (rng.random(3000) < np.where(style < 3, 0.3, 0.85)).astype(float)
+    examples = examples_of(spark, x, labels)
+
+    best = brute_force.best_svm(x, labels, 0.01, n_passes=40)
+    assert SVM.fit(examples).objective <= 1.005 * brute_force.svm_objective(x, labels, best, 0.01)
+    least_loss = brute_force.log_loss(x, labels, brute_force.best_logistic(x, labels))
+    assert logistic.fit_logistic(examples, tolerance=1e-5).log_loss <= least_loss + 0.001
+    assert "without converging" not in caplog.text
+
+
 @pytest.mark.parametrize(
     "query, to_margin",
     [
@@ -231,6 +285,17 @@ def test_a_fold_is_scored_without_its_own_labels(data):
     assert_rows(after, before.collect())
 
 
+def test_the_areas_of_every_fold_are_stored(spark, world_dir, tmp_path):
+    rows = training.player_fold_cross_validation(spark, world_dir, str(tmp_path)).collect()
+    [stamp] = {path.name.partition("=")[2] for path in tmp_path.glob("reports/*/run_stamp=*")}
+    reports = Reports(spark, f"{tmp_path}/reports")
+    for fold in range(5):
+        metrics = dict(reports.read_metrics(f"logistic_fold{fold}", stamp).drop("model").collect())
+        scores, labels = zip(*((row.score, row.label) for row in rows if row.fold == fold))
+        assert metrics["AUC"] == pytest.approx(brute_force.auc(scores, labels))
+        assert 0.8 < metrics["AUPR"] <= 1
+
+
 def test_sessions_lie_nearest_to_the_mean_of_their_own_cluster(split, train):
     styles = play_styles(split.train)
     clusters, distances, shares = (

@@ -43,6 +43,11 @@ def test_top_suspects_are_cut_before_a_date_meets_in_one_task(plan_of):
     assert "row_number(), 20, Partial" in plan_of(past_runs.daily_top_suspects)
 
 
+def test_short_curves_read_the_scores_again_instead_of_sorting_and_storing_them(plan_of):
+    plan = plan_of(past_runs.approx_score_areas)
+    assert "FileScan" in plan and "partial_count" in plan and "rangepartitioning" not in plan
+
+
 def test_a_catalog_beyond_its_bound_is_not_broadcast(plan_of, monkeypatch):
     monkeypatch.setattr(catalog_module, "MAX_BROADCAST_OPS", 3)
     assert "Broadcast" not in plan_of(features.session_action_rates)
