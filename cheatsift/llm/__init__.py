@@ -1,11 +1 @@
-"""Operators that prepare a text corpus for training language models.
-
-Nothing else in the library depends on this package. Its task code is sent along with each job, so
-executors need the third-party packages only.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Operators that prepare a text corpus for training language models. Nothing else needs them."""

@@ -2,14 +2,17 @@
 
 1. Copies, which have the same words in the same order, are replaced by one representative.
 2. Representatives are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Each candidate gets one home block: candidates with the same least bucket mate lie together, and
-   a family that is too large for a task is split into several blocks.
-4. Every two blocks that meet in a bucket form a tile, as does each block with itself. A tile gets
+3. Candidates with the same least bucket mate form a family. A family is one block, or several if it
+   is too large for a task.
+4. In a large family, the members close to its consensus text are provably all linked with each
+   other. They form a clique, whose links are counted without any comparison.
+5. Any other two blocks that meet in a bucket form a tile, as does a block with itself. A tile gets
    the texts of the members concerned and compares their full n-gram sets in one matrix product.
-5. A tile returns one row per member, with its number of links and the least member it is connected
+6. A tile returns one row per member, with its number of links and the least member it is connected
    to. Those rows are joined into classes.
 
-Each candidate pair thus lies in exactly one tile, no bucket is capped, and pairs never become rows.
+Each candidate pair thus lies in exactly one clique or tile. No bucket is capped, and pairs never
+become rows.
 """
 
 from functools import partial
@@ -24,10 +27,17 @@ from pyspark.sql import functions as F
 from cheatsift.llm.arrays import lists_of
 from cheatsift.llm.batches import struct_of, summary_udf
 from cheatsift.llm.corpus import text_or_empty, with_whole_row
-from cheatsift.llm.minhash import Banding, band_hashes, choose_banding, jaccard_matrix, ngram_hashes
-from cheatsift.operators.components import component_roots
+from cheatsift.llm.minhash import (
+    Banding,
+    band_hashes,
+    choose_banding,
+    jaccard_matrix,
+    majority_ngrams,
+    ngram_hashes,
+)
+from cheatsift.operators.components import component_roots, least_connected
 from cheatsift.operators.skew import join_lookup
-from cheatsift.runtime import materialize
+from cheatsift.runtime import materialize, stage
 
 # A block holds about this many n-grams, and about this many texts, at most.
 BLOCK_NGRAMS = 2**19
@@ -62,13 +72,13 @@ def jaccard_classes(
     )
     sketches = _sketches(texts, n_words, choose_banding(threshold, recall, max_hashes))
     originals = _originals(sketches)
-    members = _tile_members(originals).join(texts, ["doc_id", "text_hash"])
-    verified = materialize(
-        members.groupBy("low_block", "high_block").applyInArrow(
-            lambda tile: _verify_tile(tile, n_words, threshold),
-            "original bigint, n_near bigint, least bigint",
-        )
+    candidates = _in_blocks(_candidates(originals, texts), n_words, threshold)
+    tiles = _tile_members(candidates).groupBy("low_block", "high_block")
+    in_tiles = tiles.applyInArrow(
+        lambda tile: _verify_tile(tile, n_words, threshold),
+        "original bigint, n_near bigint, least bigint",
     )
+    verified = materialize(in_tiles.unionByName(_links_in_cliques(candidates)))
 
     roots = component_roots(verified.selectExpr("original AS a", "least AS b"))
     classes = (
@@ -121,55 +131,95 @@ def _originals(sketches: DataFrame) -> DataFrame:
     return materialize(groups.select("digest", "first.*", "n_copies"))
 
 
-def _home_blocks(originals: DataFrame) -> DataFrame:
-    """The candidates, each with its ``block`` and the ``buckets`` that it shares with others."""
+def _candidates(originals: DataFrame, texts: DataFrame) -> DataFrame:
+    """The originals that share ``buckets`` with others, each with its ``family`` and ``text``."""
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-    candidates = materialize(
+    sharing = (
         join_lookup(entries, buckets.where(F.col("n") > 1).drop("n"), ["bucket"])
         .groupBy("doc_id")
         .agg(F.min("least").alias("family"), F.collect_list("bucket").alias("buckets"))
         .join(originals.drop("digest", "buckets"), "doc_id")
     )
+    row = ["doc_id", "text_hash"]
+    return stage(sharing.join(texts, row).dropDuplicates(row), "candidates")
+
+
+def _in_blocks(candidates: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    """Add each candidate's ``block``, and its ``clique`` if it is in one."""
     load = F.greatest("n_grams", F.lit(BLOCK_NGRAMS // BLOCK_TEXTS))
     n_blocks = F.ceil(F.sum(load) / BLOCK_NGRAMS).alias("n_blocks")
-    large = candidates.groupBy("family").agg(n_blocks).where(F.col("n_blocks") > 1)
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_blocks", F.lit(1)))
-    return join_lookup(candidates, large, ["family"], "left").select(
-        "doc_id", "text_hash", "n_copies", "buckets", F.xxhash64("family", part).alias("block")
+
+    def large(rows: DataFrame, *group: str) -> DataFrame:
+        return rows.groupBy(*group).agg(n_blocks).where(F.col("n_blocks") > 1)
+
+    def consensus(voters: pa.Table) -> pa.Table:
+        common = majority_ngrams(*ngram_hashes(voters["text"].combine_chunks(), n_words))
+        return pa.table({"family": voters["family"][:1], "consensus": [common.tobytes()]})
+
+    voters = join_lookup(candidates, large(candidates, "family"), ["family"]).where(part == 0)
+    agreed = voters.groupBy("family").applyInArrow(consensus, "family bigint, consensus binary")
+    is_close = summary_udf(partial(_close_to_consensus, n_words, threshold), "boolean")
+    judged = join_lookup(candidates, agreed, ["family"], "left")
+    judged = judged.withColumn("close", is_close(F.struct("text", "consensus")))
+    judged = stage(judged.drop("consensus"), "families")
+
+    kind = ["family", "close"]
+    return join_lookup(judged, large(judged, *kind), kind, "left").withColumns(
+        {"block": F.xxhash64(*kind, part), "clique": F.when(F.col("close"), F.col("family"))}
     )
 
 
-def _tile_members(originals: DataFrame) -> DataFrame:
-    """Each candidate once for every block, its own included, that it meets in a bucket."""
-    entries = _home_blocks(originals).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    present = entries.select("bucket", F.col("block").alias("other")).distinct()
-    meetings = join_lookup(entries, present, ["bucket"]).drop("bucket").distinct()
-    return meetings.withColumns(
+def _close_to_consensus(n_words: int, threshold: float, rows: pa.StructArray) -> pa.Array:
+    """Whether each text has a consensus, and is linked with every other text that is this close.
+
+    Two sets that lack ``a`` and ``b`` of its n-grams and add ``c`` and ``d`` have a similarity of
+    at least (size - a - b) / (size + c + d). Each of them may use up half of what that allows.
+    """
+    ngrams, offsets = ngram_hashes(rows.field("text"), n_words)
+    close = np.zeros(len(rows), bool)
+    for row, consensus in enumerate(rows.field("consensus").to_pylist()):
+        if consensus:
+            common = np.frombuffer(consensus, np.uint64)
+            own = np.unique(ngrams[offsets[row] : offsets[row + 1]])
+            n_shared = len(np.intersect1d(own, common, assume_unique=True))
+            lacking, added = len(common) - n_shared, len(own) - n_shared
+            close[row] = (len(common) - 2 * lacking) / (len(common) + 2 * added) >= threshold
+    return pa.array(close)
+
+
+def _links_in_cliques(candidates: DataFrame) -> DataFrame:
+    members = candidates.select("doc_id", "n_copies", "clique").dropna()
+    totals = F.sum("n_copies").alias("n_all"), F.min("doc_id").alias("least")
+    counted = join_lookup(members, members.groupBy("clique").agg(*totals), ["clique"])
+    return counted.selectExpr("doc_id AS original", "n_all - n_copies AS n_near", "least")
+
+
+def _tile_members(candidates: DataFrame) -> DataFrame:
+    """Each candidate once for every block that it meets in a bucket, but those of its clique.
+
+    A candidate is first joined with the circles in a bucket, where a whole clique is one circle. It
+    is therefore never multiplied by the blocks of its own clique.
+    """
+    circle = F.when(F.col("close"), F.xxhash64("clique")).otherwise(F.col("block")).alias("circle")
+    bucket = F.explode("buckets").alias("at")
+    entries = candidates.select("doc_id", "close", "block", circle, bucket)
+    present = materialize(entries.selectExpr("at", "circle AS met", "block AS other").distinct())
+    meetings = join_lookup(entries, present.select("at", "met").distinct(), ["at"])
+    meetings = join_lookup(meetings.where("NOT (close AND met = circle)"), present, ["at", "met"])
+    others = meetings.select("doc_id", "other").distinct()
+    return others.join(candidates["doc_id", "block", "n_copies", "text"], "doc_id").withColumns(
         {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     )
 
 
 def _verify_tile(tile: pa.Table, n_words: int, threshold: float) -> pa.Table:
     """The linked members of a tile, with their numbers of partners and their components' least."""
-    doc_ids, once = np.unique(tile["doc_id"].to_numpy(), return_index=True)
-    tile = tile.take(once)
+    tile = tile.sort_by("doc_id")
     linked = jaccard_matrix(*ngram_hashes(tile["text"].combine_chunks(), n_words)) >= threshold
     linked &= tile["other"].to_numpy()[:, None] == tile["block"].to_numpy()
     np.fill_diagonal(linked, False)
-    n_near = linked @ tile["n_copies"].to_numpy()
-    found = {"original": doc_ids, "n_near": n_near, "least": doc_ids[_least_connected(linked)]}
+    doc_ids, n_near = tile["doc_id"].to_numpy(), linked @ tile["n_copies"].to_numpy()
+    found = {"original": doc_ids, "n_near": n_near, "least": doc_ids[least_connected(linked)]}
     return pa.table(found).filter(n_near > 0)
-
-
-def _least_connected(linked: np.ndarray) -> np.ndarray:
-    """For a symmetric matrix of links, the least index in the component of each index."""
-    least = np.arange(len(linked))
-    unseen = linked.any(axis=0)
-    while unseen.any():
-        root = np.argmax(unseen)
-        reached = [root]
-        while len(reached):
-            least[reached], unseen[reached] = root, False
-            reached = np.flatnonzero(linked[reached].any(axis=0) & unseen)
-    return least

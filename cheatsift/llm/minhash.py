@@ -61,13 +61,24 @@ def band_hashes(ngrams: np.ndarray, offsets: np.ndarray, banding: Banding) -> np
     return bands
 
 
-def jaccard_matrix(ngrams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The similarity of every two texts' full sets of n-grams. The diagonal means nothing."""
-    n_texts = len(offsets) - 1
+def _as_sets(ngrams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every n-gram once per text that has it, in ascending order, and that text."""
     order = np.argsort(ngrams, kind="stable")
     ngrams, owner = ngrams[order], owners(np.diff(offsets))[order]
     distinct = changes(ngrams, owner)
-    ngrams, owner = ngrams[distinct], owner[distinct]
+    return ngrams[distinct], owner[distinct]
+
+
+def majority_ngrams(ngrams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The n-grams that over half of the texts have."""
+    values, n_texts = np.unique_counts(_as_sets(ngrams, offsets)[0])
+    return values[2 * n_texts > len(offsets) - 1]
+
+
+def jaccard_matrix(ngrams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The similarity of every two texts' full sets of n-grams. The diagonal means nothing."""
+    n_texts = len(offsets) - 1
+    ngrams, owner = _as_sets(ngrams, offsets)
     sizes = np.bincount(owner, minlength=n_texts)
 
     opens = changes(ngrams)

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cheatsift.llm import jaccard_join
 from cheatsift.llm.jaccard_join import drop_near_duplicates, jaccard_classes
@@ -61,13 +62,27 @@ def test_classes_and_link_counts_are_exact(spark):
     assert_rows(jaccard_classes(documents(spark, docs)), brute_force.jaccard_classes(docs))
 
 
-@pytest.mark.usefixtures("nothing_fits_broadcast")
-def test_families_that_are_split_over_many_tiles(spark, monkeypatch):
+def test_families_that_are_split_into_cliques_and_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 8)
     docs = _families()
     assert_rows(jaccard_classes(documents(spark, docs)), brute_force.jaccard_classes(docs))
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_the_same_classes_without_any_broadcast(spark):
+    rng = random.Random(1)
+    docs = [(n, _edited(prose(n % 3, 200), n % 2, rng)) for n in range(30)]
+    assert_rows(jaccard_classes(documents(spark, docs)), brute_force.jaccard_classes(docs))
+
+
+def test_a_huge_family_of_close_copies_is_counted_without_a_single_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_verify_tile", None)
+    text = F.concat(F.lit(f"{prose(0, 60)} visitor"), "id", F.lit(f" {prose(1, 60)}"))
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    summary = jaccard_classes(docs).groupBy("class_id", "n_links").count()
+    assert_rows(summary, [(0, 19_999, 20_000)])
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     docs = [*enumerate(ODD_TEXTS), (20, "ONE "), (20, "ONE "), (None, "one")]
