@@ -239,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     inputs, log_format = "--logs --op-lookup --plugin-list --out", "--year --login-op --logout-op"
     add(detect, inputs, f"--run-stamp --models --files --strict-dates {log_format}")
+    add(import_inputs, inputs, "")
     add(export_features, inputs, f"--files --strict-dates {log_format}")
     add(audit, "--logs --op-lookup --out", f"--audits --files {log_format}")
     add(retrain, "--features --out", "--run-stamp --models --width")

@@ -176,7 +176,7 @@ class DatedTable:
         self._known = after
 
     def _merge_crowded_dates(self) -> None:
-        """Merge a date's newest folders, back to one that is larger than all later ones together.
+        """Merge a date's newest folders, each only once the later ones hold twice as many rows.
 
         A few late lines thus never cause a large date to be written again.
         """
@@ -188,7 +188,7 @@ class DatedTable:
         n_rows = dict(self._scan(crowded).groupBy(name).count().collect())
         recent = {}
         for date, own in crowded.items():
-            while len(own) > 2 and n_rows[own[0]] > sum(n_rows[folder] for folder in own[1:]):
+            while len(own) > 2 and 2 * n_rows[own[0]] > sum(n_rows[folder] for folder in own[1:]):
                 own = own[1:]
             recent[date] = own
         # A removal has to stay on record for as long as an older folder may hold its key.

@@ -73,7 +73,7 @@ def test_a_few_very_long_players_are_not_broadcast(spark, capsys, player_bytes,
     lookup = spark.range(1200).selectExpr(f"rpad(id, {player_bytes}, 'x') AS player")
     assert runtime.fits_broadcast(lookup.selectExpr("array(struct(map(1, player)))")) == broadcast
     join_lookup(spark.range(3).selectExpr("string(id) AS player"), lookup, ["player"]).explain()
-    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    assert ("BroadcastHashJoin [player" in capsys.readouterr().out) == broadcast
 
 
 @pytest.mark.parametrize("n_rows", [3433, 9])
