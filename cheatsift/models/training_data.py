@@ -51,6 +51,7 @@ class Examples:
     rows: DataFrame
     width: int
     counts: dict[float, int]
+    is_cached: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, width: int) -> "Examples":
@@ -75,15 +76,16 @@ class Examples:
     @contextmanager
     def cached(self) -> Iterator["Examples"]:
         """Just what a fit reads, held by the executors for as long as the context lasts."""
-        if self.rows.is_cached:
+        if self.is_cached:
             yield self
             return
-        needed = {"label", "features", VECTOR, WEIGHT}.intersection(self.rows.columns)
-        rows = self.packed().select(sorted(needed)).persist()
+        weight = {WEIGHT}.intersection(self.rows.columns)
+        held = with_vector(self.packed()).select("label", VECTOR, *weight).persist()
         try:
-            yield replace(self, rows=rows)
+            rows = held.withColumn("features", vectors.entries(VECTOR))
+            yield replace(self, rows=rows, is_cached=True)
         finally:
-            rows.unpersist()
+            held.unpersist()
 
     def fit(self, estimator: Estimator) -> Model:
         """Fit an ML estimator. The model takes rows that went through :func:`with_vector`."""

@@ -53,9 +53,13 @@ def _contacts(events: DataFrame, players: DataFrame) -> DataFrame:
     """How often, ``n``, each ``player`` has named each ``partner``. Both are among ``players``."""
     named = F.explode(F.array_distinct(F.transform(log_line.argument_fields(), strip)))
     mentions = events.select("player", named.alias("partner")).where("partner != player")
-    mentions = join_lookup(mentions, players.toDF("partner"), ["partner"], "left_semi")
+    if fits_broadcast(players):
+        # Most arguments are no accounts, and then need not be shuffled.
+        mentions = mentions.join(F.broadcast(players.toDF("partner")), "partner", "left_semi")
     pairs = materialize(mentions.groupBy("player", "partner").agg(F.count("*").alias("n")))
-    return join_lookup(pairs, players, ["player"], "left_semi")
+    for end in ("partner", "player"):
+        pairs = join_lookup(pairs, players.toDF(end), [end], "left_semi")
+    return pairs
 
 
 def _walk(accounts: DataFrame, contacts: DataFrame, follow: float, tolerance: float) -> DataFrame:

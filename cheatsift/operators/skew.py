@@ -30,7 +30,8 @@ def salted_join(
     """A shuffled join that deals each hot key's rows over as many tasks as they would fill.
 
     A key is hot if it has more than a task's fair share of ``rows``, so there are fewer hot keys
-    than tasks. Their lookup rows are copied to each of their tasks. ``rows`` is read twice.
+    than tasks. Their lookup rows are copied to each of their tasks. ``rows`` is read twice. Its
+    rows are dealt by their content, so many identical ones should be counted first.
     """
     key = F.xxhash64(*keys)
     sizes = materialize(rows.groupBy(key.alias(_KEY)).count())
