@@ -2,6 +2,9 @@
 
 import hashlib
 import re
+from collections import Counter
+from itertools import cycle
+from urllib.parse import urlsplit
 
 import duckdb
 import pytest
@@ -11,6 +14,7 @@ from cheatsift.llm import queries, queries_sql
 from cheatsift.llm.corpus import read_corpus_table, tokenizer_file
 from tests.compare import assert_rows
 from tests.faults import lose_executor_data
+from tests.llm import brute_force
 
 NATIVE = [queries.url_verdicts, queries.source_mix]
 WITH_SQL = {
@@ -55,14 +59,47 @@ def test_piece_digests_match_the_sentencepiece_package(spark, sample_root):
     assert_rows(queries.piece_round_trip(spark, f"{sample_root}/sf0.01"), expected)
 
 
-@pytest.mark.parametrize("query", NATIVE, ids=lambda query: query.__name__)
-def test_no_step_runs_python_on_the_executors(spark, sample_root, monkeypatch, query):
-    steps = []
-    _after_each_checkpoint(spark, monkeypatch, steps.append)
-    steps.append(query(spark, f"{sample_root}/sf0.001"))
-    plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
-    assert not steps[-1].isEmpty()
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+@pytest.fixture
+def run_without_python(spark, sample_root, monkeypatch):
+    """Collects a report on the sample tables, and checks that no step of it leaves the JVM."""
+
+    def run(query) -> list:
+        steps = []
+        _after_each_checkpoint(spark, monkeypatch, steps.append)
+        steps.append(query(spark, f"{sample_root}/sf0.01"))
+        plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+        assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+        return steps[-1].collect()
+
+    return run
+
+
+def test_the_longest_rule_decides_for_the_sample_pages(spark, sample_root, run_without_python):
+    urls = dict(read_corpus_table(spark, f"{sample_root}/sf0.01", "pages").drop("html").collect())
+    rows = run_without_python(queries.url_verdicts)
+    assert sorted(row.page_id for row in rows) == sorted(urls)
+    for row in rows:
+        url = urlsplit(urls[row.page_id])
+        fitting = {
+            host + path: verdict
+            for verdict, host, path in queries.URL_RULES
+            if f".{url.hostname}".endswith(f".{host}") and url.path.startswith(path)
+        }
+        rule = max(fitting, key=len, default=None)
+        verdict = fitting.get(rule, "block" if row.purity >= 0.8 else "allow")
+        assert row[1:5] == (url.hostname, url.path, rule, verdict)
+
+
+def test_the_sample_sources_come_near_their_targets(spark, sample_root, run_without_python):
+    docs = read_corpus_table(spark, f"{sample_root}/sf0.01", "documents").collect()
+    mixed = {row.doc_id: row for row in run_without_python(queries.source_mix)}
+    sizes, taken = Counter(), Counter()
+    for doc in docs:
+        sizes[doc.source] += len(brute_force.words_of(doc.text))
+        taken[doc.source] += mixed[doc.doc_id].taken
+    targets = brute_force.source_targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))))
+    assert {doc.source: mixed[doc.doc_id].target for doc in docs} == pytest.approx(targets)
+    assert dict(taken) == pytest.approx(targets, rel=0.05)
 
 
 @pytest.mark.parametrize(
