@@ -16,6 +16,7 @@ megabytes, and each shard gets automata of just those passages that it may hold:
 The texts are shuffled once, and all four steps read that shuffle.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -43,6 +44,10 @@ SHARD_BYTES = 2 * 2**20
 # An automaton takes about 50 bytes of memory for each byte of its passages.
 AUTOMATON_BYTES = 2**20
 ANCHOR_WORDS = 8
+# An automaton is walked recursively, so one very long passage would overflow the stack. Passages
+# are therefore cut after so many windows, and a longer word than this stands as its SHA-256 digest.
+PASSAGE_WINDOWS = 256
+MAX_WORD_BYTES = 128
 
 _ROW_BYTES = 16
 # A place is a shard's number above this many bits, and the number of one of its words below.
@@ -160,7 +165,8 @@ class _Shard:
         wanted = wanted.sort_by("place")
         place, origin, opens = (wanted[name].to_numpy() for name in ("place", "origin", "opens"))
         steps = np.arange(len(place))
-        heads = np.flatnonzero(opens | changes(place - steps, origin - steps))
+        opens = opens | changes(place - steps, origin - steps, place // PASSAGE_WINDOWS)
+        heads = np.flatnonzero(opens)
         first_words = origin[heads] & _WORD_MASK
         end_words = first_words + np.diff(heads, append=len(place)) + self.n_words - 1
         spaced, gaps = self._spaced()
@@ -223,9 +229,18 @@ class _Shard:
 
     def _spaced(self) -> tuple[bytes, np.ndarray]:
         """All words between single spaces, and the positions of those spaces."""
-        gaps = offsets_of(self.words.ends - self.words.starts + 1)
+        words = self.words
+        data, shown, lengths = words.data.copy(), words.in_word.copy(), words.ends - words.starts
+        for word in np.flatnonzero(lengths > MAX_WORD_BYTES):
+            start, end = words.starts[word], words.ends[word]
+            # No UTF-8 text holds this first byte.
+            stand_in = b"\xff" + hashlib.sha256(data[start:end]).hexdigest().encode()
+            data[start : start + len(stand_in)] = np.frombuffer(stand_in, np.uint8)
+            shown[start + len(stand_in) : end], lengths[word] = False, len(stand_in)
+
+        gaps = offsets_of(lengths + 1)
         in_word = np.ones(gaps[-1] + 1, bool)
         in_word[gaps] = False
         spaced = np.full(len(in_word), ord(" "), np.uint8)
-        spaced[in_word] = self.words.data[self.words.in_word]
+        spaced[in_word] = data[shown]
         return spaced.tobytes(), gaps

@@ -61,6 +61,13 @@ def test_odd_rows(spark):
     _assert_like_brute_force(spark, docs)
 
 
+def test_copies_of_a_huge_text_and_of_a_huge_word(spark):
+    blob, text = "x" * 3_000_000, prose(0, 500_000)
+    texts = [text, text, *(f"{prose(1, 10)} {blob}{end} {prose(2, 10)}" for end in "aab")]
+    found = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row[0] for row in found.select("n_removed").collect()] == [0, 500_000, 0, 21, 0]
+
+
 def test_the_texts_are_shuffled_once(spark):
     result = remove_repeated_passages(documents(spark, [(n, prose(0, 30)) for n in range(9)]))
     result.collect()
