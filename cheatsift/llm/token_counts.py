@@ -13,7 +13,7 @@ import base64
 import math
 import re
 from collections.abc import Iterator
-from itertools import zip_longest
+from itertools import cycle, zip_longest
 
 import pyarrow as pa
 import tiktoken
@@ -28,6 +28,10 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # Characters that end a pre-token whatever lies further away: anything visible before white space,
 # and a letter or digit before punctuation.
 _LAST_OF_PRE_TOKEN = re.compile(r"\S(?=[ \t\r\n])|[^\W_](?=[,.;:!?、。，])")
+# A pre-token of white space so long that the tokenizer's own search for it could overflow a stack.
+_WHITE = r"[^\S\x1c-\x1f]"
+_HUGE_GAP_CHARS = 10_000
+_HUGE_GAP = re.compile(rf"(?<!{_WHITE})({_WHITE}{{{_HUGE_GAP_CHARS},}})(?={_WHITE}|\Z)")
 # Edits may stretch leaves to this many times their usual length before the tree gets more of them.
 _MAX_STRETCH = 4
 
@@ -84,10 +88,8 @@ class TokenCounter:
     def __init__(self, path: str, leaf_chars: int = 128) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding(
-            path, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
-        )
-        self.leaf_chars = leaf_chars
+        self._ranks, self.leaf_chars = ranks, leaf_chars
+        self.encoding = self._encoding_with(PRE_TOKEN)
 
     def trees(self, texts: pa.Array) -> pa.Array:
         """The segment tree of each text."""
@@ -98,12 +100,23 @@ class TokenCounter:
         """Each ``text`` and ``tree`` after its ``edits``."""
         return pa.array([self._edit(**row) for row in rows.to_pylist()])
 
+    def _encoding_with(self, pre_token: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "ranks", pat_str=pre_token, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+    def _count(self, segment: str) -> int:
+        if len(segment) < _HUGE_GAP_CHARS or len(parts := _HUGE_GAP.split(segment)) == 1:
+            return len(self.encoding.encode_ordinary(segment))
+        encodings = cycle([self.encoding, self._encoding_with(r"\s+")])
+        return sum(len(encoding.encode_ordinary(part)) for encoding, part in zip(encodings, parts))
+
     def _leaves(self, text: str, min_chars: int) -> Iterator[Leaf]:
         start = 0
         while start < len(text):
             last = _LAST_OF_PRE_TOKEN.search(text, start + min_chars - 1)
             end = last.end() if last else len(text)
-            yield end - start, len(self.encoding.encode_ordinary(text[start:end]))
+            yield end - start, self._count(text[start:end])
             start = end
 
     def _edit(self, text: str, tree: dict | None, edits: list[dict | None] | None) -> dict:
