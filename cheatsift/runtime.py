@@ -85,12 +85,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(source: DataFrame) -> DataFrame:
-    """Deal out a source that has fewer splits than there are cores. A larger one is left as it is.
+    """Deal out a source of a few small files over all cores. A larger one is left as it is.
 
-    This pays only where a row takes far longer to parse than to shuffle.
+    This pays only where a row takes far longer to process than to shuffle.
     """
     n_cores = source.sparkSession.sparkContext.defaultParallelism
-    return source.repartition(n_cores) if source.rdd.getNumPartitions() < n_cores else source
+    is_small = len(source.inputFiles()) < n_cores and source.rdd.getNumPartitions() <= n_cores
+    return source.repartition(n_cores) if is_small else source
 
 
 def _stored_bytes(value: Column, kind: DataType) -> Column:
