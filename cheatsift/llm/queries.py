@@ -11,7 +11,7 @@ from cheatsift.llm.quality import fit_quality_model, judge_quality
 from cheatsift.llm.sentence_pieces import PieceModel, round_trip
 from cheatsift.llm.substring_dedup import remove_repeated_passages
 from cheatsift.llm.url_filter import RULES_SCHEMA, filter_urls, is_junk_page
-from cheatsift.runtime import local_frame
+from cheatsift.runtime import local_frame, spread
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies and number of links, by 5-grams and a Jaccard of 0.8."""
-    return jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
+    return jaccard_classes(spread(read_corpus_table(spark, data_dir, "documents")))
 
 
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with an end id, and the text that they decode to."""
     both = round_trip("text", PieceModel(tokenizer_file(PIECE_MODEL)))
-    coded = read_corpus_table(spark, data_dir, "documents").select("doc_id", both.alias("both"))
-    return coded.select(
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", both.alias("both")).select(
         "doc_id",
         F.size("both.ids").cast("bigint").alias("n_tokens"),
         _sha256(F.array_join(F.col("both.ids").cast("array<string>"), " "), "ids_sha256"),
@@ -63,7 +63,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
     model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judge_quality(docs, model).select("doc_id", *counts, "base_failed", "kept", "anomaly")
