@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cheatsift.runtime import materialize, shuffle_partitions, union_all
+from cheatsift.runtime import local_frame, materialize, shuffle_partitions, union_all
 
 # No group below this size is worth splitting.
 MIN_HOT_ROWS = 10_000
@@ -59,10 +59,26 @@ def with_running_totals(
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``position``, which numbers all rows from 1, and ``n_positions``, the number of rows."""
-    counted = with_running_totals(rows.withColumn("_row", F.lit(1)), [], order, ["_row"])
-    names = {"_row_running": "position", "_row_total": "n_positions"}
-    return counted.withColumnsRenamed(names).drop("_row")
+    """Add ``position``, which numbers all rows from 1, and ``n_positions``, the number of rows.
+
+    The rows are shuffled and stored once, numbered within their ranges. One broadcast row per range
+    shifts those numbers into place, so the result is cheap to read several times.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = {_RANGE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(place))
+
+    shifts, n_rows = [], 0
+    ranges = numbered.groupBy(_RANGE).agg(F.min("_row"), F.count("*")).collect()
+    for number, first_row, size in sorted(ranges):
+        shifts.append((number, n_rows + 1 - first_row))
+        n_rows += size
+    by_range = local_frame(rows.sparkSession, shifts, f"{_RANGE} int, _shift bigint")
+    return numbered.join(F.broadcast(by_range), _RANGE).select(
+        *rows.columns,
+        (F.col("_row") + F.col("_shift")).alias("position"),
+        F.lit(n_rows).cast("bigint").alias("n_positions"),
+    )
 
 
 def with_neighbours(

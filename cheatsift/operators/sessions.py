@@ -12,7 +12,7 @@ from cheatsift.functions import vectors
 from cheatsift.functions.scalars import SECONDS_PER_HOUR
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.ordered import with_position
-from cheatsift.runtime import broadcast_if_small, materialize
+from cheatsift.runtime import broadcast_if_small
 
 UNBALANCED = "unbalanced"
 NOT_POSITIVE = "not_positive"
@@ -91,7 +91,7 @@ def sessionize_with_counts(events: DataFrame, catalog: Catalog, dense: bool = Tr
 def rank_by_duration(sessions: DataFrame) -> DataFrame:
     """Balanced sessions with their ``position``, longest first, and the share of longer ones."""
     durations = balanced(sessions).select(*SESSION_KEY, "duration_h")
-    ranked = materialize(with_position(durations, [F.desc("duration_h"), *SESSION_KEY]))
+    ranked = with_position(durations, [F.desc("duration_h"), *SESSION_KEY])
     shares = ranked.groupBy("duration_h").agg(
         F.min((F.col("position") - 1) / F.col("n_positions")).alias("share_longer")
     )
