@@ -10,8 +10,8 @@ from cheatsift.llm.mixing import plan_mix, repeating_weights
 from cheatsift.llm.quality import fit_quality_model, judge_quality
 from cheatsift.llm.sentence_pieces import PieceModel, round_trip
 from cheatsift.llm.substring_dedup import remove_repeated_passages
-from cheatsift.llm.url_filter import RULES_SCHEMA, filter_urls, is_junk_page
-from cheatsift.runtime import local_frame, spread
+from cheatsift.llm.url_filter import filter_urls, is_junk_page, rule_table
+from cheatsift.runtime import spread
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -27,7 +27,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the rules or else by the junk among pages like it."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return filter_urls(pages, local_frame(spark, URL_RULES, RULES_SCHEMA), is_junk_page("html"))
+    return filter_urls(pages, rule_table(spark, URL_RULES), is_junk_page("html"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

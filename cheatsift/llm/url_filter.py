@@ -7,8 +7,9 @@ template is rejected if nearly all its labelled pages are bad. All of this is Da
 """
 
 import string
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cheatsift.llm.corpus import word_count
@@ -63,6 +64,13 @@ def filter_urls(
     )
 
 
+def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """The ``rules`` of ``filter_urls``, from a few triples of verdict, host and path."""
+    listed = F.lit([list(rule) for rule in rules]).cast("array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("rule"))
+    return rows.selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path")
+
+
 def path_templates(
     urls: DataFrame, min_support: int = 5, max_z: float = 3.0, max_depth: int = 6
 ) -> DataFrame:
