@@ -6,22 +6,24 @@ finds its leaves by the character sums. Only those are encoded again, and the su
 corrected.
 
 The column functions work row by row without a shuffle. Ids, repeated rows and other columns
-therefore play no part, and an empty table gives an empty result.
+therefore play no part, and an empty table gives an empty result. ``follow_edit_log`` brings a whole
+stored table up to date from a table of edits.
 """
 
 import base64
 import math
 import re
 from collections.abc import Iterator
-from itertools import cycle, zip_longest
+from itertools import chain, cycle, zip_longest
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cheatsift.llm.batches import streaming_udf
+from cheatsift.llm.batches import small_batches, streaming_udf
 from cheatsift.llm.corpus import text_or_empty
+from cheatsift.runtime import broadcast_if_small, union_all
 
 # How byte-level BPE vocabularies of the GPT-2 kind split a text into pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,7 +38,7 @@ _HUGE_GAP = re.compile(rf"(?<!{_WHITE})({_WHITE}{{{_HUGE_GAP_CHARS},}})(?={_WHIT
 _MAX_STRETCH = 4
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
-_EDITS = "array<struct<start: bigint, n_deleted: bigint, inserted: string>>"
+_EDIT = "struct<start: bigint, n_deleted: bigint, inserted: string>"
 
 # The code points and the tokens of a segment.
 Leaf = tuple[int, int]
@@ -100,6 +102,27 @@ class TokenCounter:
         """Each ``text`` and ``tree`` after its ``edits``."""
         return pa.array([self._edit(**row) for row in rows.to_pylist()])
 
+    def followed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The documents of a stream in which each is followed by one row per ``edit``."""
+        current: list[dict] = []
+        for batch in chain.from_iterable(map(small_batches, batches)):
+            finished, schema = [], batch.drop_columns("edit").schema
+            for row in batch.to_pylist():
+                if current and current[0]["doc_id"] != row["doc_id"]:
+                    finished.extend(current)
+                    current = []
+                if row["edit"] is None:
+                    current.append(row)
+                    continue
+                for doc in current:
+                    edited = self._edit(doc["text"], doc["tree"], [row["edit"]])
+                    edited["reencoded_chars"] += doc["reencoded_chars"]
+                    doc.update(edited)
+            if finished:
+                yield pa.RecordBatch.from_pylist(finished, schema)
+        if current:
+            yield pa.RecordBatch.from_pylist(current, schema)
+
     def _encoding_with(self, pre_token: str) -> tiktoken.Encoding:
         return tiktoken.Encoding(
             "ranks", pat_str=pre_token, mergeable_ranks=self._ranks, special_tokens={}
@@ -159,15 +182,37 @@ def apply_edits(text: Column, tree: Column, edits: Column, counter: TokenCounter
     clipped to that text. One without a start is skipped, and other nulls mean nothing. A tree that
     does not have its text's length is an error.
     """
-    row = F.struct(
-        text_or_empty(text).alias("text"), tree.alias("tree"), edits.cast(_EDITS).alias("edits")
-    )
+    edits = edits.cast(f"array<{_EDIT}>").alias("edits")
+    row = F.struct(text_or_empty(text).alias("text"), tree.alias("tree"), edits)
     kind = f"struct<text: string, tree: {_TREE}, reencoded_chars: bigint>"
     return streaming_udf(counter.edited, kind)(row)
 
 
-def edits_by_document(edit_log: DataFrame) -> DataFrame:
-    """``doc_id`` and ``edits``, from one row per edit. They go by ``step``, then content."""
-    in_order = F.sort_array(F.collect_list(F.struct("step", "start", "n_deleted", "inserted")))
-    edits = F.transform(in_order, lambda edit: edit.dropFields("step"))
-    return edit_log.groupBy("doc_id").agg(edits.alias("edits"))
+def follow_edit_log(stored: DataFrame, edit_log: DataFrame, counter: TokenCounter) -> DataFrame:
+    """Each ``stored`` ``doc_id``, ``text`` and ``tree`` after its edits, and ``reencoded_chars``.
+
+    ``edit_log`` has one row per edit: ``doc_id``, ``step`` and the fields of ``apply_edits``. Edits
+    go by step, null first, then by content. Each needs the text that the last one left, so they are
+    sorted behind their document and streamed past it, however many there are. Documents without
+    edits are neither sorted nor sent to Python.
+
+    A null text is empty. Rows that share an id each get its edits, and a repeated edit applies
+    twice. A null id matches nothing. Other columns and the edits of unknown documents are ignored,
+    and an empty table gives an empty result.
+    """
+    doc_id, no_work = F.col("doc_id").cast("bigint"), F.lit(0).cast("bigint")
+    docs = stored.select(
+        doc_id, text_or_empty("text").alias("text"), "tree", no_work.alias("reencoded_chars")
+    )
+    edit = F.struct("start", "n_deleted", text_or_empty("inserted")).cast(_EDIT)
+    edits = edit_log.where(doc_id.isNotNull()).select(doc_id, "step", edit.alias("edit"))
+    edited_ids = broadcast_if_small(edits.select("doc_id").distinct())
+
+    edited = (
+        union_all([docs.join(edited_ids, "doc_id", "left_semi"), edits])
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id", "step", "edit")
+        .drop("step")
+        .mapInArrow(counter.followed, docs.schema.toNullable())
+    )
+    return edited.unionByName(docs.join(edited_ids, "doc_id", "left_anti"))
