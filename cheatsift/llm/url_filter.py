@@ -125,20 +125,35 @@ def _sums(prefix: str = "") -> list[Column]:
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the deciding ``rule`` and its ``verdict``. Rules are matched to distinct hosts first."""
+    """Add the deciding ``rule`` and its ``verdict``.
+
+    URLs that agree as far as any rule reaches, in ``site`` and ``stem``, are matched once. They are
+    cut to the lengths that their domains' rules have and joined by equality, so one host may have
+    any number of rules.
+    """
     domain = _lower(F.col("host"))
     name = F.concat(domain, "path")
-    rule = F.struct(F.length(name), F.length(domain), "verdict", "path", name.alias("rule"))
-    rules = rules.select("verdict", "host", "path").dropna()
-    rules = rules.select(domain.alias("domain"), rule.alias("rule"))
-
-    max_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, max_labels + 1)))
-    hosts = urls.select("host").distinct().withColumn("domain", F.explode(domains))
-    by_host = join_lookup(hosts, rules, ["domain"]).groupBy("host")
-    ruled = join_lookup(urls, by_host.agg(F.collect_set("rule").alias("rules")), ["host"], "left")
-    best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
-    return ruled.withColumn("best", best).select(*urls.columns, "best.rule", "best.verdict")
+    rule = F.max(F.struct(F.length(name), F.length(domain), "verdict", name.alias("rule")))
+    rules = (
+        rules.select("verdict", "host", "path")
+        .dropna()
+        .groupBy(domain.alias("domain"), F.col("path").alias("prefix"))
+        .agg(rule.alias("rule"))
+    )
+    reach = F.max(F.size(F.split("domain", r"\."))), F.max(F.length("prefix"))
+    max_labels, max_chars = (n or 1 for n in rules.agg(*reach).first())
+    site, stem = F.substring_index("host", ".", -max_labels), F.left("path", F.lit(max_chars))
+    keyed = urls.withColumns({"site": site, "stem": stem})
+
+    key = ["site", "stem"]
+    domains = F.array(*(F.substring_index("site", ".", -n) for n in range(1, max_labels + 1)))
+    stems = keyed.select(key).distinct().withColumn("domain", F.explode(F.array_distinct(domains)))
+    lengths = rules.select("domain", F.length("prefix").alias("n_chars")).distinct()
+    cut = join_lookup(stems, lengths, ["domain"]).where(F.col("n_chars") <= F.length("stem"))
+    cut = cut.withColumn("prefix", F.left("stem", "n_chars"))
+    fitting = join_lookup(cut, rules, ["domain", "prefix"])
+    best = fitting.groupBy(key).agg(F.max("rule").alias("best"))
+    return join_lookup(keyed, best, key, "left").select(*urls.columns, "best.rule", "best.verdict")
 
 
 def _branches_to_merge(

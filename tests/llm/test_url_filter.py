@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cheatsift.llm.queries import URL_RULES
-from cheatsift.llm.url_filter import RULES_SCHEMA, filter_urls, is_junk_page
+from cheatsift.llm.url_filter import RULES_SCHEMA, filter_urls, is_junk_page, rule_table
 from cheatsift.runtime import local_frame
 from tests.compare import assert_rows
 from tests.llm.made_up import prose, with_clashing_columns
@@ -39,6 +39,27 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert_rows(found.select("host", "path", "rule", "verdict"), expected)
 
 
+def test_one_host_with_thousands_of_nested_rules(spark):
+    verdicts = {f"/{n}": "block" if n % 2 else "allow" for n in range(3, 30_000, 3)}
+    rules = [(verdict, "Hot.org", path) for path, verdict in verdicts.items()]
+    expected = []
+    for n in range(0, 100_000, 37):
+        fitting = [f"/{n}"[:end] for end in range(7) if f"/{n}"[:end] in verdicts]
+        expected += [(n, f"hot.org{path}", verdicts[path]) for path in fitting[-1:]]
+    pages = [(n, f"https://s{n % 5}.hot.org/{n}/x", None) for n in range(0, 100_000, 37)]
+    found = _filter(spark, pages, rules).select("page_id", "rule", "verdict")
+    assert_rows(found.dropna(), expected)
+
+
+@pytest.mark.parametrize(
+    "rules, decision", [([], (None, "allow")), ([("block", "org", "")], ("org", "block"))]
+)
+def test_no_rules_and_a_rule_without_a_path(spark, rules, decision):
+    pages = local_frame(spark, [(1, "a://b.org"), (2, "a://org/")], "page_id bigint, url string")
+    found = filter_urls(pages, rule_table(spark, rules), F.lit(False))
+    assert_rows(found.select("rule", "verdict"), [decision] * 2)
+
+
 @pytest.mark.parametrize("plan", ["many_tasks", "nothing_fits_broadcast"])
 def test_unlabelled_urls_are_judged_by_their_templates(spark, request, plan):
     request.getfixturevalue(plan)
