@@ -17,7 +17,7 @@ from cheatsift.llm.batches import struct_of, summary_udf
 from cheatsift.llm.corpus import text_or_empty, with_whole_row
 from cheatsift.llm.isolation_forest import IsolationForest
 from cheatsift.llm.words import Words, window_hashes
-from cheatsift.runtime import materialize, with_column_once
+from cheatsift.runtime import fits_broadcast, materialize, with_column_once
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -60,12 +60,7 @@ def fit_quality_model(
     that misjudges the fewest of all of them. Null ids and labels are ignored, and the lowest of an
     id's labels counts. Unless both good and junk documents are labelled, nothing is anomalous.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
-    measure = summary_udf(_measure, _STATISTICS_TYPE)(text_or_empty("text"))
-    measured = with_column_once(docs.select("doc_id", "text"), "statistics", measure).drop("text")
-    passing = measured.where(~_fails_rules(F.col("statistics")))
-    labelled = materialize(passing.join(verdicts, "doc_id"))
-
+    labelled = materialize(_labelled_statistics(docs, labels))
     by_hash = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "statistics")
     sample = by_hash.limit(max_sample).toArrow()
     points, good = _ratios(sample["statistics"].combine_chunks()), sample["good"].to_numpy()
@@ -117,6 +112,25 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judge_quality(docs, fit_quality_model(docs, labels)).where("kept").select("row.*")
 
 
+def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``statistics`` of the labelled rows that pass the fixed rules, and if they are ``good``.
+
+    No text is shuffled. Labels that fit a broadcast pick the texts to measure, and more labels than
+    that meet the statistics of all texts.
+    """
+    verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
+    verdicts, texts = materialize(verdicts), docs.select("doc_id", "text")
+    measure = summary_udf(_measure, _STATISTICS_TYPE)(text_or_empty("text"))
+
+    def passing(rows: DataFrame) -> DataFrame:
+        measured = with_column_once(rows, "statistics", measure).drop("text")
+        return measured.where(~_fails_rules(F.col("statistics")))
+
+    if fits_broadcast(verdicts):
+        return passing(texts.join(F.broadcast(verdicts), "doc_id"))
+    return passing(texts).join(verdicts, "doc_id")
+
+
 def _fails_rules(statistics: Column) -> Column:
     n_words, n_repeat_words = statistics["n_words"], statistics["n_repeat_words"]
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)

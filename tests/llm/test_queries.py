@@ -48,6 +48,13 @@ def test_results_match_sql_though_data_is_lost_after_every_step(
     assert_rows(query(spark, f"{sample_root}/sf0.01").select(expected.columns), expected.fetchall())
 
 
+def test_quality_verdicts_do_not_depend_on_how_labels_are_joined(spark, sample_root, request):
+    by_broadcast = queries.quality_verdicts(spark, f"{sample_root}/sf0.01").collect()
+    assert any(not row.kept and not row.base_failed for row in by_broadcast)
+    request.getfixturevalue("nothing_fits_broadcast")
+    assert_rows(queries.quality_verdicts(spark, f"{sample_root}/sf0.01"), by_broadcast)
+
+
 def test_piece_digests_match_the_sentencepiece_package(spark, sample_root):
     package = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
     expected = []
