@@ -13,7 +13,9 @@ megabytes, and each shard gets automata of just those passages that it may hold:
 4. Each shard compiles its passages and streams all its documents through the automata. These locate
    every occurrence by the words themselves, so that equal hashes alone never remove anything.
 
-The texts are shuffled once, and all four steps read that shuffle.
+The texts are shuffled once, and all four steps read that shuffle. Very many shards compare their
+anchors and windows in circles, and each circle passes only its first holder on to a wider one. A
+passage that the whole corpus shares is therefore no hot key.
 """
 
 import hashlib
@@ -24,7 +26,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cheatsift.llm.arrays import (
@@ -38,9 +40,11 @@ from cheatsift.llm.arrays import (
 from cheatsift.llm.batches import small_batches, struct_of
 from cheatsift.llm.corpus import text_or_empty
 from cheatsift.llm.words import Words, window_hashes
-from cheatsift.runtime import shuffle_partitions
+from cheatsift.runtime import shuffle_partitions, union_all
 
 SHARD_BYTES = 2 * 2**20
+# A circle has 2**CIRCLE_BITS shards or narrower circles, and so at most as many rows of one key.
+CIRCLE_BITS = 16
 # An automaton takes about 50 bytes of memory for each byte of its passages.
 AUTOMATON_BYTES = 2**20
 ANCHOR_WORDS = 8
@@ -50,6 +54,7 @@ PASSAGE_WINDOWS = 256
 MAX_WORD_BYTES = 128
 
 _ROW_BYTES = 16
+_CHECKSUM_BITS = 32
 # A place is a shard's number above this many bits, and the number of one of its words below.
 _WORD_BITS = 32
 _WORD_MASK = 2**_WORD_BITS - 1
@@ -68,18 +73,19 @@ def remove_repeated_passages(docs: DataFrame, n_words: int = 20) -> DataFrame:
     Spans count words from 0 and exclude their end. White space outside them stays as it was.
 
     A null text is empty, and texts of any length are read whole. Rows with the same id and text are
-    one document and get the same result. Different texts under one id are taken in their own order,
-    and rows without an id come last. Other columns are ignored, and an empty table gives an empty
-    result.
+    one document and get the same result. Rows without an id come last. Different texts under one
+    id, or under none, are ordered by the CRC-32 of id and text joined by a space, then by text.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if n_words < 2:
         raise ValueError("A window needs at least two words.")
-    shards = _deal_into_shards(docs)
-    windows = shards.cogroup(_shared_anchors(shards, n_words).groupBy("shard")).applyInArrow(
+    shards, n_shards = _deal_into_shards(docs)
+    shared = _shared_anchors(shards, n_shards, n_words)
+    windows = shards.cogroup(shared.groupBy("shard")).applyInArrow(
         lambda rows, anchors: _Shard(rows, n_words).candidate_windows(anchors),
         "window bigint, rank bigint, place bigint, opens boolean, repeated boolean",
     )
-    passages = shards.cogroup(_confirmed(windows).groupBy("shard")).applyInArrow(
+    passages = shards.cogroup(_confirmed(windows, n_shards).groupBy("shard")).applyInArrow(
         lambda rows, wanted: _Shard(rows, n_words).cut_passages(wanted),
         "shard bigint, origin bigint, passage binary",
     )
@@ -88,32 +94,63 @@ def remove_repeated_passages(docs: DataFrame, n_words: int = 20) -> DataFrame:
     )
 
 
-def _deal_into_shards(docs: DataFrame) -> GroupedData:
+def _deal_into_shards(docs: DataFrame) -> tuple[GroupedData, int]:
+    """The rows by shard, and the number of shards.
+
+    A shard is a range of checksums. The texts of one id are thus spread over all shards, and keep
+    their order however many shards there are.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / SHARD_BYTES), 4 * shuffle_partitions(docs.sparkSession))
-    draw = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    return texts.withColumn("shard", F.pmod(draw, F.lit(n_shards))).groupBy("shard")
+    texts = texts.withColumn("checksum", F.crc32(F.concat_ws(" ", "doc_id", "text")))
+    shard = F.shiftright(F.col("checksum") * n_shards, _CHECKSUM_BITS)
+    return texts.withColumn("shard", shard).groupBy("shard"), n_shards
+
+
+def _circles(shard: Column, n_shards: int) -> Iterator[Column]:
+    """The ever wider circles that a shard lies in, short of the one that holds all shards."""
+    n_bits = CIRCLE_BITS
+    while 2**n_bits < n_shards:
+        yield F.shiftright(shard, n_bits)
+        n_bits += CIRCLE_BITS
 
 
-def _shared_anchors(shards: GroupedData, n_words: int) -> DataFrame:
-    """The anchors of each shard that another shard has too."""
+def _shared_anchors(shards: GroupedData, n_shards: int, n_words: int) -> DataFrame:
+    """The anchors of each shard that another shard has too, at most once per circle."""
     anchors = shards.applyInArrow(
         lambda rows: _Shard(rows, n_words).distinct_anchors(), "shard bigint, anchor bigint"
     )
-    n_shards = F.count("*").over(Window.partitionBy("anchor"))
-    return anchors.withColumn("n", n_shards).where(F.col("n") > 1).drop("n")
 
+    def compared(anchors: DataFrame, *circle: Column) -> DataFrame:
+        holders = Window.partitionBy("anchor", *circle)
+        found = {"n": F.count("*").over(holders), "first": F.min("shard").over(holders)}
+        return anchors.withColumns(found)
 
-def _confirmed(windows: DataFrame) -> DataFrame:
+    counted = []
+    for circle in _circles(F.col("shard"), n_shards):
+        counted.append(compared(anchors, circle))
+        anchors = counted[-1].where(F.col("shard") == F.col("first"))
+    return union_all([*counted, compared(anchors)]).where(F.col("n") > 1).select("shard", "anchor")
+
+
+def _confirmed(windows: DataFrame, n_shards: int) -> DataFrame:
     """The recurring windows, each with the ``origin`` of its words and the ``shard`` of that.
 
-    The origin is the nearest earlier report, not the earliest. A shard is therefore asked for a
-    window at most twice, even if all other shards hold it.
+    The origin is the nearest earlier report in the narrowest circle that has one, not the earliest.
+    A shard is therefore asked for a window only a few times, even if all other shards hold it.
     """
-    earlier = F.lag("place").over(Window.partitionBy("window").orderBy("rank", "place"))
-    origin = F.coalesce(earlier, F.when(F.col("repeated"), F.col("place")))
-    recurring = windows.select("place", "opens", origin.alias("origin")).dropna(subset="origin")
+
+    def earlier(*circle: Column) -> Column:
+        return F.lag("place").over(Window.partitionBy("window", *circle).orderBy("rank", "place"))
+
+    traced = []
+    for circle in _circles(F.shiftright("place", _WORD_BITS), n_shards):
+        traced.append(windows.withColumn("origin", earlier(circle)))
+        windows = traced[-1].where(F.col("origin").isNull())
+    origin = F.coalesce(earlier(), F.when(F.col("repeated"), F.col("place")))
+    traced.append(windows.withColumn("origin", origin))
+    recurring = union_all(traced).select("place", "opens", "origin").dropna(subset="origin")
     return recurring.withColumn("shard", F.shiftright("origin", _WORD_BITS))
 
 
@@ -121,7 +158,7 @@ class _Shard:
     """The distinct documents of one shard in corpus order, and its part in each step."""
 
     def __init__(self, rows: pa.Table, n_words: int) -> None:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "checksum", "text")])
         texts = rows["text"].combine_chunks()
         ranks = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         distinct = changes(ranks)

@@ -2,6 +2,7 @@
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -41,9 +42,16 @@ def without_shared_lines(docs: Docs, min_chars: int = 40, min_docs: int = 5) ->
 
 def repeated_word_positions(docs: Docs, n_words: int) -> dict[tuple, set[int]]:
     """For each distinct id and text, the words in windows that have occurred before."""
+
+    def place(doc: tuple[int | None, str]) -> tuple:
+        doc_id, text = doc
+        if doc_id is None:
+            return math.inf, zlib.crc32(text.encode()), text
+        return doc_id, zlib.crc32(f"{doc_id} {text}".encode()), text
+
     distinct = {(doc_id, text or "") for doc_id, text in docs}
     seen, removed = set(), defaultdict(set)
-    for doc in sorted(distinct, key=lambda doc: (math.inf if doc[0] is None else doc[0], doc[1])):
+    for doc in sorted(distinct, key=place):
         for start, window in enumerate(windows_of(words_of(doc[1]), n_words)):
             if window in seen:
                 removed[doc].update(range(start, start + n_words))

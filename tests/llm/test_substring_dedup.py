@@ -61,6 +61,24 @@ def test_odd_rows(spark):
     _assert_like_brute_force(spark, docs)
 
 
+@pytest.mark.parametrize("shard_bytes", [1000, 2**20])
+def test_many_texts_under_one_id_or_none_are_spread_in_a_fixed_order(
+    spark, monkeypatch, shard_bytes
+):
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", shard_bytes)
+    docs = [([7, None, n][n % 3], f"{prose(n + 9, 10)} {prose(n % 9, 25)}") for n in range(300)]
+    _assert_like_brute_force(spark, docs)
+    shards, _ = substring_dedup._deal_into_shards(documents(spark, docs))
+    assert max(row["count"] for row in shards.count().collect()) < 30
+
+
+def test_shards_that_compare_in_circles_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CIRCLE_BITS", 2)
+    everywhere, twice_in_one = prose(0, 40), prose(1, 25)
+    texts = [f"{everywhere} {prose(n + 100, 9)} {prose(n // 2 + 2, 22)}" for n in range(120)]
+    _assert_like_brute_force(spark, list(enumerate([*texts, f"{twice_in_one} {twice_in_one}"])))
+
+
 def test_copies_of_a_huge_text_and_of_a_huge_word(spark):
     blob, text = "x" * 3_000_000, prose(0, 500_000)
     texts = [text, text, *(f"{prose(1, 10)} {blob}{end} {prose(2, 10)}" for end in "aab")]
