@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cheatsift.llm.corpus import word_count
 from cheatsift.operators.skew import join_lookup
-from cheatsift.runtime import materialize
+from cheatsift.runtime import materialize, stage, union_all
 
 RULES_SCHEMA = "verdict string, host string, path string"
 
@@ -71,31 +71,31 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return rows.selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path")
 
 
-def path_templates(
-    urls: DataFrame, min_support: int = 5, max_z: float = 3.0, max_depth: int = 6
-) -> DataFrame:
+def path_templates(urls: DataFrame, min_support: int = 5, max_z: float = 3.0) -> DataFrame:
     """The ``template`` and counts of each ``host`` and ``shape``, from ``host``, ``path``, ``bad``.
 
     A shape is a path with its placeholders. A branch is rare below ``min_support`` URLs. It is like
     its siblings if it has labels, and their bad share is within ``max_z`` standard errors of the
-    siblings'. Below ``max_depth`` segments, all branches are merged into ``**``.
+    siblings'. Paths are followed to their ends, in one pass per fork and not per segment.
     """
     counts = F.count("*"), F.count("bad"), F.count_if("bad")
     shapes = urls.groupBy("host", _shape(F.col("path")).alias("shape"))
     shapes = materialize(shapes.agg(*(n.alias(name) for n, name in zip(counts, _COUNTS))))
-    segments = F.array_remove(F.split("shape", "/"), "")
-    n_shapes, deepest = shapes.agg(F.count("*"), F.max(F.size(segments))).first()
-    n_tasks = n_shapes // _PATHS_PER_TASK + 1
-
-    shapes = shapes.coalesce(n_tasks).withColumn("template", F.lit(""))
-    for depth in range(min(deepest or 0, max_depth)):
-        shapes = shapes.withColumn("segment", F.get(segments, depth))
-        merged = _branches_to_merge(shapes, min_support, max_z, n_tasks)
-        shapes = join_lookup(shapes, merged, ["host", "template", "segment"], "left")
+    shapes = shapes.withColumn("rest", F.array_remove(F.split("shape", "/"), ""))
+    ended = F.size("rest") == 0
+    shapes = shapes.withColumn("template", F.when(ended, "/").otherwise(""))
+
+    finished = [shapes.where(ended)]
+    while n_open := shapes.where(~ended).count():
+        n_tasks = n_open // _PATHS_PER_TASK + 1
+        forks = _at_next_fork(shapes.where(~ended).coalesce(n_tasks), n_tasks)
+        merged = _branches_to_merge(forks, min_support, max_z, n_tasks)
+        forks = join_lookup(forks, merged, ["host", "template", "segment"], "left")
         longer = F.concat_ws("/", "template", F.coalesce("wildcard", "segment"))
-        shapes = materialize(shapes.select("host", "shape", longer.alias("template"), *_COUNTS))
-    rest = F.when(F.size(segments) > max_depth, "**").when(F.size(segments) == 0, "")
-    return shapes.withColumn("template", F.concat_ws("/", "template", rest))
+        # A checkpoint would hand on Spark's size estimate, whose digits multiply with every pass.
+        shapes = stage(forks.withColumn("template", longer).select(shapes.columns), "url-templates")
+        finished.append(shapes.where(ended))
+    return union_all(finished).select("host", "shape", "template", *_COUNTS)
 
 
 def is_junk_page(html: Column | str, min_words: int = 20, max_symbol_share: float = 0.1) -> Column:
@@ -156,6 +156,31 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return join_lookup(keyed, best, key, "left").select(*urls.columns, "best.rule", "best.verdict")
 
 
+def _at_next_fork(shapes: DataFrame, n_tasks: int) -> DataFrame:
+    """Extend each ``template`` to where its shapes part, and take that ``segment`` off ``rest``.
+
+    A branch without siblings is never merged, so the segments before the fork need no test. The
+    ``segment`` is null for a shape that ends among them.
+    """
+    parent = ["host", "template"]
+    # No UTF-8 text holds the byte FF, so the least path, like the greatest, goes on as far as any
+    # branch does. The two thus part at the first fork, and not where a shorter path merely ends.
+    steps = F.col("rest").cast("array<binary>")
+    least, greatest = F.min(F.array_append(steps, F.lit(b"\xff"))), F.max(steps)
+    agree = F.zip_with("least", "greatest", lambda one, other: one.eqNullSafe(other))
+    trunks = shapes.groupBy(*parent).agg(least.alias("least"), greatest.alias("greatest"))
+    trunks = trunks.select(*parent, (F.array_position(agree, False) - 1).alias("n_shared"))
+
+    n_shared = F.col("n_shared").cast("int")
+    return join_lookup(shapes, trunks.coalesce(n_tasks), parent).withColumns(
+        {
+            "template": F.concat_ws("/", "template", F.slice("rest", 1, n_shared)),
+            "segment": F.get("rest", n_shared),
+            "rest": F.slice("rest", n_shared + 2, F.size("rest")),
+        }
+    )
+
+
 def _branches_to_merge(
     shapes: DataFrame, min_support: int, max_z: float, n_tasks: int
 ) -> DataFrame:

@@ -88,6 +88,39 @@ def test_unlabelled_urls_are_judged_by_their_templates(spark, request, plan):
     assert_rows(found, [(n, *case[1:]) for n, case in enumerate(held_out)])
 
 
+@pytest.mark.parametrize("n_shared", [6, 2000])
+def test_branches_are_told_apart_at_any_depth(spark, n_shared):
+    trunk = "/x" * n_shared
+    rows, expected = [], []
+    for host, n_junk, n_clean in [("even.org", 1000, 1000), ("uneven.org", 900, 100)]:
+        for name, size, verdict in [("ads", n_junk, "block"), ("docs", n_clean, "allow")]:
+            rows += [(n, f"https://{host}{trunk}/{name}/{n}", name == "ads") for n in range(size)]
+            expected += [(host, f"{trunk}/{name}/{{n}}", verdict, size)]
+    assert_rows(_filter(spark, rows).groupBy("host", "template", "verdict").count(), expected)
+
+
+@pytest.mark.parametrize("plan", ["many_tasks", "nothing_fits_broadcast"])
+def test_deep_paths_that_merge_fork_again_or_end_early(spark, request, plan):
+    request.getfixturevalue(plan)
+    trunk = "/a/b/c/d/e/f/g"
+    cases = [("a.org", "/a/b//", None, "/a/b"), ("a.org", trunk, None, trunk)]
+    for name in "pqrstuvwé":
+        cases += [("a.org", f"{trunk}/{name}/h/i/ads", True, f"{trunk}/*/h/i/ads")]
+        cases += [("a.org", f"{trunk}/{name}/h/i/bio/j", False, f"{trunk}/*/h/i/bio/j")]
+        cases += [("a.org", f"{trunk}/{name}/h", None, f"{trunk}/*/h")]
+    cases += [("nested.org", "/x" * n, None, "/x" * n) for n in range(1, 300)]
+    rows = [(n, f"https://{host}{path}", junk) for n, (host, path, junk, _) in enumerate(cases)]
+    found = _filter(spark, rows).select("page_id", "template", F.col("verdict") == "block")
+    assert_rows(found, [(n, case[3], bool(case[2])) for n, case in enumerate(cases)])
+
+
+def test_a_path_with_a_fork_at_every_segment(spark):
+    cases = [("/x" * depth + "/ads", "block") for depth in range(9)]
+    cases += [("/x" * 9, "allow")] * 9
+    rows = [(n, f"a://b.org{path}", kind == "block") for path, kind in cases for n in range(20)]
+    assert_rows(_filter(spark, rows).select("template", "verdict"), cases * 20)
+
+
 def test_junk_pages_are_told_by_their_visible_text(spark):
     text = prose(0, 40)
     pages = [
