@@ -9,10 +9,12 @@ history, as those do that drop the reasoning from earlier answers.
 import html
 import re
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cheatsift.llm.batches import streaming_udf
@@ -34,15 +36,25 @@ _SPAN = "struct<role: string, start: int, end: int, text_start: int, text_end: i
 _FORMATTED = f"struct<text: string, spans: array<{_SPAN}>, rewrites_history: boolean>"
 
 
-def tagged_template(turns: Sequence[Turn]) -> str:
-    """``<turn ROLE>``, a line break, the text and ``</turn>`` per turn.
+@dataclass(frozen=True)
+class PerTurnTemplate:
+    """A template that renders each turn from its role and text alone, whatever came before."""
+
+    render_turn: Callable[[str, str], str]
+
+    def __call__(self, turns: Sequence[Turn]) -> str:
+        return "".join(starmap(self.render_turn, turns))
+
+
+def _tagged_turn(role: str, text: str) -> str:
+    """``<turn ROLE>``, a line break, the text and ``</turn>``.
 
     ``&``, ``<`` and ``>`` are escaped as in HTML, so no text can open or close a turn.
     """
-    return "".join(
-        f"<turn {html.escape(role, quote=False)}>\n{html.escape(text, quote=False)}</turn>\n"
-        for role, text in turns
-    )
+    return f"<turn {html.escape(role, quote=False)}>\n{html.escape(text, quote=False)}</turn>\n"
+
+
+tagged_template = PerTurnTemplate(_tagged_turn)
 
 
 def unescape(escaped: str) -> str:
@@ -63,8 +75,9 @@ def format_conversations(
 ) -> DataFrame:
     """Per example: ``conv_id``, ``part``, ``n_parts``, ``text``, ``spans``, ``rewrites_history``.
 
-    A conversation is one example, unless it has over ``max_turns``. It is then cut into consecutive
-    parts, numbered from 0, which are rendered on their own and in different tasks.
+    A template may depend on any earlier turn, so a conversation of any length is rendered whole, as
+    one example. Only a ``PerTurnTemplate`` cannot. With one, a conversation of over ``max_turns``
+    is rendered in different tasks, as consecutive parts from 0 whose texts add up to the whole.
 
     ``spans`` has one struct per turn: its ``role``, the ``start`` and ``end`` of the turn and the
     ``text_start`` and ``text_end`` of its text, in code points from 0, and whether that text is
@@ -82,32 +95,40 @@ def format_conversations(
 
     example = ["conv_id", "part", "n_parts"]
     in_order = F.sort_array(F.collect_list("turn")).alias("turns")
-    examples = _cut_into_parts(turns, max_turns).groupBy(*example).agg(in_order)
+    rows = turns.select("conv_id", _sortable_turn().alias("turn"))
+    can_cut = isinstance(template, PerTurnTemplate)
+    parts = _cut_into_parts(rows, max_turns) if can_cut else _as_one_part(rows)
+    examples = parts.groupBy(*example).agg(in_order)
     formatted = streaming_udf(render, _FORMATTED)("turns").alias("formatted")
     return examples.select(*example, formatted).select(*example, "formatted.*")
 
 
-def _cut_into_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Each ``turn`` as a struct that sorts in order, with its ``part`` and ``n_parts``."""
-    turn = F.struct(
+def _sortable_turn() -> Column:
+    return F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
+
+
+def _as_one_part(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("conv_id", "turn", "0L AS part", "1L AS n_parts")
+
+
+def _cut_into_parts(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Each ``turn`` with its ``part`` and ``n_parts``."""
     # Unlike null itself, a struct that holds null matches its like in a join.
-    rows = turns.select("conv_id", F.struct("conv_id").alias("key"), turn.alias("turn"))
+    rows = rows.withColumn("key", F.struct("conv_id"))
     n_parts = F.ceil(F.count("*") / max_turns).alias("n_parts")
     lengthy = rows.groupBy("key").agg(n_parts).where(F.col("n_parts") > 1)
     rows = join_lookup(rows, lengthy, ["key"], "left")
 
-    whole = rows.where(F.col("n_parts").isNull())
+    whole = _as_one_part(rows.where(F.col("n_parts").isNull()))
     to_cut = rows.where(F.col("n_parts").isNotNull()).withColumn("n", F.lit(1))
     numbered = with_running_totals(to_cut, ["key"], ["turn"], ["n"])
     part = F.floor((F.col("n_running") - 1) / max_turns)
-    return numbered.select("conv_id", "turn", part.alias("part"), "n_parts").union(
-        whole.select("conv_id", "turn", F.lit(0), F.lit(1))
-    )
+    return numbered.select("conv_id", "turn", part.alias("part"), "n_parts").union(whole)
 
 
 def _render_by_prefixes(turns: list[Turn], template: Template, loss_roles: Collection[str]) -> dict:

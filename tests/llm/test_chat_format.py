@@ -2,7 +2,7 @@
 
 import pytest
 
-from cheatsift.llm.chat_format import format_conversations, read_tagged, unescape
+from cheatsift.llm.chat_format import format_conversations, read_tagged, tagged_template, unescape
 from cheatsift.llm.corpus import SCHEMAS
 from cheatsift.runtime import local_frame
 from tests.llm.made_up import ODD_TEXTS, prose, with_clashing_columns
@@ -73,3 +73,34 @@ def test_a_huge_conversation_is_cut_into_consecutive_parts(spark):
         str(n) for n in range(1001)
     ]
     assert (whole.part, whole.n_parts, len(whole.spans)) == (0, 1, 10)
+
+
+@pytest.mark.parametrize("n_turns", [129, 400])
+def test_a_long_conversation_keeps_its_whole_history(spark, n_turns):
+    def template(turns):
+        lines = (f"{n} on {turns[0][1]}: {text}\n" for n, (_, text) in enumerate(turns))
+        return "<s>" + "".join(lines) + "</s>"
+
+    turns = [("assistant" if n % 2 else "user", f"text {n}") for n in range(n_turns)]
+    found = _format(spark, [(1, n, *turn) for n, turn in enumerate(turns)], template=template)
+    assert [(row.part, row.n_parts, row.text) for row in found] == [(0, 1, template(turns))]
+    assert _under_mask(found[0]) == [text for _, text in turns[1::2]]
+    assert not found[0].rewrites_history
+
+
+def test_a_rewrite_of_a_far_earlier_turn_is_detected(spark):
+    def template(turns):
+        asked = turns[-1].role == "user"
+        return "".join(f"{text.split('|')[-1] if asked else text}\n" for _, text in turns)
+
+    turns = [("assistant", "hmm|a."), *[("tool", "ok")] * 300, ("user", "z?")]
+    found = _format(spark, [(1, n, *turn) for n, turn in enumerate(turns)], template=template)
+    expected = "a.\n" + "ok\n" * 300 + "z?\n"
+    assert [(row.text, row.rewrites_history) for row in found] == [(expected, True)]
+
+
+def test_the_parts_of_a_per_turn_template_add_up_to_the_whole(spark):
+    turns = DIALOGUE * 75
+    parts = _format(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    assert len(parts) == 3 and "".join(row.text for row in parts) == tagged_template(turns)
+    assert [text for row in parts for text in _under_mask(row)] == ["hmm|a.", "so|z"] * 75
