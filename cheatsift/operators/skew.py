@@ -1,12 +1,18 @@
-"""A join for tables in which one key may hold a large share of all rows."""
+"""Joins and grouping for tables in which one key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cheatsift.conventions import SEED
+from cheatsift.functions.scalars import is_among
 from cheatsift.runtime import fits_broadcast, materialize, shuffle_partitions
 
+MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 500_000
+
+_ROWS_PER_SAMPLED_ROW = 1000
 _KEY, _SALT, _N_SALTS = "_hot_key", "_salt", "_n_salts"
 
 
@@ -49,3 +55,31 @@ def salted_join(
     )
     joined = left.drop(_KEY, _N_SALTS).join(right.drop(_KEY, _N_SALTS), [*keys, _SALT], how)
     return joined.drop(_SALT)
+
+
+def reduce_in_ranges(
+    rows: DataFrame, keys: Sequence[str], **reducers: Callable[[str], Column]
+) -> DataFrame:
+    """One row per key, from tasks that each hold a range of keys and a bounded number of rows.
+
+    More rows get more tasks, whatever the session's number of shuffle partitions. A key that could
+    fill a task alone is first reduced where its rows lie, so each column's reducer must take its
+    own results, as ``sum`` and ``min`` do. ``rows`` is read several times. The sample only decides
+    which task gets a row, and has no bearing on the result.
+    """
+
+    def reduced(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*(how(name).alias(name) for name, how in reducers.items()))
+
+    keyed = rows.select(*keys, *reducers, F.xxhash64(*keys).alias(_KEY))
+    sampled = keyed.sample(1 / _ROWS_PER_SAMPLED_ROW, SEED).groupBy(_KEY).count()
+    size = F.col("count") * _ROWS_PER_SAMPLED_ROW
+    hot_key = F.when(size >= MIN_TASK_ROWS, F.col(_KEY))
+    n_rows, hot = sampled.agg(F.coalesce(F.sum(size), F.lit(0)), F.collect_list(hot_key)).first()
+    if hot:
+        is_hot = is_among(_KEY, hot)
+        rows = keyed.where(~is_hot).drop(_KEY).unionByName(reduced(keyed.where(is_hot)))
+
+    n_worthwhile = min(shuffle_partitions(rows.sparkSession), n_rows // MIN_TASK_ROWS)
+    n_tasks = max(1, n_worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))
+    return reduced(rows.repartitionByRange(n_tasks, *keys))

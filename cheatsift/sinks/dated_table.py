@@ -106,10 +106,10 @@ class DatedTable:
             wanted = F.broadcast(wanted)
         return self._current(self._scan(folders).join(wanted, wanted.columns, "left_semi"), folders)
 
-    def append(self, load: int | None, rows: DataFrame) -> None:
-        """Add ``rows``."""
+    def append(self, load: int | None, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows``. Those that lie in even ranges of dates already need no ``rebalance``."""
         if not self.has_load(load):
-            self._write(load, rows, in_place_of={})
+            self._write(load, rows, in_place_of={}, rebalance=rebalance)
         self._merge_crowded_dates()
 
     def upsert(self, load: int | None, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -152,13 +152,16 @@ class DatedTable:
             stored = self._latest_per_key(stored)
         return stored.where(F.col(_REMOVED).isNull()).select(self._columns.names)
 
-    def _write(self, load: int | None, rows: DataFrame, in_place_of: Folders) -> None:
+    def _write(
+        self, load: int | None, rows: DataFrame, in_place_of: Folders, rebalance: bool = True
+    ) -> None:
         before = self._latest()
         attempt = f"{_WRITE}={before.next_name}-{uuid.uuid4().hex[:12]}"
         columns = [F.col(column.name).cast(column.dataType) for column in self._columns]
         typed = rows.select(*columns, *{_REMOVED}.intersection(rows.columns))
         # Rebalancing merges small dates into few files, and splits a large one over many tasks.
-        ordered = typed.hint("rebalance", "d").sortWithinPartitions("d", *self._order)
+        dealt = typed.hint("rebalance", "d") if rebalance else typed
+        ordered = dealt.sortWithinPartitions("d", *self._order)
         ordered.write.partitionBy("d").parquet(f"{self._data}/{attempt}")
 
         kept = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cheatsift.functions.scalars import MS_PER_HOUR, MS_PER_MINUTE, floor_to, is_among, utc_date
 from cheatsift.operators.catalog import Catalog
 from cheatsift.operators.parsing import parse_events
+from cheatsift.operators.skew import reduce_in_ranges
 from cheatsift.runtime import materialize, union_all
 from cheatsift.sinks.dated_table import DatedTable
 from cheatsift.streaming.base import MergeJob
@@ -33,16 +34,19 @@ class HourlyOpCounts(MergeJob):
         self._counted = DatedTable(spark, f"{out_dir}/counted_players", _PLAYERS, order=order)
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        arrived = materialize(
-            parse_events(batch, self._catalog)
-            .groupBy(floor_to(F.col("ms"), MS_PER_HOUR).alias("hour_ms"), "op", "player")
-            .agg(F.count("*").alias("n_events"))
-            .withColumn("d", utc_date(F.col("hour_ms")))
-        )
+        key, hour = ["hour_ms", "op", "player"], floor_to(F.col("ms"), MS_PER_HOUR)
+        events = parse_events(batch, self._catalog)
+        arrived = materialize(events.withColumn("hour_ms", hour).select(key))
         touched = _dates_and_filter(arrived)
-        counted = self._counted.read(*touched).drop("d").withColumn("n_players", F.lit(0))
+        # Not a join: millions of counted players make files small enough for Spark to broadcast.
+        sightings = union_all(
+            rows.select(*key, F.lit(n).alias("n_events"), F.lit(n).alias("n_players"))
+            for rows, n in ((arrived, 1), (self._counted.read(*touched), 0))
+        )
         changes = materialize(
-            arrived.join(counted, ["hour_ms", "op", "player"], "left").fillna(1, ["n_players"])
+            reduce_in_ranges(sightings, key, n_events=F.sum, n_players=F.min)
+            .where(F.col("n_events") > 0)
+            .withColumn("d", utc_date(F.col("hour_ms")))
         )
         counts = (
             union_all([self._counts.read(*touched), changes])
@@ -54,7 +58,7 @@ class HourlyOpCounts(MergeJob):
         )
         # In the other order, a replay after a failure in between would find no player to be new.
         self._counts.upsert(load, counts.where(F.col("n_changes") > 0))
-        self._counted.append(load, changes.where(F.col("n_players") == 1))
+        self._counted.append(load, changes.where(F.col("n_players") == 1), rebalance=False)
 
     def read(self) -> DataFrame:
         return self._counts.read().drop("d")
