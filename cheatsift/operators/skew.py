@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cheatsift.conventions import SEED
 from cheatsift.functions.scalars import is_among
-from cheatsift.runtime import fits_broadcast, materialize, shuffle_partitions
+from cheatsift.runtime import fits_broadcast, materialize, shuffle_partitions, union_all
 
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 500_000
 
@@ -58,7 +58,7 @@ def salted_join(
 
 
 def reduce_in_ranges(
-    rows: DataFrame, keys: Sequence[str], **reducers: Callable[[str], Column]
+    rows: DataFrame, keys: Sequence[str], *subkeys: Column, **reducers: Callable[[str], Column]
 ) -> DataFrame:
     """One row per key, from tasks that each hold a range of keys and a bounded number of rows.
 
@@ -66,19 +66,23 @@ def reduce_in_ranges(
     fill a task alone is first reduced where its rows lie, so each column's reducer must take its
     own results, as ``sum`` and ``min`` do. ``rows`` is read several times. The sample only decides
     which task gets a row, and has no bearing on the result.
+
+    ``subkeys`` divide the groups further. They are worked out only in the task that reduces, so
+    they cost no shuffle. Like the reducers, they must take their own results.
     """
 
     def reduced(part: DataFrame) -> DataFrame:
-        return part.groupBy(*keys).agg(*(how(name).alias(name) for name, how in reducers.items()))
+        values = (how(name).alias(name) for name, how in reducers.items())
+        return part.groupBy(*keys, *subkeys).agg(*values)
 
-    keyed = rows.select(*keys, *reducers, F.xxhash64(*keys).alias(_KEY))
+    keyed = rows.withColumn(_KEY, F.xxhash64(*keys))
     sampled = keyed.sample(1 / _ROWS_PER_SAMPLED_ROW, SEED).groupBy(_KEY).count()
     size = F.col("count") * _ROWS_PER_SAMPLED_ROW
     hot_key = F.when(size >= MIN_TASK_ROWS, F.col(_KEY))
     n_rows, hot = sampled.agg(F.coalesce(F.sum(size), F.lit(0)), F.collect_list(hot_key)).first()
     if hot:
         is_hot = is_among(_KEY, hot)
-        rows = keyed.where(~is_hot).drop(_KEY).unionByName(reduced(keyed.where(is_hot)))
+        rows = union_all([keyed.where(~is_hot), reduced(keyed.where(is_hot))])
 
     n_worthwhile = min(shuffle_partitions(rows.sparkSession), n_rows // MIN_TASK_ROWS)
     n_tasks = max(1, n_worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from cheatsift.conventions import DEFAULT_LOG_FORMAT, LogFormat
 from cheatsift.functions import log_line
 from cheatsift.functions.scalars import is_among
+from cheatsift.operators.skew import reduce_in_ranges
+from cheatsift.runtime import union_all
 from cheatsift.sinks.dated_table import DatedTable
 from cheatsift.streaming.base import MergeJob, with_line_ids
 
-_SCHEMA = "server string, line string, line_id bigint, shelf bigint, digest binary, d string"
-_UNDATED_SHELVES, _UNDATED_PARTITIONS = 4096, 8
+_SCHEMA = (
+    "server string, line string, line_id bigint, shelf bigint, bucket int, digest binary, d string"
+)
+_BUCKETS, _UNDATED_PARTITIONS = 4096, 8
 
 
 class ResendFilter(MergeJob):
@@ -18,7 +22,8 @@ class ResendFilter(MergeJob):
 
     The clean log is its own memory. Copies lie on the same shelf, which is the hour of their stamp,
     or a hash bucket if they have none. A batch reads only the shelves that it names itself, however
-    long ago the first copy came, and of those only a 128-bit digest per line.
+    long ago the first copy came, and of those only each line's bucket and 128-bit digest. Its own
+    text is shuffled once: the task that finds the new lines of a range of buckets also writes them.
     """
 
     def __init__(
@@ -29,26 +34,35 @@ class ResendFilter(MergeJob):
         self._year = log_format.year
 
     def apply(self, batch: DataFrame, load: int) -> None:
+        key = self._place()
         lines = with_line_ids(batch, load).where(F.col("line").isNotNull())
-        places = lines.withColumns(self._place()).select("d", "shelf").distinct().collect()
+        lines = lines.select("server", "line", "line_id").withColumns(key)
+        places = lines.select("d", "shelf").distinct().collect()
         on_these_shelves = is_among("shelf", (place.shelf for place in places))
         passed = self._clean_log.read({place.d for place in places}, on_these_shelves)
 
+        # A clean log that was stored without buckets gets them from its text.
+        unplaced = F.col("bucket").isNull()
+        passed = passed.where(~unplaced).unionByName(passed.where(unplaced).withColumns(key))
+        known = passed.select(*key, "digest", F.lit(False).alias("new"))
+        copies = union_all([lines.withColumn("new", F.lit(True)), known])
+
         spelled = F.concat_ws(":", F.length("server").cast("string"), "server", "line")
-        arrived = lines.groupBy("server", "line").agg(F.min("line_id").alias("line_id"))
-        arrived = arrived.withColumn("digest", F.unhex(F.substring(F.sha2(spelled, 256), 1, 32)))
-        new = arrived.join(passed.select("digest"), "digest", "left_anti")
-        self._clean_log.append(load, new.withColumns(self._place()))
+        digest = F.coalesce("digest", F.unhex(F.substring(F.sha2(spelled, 256), 1, 32)))
+        reducers = {"server": F.min, "line": F.min, "line_id": F.min, "new": F.bool_and}
+        distinct = reduce_in_ranges(copies, list(key), digest.alias("digest"), **reducers)
+        self._clean_log.append(load, distinct.where("new"), rebalance=False)
 
     def read(self) -> DataFrame:
         return self._clean_log.read().select("server", "line", "line_id")
 
     def _place(self) -> dict[str, Column]:
         stamped = log_line.has_stamp(self._year)
-        bucket = F.pmod(F.xxhash64("server", "line"), F.lit(_UNDATED_SHELVES))
+        bucket = F.pmod(F.xxhash64("server", "line"), F.lit(_BUCKETS)).cast("int")
         undated = F.format_string("undated-%d", bucket % _UNDATED_PARTITIONS)
         hour = F.floor(log_line.stamp_number() / 10_000)
         return {
             "d": F.when(stamped, log_line.date_text()).otherwise(undated),
             "shelf": F.when(stamped, hour).otherwise(-1 - bucket),
+            "bucket": bucket,
         }

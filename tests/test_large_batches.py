@@ -4,11 +4,13 @@ from collections.abc import Iterator
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cheatsift.operators import skew
+from cheatsift.sinks.dated_table import DatedTable
 from cheatsift.streaming import monitors
+from cheatsift.streaming.resends import ResendFilter
 from tests.compare import assert_rows
 from tests.made_up import LOGIN, line
 
@@ -60,6 +62,36 @@ def test_counted_players_are_not_sent_to_every_task(spark, catalog, tmp_path, un
     assert "FileScan parquet" in changes and "Broadcast" not in changes
 
 
+def test_lines_are_shuffled_once_on_their_way_to_the_clean_log(spark, tmp_path):
+    job, write = ResendFilter(spark, str(tmp_path)), DataFrameWriter.parquet
+    job.apply(logins(spark, 0, 60_000), 0)
+    resent = logins(spark, 50_000, 70_000).withColumn("line_id", F.col("line_id") + 1_000_000)
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as written:
+        job.apply(logins(spark, 60_000, 150_000).union(resent), 1)
+
+    expected = logins(spark, 0, 150_000).select("server", "line", "line_id")
+    assert job.read().count() == 150_000 and expected.subtract(job.read()).isEmpty()
+    assert [plan(call.args[0]._df).count("Exchange") for call in written.call_args_list] == [1]
+
+
+def test_a_flood_of_copies_passes_once(spark, tmp_path):
+    job, ids = ResendFilter(spark, str(tmp_path)), spark.range(100, 100_100).toDF("line_id")
+    job.apply(logins(spark, 0, 2), 0)
+    job.apply(ids.crossJoin(F.broadcast(logins(spark, 1, 3).drop("line_id"))), 1)
+    assert_rows(job.read().select("line_id"), [(0,), (1,), (100,)])
+
+
+def test_a_clean_log_without_buckets_still_remembers_its_lines(spark, tmp_path):
+    ResendFilter(spark, f"{tmp_path}/with").apply(logins(spark, 0, 10), 0)
+    schema = "server string, line string, line_id bigint, shelf bigint, digest binary, d string"
+    stored = DatedTable(spark, f"{tmp_path}/with/clean_log").read()
+    DatedTable(spark, f"{tmp_path}/without/clean_log", schema).append(0, stored)
+
+    job = ResendFilter(spark, f"{tmp_path}/without")
+    job.apply(logins(spark, 5, 15), 1)
+    assert_rows(job.read().select("line_id"), [(n,) for n in range(15)])
+
+
 def test_a_hot_key_is_reduced_before_it_reaches_its_task(spark):
     key = F.when(F.col("id") < 1000, F.col("id") % 500)
     rows = spark.range(200_000).select(key.alias("key"), F.lit(1).alias("n"), "id")
